@@ -1,6 +1,7 @@
 """Expressions over single numbers."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,11 +23,21 @@ def power_of_ten_floor(count: Column) -> Column:
     return F.rpad(F.lit("1"), F.length(count.cast("string")), F.lit("0")).cast("bigint")
 
 
+def pick(integers: Iterable[int], place: Column | str) -> Column:
+    """The entry at ``place``, counted from 0, of a constant list."""
+    return F.get(F.expr(f"array({', '.join(map(str, integers))})"), place)
+
+
 def hash_bucket(value: Column | str, buckets: Column | int) -> Column:
     """A number from 0 to ``buckets - 1`` that depends on the value alone, so task retries agree."""
     return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
 
 
+def each_below(count: Column) -> Column:
+    """Generator: one copy of the row for each number from 0 to a positive ``count - 1``."""
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def root_mean_square(value: Column) -> Column:
     """Aggregate: the root of the mean squared non-null value, or null if there is none."""
     return F.sqrt(F.avg(F.pow(value, 2)))

@@ -15,6 +15,8 @@ ITEM_SEED = 124
 START_RANGE = (2.0, 6.0)
 RATING_SCALE = (1, 5)
 
+RATING_COLUMNS = ("user_id", "item_id", "rating")
+
 
 class Side(NamedTuple):
     """The names that belong to the rows (users) or the columns (items) of the rating matrix."""
@@ -32,6 +34,14 @@ ITEMS = Side("item", "item_id", "user_id", "item_idx", "user_idx", "item_factors
 SIDES = (USERS, ITEMS)
 
 
+class Shape(NamedTuple):
+    """The size of a rating matrix; a repeated rating counts each time."""
+
+    n_users: int
+    n_items: int
+    n_ratings: int
+
+
 def check_penalty(weight: float) -> None:
     """Refuse a penalty weight under which an id with few ratings has no unique best vector."""
     if not 0 < weight < math.inf:
@@ -54,6 +64,7 @@ class Settings:
     offset_reg: float | None = None
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "start_range", tuple(self.start_range))
         check_penalty(self.reg)
         if self.has_offsets:
             check_penalty(self.offset_reg)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.numbers import is_finite
 from tastegrid.functions.vectors import is_usable, seeded_vector
 from tastegrid.kernels.half_step import ModelSlice
-from tastegrid.model import ITEMS, USERS, FactorModel, Settings, Side
+from tastegrid.model import ITEMS, USERS, FactorModel, Settings, Shape, Side
 from tastegrid.operators.progress import Progress
 from tastegrid.plans.blocks import RatingBlocks, fixed_partitioning
 from tastegrid.plans.lineage import checkpoint
@@ -38,10 +38,15 @@ class Snapshot:
     settings: Settings
     cost: float
     squared_error: float
-    n_ratings: int
+    shape: Shape
     _written: dict[Side, DataFrame]
     _columns: slice
 
+    @property
+    def rmse(self) -> float | None:
+        """The root mean squared error on the training ratings, or None without any."""
+        return math.sqrt(self.squared_error / self.shape.n_ratings) if self.shape.n_ratings else None
+
     def learned(self, side: Side) -> DataFrame:
         """One side's ids with the numbers learned for them as ``features``: the offset, if any, then the factors."""
         features = F.slice("features", self._columns.start + 1, self.settings.width).alias("features")
@@ -60,7 +65,7 @@ class Fit:
     model: FactorModel
     settings: Settings
     history: list[Progress]
-    n_ratings: int
+    shape: Shape
     stop_reason: str | None
 
     def history_table(self) -> DataFrame:
@@ -104,7 +109,7 @@ def iterate(
             totals = _cost_terms(items, len(models))
         written = {USERS: users, ITEMS: items}
         yield [
-            Snapshot(settings, squared_error + penalty, squared_error, blocks.n_ratings, written, model.columns)
+            Snapshot(settings, squared_error + penalty, squared_error, blocks.shape, written, model.columns)
             for settings, model, (squared_error, penalty) in zip(candidates, models, totals)
         ]
 
@@ -140,11 +145,11 @@ def fit(
         log.info(history[-1].report())
         reason = stop_reason(history, max_iterations, tolerance)
         if after_iteration:
-            after_iteration(Fit(snapshot.model, settings, history, snapshot.n_ratings, reason))
+            after_iteration(Fit(snapshot.model, settings, history, snapshot.shape, reason))
         if reason:
             break
     log.info("Cost History: %s", [step.cost for step in history])
-    return Fit(snapshot.model, settings, history, snapshot.n_ratings, reason)
+    return Fit(snapshot.model, settings, history, snapshot.shape, reason)
 
 
 def stop_reason(history: Sequence[Progress], max_iterations: int, tolerance: float | None) -> str | None:

@@ -17,16 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastegrid.functions.numbers import hash_bucket
 from tastegrid.kernels import arrow, half_step, ridge
 from tastegrid.kernels.half_step import Block, ModelSlice
-from tastegrid.model import ITEMS, SIDES, USERS, Side
+from tastegrid.model import ITEMS, SIDES, USERS, Shape, Side
+from tastegrid.operators.ratings import rating_counts
+from tastegrid.plans.cogroup import apply_to_groups
 from tastegrid.plans.lineage import checkpoint
 from tastegrid.plans.neighbourhoods import merged_ratings
 from tastegrid.plans.sizing import BLOCK_RATINGS, HEAVY_RATINGS, task_count
-from tastegrid.plans.skew import GroupSizes, broadcast_if_small, group_sizes, lookup
+from tastegrid.plans.skew import broadcast_if_small, lookup
 from tastegrid.session import scoped_settings
 
 # The vector length for which the size of a block is stated. Longer vectors get smaller blocks.
@@ -58,7 +59,7 @@ class RatingBlocks:
 
     blocks: DataFrame
     n_blocks: int
-    n_ratings: int
+    shape: Shape
     width: int
     digests_per_task: int
 
@@ -66,15 +67,16 @@ class RatingBlocks:
     def build(cls, ratings: DataFrame, width: int) -> "RatingBlocks":
         """Cut complete ratings into blocks sized for vectors of ``width`` numbers."""
         heavy_ratings = HEAVY_RATINGS.of(ratings)
-        ends = ratings.unpivot([], [F.col(side.key).alias(side.name) for side in SIDES], "side", "id")
-        sizes = group_sizes(ends, ["side", "id"], heavy_ratings)
-        n_ratings = sizes.n_rows // 2
+        counts = checkpoint(rating_counts(ratings))
+        is_user, is_heavy = F.col("side") == USERS.name, F.col("n_ratings") > heavy_ratings
+        figures = [F.count_if(is_user), F.count_if(~is_user), F.sum(F.when(is_user, F.col("n_ratings"))), F.count_if(is_heavy)]
+        n_users, n_items, n_ratings, n_heavy = (figure or 0 for figure in counts.agg(*figures).first())
         n_blocks = task_count(ratings, n_ratings * max(1, width / _STANDARD_WIDTH) / BLOCK_RATINGS.of(ratings))
         with fixed_partitioning(ratings.sparkSession):
-            links = _links(ratings, sizes, n_blocks).repartitionById(n_blocks, "block")
+            links = _links(ratings, counts.where(is_heavy), n_heavy, n_blocks).repartitionById(n_blocks, "block")
             packed = links.groupBy("block").applyInArrow(_pack, "side string, block int, ids array<bigint>, packed binary")
             blocks = checkpoint(packed.repartitionById(n_blocks, "block").sortWithinPartitions("block"))
-        return cls(blocks, n_blocks, n_ratings, width, max(2, heavy_ratings // (width + 2)))
+        return cls(blocks, n_blocks, Shape(n_users, n_items, n_ratings), width, max(2, heavy_ratings // (width + 2)))
 
     def ids(self, side: Side) -> DataFrame:
         """The distinct ids of one side, under the side's key."""
@@ -134,12 +136,11 @@ class RatingBlocks:
         def run(stored: pa.Table, received: pa.Table) -> pa.Table:
             return task(Block.from_bytes(stored["packed"][0].as_py()), stored["block"][0].as_py(), received)
 
-        blocks = self.blocks.where(f"side = '{side.name}'").selectExpr("block", "packed").groupBy("block")
-        grouped = rows.repartitionById(self.n_blocks, "block").groupBy("block")
-        return blocks.cogroup(grouped).applyInArrow(run, from_arrow_schema(half_step.MESSAGE_SCHEMA))
+        blocks = self.blocks.where(f"side = '{side.name}'").selectExpr("block", "packed")
+        return apply_to_groups(blocks, rows.repartitionById(self.n_blocks, "block"), ["block"], run, half_step.MESSAGE_SCHEMA)
 
 
-def _links(ratings: DataFrame, sizes: GroupSizes, n_blocks: int) -> DataFrame:
+def _links(ratings: DataFrame, heavy_ids: DataFrame, n_heavy: int, n_blocks: int) -> DataFrame:
     """Every rating as seen from its user and from its item.
 
     A link has the viewing ``id``, whether it ``is_user``, is ``heavy`` and its ``block``; the same for
@@ -148,10 +149,10 @@ def _links(ratings: DataFrame, sizes: GroupSizes, n_blocks: int) -> DataFrame:
     """
     for side in SIDES:
         flag = f"{side.name}_heavy"
-        if sizes.n_heavy:
-            heavy = sizes.heavy.where(F.col("side") == side.name).select(F.col("id").alias(side.key), "group_rows")
-            flagged = lookup(ratings, broadcast_if_small(heavy, sizes.n_heavy), side.key, "left")
-            ratings = flagged.withColumn(flag, F.col("group_rows").isNotNull()).drop("group_rows")
+        if n_heavy:
+            heavy = heavy_ids.where(F.col("side") == side.name).select(F.col("id").alias(side.key), "n_ratings")
+            flagged = lookup(ratings, broadcast_if_small(heavy, n_heavy), side.key, "left")
+            ratings = flagged.withColumn(flag, F.col("n_ratings").isNotNull()).drop("n_ratings")
         else:
             ratings = ratings.withColumn(flag, F.lit(False))
     links = ratings.selectExpr(
@@ -161,7 +162,7 @@ def _links(ratings: DataFrame, sizes: GroupSizes, n_blocks: int) -> DataFrame:
     ).withColumns({"block": hash_bucket("id", n_blocks), "other_block": hash_bucket("other", n_blocks)})
 
     ordinary = links.where(~F.col("heavy")).withColumns({"weight": F.lit(1.0), "scatter": F.lit(0.0)})
-    if not sizes.n_heavy:
+    if not n_heavy:
         return ordinary
     heavy = links.where("heavy").withColumn("other", F.when(F.col("other_heavy"), F.col("other")).otherwise(0))
     return ordinary.unionByName(merged_ratings(heavy))

@@ -1,0 +1,16 @@
+"""Running an Arrow function on the matching groups of two tables."""
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+Task = Callable[[pa.Table, pa.Table], pa.Table]
+
+
+def apply_to_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], task: Task, schema: pa.Schema | str) -> DataFrame:
+    """Call ``task`` once per key with the rows of both tables. The caller must keep every group bounded."""
+    # Two tables that stem from one source need columns of their own, or Spark confuses the sides.
+    left, right = (rows.toDF(*rows.columns).groupBy(*keys) for rows in (left, right))
+    return left.cogroup(right).applyInArrow(task, schema if isinstance(schema, str) else from_arrow_schema(schema))

@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,8 +39,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns such that later filters read them instead of repeating their expressions."""
-    # Filters are pushed through a projection by inlining it, but never through a generator.
-    computed = F.inline(F.array(F.struct(*columns)))
-    return rows.withColumns(columns).select(*rows.columns, computed)
+def with_computed(rows: DataFrame, *columns: str) -> DataFrame:
+    """Pin columns at this point of the plan: later filters read them instead of repeating their expressions."""
+    # A filter is pushed through a projection by inlining it, but never through a generator.
+    return rows.select(*rows.drop(*columns).columns, F.inline(F.array(F.struct(*columns))))

@@ -5,7 +5,7 @@ part is a group of its own. Either way a vector is sent once per group that need
 rated by everyone causes no skew.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from tastegrid.functions.numbers import hash_bucket
 from tastegrid.functions.vectors import is_usable
 from tastegrid.model import Side
+from tastegrid.plans.cogroup import Task, apply_to_groups
 from tastegrid.plans.sizing import BLOCK_RATINGS, HEAVY_RATINGS, task_count
 from tastegrid.plans.skew import GroupSizes, group_sizes
 
-# Takes one group's rows and the table (other, features) of the usable vectors that they name.
-Task = Callable[[pa.Table, pa.Table], pa.Table]
-
 
 def merged_ratings(rows: DataFrame) -> DataFrame:
     """Merge rows that differ only in ``rating`` without changing any least-squares fit or error.
@@ -45,11 +43,22 @@ class Neighbourhoods:
     n_blocks: int
 
     @classmethod
-    def of(cls, ratings: DataFrame, side: Side, fixed: DataFrame, rank: int, vectors_per_id: int = 0) -> "Neighbourhoods":
-        """Size the groups. ``vectors_per_id`` says how many vectors' worth of output an id gives."""
-        ratings = ratings.select(F.col(side.key).cast("bigint").alias("id"), F.col(side.other_key).cast("bigint").alias("other"), "rating").dropna()
-        vectors = fixed.where(is_usable("features", rank)).select(F.col(side.other_key).alias("other"), "features")
-        sizes = group_sizes(ratings, ["id"], HEAVY_RATINGS.of(ratings))
+    def of(
+        cls,
+        ratings: DataFrame,
+        side: Side,
+        fixed: DataFrame,
+        rank: int,
+        *,
+        vectors_per_id: int = 0,
+        also_counted: DataFrame | None = None,
+    ) -> "Neighbourhoods":
+        """Size the groups, leaving room for ``vectors_per_id`` of output and for rows ``also_counted``."""
+        ratings = ratings.selectExpr(f"bigint({side.key}) AS id", f"bigint({side.other_key}) AS other", "rating")
+        ratings = ratings.where("id IS NOT NULL AND other IS NOT NULL AND rating IS NOT NULL")
+        vectors = fixed.where(is_usable("features", rank)).selectExpr(f"bigint({side.other_key}) AS other", "features")
+        counted = ratings if also_counted is None else ratings.select("id").union(also_counted.select("id"))
+        sizes = group_sizes(counted, ["id"], HEAVY_RATINGS.of(ratings))
         load = (sizes.n_rows + sizes.n_groups * vectors_per_id) / BLOCK_RATINGS.of(ratings)
         return cls(ratings, vectors, rank, sizes, task_count(ratings, load))
 
@@ -62,25 +71,23 @@ class Neighbourhoods:
         """The merged ratings of ordinary ids with their ``block``."""
         return merged_ratings(self.in_blocks(self.ratings))
 
-    def n_parts(self) -> Column:
-        """Into how many parts a heavy id with ``group_rows`` ratings is cut."""
-        return F.ceil(F.col("group_rows") / HEAVY_RATINGS.of(self.ratings))
+    def n_parts(self, n_rows: Column) -> Column:
+        """Into how many parts so many rows of a heavy id are cut."""
+        return F.ceil(n_rows / HEAVY_RATINGS.of(self.ratings)).cast("int")
 
     def parts(self) -> DataFrame:
         """The merged ratings of heavy ids with their ``part``."""
-        heavy = self.sizes.heavy_rows(self.ratings)
-        return merged_ratings(heavy.select("id", hash_bucket("other", self.n_parts()).alias("part"), "other", "rating"))
+        part = hash_bucket("other", self.n_parts(F.col("group_rows"))).alias("part")
+        return merged_ratings(self.sizes.heavy_rows(self.ratings).select("id", part, "other", "rating"))
 
-    def per_block(self, rows: DataFrame, task: Task, schema: str) -> DataFrame:
-        """Run a task on every block of rows that are partitioned by ``block``."""
-        vectors = self._vectors_for(rows, ["block"]).repartitionById(self.n_blocks, "for_block")
-        return rows.groupBy("block").cogroup(vectors.groupBy("for_block")).applyInArrow(task, schema)
+    def per_block(self, rows: DataFrame, task: Task, schema: pa.Schema | str) -> DataFrame:
+        """Run a task on every block of rows that are partitioned by ``block``, and on the vectors they name."""
+        vectors = self._vectors_for(rows, ["block"]).repartitionById(self.n_blocks, "block")
+        return apply_to_groups(rows, vectors, ["block"], task, schema)
 
-    def per_part(self, rows: DataFrame, task: Task, schema: str, keys: Sequence[str] = ("id", "part")) -> DataFrame:
-        """Run a task on every part of a heavy id."""
-        vectors = self._vectors_for(rows, keys).groupBy(*(f"for_{key}" for key in keys))
-        return rows.groupBy(*keys).cogroup(vectors).applyInArrow(task, schema)
+    def per_part(self, rows: DataFrame, task: Task, schema: pa.Schema | str, keys: Sequence[str] = ("id", "part")) -> DataFrame:
+        """Run a task on every part of a heavy id, and on the vectors that its rows name."""
+        return apply_to_groups(rows, self._vectors_for(rows, keys), keys, task, schema)
 
     def _vectors_for(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        needed = rows.select(*(F.col(key).alias(f"for_{key}") for key in keys), "other").distinct()
-        return needed.join(self.vectors, "other")
+        return rows.select(*keys, "other").distinct().join(self.vectors, "other")

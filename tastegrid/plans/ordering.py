@@ -36,12 +36,15 @@ def number_rows(rows: DataFrame, order: Order, name: str, per: Sequence[str] = (
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, counted: DataFrame | None = None
+) -> DataFrame:
     """Number each group's rows from 0 in the given order, and add the group's size as ``group_rows``.
 
-    Ordinary groups use a window; groups too large for one are range-sorted across tasks.
+    Ordinary groups use a window; groups too large for one are range-sorted across tasks. To tell them
+    apart, a cheaper table with at least as many rows per key can be ``counted`` instead.
     """
-    sizes = group_sizes(rows, keys, WINDOW_ROWS.of(rows))
+    sizes = group_sizes(rows if counted is None else counted, keys, WINDOW_ROWS.of(rows))
     group = Window.partitionBy(*keys).orderBy(*order)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = sizes.light_rows(rows).withColumns(

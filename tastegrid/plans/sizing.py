@@ -4,6 +4,7 @@ import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class Size(NamedTuple):
@@ -49,3 +50,9 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give a scan with fewer splits than cores one partition per core, ahead of costly per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def bounded_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
+    """About ``size`` of the ``n_rows`` rows and never more, chosen by a hash of their unique key."""
+    draw = F.xxhash64(F.lit("sample"), key) / 2.0**64 + 0.5
+    return rows.where(draw <= size / max(n_rows, 1)).orderBy(draw, key).limit(size)
