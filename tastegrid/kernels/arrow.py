@@ -27,10 +27,10 @@ def vector_column(rows: np.ndarray) -> pa.Array:
     return lists(rows.ravel(), np.full(len(rows), rows.shape[1]))
 
 
-def packed_column(rows: np.ndarray) -> pa.Array:
-    """A binary column with one entry per matrix row. Spark moves it without visiting each number."""
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * (rows.shape[1] * rows.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows.ravel())])
+def packed_column(rows: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A binary column whose entries begin at the given matrix rows. Spark moves it without visiting each number."""
+    offsets = pa.array(np.append(starts, len(rows)) * rows.shape[1] * rows.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets.buffers()[1], pa.py_buffer(rows.ravel())])
 
 
 def packed_matrix(table: pa.Table, name: str, width: int) -> np.ndarray:
@@ -45,7 +45,12 @@ def packed_matrix(table: pa.Table, name: str, width: int) -> np.ndarray:
 
 def having(table: pa.Table, name: str) -> pa.Table:
     """The rows in which a column is not null."""
-    return table.filter(pc.is_valid(table[name]))
+    return table.filter(table[name].is_valid())
+
+
+def lacking(table: pa.Table, name: str) -> pa.Table:
+    """The rows in which a column is null."""
+    return table.filter(table[name].is_null())
 
 
 def places(wanted: pa.ChunkedArray, known: pa.ChunkedArray | np.ndarray) -> np.ndarray:

@@ -1,12 +1,13 @@
 """What one task does with one block of the rating matrix during training.
 
-A block solves the vectors of its own ids and writes three kinds of row for the blocks of the other side:
+A block solves the vectors of its own ids from the messages that it has received, and addresses messages of
+its own to the blocks of the other side. A message has a target ``block``, a ``sender``, and one of:
 
-* a ``vector`` of one id, for each block in which it has an ordinary neighbour;
-* a ``digest`` for each heavy neighbour: the block's ratings of it, condensed to a few equations;
-* the ``totals`` of the cost terms, one pair for each model.
+* the ``vectors`` of those of the sender's ids that have an ordinary neighbour in the target;
+* for a ``heavy_id`` of the target, a ``digest``: the sender's ratings of it, condensed to a few equations;
+* the ``penalties`` of the sender's vectors, on their way into the cost.
 
-Several models can be trained at once; an id's vectors then lie side by side in one row.
+Several models can be trained at once; an id's vectors then lie side by side in one matrix row.
 """
 
 import io
@@ -21,13 +22,12 @@ from tastegrid.kernels import arrow, ridge
 
 MESSAGE_SCHEMA = pa.schema(
     {
-        "id": pa.int64(),
-        "vector": pa.binary(),
-        "digest": pa.binary(),
-        "totals": pa.binary(),
+        "block": pa.int32(),
         "sender": pa.int32(),
-        "targets": pa.list_(pa.int32()),
-        "features": pa.list_(pa.float64()),
+        "vectors": pa.binary(),
+        "heavy_id": pa.int64(),
+        "digest": pa.binary(),
+        "penalties": pa.list_(pa.float64()),
     }
 )
 
@@ -40,78 +40,97 @@ class ModelSlice(NamedTuple):
     offset_reg: float | None
 
 
-class Block(NamedTuple):
-    """The ratings of one block's ids, indexed once so that no iteration has to sort them."""
+class OwnRatings(NamedTuple):
+    """The ratings of a block's ordinary ids, id by id. ``slots`` number the neighbours by block and id."""
 
-    ids: np.ndarray
-    # The ratings of ordinary ids, id by id. A slot is the neighbour's rank among the block's neighbours.
     counts: np.ndarray
     slots: np.ndarray
     ratings: np.ndarray
-    # The blocks that need each id's vector.
-    route_counts: np.ndarray
-    routes: np.ndarray
-    # The heavy neighbours, their blocks, and the squared spread among repeated ratings of them.
+
+
+class Routes(NamedTuple):
+    """A block's ids in ascending order, and who needs their vectors. An owner is a place in ``ids``."""
+
+    ids: np.ndarray
+    # The blocks with ordinary neighbours, and block by block the owners that they need.
+    targets: np.ndarray
+    target_starts: np.ndarray
+    target_owners: np.ndarray
+    # The heavy neighbours, and neighbour by neighbour the merged ratings of them.
     heavy_ids: np.ndarray
     heavy_blocks: np.ndarray
     heavy_scatter: np.ndarray
-    # The ratings of heavy neighbours, neighbour by neighbour.
     link_starts: np.ndarray
     link_owners: np.ndarray
     link_ratings: np.ndarray
     link_weights: np.ndarray
 
-    def to_bytes(self) -> bytes:
-        stream = io.BytesIO()
-        for array in self:
-            np.save(stream, array)
-        return stream.getvalue()
 
-    @classmethod
-    def from_bytes(cls, packed: bytes) -> "Block":
-        stream = io.BytesIO(packed)
-        return cls(*(np.load(stream) for _ in cls._fields))
+def pack(arrays: OwnRatings | Routes) -> bytes:
+    stream = io.BytesIO()
+    for array in arrays:
+        np.save(stream, array)
+    return stream.getvalue()
 
 
-def index_block(links: pa.Table) -> Block:
-    """Index the links of one block; ``tastegrid.plans.blocks`` describes their columns."""
-    other, rating, other_block = (arrow.values(links, name) for name in ("other", "rating", "other_block"))
-    other_heavy = arrow.values(links, "other_heavy")
-    ids, owner = np.unique(arrow.values(links, "id"), return_inverse=True)
+def unpack(kind: type[OwnRatings] | type[Routes], packed: pa.BinaryScalar) -> OwnRatings | Routes:
+    stream = io.BytesIO(packed.as_py())
+    return kind(*(np.load(stream) for _ in kind._fields))
 
-    own = np.flatnonzero(~arrow.values(links, "heavy"))
-    slots = np.unique(other[own], return_inverse=True)[1]
-    by_owner = np.argsort(owner[own] << 32 | slots)
 
-    routes = np.unique_counts(owner[~other_heavy] << 32 | other_block[~other_heavy]).values
+def index_block(ordinary: pa.Table, heavy: pa.Table, heavy_others: np.ndarray) -> tuple[OwnRatings, Routes]:
+    """Index a block's links once, so that no iteration has to sort them.
 
-    shared = np.flatnonzero(other_heavy)
-    shared = shared[np.lexsort((owner[shared], other[shared]))]
-    heavy_ids, link_starts = np.unique(other[shared], return_index=True)
-    return Block(
+    Links have ``id``, ``other``, ``other_block`` and ``rating``; those of heavy ids are merged ratings
+    and name their ``other`` only if it is heavy too.
+    """
+    link_ids, others, other_blocks, ratings = (
+        np.append(ordinary[name], heavy[name].fill_null(0)) for name in ("id", "other", "other_block", "rating")
+    )
+    to_heavy = np.append(np.isin(ordinary["other"], heavy_others), heavy["other"].is_valid())
+    weights = np.append(np.ones(len(ordinary)), arrow.values(heavy, "weight"))
+    scatter = np.append(np.zeros(len(ordinary)), arrow.values(heavy, "scatter"))
+    ids, owners = np.unique(link_ids, return_inverse=True)
+    other_blocks = other_blocks.astype(np.int64)
+
+    own = slice(len(ordinary))
+    slots = _ranks(other_blocks[own] << 32 | _ranks(others[own]))
+    by_owner = np.argsort(owners[own] << 32 | slots)
+    counts = np.bincount(owners[own], minlength=len(ids))
+
+    needs = np.unique_counts(other_blocks[~to_heavy] << 32 | owners[~to_heavy]).values
+    targets, target_starts = np.unique(needs >> 32, return_index=True)
+
+    links = np.flatnonzero(to_heavy)[np.lexsort((owners[to_heavy], others[to_heavy]))]
+    heavy_ids, link_starts = np.unique(others[links], return_index=True)
+    return OwnRatings(counts, slots[by_owner].astype(np.int32), ratings[by_owner]), Routes(
         ids=ids,
-        counts=np.bincount(owner[own], minlength=len(ids)),
-        slots=slots[by_owner].astype(np.int32),
-        ratings=rating[own[by_owner]],
-        route_counts=np.bincount(routes >> 32, minlength=len(ids)),
-        routes=(routes & 0xFFFFFFFF).astype(np.int32),
+        targets=targets.astype(np.int32),
+        target_starts=target_starts,
+        target_owners=(needs & 0xFFFFFFFF).astype(np.int32),
         heavy_ids=heavy_ids,
-        heavy_blocks=other_block[shared[link_starts]],
-        heavy_scatter=np.add.reduceat(arrow.values(links, "scatter")[shared], link_starts),
+        heavy_blocks=other_blocks[links[link_starts]].astype(np.int32),
+        heavy_scatter=np.add.reduceat(scatter[links], link_starts),
         link_starts=link_starts,
-        link_owners=owner[shared].astype(np.int32),
-        link_ratings=rating[shared],
-        link_weights=arrow.values(links, "weight")[shared],
+        link_owners=owners[links].astype(np.int32),
+        link_ratings=ratings[links],
+        link_weights=weights[links],
     )
 
 
-def solve_block(block: Block, received: pa.Table, models: Sequence[ModelSlice]) -> tuple[np.ndarray, np.ndarray]:
-    """The best vectors of the block's ids, and per model their squared error and their penalty."""
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
+def solve_block(
+    ids: np.ndarray, own: OwnRatings, received: pa.Table, models: Sequence[ModelSlice]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best vectors of a block's ids, and per model their squared error and their penalty."""
     width = models[-1].columns.stop
-    vectors = np.zeros((len(block.ids), width))
-    totals = np.zeros((len(models), 2))
-    for owners, neighbours, units, ratings in _equations(block, received, width):
-        for model, total in zip(models, totals):
+    vectors = np.zeros((len(ids), width))
+    squared_errors, penalties = np.zeros((2, len(models)))
+    for owners, neighbours, units, ratings in _equations(ids, own, received, width):
+        for number, model in enumerate(models):
             design, targets, offset_scale = neighbours[..., model.columns], ratings, 1.0
             if model.offset_reg is not None:
                 # The neighbour's offset is given. Its column becomes a constant, scaled so that
@@ -120,49 +139,52 @@ def solve_block(block: Block, received: pa.Table, models: Sequence[ModelSlice])
                 targets = ratings - design[..., 0]
                 design[..., 0] = units * offset_scale
             fitted = ridge.fit(design, targets, model.reg)
-            errors = targets - (design @ fitted[..., None])[..., 0]
-            total += np.vdot(errors, errors), model.reg * np.vdot(fitted, fitted)
+            errors = targets - np.matvec(design, fitted)
+            squared_errors[number] += np.vdot(errors, errors)
+            penalties[number] += model.reg * np.vdot(fitted, fitted)
             fitted[:, 0] *= offset_scale
             vectors[owners, model.columns] = fitted
-    return vectors, totals
+    return vectors, squared_errors, penalties
+
 
+def _equations(ids: np.ndarray, own: OwnRatings, received: pa.Table, width: int) -> Iterator[tuple]:
+    """Yield stacks of owners with their neighbours' vectors, the constant column and the ratings.
 
-def _equations(block: Block, received: pa.Table, width: int) -> Iterator[tuple]:
-    """Yield stacks of ids with their neighbours' vectors, the constant column and the ratings."""
-    neighbours = arrow.packed_matrix(received, "vector", width)
-    neighbour_ids = received["id"].filter(received["vector"].is_valid()).to_numpy()
-    slots = np.argsort(neighbour_ids)[block.slots]
-    for owners, rows in ridge.stacks(block.counts):
-        yield owners, neighbours.take(slots[rows], axis=0), 1.0, block.ratings[rows]
+    ``received`` is ordered by sender, which puts the neighbours' vectors in the order of their slots.
+    """
+    neighbours = arrow.packed_matrix(received, "vectors", width)
+    for owners, rows in ridge.stacks(own.counts):
+        yield owners, neighbours.take(own.slots[rows], axis=0), 1.0, own.ratings[rows]
 
-    digests = arrow.having(received.select(["id", "sender", "digest"]), "digest")
-    digests = digests.sort_by([("id", "ascending"), ("sender", "ascending")])
-    for heavy_id, first, count in zip(*np.unique(digests["id"].to_numpy(), return_index=True, return_counts=True)):
+    digests = arrow.having(received.select(["heavy_id", "digest"]), "digest").sort_by("heavy_id")
+    heavy_ids, firsts, counts = np.unique(arrow.values(digests, "heavy_id"), return_index=True, return_counts=True)
+    for owner, first, count in zip(np.searchsorted(ids, heavy_ids), firsts, counts):
         rows = arrow.packed_matrix(digests.slice(first, count), "digest", width + 2)[None]
-        yield np.searchsorted(block.ids, [heavy_id]), rows[..., :width], rows[..., width], rows[..., width + 1]
-
-
-def messages(block: Block, number: int, vectors: np.ndarray, totals: np.ndarray, readable: bool) -> pa.Table:
-    """The rows that block ``number`` writes. If ``readable``, vectors also appear as ``features``."""
-    own = {"id": block.ids, "vector": arrow.packed_column(vectors), "targets": arrow.lists(block.routes, block.route_counts)}
-    if readable:
-        own["features"] = arrow.vector_column(vectors)
-    digests = {
-        "id": block.heavy_ids,
-        "digest": pa.array(_digests(block, vectors), pa.binary()),
-        "sender": np.full(len(block.heavy_ids), number, np.int32),
-        "targets": arrow.lists(block.heavy_blocks, np.ones_like(block.heavy_blocks)),
-    }
-    summary = {"totals": [totals.tobytes()], "targets": pa.array([[number]], pa.list_(pa.int32()))}
-    tables = [MESSAGE_SCHEMA.empty_table(), pa.table(own), pa.table(digests), pa.table(summary)]
-    return pa.concat_tables(tables, promote_options="default")
+        yield [owner], rows[..., :width], rows[..., width], rows[..., width + 1]
+
+
+def vector_messages(sender: int, routes: Routes, vectors: np.ndarray, penalties: np.ndarray) -> pa.Table:
+    """The messages that carry a block's vectors and their penalties."""
+    needed = arrow.packed_column(vectors.take(routes.target_owners, axis=0), routes.target_starts)
+    any_target = np.append(routes.targets, routes.heavy_blocks).take([sender], mode="wrap")
+    return pa.concat_tables(
+        [_messages(sender, routes.targets, vectors=needed), _messages(sender, any_target, penalties=[penalties])]
+    )
 
 
-def _digests(block: Block, vectors: np.ndarray) -> Iterator[bytes]:
-    """Per heavy neighbour, its rows ``(vector, 1, rating)`` in this block, condensed."""
-    rows = np.column_stack([vectors[block.link_owners], np.ones_like(block.link_ratings), block.link_ratings])
-    rows *= np.sqrt(block.link_weights)[:, None]
-    for piece, scatter in zip(np.split(rows, block.link_starts[1:]), block.heavy_scatter):
+def digest_messages(sender: int, routes: Routes, vectors: np.ndarray) -> pa.Table:
+    """For each heavy neighbour, the block's rows ``(vector, 1, rating)`` in condensed form."""
+    rows = np.column_stack([vectors[routes.link_owners], np.ones_like(routes.link_ratings), routes.link_ratings])
+    rows *= np.sqrt(routes.link_weights)[:, None]
+    digests = []
+    for piece, scatter in zip(np.split(rows, routes.link_starts[1:]), routes.heavy_scatter):
         if scatter:
+            # The spread among repeated ratings is an error that no vector can remove.
             piece = np.vstack([piece, np.append(np.zeros(rows.shape[1] - 1), math.sqrt(scatter))])
-        yield ridge.condense(piece).tobytes()
+        digests.append(ridge.condense(piece).tobytes())
+    return _messages(sender, routes.heavy_blocks, heavy_id=routes.heavy_ids, digest=digests)
+
+
+def _messages(sender: int, targets: Sequence[int], **contents: Sequence) -> pa.Table:
+    empty = {field.name: pa.nulls(len(targets), field.type) for field in MESSAGE_SCHEMA}
+    return pa.table(empty | contents | {"block": targets, "sender": np.full(len(targets), sender)}, schema=MESSAGE_SCHEMA)

@@ -1,7 +1,7 @@
 """Leave-one-out errors and contributions for the users of one block, or for one part of a heavy user.
 
-Rows with a ``rating`` are history, rows marked ``asked`` are requests, and a row with ``moments`` holds
-the normal equations of a heavy user's whole history.
+Rows with a ``rating`` are history, other rows that name an item are requests, and a row with ``moments``
+holds the normal equations of a heavy user's whole history.
 """
 
 import numpy as np
@@ -40,7 +40,7 @@ def squared_errors(rows: pa.Table, vectors: pa.Table, rank: int, reg: float) ->
 def top_contributions(rows: pa.Table, vectors: pa.Table, rank: int, reg: float, top: int) -> pa.Table:
     """For each request, the rated items that contribute most, ties going to the smaller id."""
     group = Neighbourhood(arrow.having(rows, "rating"), vectors, rank)
-    asked = arrow.having(rows, "asked").sort_by("id")
+    asked = arrow.having(arrow.lacking(rows, "rating"), "other").sort_by("id")
     owners, targets = arrow.places(asked["id"], group.ids), arrow.places(asked["other"], vectors["other"])
     answerable = (owners >= 0) & (targets >= 0)
     owners, targets, asked_items = owners[answerable], targets[answerable], arrow.values(asked, "other")[answerable]

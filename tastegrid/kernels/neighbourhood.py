@@ -1,4 +1,4 @@
-"""The merged ratings of one block or part, lined up id by id with the vectors of the rated neighbours."""
+"""The ratings of one block or part, lined up id by id with the vectors of the rated neighbours."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -19,7 +19,7 @@ class Stack(NamedTuple):
 
 
 class Neighbourhood:
-    """Ratings whose neighbour has a vector, ordered by id and neighbour. Other ratings are dropped."""
+    """One row per pair whose neighbour has a vector, ordered by id and neighbour. Repeats are merged."""
 
     def __init__(self, ratings: pa.Table, vectors: pa.Table, rank: int) -> None:
         self.rank = rank
@@ -28,9 +28,18 @@ class Neighbourhood:
         slots = arrow.places(ratings["other"], vectors["other"])
         kept = np.flatnonzero(slots >= 0)
         kept = kept[np.lexsort((other[kept], owner[kept]))]
+        if "weight" in ratings.column_names:
+            self.ratings, self.weights, self.scatter = (arrow.values(ratings, name)[kept] for name in ("rating", "weight", "scatter"))
+        else:
+            opens_pair = np.ones(len(kept), bool)
+            opens_pair[1:] = (np.diff(owner[kept]) != 0) | (np.diff(other[kept]) != 0)
+            pairs, given = np.cumsum(opens_pair) - 1, arrow.values(ratings, "rating")[kept]
+            self.weights = np.bincount(pairs)
+            self.ratings = np.bincount(pairs, given) / self.weights
+            self.scatter = np.bincount(pairs, (given - self.ratings[pairs]) ** 2)
+            kept = kept[opens_pair]
         self.ids, self.counts = np.unique(owner[kept], return_counts=True)
         self.slots, self.others = slots[kept], other[kept]
-        self.ratings, self.weights, self.scatter = (arrow.values(ratings, name)[kept] for name in ("rating", "weight", "scatter"))
 
     def stacks(self) -> Iterator[Stack]:
         scale = np.sqrt(self.weights)

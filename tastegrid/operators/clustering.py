@@ -1,7 +1,5 @@
 """K-means segments of a vector table."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +9,7 @@ from tastegrid.functions.vectors import is_usable, vector_sum
 from tastegrid.kernels import arrow, geometry
 from tastegrid.model import RANK, Side
 from tastegrid.plans.sizing import bounded_sample
+from tastegrid.plans.tasks import apply_to_batches
 from tastegrid.session import small_table
 
 # The first centres are the best of a few k-means runs on a sample of bounded size.
@@ -42,13 +41,12 @@ def cluster(
             break
         centres, means = means, next_means
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = arrow.matrix(batch, "features", rank)
-            clusters = geometry.nearest(rows, centres)
-            yield pa.record_batch({side.key: batch[0], "cluster": clusters, "distance": geometry.lengths(rows - means[clusters])})
+    def label(batch: pa.RecordBatch) -> pa.Table:
+        rows = arrow.matrix(batch, "features", rank)
+        clusters = geometry.nearest(rows, centres)
+        return pa.table({side.key: batch[0], "cluster": clusters, "distance": geometry.lengths(rows - means[clusters])})
 
-    return usable.mapInArrow(label, schema)
+    return apply_to_batches(usable, label, schema)
 
 
 def _first_centres(usable: DataFrame, key: str, n_vectors: int, n_clusters: int, rank: int) -> np.ndarray:
@@ -64,20 +62,19 @@ def _lloyd_pass(usable: DataFrame, centres: np.ndarray, earlier: np.ndarray) ->
     """Assign all vectors to ``centres``: the new means, the clusters used, and the moves since ``earlier``."""
     n_clusters, rank = centres.shape
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = arrow.matrix(batch, "features", rank)
-            clusters = geometry.nearest(rows, centres)
-            yield pa.record_batch(
-                {
-                    "cluster": np.arange(n_clusters),
-                    "size": np.bincount(clusters, minlength=n_clusters),
-                    "moved": np.bincount(clusters[clusters != geometry.nearest(rows, earlier)], minlength=n_clusters),
-                    "total": arrow.vector_column(geometry.sums_by(clusters, rows, n_clusters)),
-                }
-            )
-
-    partial = usable.mapInArrow(partial_sums, "cluster bigint, size bigint, moved bigint, total array<double>")
+    def partial_sums(batch: pa.RecordBatch) -> pa.Table:
+        rows = arrow.matrix(batch, "features", rank)
+        clusters = geometry.nearest(rows, centres)
+        return pa.table(
+            {
+                "cluster": np.arange(n_clusters),
+                "size": np.bincount(clusters, minlength=n_clusters),
+                "moved": np.bincount(clusters[clusters != geometry.nearest(rows, earlier)], minlength=n_clusters),
+                "total": arrow.vector_column(geometry.sums_by(clusters, rows, n_clusters)),
+            }
+        )
+
+    partial = apply_to_batches(usable, partial_sums, "cluster bigint, size bigint, moved bigint, total array<double>")
     used = partial.where("size > 0").groupBy("cluster").agg(F.sum("size"), F.sum("moved"), vector_sum("total", rank)).collect()
     means = centres.copy()
     for number, size, _, total in used:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import each_below, hash_bucket
 from tastegrid.kernels import influence
-from tastegrid.model import RANK, USERS, check_penalty
+from tastegrid.model import RANK, RATING_COLUMNS, USERS, check_penalty
 from tastegrid.operators.ratings import PAIR, complete
 from tastegrid.operators.solving import heavy_moments
 from tastegrid.plans.lineage import checkpoint
-from tastegrid.plans.neighbourhoods import Neighbourhoods, merged_ratings
+from tastegrid.plans.neighbourhoods import Neighbourhoods
+from tastegrid.plans.sizing import HEAVY_RATINGS
 from tastegrid.plans.skew import broadcast_if_small, lookup
 from tastegrid.session import union_all
 
@@ -27,11 +28,11 @@ def leave_one_out(ratings: DataFrame, item_vectors: DataFrame, reg: float, rank:
         return influence.squared_errors(rows, vectors, rank, reg)
 
     schema = "user_id bigint, n double, fit double, left_out double"
-    groups = Neighbourhoods.of(ratings, USERS, item_vectors, rank)
-    sums = groups.per_block(groups.blocks(), task, schema)
-    if groups.sizes.n_heavy:
-        part = each_below(groups.n_parts(F.col("group_rows"))).alias("part")
-        wholes = groups.sizes.heavy_rows(checkpoint(heavy_moments(groups))).select("id", part, "moments")
+    groups = Neighbourhoods.of(complete(ratings), USERS, item_vectors, rank)
+    sums = groups.per_block(task, schema)
+    if groups.sizes.heavy:
+        wholes = groups.with_part_count(checkpoint(heavy_moments(groups)))
+        wholes = wholes.select("id", each_below(F.col("parts")).alias("part"), "moments")
         parts = groups.per_part(union_all([groups.parts(), wholes]), task, schema)
         sums = sums.union(parts.groupBy("user_id").sum("n", "fit", "left_out"))
     return sums.selectExpr("user_id", "bigint(n) AS n_ratings", "sqrt(fit / n) AS fit_rmse", "sqrt(left_out / n) AS loo_rmse")
@@ -49,31 +50,31 @@ def explain(requests: DataFrame, ratings: DataFrame, item_vectors: DataFrame, re
         return influence.top_contributions(rows, vectors, rank, reg, top)
 
     schema = influence.CONTRIBUTION_SCHEMA
-    asked = requests.select(*PAIR).dropna().distinct().toDF("id", "other").withColumn("asked", F.lit(True))
+    asked = requests.select(*PAIR).dropna().distinct()
     history = lookup(complete(ratings), requests.select("user_id").distinct(), "user_id", "left_semi")
-    groups = Neighbourhoods.of(history, USERS, item_vectors, rank, also_counted=asked)
-    rows = union_all([groups.ratings, asked])
-    explained = groups.per_block(merged_ratings(groups.in_blocks(rows)), task, schema)
-    if groups.sizes.n_heavy:
-        per_tile = groups.per_part(_heavy_tiles(groups, rows), task, schema, ["id", "part", "slice"])
+    groups = Neighbourhoods.of(checkpoint(union_all([history.select(*RATING_COLUMNS), asked])), USERS, item_vectors, rank)
+    explained = groups.per_block(task, schema)
+    if groups.sizes.heavy:
+        per_tile = groups.per_part(_heavy_tiles(groups), task, schema, ["id", "part", "slice"])
         largest_first = F.rint(F.col("contribution") * influence.CONTRIBUTION_RESOLUTION).desc()
         position = F.row_number().over(Window.partitionBy(*PAIR).orderBy(largest_first, "rated_item_id"))
         explained = explained.unionByName(per_tile.withColumn("position", position).where(F.col("position") <= top))
     return lookup(requests, explained, PAIR)
 
 
-def _heavy_tiles(groups: Neighbourhoods, rows: DataFrame) -> DataFrame:
+def _heavy_tiles(groups: Neighbourhoods) -> DataFrame:
     """Cut each heavy user's history into parts and the requests into slices, and pair them up as tiles.
 
     Every tile also gets the moments of the user's whole history.
     """
-    heavy = checkpoint(merged_ratings(groups.sizes.heavy_rows(rows).drop("group_rows")))
-    counts = heavy.groupBy("id").agg(
-        groups.n_parts(F.count("rating")).alias("parts"), groups.n_parts(F.count("asked")).alias("slices")
-    )
-    shapes = broadcast_if_small(counts.where("parts > 0 AND slices > 0"), groups.sizes.n_heavy)
-    shaped = lookup(union_all([heavy, checkpoint(heavy_moments(groups))]), shapes, "id")
-    for axis, count, own_rows in (("part", "parts", "rating"), ("slice", "slices", "asked")):
-        places = F.when(F.isnotnull(own_rows), F.array(hash_bucket("other", F.col(count))))
-        shaped = shaped.withColumn(axis, F.explode(places.otherwise(F.sequence(F.lit(0), F.col(count) - 1))))
-    return shaped.drop("parts", "slices")
+    heavy = checkpoint(union_all([groups.heavy_ratings(), groups.heavy_rows().where("rating IS NULL").distinct()]))
+    axes = {"part": F.isnotnull("rating"), "slice": F.isnull("rating") & F.isnotnull("other")}
+    counts = [F.ceil(F.count_if(own) / HEAVY_RATINGS.of(heavy)).cast("int").alias(f"{axis}s") for axis, own in axes.items()]
+    grids = heavy.groupBy("id").agg(*counts).where("parts > 0 AND slices > 0")
+    rows = union_all([heavy, checkpoint(heavy_moments(groups))])
+    rows = lookup(rows, broadcast_if_small(grids, len(groups.sizes.heavy)), "id")
+    for axis, own in axes.items():
+        count = F.col(f"{axis}s")
+        places = F.when(own, F.array(hash_bucket("other", count))).otherwise(F.sequence(F.lit(0), count - 1))
+        rows = rows.withColumn(axis, F.explode(places))
+    return rows.drop("parts", "slices")

@@ -11,7 +11,8 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, islice
+from functools import partial
+from itertools import accumulate, count, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,25 +34,23 @@ HISTORY_SCHEMA = "iteration int, cost double, squared_error double, delta double
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One model at the end of one iteration."""
+    """One model at the end of one iteration.
+
+    ``learned`` gives a side's ids with the numbers learned for them as ``features``: the offset, if any,
+    and then the factors.
+    """
 
     settings: Settings
     cost: float
     squared_error: float
     shape: Shape
-    _written: dict[Side, DataFrame]
-    _columns: slice
+    learned: Callable[[Side], DataFrame]
 
     @property
     def rmse(self) -> float | None:
         """The root mean squared error on the training ratings, or None without any."""
         return math.sqrt(self.squared_error / self.shape.n_ratings) if self.shape.n_ratings else None
 
-    def learned(self, side: Side) -> DataFrame:
-        """One side's ids with the numbers learned for them as ``features``: the offset, if any, then the factors."""
-        features = F.slice("features", self._columns.start + 1, self.settings.width).alias("features")
-        return self._written[side].where("features IS NOT NULL").select(F.col("id").alias(side.key), features)
-
     @property
     def model(self) -> FactorModel:
         """Both sides' vectors. ``tastegrid.operators.offsets`` does this for a model with offsets."""
@@ -95,24 +94,28 @@ def iterate(
     ends = list(accumulate(settings.width for settings in candidates))
     models = [ModelSlice(slice(end - each.width, end), each.reg, each.offset_reg) for each, end in zip(candidates, ends)]
     blocks = RatingBlocks.build(_checked(ratings), width=ends[-1])
-    items = blocks.start(ITEMS, _starting_items(blocks, candidates, start))
-    iteration = 0
-    while True:
-        iteration += 1
-        with fixed_partitioning(ratings.sparkSession):
-            users = blocks.solve(USERS, items, models, readable=True)
-            if keep_users(iteration):
-                passed_on = users = checkpoint(users)
-            else:
-                passed_on = blocks.solve(USERS, items, models, readable=False)
-            items = checkpoint(blocks.solve(ITEMS, passed_on, models, readable=True))
-            totals = _cost_terms(items, len(models))
-        written = {USERS: users, ITEMS: items}
-        yield [
-            Snapshot(settings, squared_error + penalty, squared_error, blocks.shape, written, model.columns)
-            for settings, model, (squared_error, penalty) in zip(candidates, models, totals)
+    shape = blocks.shape()
+
+    def run_iteration(previous_items: DataFrame, store_users: bool) -> tuple[DataFrame, list[Snapshot]]:
+        to_users = blocks.send(previous_items)
+        users = checkpoint(blocks.solve(USERS, to_users, models)) if store_users else None
+        to_items = blocks.send(users) if store_users else blocks.solve_and_send(USERS, to_users, models)
+        items = checkpoint(blocks.solve(ITEMS, to_items, models))
+
+        def learned(columns: slice, side: Side) -> DataFrame:
+            return blocks.vectors(side, items if side == ITEMS else users or blocks.solve(USERS, to_users, models), columns)
+
+        return items, [
+            Snapshot(settings, squared_error + penalty, squared_error, shape, partial(learned, model.columns))
+            for settings, model, squared_error, penalty in zip(candidates, models, *_cost_terms(items, len(models)))
         ]
 
+    items = blocks.adopt(ITEMS, _starting_items(blocks, candidates, start))
+    for iteration in count(1):
+        with fixed_partitioning(ratings.sparkSession):
+            items, snapshots = run_iteration(items, keep_users(iteration))
+        yield snapshots
+
 
 def fit_together(ratings: DataFrame, candidates: Sequence[Settings], iterations: int) -> list[Snapshot]:
     """Train every candidate for a fixed number of iterations, sharing each pass over the ratings."""
@@ -136,9 +139,10 @@ def fit(
     Logs a report line after each iteration and the cost history at the end. To go on with an unfinished
     run, pass its item vectors as ``start`` together with its ``history``.
     """
-    _check_limit(max_iterations - len(history))
-    history = list(history)
-    for (snapshot,) in iterate(ratings, [settings], start=start, keep_users=lambda _: after_iteration is not None):
+    remaining = max_iterations - len(history)
+    _check_limit(remaining)
+    steps = iterate(ratings, [settings], start=start, keep_users=lambda step: bool(after_iteration) or step == remaining)
+    for (snapshot,) in steps:
         if not math.isfinite(snapshot.cost):
             raise ArithmeticError(f"the cost of iteration {len(history) + 1} is {snapshot.cost}")
         history = [*history, Progress.after(history, snapshot.cost, snapshot.squared_error)]
@@ -185,6 +189,5 @@ def _starting_items(blocks: RatingBlocks, candidates: Sequence[Settings], given:
 
 
 def _cost_terms(items: DataFrame, n_models: int) -> list[list[float]]:
-    """Per model the squared error and the penalty, summed over the one row of totals of each block."""
-    rows = items.where("totals IS NOT NULL").selectExpr("totals").collect()
-    return np.frombuffer(b"".join(row.totals for row in rows)).reshape(-1, n_models, 2).sum(axis=0).tolist()
+    """The models' squared errors and their penalties, from the one row that each block has."""
+    return np.reshape(items.select("squared_errors", "penalties").collect(), (-1, 2, n_models)).sum(axis=0).tolist()

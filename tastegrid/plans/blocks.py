@@ -9,7 +9,7 @@ equations. Its vector is as exact as any other.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -20,18 +20,25 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import hash_bucket
 from tastegrid.kernels import arrow, half_step, ridge
-from tastegrid.kernels.half_step import Block, ModelSlice
-from tastegrid.model import ITEMS, SIDES, USERS, Shape, Side
-from tastegrid.operators.ratings import rating_counts
-from tastegrid.plans.cogroup import apply_to_groups
+from tastegrid.kernels.half_step import MESSAGE_SCHEMA, ModelSlice, OwnRatings, Routes
+from tastegrid.model import ITEMS, RANK, SIDES, USERS, Shape, Side
 from tastegrid.plans.lineage import checkpoint
 from tastegrid.plans.neighbourhoods import merged_ratings
 from tastegrid.plans.sizing import BLOCK_RATINGS, HEAVY_RATINGS, task_count
-from tastegrid.plans.skew import broadcast_if_small, lookup
-from tastegrid.session import scoped_settings
-
-# The vector length for which the size of a block is stated. Longer vectors get smaller blocks.
-_STANDARD_WIDTH = 50
+from tastegrid.plans.skew import GroupSizes, group_sizes
+from tastegrid.plans.tasks import Task, apply_to_batches, apply_to_groups
+from tastegrid.session import map_concurrently, scoped_settings
+
+_BLOCK_SCHEMA = pa.schema(
+    {"side": pa.string(), "block": pa.int32(), "ids": pa.list_(pa.int64()), "n_links": pa.int64()}
+    | {"own_ratings": pa.binary(), "routes": pa.binary()}
+)
+# A solution of one side has one row per block. Squared errors and penalties are given per model, and the
+# penalties of the item side, which ends an iteration, include those of the users.
+_SOLUTION_SCHEMA = pa.schema(
+    {"block": pa.int32(), "routes": pa.binary(), "vectors": pa.binary()}
+    | {"squared_errors": pa.list_(pa.float64()), "penalties": pa.list_(pa.float64())}
+)
 
 
 def fixed_partitioning(spark: SparkSession) -> AbstractContextManager:
@@ -41,142 +48,167 @@ def fixed_partitioning(spark: SparkSession) -> AbstractContextManager:
     again. Shuffle files are released when their job ends, so a long run does not fill the disks.
     """
     return scoped_settings(
-        spark,
-        {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-            "spark.sql.execution.arrow.useLargeVarTypes": "false",
-        },
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     )
 
 
 @dataclass(frozen=True)
 class RatingBlocks:
-    """One row per side and block: ``side``, ``block``, its ``ids`` and its ``packed`` ratings.
-
-    Half-steps take and return tables of the rows described in ``tastegrid.kernels.half_step``.
-    """
+    """The indexed blocks of both sides. Solutions are sent as messages, and messages are solved."""
 
     blocks: DataFrame
     n_blocks: int
-    shape: Shape
     width: int
     digests_per_task: int
 
     @classmethod
     def build(cls, ratings: DataFrame, width: int) -> "RatingBlocks":
-        """Cut complete ratings into blocks sized for vectors of ``width`` numbers."""
-        heavy_ratings = HEAVY_RATINGS.of(ratings)
-        counts = checkpoint(rating_counts(ratings))
-        is_user, is_heavy = F.col("side") == USERS.name, F.col("n_ratings") > heavy_ratings
-        figures = [F.count_if(is_user), F.count_if(~is_user), F.sum(F.when(is_user, F.col("n_ratings"))), F.count_if(is_heavy)]
-        n_users, n_items, n_ratings, n_heavy = (figure or 0 for figure in counts.agg(*figures).first())
-        n_blocks = task_count(ratings, n_ratings * max(1, width / _STANDARD_WIDTH) / BLOCK_RATINGS.of(ratings))
-        with fixed_partitioning(ratings.sparkSession):
-            links = _links(ratings, counts.where(is_heavy), n_heavy, n_blocks).repartitionById(n_blocks, "block")
-            packed = links.groupBy("block").applyInArrow(_pack, "side string, block int, ids array<bigint>, packed binary")
-            blocks = checkpoint(packed.repartitionById(n_blocks, "block").sortWithinPartitions("block"))
-        return cls(blocks, n_blocks, Shape(n_users, n_items, n_ratings), width, max(2, heavy_ratings // (width + 2)))
+        """Cut complete ratings into blocks, which are the smaller the more numbers an id's vector has."""
+        spark, heavy_ratings = ratings.sparkSession, HEAVY_RATINGS.of(ratings)
+        sizes = map_concurrently(spark, lambda side: group_sizes(ratings, side.key, heavy_ratings), SIDES)
+        n_blocks = task_count(ratings, sizes[0].n_rows * max(1, width / RANK) / BLOCK_RATINGS.of(ratings))
+        with fixed_partitioning(spark):
+            indexed = _index_blocks(ratings, dict(zip(SIDES, sizes)), n_blocks)
+            blocks = checkpoint(indexed.repartitionById(n_blocks, "block").sortWithinPartitions("block"))
+        return cls(blocks, n_blocks, width, max(2, heavy_ratings // (width + 2)))
+
+    def shape(self) -> Shape:
+        """The exact numbers of users, items and ratings."""
+        ids = [f"sum(if(side = '{side.name}', size(ids), 0))" for side in SIDES]
+        return Shape(*(count or 0 for count in self.blocks.selectExpr(*ids, "sum(n_links) div 2").first()))
 
     def ids(self, side: Side) -> DataFrame:
         """The distinct ids of one side, under the side's key."""
-        return self.blocks.where(F.col("side") == side.name).select(F.explode("ids").alias(side.key))
+        return self._of(side).selectExpr(f"explode(ids) AS {side.key}")
 
-    def start(self, side: Side, vectors: DataFrame) -> DataFrame:
-        """The rows that a half-step of ``side`` would write had it found the given vector for every id."""
+    def adopt(self, side: Side, vectors: DataFrame) -> DataFrame:
+        """The solution that consists of the given ``features`` for every id of one side."""
         width = self.width
 
-        def announce(block: Block, number: int, given: pa.Table) -> pa.Table:
-            features = arrow.matrix(given.sort_by("id"), "features", width)
-            return half_step.messages(block, number, features, np.empty(0), readable=False)
+        def adopt(block: pa.Table, given: pa.Table) -> pa.Table:
+            return _solution(block, arrow.matrix(given.sort_by(side.key), "features", width), [], [])
 
-        block = hash_bucket(side.key, self.n_blocks).alias("block")
-        return self._per_block(side, vectors.select(block, F.col(side.key).alias("id"), "features"), announce)
+        placed = vectors.withColumn("block", hash_bucket(side.key, self.n_blocks)).repartitionById(self.n_blocks, "block")
+        return apply_to_groups(self._of(side).select("block", "routes"), placed, ["block"], adopt, _SOLUTION_SCHEMA)
 
-    def solve(self, side: Side, written: DataFrame, models: Sequence[ModelSlice], *, readable: bool) -> DataFrame:
-        """Solve one side from the rows that the other side has written.
-
-        The totals of the item side, which ends an iteration, include the users' penalty. They travel
-        as rows because accumulators would count a recomputed task twice.
-        """
-        ends_iteration = side == ITEMS
+    def vectors(self, side: Side, solution: DataFrame, columns: slice) -> DataFrame:
+        """A solution as one row per id, with some columns of its vector as ``features``."""
+        width = self.width
 
-        def solve(block: Block, number: int, received: pa.Table) -> pa.Table:
-            vectors, totals = half_step.solve_block(block, received, models)
-            if ends_iteration:
-                totals[:, 1] += arrow.packed_matrix(received, "totals", totals.size)[:, 1::2].sum(axis=0)
-            return half_step.messages(block, number, vectors, totals, readable)
+        def rows(block: pa.RecordBatch) -> pa.Table:
+            _, routes, vectors = _contents(block, width)
+            return pa.table({side.key: routes.ids, "features": arrow.vector_column(vectors[:, columns])})
 
-        return self._per_block(side, self._deliver(written), solve)
+        return apply_to_batches(solution, rows, f"{side.key} bigint, features array<double>", batch_rows=1)
 
-    def _deliver(self, written: DataFrame) -> DataFrame:
-        """Address a copy of each row to every block that needs it.
+    def solve(self, side: Side, messages: DataFrame, models: Sequence[ModelSlice]) -> DataFrame:
+        """The solution of one side, given the messages of the other."""
+        return self._receive(side, messages, _solver(side, models), _SOLUTION_SCHEMA)
 
-        Where the digests of all blocks would be too many for one task, they are merged in a tree first.
-        """
-        columns = ["explode(targets) AS block", "id", "vector", "digest", "totals", "sender"]
+    def send(self, solution: DataFrame) -> DataFrame:
+        """The messages of a solution for the other side."""
+        width = self.width
         if self.n_blocks <= self.digests_per_task:
-            return written.selectExpr(*columns)
+            return apply_to_batches(solution, lambda block: _messages(block, width), MESSAGE_SCHEMA, batch_rows=1)
+        vectors = apply_to_batches(solution, lambda block: _vector_messages(block, width), MESSAGE_SCHEMA, batch_rows=1)
+        digests = apply_to_batches(solution, lambda block: _digest_messages(block, width), MESSAGE_SCHEMA, batch_rows=1)
+        return vectors.unionByName(self._merge_in_tree(digests))
+
+    def solve_and_send(self, side: Side, messages: DataFrame, models: Sequence[ModelSlice]) -> DataFrame:
+        """The messages of a solution that nobody else needs, made in the same task where possible."""
+        if self.n_blocks > self.digests_per_task:
+            return self.send(checkpoint(self.solve(side, messages, models)))
+        solve, width = _solver(side, models), self.width
+        return self._receive(side, messages, lambda block, received: _messages(solve(block, received), width), MESSAGE_SCHEMA)
+
+    def _merge_in_tree(self, digests: DataFrame) -> DataFrame:
+        """Condense each heavy id's digests in stages, until they are few enough for one task."""
         row_width = self.width + 2
 
         def merge(group: pa.Table) -> pa.Table:
             merged = ridge.condense(arrow.packed_matrix(group, "digest", row_width))
-            return group.drop_columns("digest").slice(0, 1).append_column("digest", [[merged.tobytes()]])
+            return group.slice(0, 1).set_column(group.column_names.index("digest"), "digest", [[merged.tobytes()]])
 
-        addressed = checkpoint(written).selectExpr(*columns)
-        digests = addressed.where(F.col("digest").isNotNull()).select("block", "id", "sender", "digest")
         n_senders = self.n_blocks
         while n_senders > self.digests_per_task:
-            relayed = digests.withColumn("sender", (F.col("sender") / self.digests_per_task).cast("int"))
-            digests = relayed.groupBy("block", "id", "sender").applyInArrow(merge, "block int, id bigint, sender int, digest binary")
+            relayed = digests.withColumn("sender", F.expr(f"int(sender div {self.digests_per_task})"))
+            digests = relayed.groupBy("heavy_id", "sender").applyInArrow(merge, digests.schema)
             n_senders = math.ceil(n_senders / self.digests_per_task)
-        return addressed.where(F.col("digest").isNull()).unionByName(digests, allowMissingColumns=True)
+        return digests
 
-    def _per_block(self, side: Side, rows: DataFrame, task: Callable[[Block, int, pa.Table], pa.Table]) -> DataFrame:
-        def run(stored: pa.Table, received: pa.Table) -> pa.Table:
-            return task(Block.from_bytes(stored["packed"][0].as_py()), stored["block"][0].as_py(), received)
+    def _receive(self, side: Side, messages: DataFrame, task: Task, schema: pa.Schema) -> DataFrame:
+        delivered = messages.repartitionById(self.n_blocks, "block").sortWithinPartitions("block", "sender")
+        return apply_to_groups(self._of(side).drop("side", "ids", "n_links"), delivered, ["block"], task, schema)
 
-        blocks = self.blocks.where(f"side = '{side.name}'").selectExpr("block", "packed")
-        return apply_to_groups(blocks, rows.repartitionById(self.n_blocks, "block"), ["block"], run, half_step.MESSAGE_SCHEMA)
+    def _of(self, side: Side) -> DataFrame:
+        return self.blocks.where(f"side = '{side.name}'")
 
 
-def _links(ratings: DataFrame, heavy_ids: DataFrame, n_heavy: int, n_blocks: int) -> DataFrame:
-    """Every rating as seen from its user and from its item.
+def _index_blocks(ratings: DataFrame, sizes: dict[Side, GroupSizes], n_blocks: int) -> DataFrame:
+    """Bring every rating to the block of its user and to that of its item, and index each block.
 
-    A link has the viewing ``id``, whether it ``is_user``, is ``heavy`` and its ``block``; the same for
-    the ``other`` end; and the merged ``rating``, ``weight`` and ``scatter``. A heavy id keeps only one
-    link per heavy neighbour and one per block of ordinary neighbours.
+    A heavy id gets only one merged link per heavy neighbour and one per block of ordinary neighbours.
+    Groups are numbered through: first the user blocks, then the item blocks.
     """
-    for side in SIDES:
-        flag = f"{side.name}_heavy"
-        if n_heavy:
-            heavy = heavy_ids.where(F.col("side") == side.name).select(F.col("id").alias(side.key), "n_ratings")
-            flagged = lookup(ratings, broadcast_if_small(heavy, n_heavy), side.key, "left")
-            ratings = flagged.withColumn(flag, F.col("n_ratings").isNotNull()).drop("n_ratings")
-        else:
-            ratings = ratings.withColumn(flag, F.lit(False))
-    links = ratings.selectExpr(
-        """stack(2, true, user_id, user_heavy, item_id, item_heavy,
-                    false, item_id, item_heavy, user_id, user_heavy) AS (is_user, id, heavy, other, other_heavy)""",
-        "rating",
-    ).withColumns({"block": hash_bucket("id", n_blocks), "other_block": hash_bucket("other", n_blocks)})
-
-    ordinary = links.where(~F.col("heavy")).withColumns({"weight": F.lit(1.0), "scatter": F.lit(0.0)})
-    if not n_heavy:
-        return ordinary
-    heavy = links.where("heavy").withColumn("other", F.when(F.col("other_heavy"), F.col("other")).otherwise(0))
-    return ordinary.unionByName(merged_ratings(heavy))
-
-
-def _pack(links: pa.Table) -> pa.Table:
-    """Index both sides of one block number. A side without links gets an empty block."""
-    is_user = arrow.values(links, "is_user")
-    blocks = [half_step.index_block(links.filter(rows)) for rows in (is_user, ~is_user)]
-    return pa.table(
-        {
-            "side": [USERS.name, ITEMS.name],
-            "block": links["block"].take([0, 0]),
-            "ids": pa.array([block.ids for block in blocks], pa.list_(pa.int64())),
-            "packed": [block.to_bytes() for block in blocks],
-        }
-    )
+    views = [(USERS, ITEMS), (ITEMS, USERS)]
+    ends = [
+        F.struct(
+            (hash_bucket(side.key, n_blocks) + number * n_blocks).alias("group"),
+            F.col(side.key).alias("id"),
+            F.col(other.key).alias("other"),
+            hash_bucket(other.key, n_blocks).alias("other_block"),
+            sizes[side].is_heavy(side.key).alias("heavy"),
+            sizes[other].is_heavy(other.key).alias("other_heavy"),
+        )
+        for number, (side, other) in enumerate(views)
+    ]
+    links = F.inline(F.array(*ends))
+    ordinary = ratings.select(links, "rating").where("NOT heavy").drop("heavy", "other_heavy")
+    with_heavy_end = ratings.where(sizes[USERS].is_heavy(USERS.key) | sizes[ITEMS].is_heavy(ITEMS.key))
+    heavy = with_heavy_end.select(links, "rating").where("heavy")
+    heavy = merged_ratings(heavy.selectExpr("group", "id", "if(other_heavy, other, NULL) AS other", "other_block", "rating"))
+    heavy_others = [np.array(list(sizes[other].heavy), np.int64) for _, other in views]
+
+    def index(ordinary_links: pa.Table, heavy_links: pa.Table) -> pa.Table:
+        number, block = divmod((ordinary_links or heavy_links)["group"][0].as_py(), n_blocks)
+        own_ratings, routes = half_step.index_block(ordinary_links, heavy_links, heavy_others[number])
+        n_links = len(ordinary_links) + int(arrow.values(heavy_links, "weight").sum())
+        row = [SIDES[number].name, block, routes.ids, n_links, half_step.pack(own_ratings), half_step.pack(routes)]
+        return pa.table([[value] for value in row], schema=_BLOCK_SCHEMA)
+
+    groups = (rows.repartitionById(n_blocks, "group") for rows in (ordinary, heavy))
+    return apply_to_groups(*groups, ["group"], index, _BLOCK_SCHEMA)
+
+
+def _solver(side: Side, models: Sequence[ModelSlice]) -> Task:
+    def solve(block: pa.Table, received: pa.Table) -> pa.Table:
+        ids, own = half_step.unpack(Routes, block["routes"][0]).ids, half_step.unpack(OwnRatings, block["own_ratings"][0])
+        vectors, squared_errors, penalties = half_step.solve_block(ids, own, received, models)
+        if side == ITEMS:
+            # The users' penalties travel as rows, because an accumulator would count a repeated task twice.
+            penalties += arrow.matrix(received, "penalties", len(models)).sum(axis=0)
+        return _solution(block, vectors, squared_errors, penalties)
+
+    return solve
+
+
+def _solution(block: pa.Table, vectors: np.ndarray, squared_errors: Sequence, penalties: Sequence) -> pa.Table:
+    columns = [block["block"], block["routes"], arrow.packed_column(vectors, [0]), [squared_errors], [penalties]]
+    return pa.table(columns, schema=_SOLUTION_SCHEMA)
+
+
+def _contents(solved: arrow.Batch, width: int) -> tuple[int, Routes, np.ndarray]:
+    vectors = np.frombuffer(solved["vectors"][0].as_buffer()).reshape(-1, width)
+    return solved["block"][0].as_py(), half_step.unpack(Routes, solved["routes"][0]), vectors
+
+
+def _vector_messages(solved: arrow.Batch, width: int) -> pa.Table:
+    return half_step.vector_messages(*_contents(solved, width), solved["penalties"][0].as_py())
+
+
+def _digest_messages(solved: arrow.Batch, width: int) -> pa.Table:
+    return half_step.digest_messages(*_contents(solved, width))
+
+
+def _messages(solved: arrow.Batch, width: int) -> pa.Table:
+    return pa.concat_tables([_vector_messages(solved, width), _digest_messages(solved, width)])

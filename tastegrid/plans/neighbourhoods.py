@@ -5,19 +5,21 @@ part is a group of its own. Either way a vector is sent once per group that need
 rated by everyone causes no skew.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import hash_bucket
 from tastegrid.functions.vectors import is_usable
 from tastegrid.model import Side
-from tastegrid.plans.cogroup import Task, apply_to_groups
 from tastegrid.plans.sizing import BLOCK_RATINGS, HEAVY_RATINGS, task_count
-from tastegrid.plans.skew import GroupSizes, group_sizes
+from tastegrid.plans.skew import GroupSizes, broadcast_if_small, group_sizes, lookup
+from tastegrid.plans.tasks import Task, apply_to_groups
+from tastegrid.session import small_table
 
 
 def merged_ratings(rows: DataFrame) -> DataFrame:
@@ -34,60 +36,49 @@ def merged_ratings(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """One side's ratings as ``(id, other, rating)`` and the other side's usable ``(other, features)``."""
+    """One side's rows as ``(id, other, rating)`` and the other side's usable ``(other, features)``.
 
-    ratings: DataFrame
+    A task gets one group's rows and the vectors that they name. The rows of heavy ids come merged.
+    """
+
+    rows: DataFrame
     vectors: DataFrame
     rank: int
     sizes: GroupSizes
-    n_blocks: int
 
     @classmethod
-    def of(
-        cls,
-        ratings: DataFrame,
-        side: Side,
-        fixed: DataFrame,
-        rank: int,
-        *,
-        vectors_per_id: int = 0,
-        also_counted: DataFrame | None = None,
-    ) -> "Neighbourhoods":
-        """Size the groups, leaving room for ``vectors_per_id`` of output and for rows ``also_counted``."""
-        ratings = ratings.selectExpr(f"bigint({side.key}) AS id", f"bigint({side.other_key}) AS other", "rating")
-        ratings = ratings.where("id IS NOT NULL AND other IS NOT NULL AND rating IS NOT NULL")
+    def of(cls, rows: DataFrame, side: Side, fixed: DataFrame, rank: int) -> "Neighbourhoods":
+        """Size up rows that have a user and an item, for solving ``side`` against the ``fixed`` vectors."""
+        rows = rows.selectExpr(f"bigint({side.key}) AS id", f"bigint({side.other_key}) AS other", "double(rating)")
         vectors = fixed.where(is_usable("features", rank)).selectExpr(f"bigint({side.other_key}) AS other", "features")
-        counted = ratings if also_counted is None else ratings.select("id").union(also_counted.select("id"))
-        sizes = group_sizes(counted, ["id"], HEAVY_RATINGS.of(ratings))
-        load = (sizes.n_rows + sizes.n_groups * vectors_per_id) / BLOCK_RATINGS.of(ratings)
-        return cls(ratings, vectors, rank, sizes, task_count(ratings, load))
-
-    def in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows that belong to ordinary ids, partitioned by the ``block`` of their id."""
-        blocked = self.sizes.light_rows(rows).withColumn("block", hash_bucket("id", self.n_blocks))
-        return blocked.repartitionById(self.n_blocks, "block")
-
-    def blocks(self) -> DataFrame:
-        """The merged ratings of ordinary ids with their ``block``."""
-        return merged_ratings(self.in_blocks(self.ratings))
-
-    def n_parts(self, n_rows: Column) -> Column:
-        """Into how many parts so many rows of a heavy id are cut."""
-        return F.ceil(n_rows / HEAVY_RATINGS.of(self.ratings)).cast("int")
+        return cls(rows, vectors, rank, group_sizes(rows, "id", HEAVY_RATINGS.of(rows)))
+
+    def per_block(self, task: Task, schema: pa.Schema | str, extra_vectors: int = 0) -> DataFrame:
+        """Run a task on every block of ordinary ids. Together they leave room for so many more vectors."""
+        n_rows = self.sizes.n_rows - sum(self.sizes.heavy.values())
+        n_blocks = task_count(self.rows, (n_rows + extra_vectors) / BLOCK_RATINGS.of(self.rows))
+        rows = self.rows.where(~self.sizes.is_heavy("id")).withColumn("block", hash_bucket("id", n_blocks))
+        vectors = rows.select("block", "other").distinct().join(self.vectors, "other")
+        return apply_to_groups(*(each.repartitionById(n_blocks, "block") for each in (rows, vectors)), ["block"], task, schema)
+
+    def heavy_rows(self) -> DataFrame:
+        """The rows of the heavy ids."""
+        return self.rows.where(self.sizes.is_heavy("id"))
+
+    def heavy_ratings(self) -> DataFrame:
+        """The merged ratings of the heavy ids."""
+        return merged_ratings(self.heavy_rows().where("rating IS NOT NULL"))
+
+    def with_part_count(self, rows: DataFrame) -> DataFrame:
+        """Add to rows of heavy ids the number of ``parts`` into which their id is cut."""
+        part_rows = HEAVY_RATINGS.of(rows)
+        counts = [(key, math.ceil(size / part_rows)) for key, size in self.sizes.heavy.items()]
+        return lookup(rows, broadcast_if_small(small_table(rows.sparkSession, counts, "id bigint, parts int"), len(counts)), "id")
 
     def parts(self) -> DataFrame:
-        """The merged ratings of heavy ids with their ``part``."""
-        part = hash_bucket("other", self.n_parts(F.col("group_rows"))).alias("part")
-        return merged_ratings(self.sizes.heavy_rows(self.ratings).select("id", part, "other", "rating"))
-
-    def per_block(self, rows: DataFrame, task: Task, schema: pa.Schema | str) -> DataFrame:
-        """Run a task on every block of rows that are partitioned by ``block``, and on the vectors they name."""
-        vectors = self._vectors_for(rows, ["block"]).repartitionById(self.n_blocks, "block")
-        return apply_to_groups(rows, vectors, ["block"], task, schema)
+        """The merged ratings of the heavy ids with their ``part``."""
+        return self.with_part_count(self.heavy_ratings()).withColumn("part", hash_bucket("other", F.col("parts"))).drop("parts")
 
     def per_part(self, rows: DataFrame, task: Task, schema: pa.Schema | str, keys: Sequence[str] = ("id", "part")) -> DataFrame:
-        """Run a task on every part of a heavy id, and on the vectors that its rows name."""
-        return apply_to_groups(rows, self._vectors_for(rows, keys), keys, task, schema)
-
-    def _vectors_for(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return rows.select(*keys, "other").distinct().join(self.vectors, "other")
+        """Run a task on every part of a heavy id."""
+        return apply_to_groups(rows, rows.select(*keys, "other").join(self.vectors, "other"), keys, task, schema)

@@ -13,27 +13,8 @@ Order = Sequence[Column | str]
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, per: Sequence[str] = (), n_groups: int = 1) -> DataFrame:
-    """Number rows from 0 in the given order, afresh in each of the ``n_groups`` large groups ``per``.
-
-    The rows are range-sorted into runs, numbered inside each run, and shifted by the lengths of the
-    runs before. Equal rows take consecutive numbers and may lie in different runs.
-    """
-    by_range = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*per, *order, "_origin")
-    # Range bounds are sampled and may differ when recomputed, so the runs are stored before they are counted.
-    runs = checkpoint(
-        by_range.sortWithinPartitions(*per, *order).select(
-            *rows.columns,
-            F.struct(*per, F.lit(True)).alias("_group"),
-            F.spark_partition_id().alias("_run"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-    )
-    lengths = runs.groupBy("_group", "_run").agg(F.count("*").alias("length"), F.min("_place").alias("first"))
-    rows_before = F.sum("length").over(Window.partitionBy("_group").orderBy("_run")) - F.col("length")
-    shifts = lengths.select("_group", "_run", (rows_before - F.col("first")).alias("_shift"))
-    n_runs = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shifted = runs.join(broadcast_if_small(shifts, n_groups + n_runs), ["_group", "_run"])
-    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    """Number rows from 0 in the given order, afresh in each of the ``n_groups`` large groups ``per``."""
+    return _number_across_tasks(rows, per, order, name, n_groups).drop("group_rows")
 
 
 def number_within(
@@ -41,20 +22,50 @@ def number_within(
 ) -> DataFrame:
     """Number each group's rows from 0 in the given order, and add the group's size as ``group_rows``.
 
-    Ordinary groups use a window; groups too large for one are range-sorted across tasks. To tell them
-    apart, a cheaper table with at least as many rows per key can be ``counted`` instead.
+    Ordinary groups use a window; groups too large for one are sorted across tasks. To tell them apart, a
+    cheaper table with at least as many rows per key can be ``counted`` instead.
     """
-    sizes = group_sizes(rows if counted is None else counted, keys, WINDOW_ROWS.of(rows))
+    group_hash = f"xxhash64({', '.join(keys)})"
+    sizes = group_sizes(rows if counted is None else counted, group_hash, WINDOW_ROWS.of(rows))
+    is_heavy = sizes.is_heavy(group_hash)
     group = Window.partitionBy(*keys).orderBy(*order)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = sizes.light_rows(rows).withColumns(
+    numbered = rows.where(~is_heavy).withColumns(
         {"group_rows": F.count("*").over(whole_group), name: (F.row_number().over(group) - 1).cast("bigint")}
     )
-    if sizes.n_heavy:
-        numbered = numbered.unionByName(number_rows(sizes.heavy_rows(rows), order, name, keys, sizes.n_heavy))
+    if sizes.heavy:
+        return numbered.unionByName(_number_across_tasks(rows.where(is_heavy), keys, order, name, len(sizes.heavy)))
     return numbered
 
 
+def _number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Order, name: str, n_groups: int) -> DataFrame:
+    """Range-sort the rows into runs, number each run, and shift it by the lengths of the runs before it.
+
+    Equal rows take consecutive numbers. They are told apart by the partition they came from, so that even
+    a great many copies of one row are divided among runs.
+    """
+    by_range = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
+    # Range bounds are sampled and may differ when recomputed, so the runs are stored before they are counted.
+    runs = checkpoint(
+        by_range.sortWithinPartitions(*keys, *order).select(
+            *rows.columns,
+            F.struct(*keys, F.lit(True)).alias("_group"),
+            F.spark_partition_id().alias("_run"),
+            F.monotonically_increasing_id().alias("_place"),
+        )
+    )
+    lengths = runs.groupBy("_group", "_run").agg(F.count("*").alias("length"), F.min("_place").alias("first"))
+    shifts = lengths.selectExpr(
+        "_group",
+        "_run",
+        "sum(length) OVER (PARTITION BY _group ORDER BY _run) - length - first AS _shift",
+        "sum(length) OVER (PARTITION BY _group) AS group_rows",
+    )
+    n_runs = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shifted = runs.join(broadcast_if_small(shifts, n_groups + n_runs), ["_group", "_run"])
+    return shifted.select(*rows.columns, "group_rows", (F.col("_place") + F.col("_shift")).alias(name))
+
+
 def look_back(rows: DataFrame, key: str, step: str, value: Column | str, names: Sequence[str]) -> DataFrame:
     """One row per key and integer step, where ``names[n]`` is the value at the step numbered n less.
 

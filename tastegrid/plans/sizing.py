@@ -41,15 +41,9 @@ _SMALLEST_LOAD = 1 / 32
 
 
 def task_count(rows: DataFrame, load: float) -> int:
-    """Tasks for work worth ``load`` full tasks: never fewer, and more while cores would stand idle."""
+    """Tasks for work worth ``load`` full tasks: never fewer, and more where cores would stand idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(load), min(cores, math.ceil(load / _SMALLEST_LOAD)))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than cores one partition per core, ahead of costly per-row work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return max(1, min(math.ceil(load / cores) * cores, math.ceil(load / _SMALLEST_LOAD)))
 
 
 def bounded_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:

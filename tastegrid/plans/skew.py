@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.plans.lineage import checkpoint
 from tastegrid.plans.sizing import BROADCAST_ROWS
 
+# The heavy keys are listed in the plan, so only this many of the largest get special treatment.
+MAX_HEAVY_KEYS = 200_000
+# A group that is just heavy shows up this often in the sample, which gives its size to about 10%.
+_SAMPLED_PER_HEAVY_KEY = 100
+
 
 def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a narrow table known to hold at most ``n_rows`` rows; a larger one is shuffled."""
@@ -29,29 +33,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """How a table's rows fall into groups. ``heavy`` has the keys and ``group_rows`` of the large ones."""
+    """Estimated numbers of rows: in all, and for each ``heavy`` value of a key."""
 
-    keys: list[str]
     n_rows: int
-    n_groups: int
-    n_heavy: int
-    heavy: DataFrame
-
-    def light_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that fit into one task."""
-        return self._join_heavy(rows, "left_anti") if self.n_heavy else rows
+    heavy: dict[int, int]
 
-    def heavy_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows of all other groups, each with the size of its group as ``group_rows``."""
-        return self._join_heavy(rows, "inner")
+    def is_heavy(self, key: str) -> Column:
+        """Whether the bigint SQL expression ``key`` has one of the heavy values."""
+        return F.expr(f"{key} IN ({', '.join(f'{value}L' for value in self.heavy)})" if self.heavy else "false")
 
-    def _join_heavy(self, rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, broadcast_if_small(self.heavy, self.n_heavy), self.keys, how)
 
+def group_sizes(rows: DataFrame, key: str, heavy_above: int) -> GroupSizes:
+    """Find from a sample the values of the bigint SQL expression ``key`` that have many rows.
 
-def group_sizes(rows: DataFrame, keys: Sequence[str], heavy_above: int) -> GroupSizes:
-    """Count the rows per value of the non-null ``keys`` in one pre-aggregated pass."""
-    sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("group_rows")))
-    is_heavy = F.col("group_rows") > heavy_above
-    n_rows, n_groups, n_heavy = sizes.agg(F.sum("group_rows"), F.count("*"), F.count_if(is_heavy)).first()
-    return GroupSizes(list(keys), n_rows or 0, n_groups, n_heavy, sizes.where(is_heavy))
+    The result decides only how work is spread over tasks. Every row is processed whatever it says.
+    """
+    rate = min(1.0, _SAMPLED_PER_HEAVY_KEY / heavy_above)
+    keys = rows.selectExpr(f"{key} AS key").where("key IS NOT NULL").sample(rate, seed=0)
+    counts = keys.rollup("key").count().where(f"key IS NULL OR count > {heavy_above * rate}")
+    largest = counts.orderBy(F.desc("count"), "key").limit(1 + MAX_HEAVY_KEYS).collect()
+    sizes = {value: round(count / rate) for value, count in largest}
+    return GroupSizes(sizes.pop(None, 0), sizes)

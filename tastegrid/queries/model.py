@@ -7,19 +7,19 @@ from tastegrid.operators import diagnostics, scoring
 from tastegrid.operators.clustering import cluster
 from tastegrid.operators.influence import leave_one_out
 from tastegrid.operators.ratings import distinct_events
-from tastegrid.plans.sizing import spread
 from tastegrid.queries import REG
 from tastegrid.sources.tables import read_model, read_table
 
 
 def score_observed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating that the stored model can score, with its prediction and residual."""
-    return scoring.residuals(_ratings_to_score(spark, data_dir), read_model(spark, data_dir))
+    ratings = read_table(spark, data_dir, "ratings").select(*RATING_COLUMNS)
+    return scoring.residuals(ratings, read_model(spark, data_dir))
 
 
 def model_cost(spark: SparkSession, data_dir: str, reg: float = 0.1) -> DataFrame:
     """The stored model's regularised cost on the rating table, with its squared error and both norms."""
-    return scoring.regularised_cost(_ratings_to_score(spark, data_dir), read_model(spark, data_dir), reg)
+    return scoring.regularised_cost(read_table(spark, data_dir, "ratings"), read_model(spark, data_dir), reg)
 
 
 def sampled_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def sampled_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the stored model's errors for each number of stars."""
-    return diagnostics.residual_quantiles(_ratings_to_score(spark, data_dir), read_model(spark, data_dir), (1, 10, 50, 90, 99))
+    return diagnostics.residual_quantiles(read_table(spark, data_dir, "ratings"), read_model(spark, data_dir), (1, 10, 50, 90, 99))
 
 
 def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_gradient_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored item vector is from fitting the present ratings."""
-    return diagnostics.item_gradients(_ratings_to_score(spark, data_dir), read_model(spark, data_dir), REG)
+    return diagnostics.item_gradients(read_table(spark, data_dir, "ratings"), read_model(spark, data_dir), REG)
 
 
 def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,3 @@ def model_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight taste segments of the users, by their stored vectors."""
     return cluster(read_table(spark, data_dir, USERS.table), USERS, n_clusters=8)
-
-
-def _ratings_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "ratings").select(*RATING_COLUMNS))
