@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import power_of_ten_floor, root_mean_square
@@ -22,16 +22,6 @@ QUANTILE_ACCURACY = 1000
 SPECTRUM_FLOOR = 1e-5
 
 
-def error_figures() -> list[Column]:
-    """Aggregates over rows with a nullable ``residual``: how many, how many scored, mean error and RMSE."""
-    return [
-        F.count("*").alias("n_events"),
-        F.count("residual").alias("n_scored"),
-        F.avg("residual").alias("mean_residual"),
-        root_mean_square(F.col("residual")).alias("rmse"),
-    ]
-
-
 def health(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Per side and status of a vector, the number of ids, of unrated ids and of ratings concerned."""
     status = (
@@ -68,7 +58,13 @@ def error_by_history(events: DataFrame, history: DataFrame, model: FactorModel)
     for side in SIDES:
         bands = complete(history).groupBy(side.key).agg(power_of_ten_floor(F.count("*")).alias(f"{side.name}_band"))
         events = lookup(events, bands, side.key, "left").fillna({f"{side.name}_band": 0})
-    return residuals(events, model, "left").groupBy("user_band", "item_band").agg(*error_figures())
+    scored = residuals(events, model, "left")
+    return scored.groupBy("user_band", "item_band").agg(
+        F.count("*").alias("n_events"),
+        F.count("residual").alias("n_scored"),
+        F.avg("residual").alias("mean_residual"),
+        root_mean_square(F.col("residual")).alias("rmse"),
+    )
 
 
 def residual_quantiles(ratings: DataFrame, model: FactorModel, percents: Sequence[int]) -> DataFrame:

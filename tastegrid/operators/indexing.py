@@ -48,8 +48,7 @@ def encode(rows: DataFrame, dictionaries: DataFrame, *, strict: bool = False) ->
     ``unknown_item`` or ``unknown_both`` instead of ``ok``. If ``strict``, it fails the job.
     """
     for side in SIDES:
-        entries = dictionaries.where(F.col("side") == side.name)
-        rows = lookup(rows, entries.select(F.col("id").alias(side.key), F.col("idx").alias(side.index)), side.key, "left")
+        rows = lookup(rows, _dictionary(dictionaries, side), side.key, "left")
     no_user, no_item = F.isnull(USERS.index), F.isnull(ITEMS.index)
     status = F.when(no_user & no_item, "unknown_both").when(no_user, "unknown_user").when(no_item, "unknown_item")
     encoded = rows.withColumn("status", status.otherwise("ok"))
@@ -59,6 +58,17 @@ def encode(rows: DataFrame, dictionaries: DataFrame, *, strict: bool = False) ->
     return encoded
 
 
+def decode(encoded: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Add ``user_id`` and ``item_id`` to rows that have both indexes."""
+    for side in SIDES:
+        encoded = lookup(encoded, _dictionary(dictionaries, side), side.index, "left")
+    return encoded
+
+
+def _dictionary(dictionaries: DataFrame, side: Side) -> DataFrame:
+    return dictionaries.where(F.col("side") == side.name).select("id", "idx").toDF(side.key, side.index)
+
+
 def transpose(ratings: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """The encoded ratings with their ``position`` when the matrix is laid out item by item."""
     # Indexes are ordered like ids, so the narrow raw rows can be sorted before they are encoded.

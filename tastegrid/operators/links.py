@@ -1,13 +1,13 @@
 """The rating matrix as lists: whom each user or item is linked to, and with which ratings.
 
 A whole list is one value in one row, which suits a side whose ids have moderately many ratings.
-``paged_links`` gives the same lists in rows of bounded size, and suits any id.
+The paged forms cut each list into consecutive pages, numbered from 0, and never hold one whole.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastegrid.model import Side
+from tastegrid.model import RATING_COLUMNS, Side
 from tastegrid.operators.indexing import encode
 from tastegrid.operators.ratings import PAIR, complete
 from tastegrid.plans.ordering import number_within
@@ -15,23 +15,36 @@ from tastegrid.plans.ordering import number_within
 
 def links(ratings: DataFrame, dictionaries: DataFrame, side: Side) -> DataFrame:
     """Per index of one side, the ascending indexes of its ``neighbours``, one entry per rating."""
-    encoded = encode(complete(ratings), dictionaries)
-    return encoded.groupBy(side.index).agg(F.sort_array(F.collect_list(side.other_index)).alias("neighbours"))
+    return _index_lists(encode(complete(ratings), dictionaries).groupBy(side.index), side)
 
 
 def paged_links(ratings: DataFrame, dictionaries: DataFrame, side: Side, page_size: int) -> DataFrame:
-    """The lists of ``links`` cut into consecutive pages, numbered from 0. No list is ever held whole.
-
-    The dictionaries must number the ids in ascending order.
-    """
-    placed = number_within(complete(ratings).select(*PAIR), [side.key], [side.other_key], "place")
-    page = F.expr(f"CAST(place div {page_size:d} AS int)").alias("page")
-    pages = encode(placed, dictionaries).groupBy(side.index, page)
-    return pages.agg(F.sort_array(F.collect_list(side.other_index)).alias("neighbours"))
+    """The lists of ``links`` in pages. The dictionaries must number the ids in ascending order."""
+    encoded = encode(_with_pages(complete(ratings).select(*PAIR), side, [side.other_key], page_size), dictionaries)
+    return _index_lists(encoded.groupBy(side.index, "page"), side)
 
 
 def sparse_rows(ratings: DataFrame, side: Side) -> DataFrame:
     """Per id of one side, parallel lists of its ``neighbours`` (raw ids) and ``ratings``, sorted by both."""
+    return _entry_lists(complete(ratings), [side.key], side)
+
+
+def paged_sparse_rows(ratings: DataFrame, side: Side, page_size: int) -> DataFrame:
+    """The lists of ``sparse_rows`` in pages."""
+    paged = _with_pages(complete(ratings).select(*RATING_COLUMNS), side, [side.other_key, "rating"], page_size)
+    return _entry_lists(paged, [side.key, "page"], side)
+
+
+def _with_pages(ratings: DataFrame, side: Side, order: list[str], page_size: int) -> DataFrame:
+    placed = number_within(ratings, [side.key], order, "place")
+    return placed.withColumn("page", F.expr(f"int(place div {page_size:d})"))
+
+
+def _index_lists(groups: GroupedData, side: Side) -> DataFrame:
+    return groups.agg(F.sort_array(F.collect_list(side.other_index)).alias("neighbours"))
+
+
+def _entry_lists(ratings: DataFrame, keys: list[str], side: Side) -> DataFrame:
     entry = F.struct(F.col(side.other_key).alias("neighbours"), F.col("rating").alias("ratings"))
-    rows = complete(ratings).groupBy(side.key).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return rows.select(side.key, "entries.neighbours", "entries.ratings")
+    rows = ratings.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return rows.select(*keys, "entries.neighbours", "entries.ratings")

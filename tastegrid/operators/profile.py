@@ -61,17 +61,19 @@ def monthly_growth(ratings: DataFrame) -> DataFrame:
 
     One pass builds mergeable sketches per month; only those, one row per month, enter the running window.
     """
-    counted = {"approx_users": F.col("user_id"), "approx_items": F.col("item_id"), "approx_pairs": F.xxhash64(*PAIR)}
-    dated = complete(ratings).where(F.isnotnull("rated_on"))
-    months = dated.groupBy(F.trunc("rated_on", "month").alias("month_start")).agg(
-        F.count("*").alias("n_ratings"), *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items())
-    )
-    so_far = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
-    return months.select(
+    counted = {"approx_users": "user_id", "approx_items": "item_id", "approx_pairs": F.xxhash64(*PAIR)}
+    sketches = [F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()]
+    dated = complete(ratings).withColumn("month_start", F.trunc("rated_on", "month")).where(F.isnotnull("rated_on"))
+    months = dated.groupBy("month_start").agg(F.count("*").alias("n_ratings"), *sketches)
+
+    so_far = Window.partitionBy("figure").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    running = months.unpivot(["month_start", "n_ratings"], list(counted), "figure", "sketch").select(
         "month_start",
+        "figure",
         F.sum("n_ratings").over(so_far).alias("n_ratings"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in counted),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("estimate"),
     )
+    return running.groupBy("month_start", "n_ratings").pivot("figure", list(counted)).max("estimate")
 
 
 def suggest_user_caps(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:

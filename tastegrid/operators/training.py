@@ -117,10 +117,10 @@ def iterate(
         yield snapshots
 
 
-def fit_together(ratings: DataFrame, candidates: Sequence[Settings], iterations: int) -> list[Snapshot]:
+def fit_together(ratings: DataFrame, candidates: Sequence[Settings], iterations: int, start: DataFrame | None = None) -> list[Snapshot]:
     """Train every candidate for a fixed number of iterations, sharing each pass over the ratings."""
     _check_limit(iterations)
-    steps = iterate(ratings, candidates, keep_users=lambda iteration: iteration == iterations)
+    steps = iterate(ratings, candidates, start=start, keep_users=lambda iteration: iteration == iterations)
     return next(islice(steps, iterations - 1, None))
 
 

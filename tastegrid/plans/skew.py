@@ -31,6 +31,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns(detached), keys, how).withColumns(detached)
 
 
+def having_key_in(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in a table that is cheap to count. If that is small, the rows are not shuffled."""
+    return lookup(rows, broadcast_if_small(chosen.select(key).distinct(), chosen.count()), key, "left_semi")
+
+
 @dataclass(frozen=True)
 class GroupSizes:
     """Estimated numbers of rows: in all, and for each ``heavy`` value of a key."""

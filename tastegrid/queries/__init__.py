@@ -1,8 +1,8 @@
 """Ready-made queries with standard parameters.
 
 Each takes a session and a data folder with the tables of ``tastegrid.sources.tables``, and returns a
-DataFrame. What a query publishes goes to a new folder inside ``spark.checkpoint.dir``. The ``*_sql`` modules
-state the same results in DuckDB's SQL, which the tests compare them with.
+DataFrame. A query that publishes tables also takes their ``output`` folder, by default a new one inside
+``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB's SQL, for the tests.
 """
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,6 @@ REG = 1.0
 USER_CAP = 1_000_000_000
 
 
-def new_store(spark: SparkSession, label: str) -> Store:
-    """An empty output folder inside the cluster's shared folder."""
-    return Store(spark, new_folder(spark, label))
+def output_store(spark: SparkSession, output: str | None = None) -> Store:
+    """The given output folder, or else a new one inside the cluster's shared folder."""
+    return Store(spark, output or new_folder(spark, "output"))

@@ -8,7 +8,7 @@ from tastegrid.model import ITEMS, SIDES, USERS
 from tastegrid.operators import solving
 from tastegrid.operators.indexing import index_by_side
 from tastegrid.operators.ratings import both_sides
-from tastegrid.queries import REG, new_store
+from tastegrid.queries import REG, output_store
 from tastegrid.sources.models import save_model
 from tastegrid.sources.tables import read_model, read_table
 
@@ -41,27 +41,27 @@ def item_half_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return solving.components(solving.solve_side(ratings, ITEMS, users, REG))
 
 
-def assemble_factor_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_factor_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the usable vectors as two dense matrices whose column j is the j-th id, and return their cells."""
     model = read_model(spark, data_dir)
     columns = index_by_side(both_sides(model.usable))
-    with new_store(spark, "factor-matrices").publish() as version:
+    with output_store(spark, output).publish() as version:
         in_order = columns.withColumnRenamed("side", "table").sortWithinPartitions("table", "idx")
         version.route(in_order, {side.name: ["idx", "id", "features"] for side in SIDES})
     matrices = both_sides(lambda side: version.read(side.name))
     return solving.components(matrices).select("side", "idx", "factor", "id", "value")
 
 
-def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_in_new_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give the feed's users who lack a usable vector one, in a stored copy of the model; return those vectors."""
-    store = new_store(spark, "model")
+    store = output_store(spark, output)
     save_model(read_model(spark, data_dir), store)
     return solving.components(maintenance.fold_in_users(read_table(spark, data_dir, "rating_feed"), store, REG))
 
 
-def refresh_touched_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_touched_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit the items with new ratings in a stored copy of the model; return their new and old components."""
-    store, model = new_store(spark, "model"), read_model(spark, data_dir)
+    store, model = output_store(spark, output), read_model(spark, data_dir)
     save_model(model, store)
     ratings, feed = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_feed")
     refitted = maintenance.refresh_items(ratings, feed, store, REG)

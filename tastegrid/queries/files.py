@@ -4,24 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.jobs.conversion import export_ratings
 from tastegrid.operators.ratings import combine, distinct_events
-from tastegrid.plans.lineage import new_folder
-from tastegrid.queries import new_store
+from tastegrid.queries import output_store
 from tastegrid.sources.blocked import list_blocks, parse_blocked_lines
 from tastegrid.sources.flat import parse_flat_lines, valid_ratings
 from tastegrid.sources.tables import read_table
 from tastegrid.sources.text_files import faulty_lines, in_chunks, read_lines
 
 
-def flat_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_line_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine and return every flat line that the trainer cannot use, with its place and the reason."""
     parsed = parse_flat_lines(read_table(spark, data_dir, "flat_lines"))
-    return new_store(spark, "flat-quarantine").replace("rejects", faulty_lines(parsed))
+    return output_store(spark, output).replace("rejects", faulty_lines(parsed))
 
 
-def blocked_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocked_line_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the bad headers and the orphaned or malformed details; return their place and the reason."""
     parsed = parse_blocked_lines(in_chunks(read_table(spark, data_dir, "blocked_lines")))
-    return new_store(spark, "blocked-quarantine").replace("rejects", faulty_lines(parsed)).drop("line")
+    return output_store(spark, output).replace("rejects", faulty_lines(parsed)).drop("line")
 
 
 def blocked_item_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +28,17 @@ def blocked_item_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_blocks(in_chunks(read_table(spark, data_dir, "blocked_lines")))
 
 
-def export_flat_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_flat_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the rating table as the trainer's text files and return their lines."""
-    version = export_ratings(read_table(spark, data_dir, "ratings"), new_folder(spark, "flat-export"))
+    version = export_ratings(read_table(spark, data_dir, "ratings"), output_store(spark, output))
     return read_lines(spark, version.paths("ratings")).select("line")
 
 
-def combine_rating_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def combine_rating_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish flat files, rating table and feed as one training input that keeps repeats and each row's source."""
     sources = {
         "flat": valid_ratings(parse_flat_lines(read_table(spark, data_dir, "flat_lines"))),
         "table": read_table(spark, data_dir, "ratings"),
         "feed": distinct_events(read_table(spark, data_dir, "rating_feed")),
     }
-    return new_store(spark, "combined-ratings").replace("ratings", combine(sources))
+    return output_store(spark, output).replace("ratings", combine(sources))

@@ -7,7 +7,7 @@ from tastegrid.jobs import maintenance
 from tastegrid.model import ITEMS, USERS
 from tastegrid.operators import indexing, links
 from tastegrid.operators.ratings import complete, distinct_events
-from tastegrid.queries import new_store
+from tastegrid.queries import output_store
 from tastegrid.sources.flat import parse_flat_lines, valid_ratings
 from tastegrid.sources.tables import read_model, read_table
 
@@ -24,10 +24,10 @@ def item_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.dense_index(valid_ratings(parse_flat_lines(read_table(spark, data_dir, "flat_lines"))), ITEMS)
 
 
-def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rating matrix in coordinate form. Both dictionaries are published, so indexes can be turned back."""
     ratings = complete(read_table(spark, data_dir, "ratings"))
-    dictionaries = maintenance.store_dictionaries(ratings, new_store(spark, "dictionaries"))
+    dictionaries = maintenance.store_dictionaries(ratings, output_store(spark, output))
     return indexing.encode(ratings, dictionaries).select("user_idx", "item_idx", "rating")
 
 
@@ -38,12 +38,14 @@ def encode_with_model_index(spark: SparkSession, data_dir: str, strict: bool = F
     return encoded.select("event_id", "user_idx", "item_idx", "rating", "status")
 
 
-def extend_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_id_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the dictionaries of the rating table, add the feed's new ids after the known ones, and return them."""
-    store = new_store(spark, "dictionaries")
+    store = output_store(spark, output)
     maintenance.store_dictionaries(read_table(spark, data_dir, "ratings"), store)
     maintenance.extend_dictionaries(read_table(spark, data_dir, "rating_feed"), store)
-    return store.read(maintenance.DICTIONARIES).select("side", "id", "idx", (F.col("added_in") > 1).alias("is_new"))
+    version = store.current()
+    is_new = (F.col("added_in") == version.number).alias("is_new")
+    return version.read(maintenance.DICTIONARIES).select("side", "id", "idx", is_new)
 
 
 def transpose_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +71,16 @@ def item_user_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ratings as one sparse matrix row of items and values."""
     return links.sparse_rows(read_table(spark, data_dir, "ratings"), USERS).toDF("user_id", "item_ids", "item_ratings")
+
+
+def user_item_link_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, the indexes of the items rated in pages, so that an account shared by many fits."""
+    ratings = read_table(spark, data_dir, "ratings")
+    pages = links.paged_links(ratings, indexing.rating_dictionaries(ratings), USERS, LINKS_PER_PAGE)
+    return pages.toDF("user_idx", "page", "item_idxs")
+
+
+def item_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's ratings as one sparse matrix column of users and values, in pages."""
+    pages = links.paged_sparse_rows(read_table(spark, data_dir, "ratings"), ITEMS, LINKS_PER_PAGE)
+    return pages.toDF("item_id", "page", "user_ids", "user_ratings")

@@ -66,3 +66,19 @@ SELECT user_id, list(item_id ORDER BY item_id, rating) AS item_ids,
     list(rating ORDER BY item_id, rating) AS item_ratings
 FROM rated GROUP BY user_id
 """
+
+USER_ITEM_LINK_PAGES = f"""
+WITH {ENCODED},
+paged AS (
+    SELECT *, ((row_number() OVER (PARTITION BY user_idx ORDER BY item_idx) - 1) // 1000)::INT AS page FROM encoded
+)
+SELECT user_idx, page, list(item_idx ORDER BY item_idx) AS item_idxs FROM paged GROUP BY user_idx, page
+"""
+
+ITEM_SPARSE_COLUMNS = f"""
+WITH {RATED},
+placed AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY user_id, rating) - 1 AS place FROM rated)
+SELECT item_id, (place // 1000)::INT AS page, list(user_id ORDER BY place) AS user_ids,
+    list(rating ORDER BY place) AS user_ratings
+FROM placed GROUP BY item_id, page
+"""

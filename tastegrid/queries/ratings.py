@@ -7,7 +7,7 @@ from tastegrid.jobs import maintenance
 from tastegrid.model import RATING_COLUMNS
 from tastegrid.operators import profile, ratings
 from tastegrid.operators.graph import rating_components
-from tastegrid.queries import USER_CAP, new_store
+from tastegrid.queries import USER_CAP, output_store
 from tastegrid.sources.tables import read_table
 
 
@@ -42,9 +42,9 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_components(read_table(spark, data_dir, "ratings"))
 
 
-def upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_latest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each pair's latest rating, merge the feed into that table, and return the merged table."""
-    store = new_store(spark, "current-ratings")
+    store = output_store(spark, output)
     maintenance.store_current_ratings(read_table(spark, data_dir, "ratings"), store)
     maintenance.merge_feed(read_table(spark, data_dir, "rating_feed"), store)
     return store.read(maintenance.CURRENT_RATINGS).select(

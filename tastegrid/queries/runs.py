@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.operators import convergence
-from tastegrid.queries import new_store
+from tastegrid.queries import output_store
 from tastegrid.sources.logs import parse_reports
 from tastegrid.sources.tables import read_table
 
@@ -20,9 +20,9 @@ def stop_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     return convergence.stopping_points(*_runs_and_costs(spark, data_dir))
 
 
-def iteration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def iteration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The recorded costs as the trainer's report lines, also published as text that is sorted by run and iteration."""
-    with new_store(spark, "iteration-report").publish() as version:
+    with output_store(spark, output).publish() as version:
         lines = version.replace("lines", convergence.report_lines(read_table(spark, data_dir, "run_costs")))
         version.replace_text("text", lines.orderBy("run_id", "iteration").select(F.format_string("Run(%s) %s", "run_id", "line")))
     return lines
@@ -48,9 +48,9 @@ def repeat_run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return convergence.compare_repeats(*_runs_and_costs(spark, data_dir))
 
 
-def parse_training_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_training_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish and return the reports of the raw logs, old format and new, as a typed history table."""
-    return new_store(spark, "log-history").replace("history", parse_reports(read_table(spark, data_dir, "run_log_lines")))
+    return output_store(spark, output).replace("history", parse_reports(read_table(spark, data_dir, "run_log_lines")))
 
 
 def audit_training_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,62 +1,60 @@
 """Queries that read tables as streams, work off all their files, and return the table that the stream keeps."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.model import ITEMS, USERS
 from tastegrid.operators.solving import components
-from tastegrid.queries import REG, new_store
+from tastegrid.queries import REG, output_store
 from tastegrid.sources.tables import read_model, read_table, stream_table
 from tastegrid.streaming import convergence, ratings, serving, training
 from tastegrid.streaming.sink import Sink
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's current rating of each item, kept up to date from the feed."""
-    feed = stream_table(spark, data_dir, "rating_feed")
-    return _drained(spark, partial(ratings.keep_latest_ratings, feed), "latest_ratings")
+    feed, store = stream_table(spark, data_dir, "rating_feed"), output_store(spark, output)
+    ratings.keep_latest_ratings(feed, Sink(store)).awaitTermination()
+    return store.read(ratings.LATEST_RATINGS)
 
 
-def stream_daily_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_item_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rating counts and means per item and day of rating, corrected by late events."""
-    feed = stream_table(spark, data_dir, "rating_feed")
-    return _drained(spark, partial(ratings.keep_daily_item_ratings, feed), "daily_item_ratings")
+    feed, store = stream_table(spark, data_dir, "rating_feed"), output_store(spark, output)
+    ratings.keep_daily_item_ratings(feed, Sink(store)).awaitTermination()
+    return store.read(ratings.DAILY_ITEM_RATINGS)
 
 
-def stream_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's vector, kept fitted to all their streamed ratings with the item vectors held fixed."""
-    feed, items = stream_table(spark, data_dir, "rating_feed"), read_table(spark, data_dir, ITEMS.table)
-    return components(_drained(spark, partial(training.keep_user_vectors, feed, items, reg=REG), USERS.table))
+    feed, store = stream_table(spark, data_dir, "rating_feed"), output_store(spark, output)
+    training.keep_user_vectors(feed, read_table(spark, data_dir, ITEMS.table), Sink(store), REG).awaitTermination()
+    return components(store.read(USERS.table))
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored model's answer to each arriving request."""
-    requests = stream_table(spark, data_dir, "score_requests")
-    return _drained(spark, partial(serving.answer_requests, requests, read_model(spark, data_dir)), "answers")
+    requests, store = stream_table(spark, data_dir, "score_requests"), output_store(spark, output)
+    serving.answer_requests(requests, read_model(spark, data_dir), Sink(store)).awaitTermination()
+    return store.read(serving.ANSWERS)
 
 
-def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored model's daily error and coverage on arriving ratings, which tell when retraining is due."""
-    feed = stream_table(spark, data_dir, "rating_feed")
-    return _drained(spark, partial(serving.keep_daily_error, feed, read_model(spark, data_dir)), "daily_error")
+    feed, store = stream_table(spark, data_dir, "rating_feed"), output_store(spark, output)
+    serving.keep_daily_error(feed, read_model(spark, data_dir), Sink(store)).awaitTermination()
+    return store.read(serving.DAILY_ERROR).select("received_on", "n_events", "n_scored", "mean_residual", "rmse")
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Served predictions matched with the ratings that follow within a day: the model's live error."""
     requests, feed = stream_table(spark, data_dir, "score_requests"), stream_table(spark, data_dir, "rating_feed")
-    return _drained(spark, partial(serving.match_outcomes, requests, feed, read_model(spark, data_dir)), "outcomes")
+    store = output_store(spark, output)
+    serving.match_outcomes(requests, feed, read_model(spark, data_dir), Sink(store)).awaitTermination()
+    return store.read(serving.OUTCOMES)
 
 
-def stream_convergence_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_convergence_watch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each running training's last cost, and where it first became steady or its cost rose."""
-    costs = stream_table(spark, data_dir, "run_costs")
-    return _drained(spark, partial(convergence.watch_convergence, costs), convergence.RUN_STATUS)
-
-
-def _drained(spark: SparkSession, start: Callable[[Sink], StreamingQuery], table: str) -> DataFrame:
-    store = new_store(spark, table)
-    start(Sink(store)).awaitTermination()
-    return store.read(table)
+    costs, store = stream_table(spark, data_dir, "run_costs"), output_store(spark, output)
+    convergence.watch_convergence(costs, Sink(store)).awaitTermination()
+    return store.read(convergence.RUN_STATUS)

@@ -1,5 +1,7 @@
 """Helpers around the Spark session: creation, scoped settings, small tables and concurrent jobs."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,20 +31,35 @@ def build_session(name: str) -> SparkSession:
     return active or SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+_open_scopes: Counter = Counter()
+_outer_values: dict[tuple[SparkSession, str], str | None] = {}
+_scope_lock = threading.Lock()
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and restore the session's own afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings inside a ``with`` block. The last of overlapping blocks restores the session's own."""
+    with _scope_lock:
+        for name, value in settings.items():
+            _outer_values.setdefault((spark, name), spark.conf.get(name, None))
+            _open_scopes[spark, name] += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _scope_lock:
+            for name in settings:
+                _open_scopes[spark, name] -= 1
+                if not _open_scopes[spark, name]:
+                    del _open_scopes[spark, name]
+                    _restore(spark, name, _outer_values.pop((spark, name)))
+
+
+def _restore(spark: SparkSession, name: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

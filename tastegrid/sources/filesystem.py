@@ -16,6 +16,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._path, name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below an entry."""
+        return self._files.getContentSummary(self._to_path(self._path, name)).getLength()
+
     def make(self, name: str) -> None:
         """Create a sub-folder unless it exists."""
         self._files.mkdirs(self._to_path(self._path, name))

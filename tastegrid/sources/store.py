@@ -7,6 +7,7 @@ overwritten or deleted. A folder takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,8 +21,10 @@ from pyspark.sql.types import StructType
 from tastegrid.session import union_all
 from tastegrid.sources.filesystem import Folder
 
-# A keyed table is rewritten in one piece once this many sets of changes lie on top of it.
-MAX_CHANGE_SETS = 16
+log = logging.getLogger(__name__)
+
+# Once a Parquet table has more sub-folders than this, its newest ones are merged.
+MAX_PARTS = 16
 
 
 class StoredTable(NamedTuple):
@@ -49,18 +52,21 @@ class Version:
         return [f"{self.root}/{part}" for part in self.tables[name].parts]
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a Parquet table. Of a keyed table only the changes are grouped, never its base."""
-        base, *later = self.paths(name)
-        key = self.tables[name].key
-        reader = self.spark.read.schema(self.tables[name].schema)
-        if not (key and later):
-            return reader.parquet(base, *later)
-        rows = reader.parquet(base)
-        changes = union_all(reader.parquet(path).withColumn("_age", F.lit(-place)) for place, path in enumerate(later))
+        """The rows of a Parquet table."""
+        return self._read_parts(name, self.paths(name))
+
+    def _read_parts(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """Of a keyed table only the later changes are grouped; the large first part is merely filtered."""
+        key, reader = self.tables[name].key, self.spark.read.schema(self.tables[name].schema)
+        if not key or len(paths) == 1:
+            return reader.parquet(*paths)
+        base, *later = map(reader.parquet, paths)
+        changes = union_all(rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(later))
         if len(later) > 1:
-            changes = changes.groupBy(*key).agg(F.min_by(F.struct(*rows.columns), "_age").alias("row")).select("row.*")
-        unchanged = rows.join(reader.parquet(*later).select(*key), key, "left_anti")
-        return unchanged.unionByName(changes.drop("_age")).select(*rows.columns)
+            newest = F.max_by(F.struct(*base.columns), "_order").alias("newest")
+            changes = changes.groupBy(*key).agg(newest).select("newest.*")
+        unchanged = base.join(reader.parquet(*paths[1:]).select(*key), key, "left_anti")
+        return unchanged.unionByName(changes.drop("_order")).select(*base.columns)
 
 
 class Draft(Version):
@@ -68,18 +74,16 @@ class Draft(Version):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table."""
-        return self._write(name, rows, keep=False, key=[])
+        self.tables.pop(name, None)
+        return self._add(name, rows, [])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        return self._write(name, rows, keep=True, key=[])
+        return self._add(name, rows, [])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Update or insert rows by their unique, non-null key, writing only those rows."""
-        written = self._write(name, rows, keep=True, key=list(key))
-        if len(self.tables[name].parts) > MAX_CHANGE_SETS:
-            self.replace(name, self.read(name))
-        return written
+        return self._add(name, rows, list(key))
 
     def route(
         self,
@@ -94,32 +98,48 @@ class Draft(Version):
 
         ``tables`` gives the columns that belong to each table.
         """
-        folder = self._new_part("-".join(tables))
-        rows.write.format(file_format).partitionBy("table", *apart_by).save(f"{self.root}/{folder}")
-        written = Folder(self.spark, f"{self.root}/{folder}")
+        part = self._new_part("-".join(tables))
+        rows.write.format(file_format).partitionBy("table", *apart_by).save(f"{self.root}/{part}")
+        written = Folder(self.spark, f"{self.root}/{part}")
         for name, columns in tables.items():
+            if not append:
+                self.tables.pop(name, None)
             written.make(f"table={name}")
-            self._add_part(name, f"{folder}/table={name}", rows.select(*columns), append, [])
+            self._register(name, f"{part}/table={name}", rows.select(*columns), [])
 
     def replace_text(self, name: str, lines: DataFrame) -> None:
         """Make a table of text files from one string column, keeping the order of the rows."""
         part = self._new_part(name)
         lines.write.text(f"{self.root}/{part}")
-        self._add_part(name, part, lines, False, [])
+        self.tables.pop(name, None)
+        self._register(name, part, lines, [])
 
-    def _write(self, name: str, rows: DataFrame, keep: bool, key: list[str]) -> DataFrame:
-        if keep and name in self.tables:
+    def _add(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        if name in self.tables:
             rows = rows.to(StructType.fromDDL(self.tables[name].schema))
         part = self._new_part(name)
         rows.write.parquet(f"{self.root}/{part}")
-        self._add_part(name, part, rows, keep, key)
-        return self.spark.read.schema(self.tables[name].schema).parquet(f"{self.root}/{part}")
+        self._register(name, part, rows, key)
+        if len(self.tables[name].parts) > MAX_PARTS:
+            self._merge_newest(name)
+        return self._read_parts(name, [f"{self.root}/{part}"])
+
+    def _merge_newest(self, name: str) -> None:
+        """Merge the newest parts, stopping at one that outweighs them, so that old rows are seldom rewritten."""
+        table, root = self.tables[name], Folder(self.spark, self.root)
+        sizes = [root.size(part) for part in table.parts]
+        first = len(sizes) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = self._read_parts(name, self.paths(name)[first:])
+        self.tables[name] = table._replace(parts=table.parts[:first])
+        self._add(name, merged, table.key)
 
     def _new_part(self, label: str) -> str:
         return f"{label}/v{self.number}-{uuid.uuid4().hex[:12]}"
 
-    def _add_part(self, name: str, part: str, rows: DataFrame, keep: bool, key: list[str]) -> None:
-        earlier = self.tables[name].parts if keep and name in self.tables else []
+    def _register(self, name: str, part: str, rows: DataFrame, key: list[str]) -> None:
+        earlier = self.tables[name].parts if name in self.tables else []
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         self.tables[name] = StoredTable(schema, [*earlier, part], key)
 
@@ -166,3 +186,4 @@ class Store:
         yield draft
         manifest = {"tables": {name: table._asdict() for name, table in draft.tables.items()}, "notes": draft.notes}
         self._manifests.create_text(f"{draft.number}.json", json.dumps(manifest, indent=1))
+        log.info("Published version %d of %s", draft.number, self.root)

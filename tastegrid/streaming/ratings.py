@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.jobs.conversion import write_parsed_lines
-from tastegrid.operators.ratings import PAIR, distinct_events, event_time
+from tastegrid.operators.ratings import PAIR, event_time
 from tastegrid.sources.flat import parse_flat_lines
+from tastegrid.streaming.feed import first_deliveries
 from tastegrid.streaming.sink import Sink
 
+LATEST_RATINGS = "latest_ratings"
+DAILY_ITEM_RATINGS = "daily_item_ratings"
 # An event that arrives more than this long after its rating was given is counted as late.
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -21,15 +24,15 @@ def ingest_flat_lines(lines: DataFrame, sink: Sink) -> StreamingQuery:
 def keep_latest_ratings(feed: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``latest_ratings``: per pair the newest event, ties going to the larger id, and the number of events."""
     newest = F.max(F.struct(event_time().alias("time"), "event_id", "rating")).alias("newest")
-    pairs = distinct_events(feed).groupBy(*PAIR).agg(newest, F.count("*").alias("n_events"))
-    return sink.upsert(pairs.select(*PAIR, "newest.rating", "newest.event_id", "n_events"), "latest_ratings", PAIR)
+    pairs = first_deliveries(feed).groupBy(*PAIR).agg(newest, F.count("*").alias("n_events"))
+    return sink.upsert(pairs.select(*PAIR, "newest.rating", "newest.event_id", "n_events"), LATEST_RATINGS, PAIR)
 
 
 def keep_daily_item_ratings(feed: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``daily_item_ratings``: per item and day of rating the count, the mean and the late arrivals."""
-    days = distinct_events(feed).groupBy("item_id", event_time().cast("date").alias("rated_on")).agg(
+    days = first_deliveries(feed).groupBy("item_id", event_time().cast("date").alias("rated_on")).agg(
         F.count("*").alias("n_ratings"),
         F.avg("rating").alias("mean_rating"),
         F.count_if(F.col("received_at") > F.col("rated_at") + F.expr(LATE_AFTER)).alias("n_late"),
     )
-    return sink.upsert(days, "daily_item_ratings", ["item_id", "rated_on"])
+    return sink.upsert(days, DAILY_ITEM_RATINGS, ["item_id", "rated_on"])

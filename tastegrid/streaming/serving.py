@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.model import FactorModel
-from tastegrid.operators.diagnostics import error_figures
-from tastegrid.operators.ratings import PAIR, distinct_events
+from tastegrid.operators.ratings import PAIR
 from tastegrid.operators.scoring import residuals, with_vectors
+from tastegrid.sources.store import Draft
+from tastegrid.streaming.feed import first_deliveries
 from tastegrid.streaming.sink import Sink
 
+ANSWERS = "answers"
+DAILY_ERROR = "daily_error"
+OUTCOMES = "outcomes"
+
 
 def answer_requests(requests: DataFrame, model: FactorModel, sink: Sink) -> StreamingQuery:
     """Append to ``answers`` each request's ``status`` and, if that is ``ok``, its ``prediction``."""
@@ -19,14 +24,29 @@ def answer_requests(requests: DataFrame, model: FactorModel, sink: Sink) -> Stre
         .when(F.isnull("item_vector"), "no_item_vector")
         .otherwise("ok")
     )
-    return sink.append(with_vectors(requests, model).select("request_id", status.alias("status"), "prediction"), "answers")
+
+    def answer(batch: DataFrame) -> DataFrame:
+        return with_vectors(batch, model).select("request_id", status.alias("status"), "prediction")
+
+    return sink.append(requests, ANSWERS, answer)
 
 
 def keep_daily_error(feed: DataFrame, model: FactorModel, sink: Sink) -> StreamingQuery:
-    """Keep ``daily_error``: per day of arrival the events, how many the model could score, and its error."""
-    scored = residuals(distinct_events(feed), model, "left")
-    days = scored.groupBy(F.col("received_at").cast("date").alias("received_on")).agg(*error_figures())
-    return sink.upsert(days, "daily_error", ["received_on"])
+    """Keep ``daily_error``: per day of arrival the events, how many the model could score, and its error.
+
+    The table also holds the sums behind each day's mean and RMSE, to which every batch adds its own.
+    """
+    terms = {"n_events": "1L", "n_scored": "bigint(residual IS NOT NULL)", "total": "residual", "squares": "pow(residual, 2)"}
+
+    def update(version: Draft, batch: DataFrame) -> None:
+        scored = residuals(batch, model, "left")
+        rows = scored.selectExpr("date(received_at) AS received_on", *(f"{term} AS {name}" for name, term in terms.items()))
+        if DAILY_ERROR in version.tables:
+            rows = rows.unionByName(version.read(DAILY_ERROR).select(*rows.columns))
+        days = rows.groupBy("received_on").agg(*(F.sum(name).alias(name) for name in terms))
+        version.replace(DAILY_ERROR, days.selectExpr("*", "try_divide(total, n_scored) AS mean_residual", "sqrt(try_divide(squares, n_scored)) AS rmse"))
+
+    return sink.each_batch(first_deliveries(feed), update)
 
 
 def match_outcomes(requests: DataFrame, feed: DataFrame, model: FactorModel, sink: Sink) -> StreamingQuery:
@@ -37,7 +57,10 @@ def match_outcomes(requests: DataFrame, feed: DataFrame, model: FactorModel, sin
     """
     asked_on = F.col("requested_at").cast("date")
     waiting = requests.dropna(subset=PAIR).withColumn("day", F.explode(F.array(asked_on, F.date_add(asked_on, 1))))
-    events = distinct_events(feed).select("event_id", *PAIR, "rating", "received_at", F.col("received_at").cast("date").alias("day"))
+    events = first_deliveries(feed).select("event_id", *PAIR, "rating", "received_at", F.col("received_at").cast("date").alias("day"))
     in_time = F.col("received_at").between(F.col("requested_at"), F.col("requested_at") + F.expr("INTERVAL 24 HOURS"))
-    matches = residuals(waiting.join(events, [*PAIR, "day"]).where(in_time), model, "left")
-    return sink.append(matches.select("request_id", "event_id", "rating", "prediction", "residual"), "outcomes")
+
+    def score(matches: DataFrame) -> DataFrame:
+        return residuals(matches, model, "left").select("request_id", "event_id", "rating", "prediction", "residual")
+
+    return sink.append(waiting.join(events, [*PAIR, "day"]).where(in_time), OUTCOMES, score)

@@ -39,8 +39,10 @@ class Sink:
                 # Stateful operators save their state only when all of the batch has been computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.store.publish(batch_id=batch_id) as version:
-                write(version, batch)
+            # A stream turns adaptive execution off. Within a batch it is wanted, to split the hot keys of joins.
+            with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                with self.store.publish(batch_id=batch_id) as version:
+                    write(version, batch)
 
         spark = stream.sparkSession
         writer = stream.writeStream.foreachBatch(publish_once).outputMode(mode)
@@ -48,9 +50,9 @@ class Sink:
         with scoped_settings(spark, {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}):
             return writer.option("checkpointLocation", f"{self.store.root}/_stream").start()
 
-    def append(self, stream: DataFrame, table: str) -> StreamingQuery:
-        """Start a query that adds the stream's rows to a table."""
-        return self.each_batch(stream, lambda version, batch: version.append(table, batch))
+    def append(self, stream: DataFrame, table: str, transform: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+        """Start a query that transforms each micro-batch and adds the result to a table."""
+        return self.each_batch(stream, lambda version, batch: version.append(table, transform(batch)))
 
     def upsert(self, aggregate: DataFrame, table: str, key: Sequence[str]) -> StreamingQuery:
         """Start a query that writes the changed rows of a streaming aggregate to a keyed table."""

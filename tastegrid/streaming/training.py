@@ -4,16 +4,21 @@ Both keep every event in the table ``events``. The ids that a micro-batch touche
 all their ratings, which takes a few bytes per rating instead of a Gram matrix of state per id.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.vectors import seeded_vector
-from tastegrid.model import ITEM_SEED, ITEMS, RANK, RATING_COLUMNS, START_RANGE, USERS, FactorModel
-from tastegrid.operators.ratings import combine, distinct_events
+from tastegrid.model import ITEM_SEED, ITEMS, RANK, RATING_COLUMNS, SIDES, START_RANGE, USERS, FactorModel, Side
+from tastegrid.operators.ratings import combine
 from tastegrid.operators.solving import refit
+from tastegrid.plans.lineage import checkpoint
+from tastegrid.plans.skew import having_key_in
 from tastegrid.sources.models import load_model
 from tastegrid.sources.store import Draft
+from tastegrid.streaming.feed import first_deliveries
 from tastegrid.streaming.sink import Sink
 
 EVENTS = "events"
@@ -29,27 +34,38 @@ def keep_user_vectors(feed: DataFrame, item_vectors: DataFrame, sink: Sink, reg:
     return sink.each_batch(_events(feed), update)
 
 
-def train_online(feed: DataFrame, ratings: DataFrame, sink: Sink, reg: float) -> StreamingQuery:
+def train_online(feed: DataFrame, ratings: DataFrame, sink: Sink, reg: float, growth: float = 0.01) -> StreamingQuery:
     """Go on training the model that is stored in the sink's folder, publishing a version per micro-batch.
 
-    Each batch is one iteration of alternating least squares restricted to the users and items it touches,
-    over ``ratings`` and all events so far. Both vector tables and the events change in the same version.
+    Each batch is one iteration of alternating least squares for the users and then the items that it touches,
+    over ``ratings`` and all events so far. An id is solved again each time its number of ratings has grown
+    by the share ``growth``: with few ratings after every new one, but as a hit not for each of its millions.
+    Both vector tables and the events change in the same version.
     """
 
     def update(version: Draft, batch: DataFrame) -> None:
         arrived = version.append(EVENTS, batch)
         history = combine({"table": ratings, "feed": version.read(EVENTS)})
-        model = load_model(version)
-        users = refit(history, arrived, USERS, _with_new_items(model, arrived), reg, model.rank)
-        version.upsert(USERS.table, users, [USERS.key])
-        items = refit(history, arrived, ITEMS, version.read(USERS.table), reg, model.rank)
-        version.upsert(ITEMS.table, items, [ITEMS.key])
+        for side in SIDES:
+            model = load_model(version)
+            fixed = _with_new_items(model, arrived) if side == USERS else model.users
+            due = _due_for_refit(history, arrived, model, side, growth)
+            version.upsert(side.table, refit(history, due, side, fixed, reg, model.rank), [side.key])
 
     return sink.each_batch(_events(feed), update)
 
 
+def _due_for_refit(history: DataFrame, arrived: DataFrame, model: FactorModel, side: Side, growth: float) -> DataFrame:
+    """The arrived ids that lack a usable vector, or whose number of ratings has passed a power of ``1 + growth``."""
+    totals = having_key_in(history, arrived, side.key).groupBy(side.key).agg(F.count("*").alias("total"))
+    ids = arrived.groupBy(side.key).agg(F.count("*").alias("new")).join(totals, side.key)
+    ids = ids.join(model.usable(side).select(side.key, F.lit(True).alias("fitted")), side.key, "left")
+    now, before = (F.floor(F.log1p(count) / math.log1p(growth)) for count in (F.col("total"), F.expr("total - new")))
+    return checkpoint(ids.where(F.isnull("fitted") | (now > before)).select(side.key))
+
+
 def _events(feed: DataFrame) -> DataFrame:
-    return distinct_events(feed).select("event_id", *RATING_COLUMNS)
+    return first_deliveries(feed).select("event_id", *RATING_COLUMNS)
 
 
 def _with_new_items(model: FactorModel, arrived: DataFrame) -> DataFrame:
