@@ -187,4 +187,5 @@ def digest_messages(sender: int, routes: Routes, vectors: np.ndarray) -> pa.Tabl
 
 def _messages(sender: int, targets: Sequence[int], **contents: Sequence) -> pa.Table:
     empty = {field.name: pa.nulls(len(targets), field.type) for field in MESSAGE_SCHEMA}
-    return pa.table(empty | contents | {"block": targets, "sender": np.full(len(targets), sender)}, schema=MESSAGE_SCHEMA)
+    addresses = {"block": targets, "sender": np.full(len(targets), sender)}
+    return pa.table(empty | contents | addresses, schema=MESSAGE_SCHEMA)

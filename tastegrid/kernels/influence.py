@@ -65,7 +65,8 @@ def top_contributions(rows: pa.Table, vectors: pa.Table, rank: int, reg: float,
             best_items[requests] = group.others[stack.rows[members[:, None], places]]
 
     request, place = np.nonzero(np.arange(top) < group.counts[owners, None])
-    columns = [group.ids[owners[request]], asked_items[request], place + 1, best_items[request, place], best[request, place]]
+    columns = [group.ids[owners[request]], asked_items[request], place + 1]
+    columns += [best_items[request, place], best[request, place]]
     return pa.table([*columns, predictions[request]], schema=CONTRIBUTION_SCHEMA)
 
 

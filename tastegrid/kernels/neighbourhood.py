@@ -29,7 +29,9 @@ class Neighbourhood:
         kept = np.flatnonzero(slots >= 0)
         kept = kept[np.lexsort((other[kept], owner[kept]))]
         if "weight" in ratings.column_names:
-            self.ratings, self.weights, self.scatter = (arrow.values(ratings, name)[kept] for name in ("rating", "weight", "scatter"))
+            self.ratings, self.weights, self.scatter = (
+                arrow.values(ratings, name)[kept] for name in ("rating", "weight", "scatter")
+            )
         else:
             opens_pair = np.ones(len(kept), bool)
             opens_pair[1:] = (np.diff(owner[kept]) != 0) | (np.diff(other[kept]) != 0)
@@ -75,7 +77,8 @@ class Neighbourhood:
                 yield stack, (stack.targets[:, None] @ influence)[:, 0], influence
             else:
                 gram, right = split_moments(whole, self.rank)
-                yield stack, ridge.solve_penalised(gram, right, reg)[..., 0], ridge.solve_penalised(gram, stack.design.mT, reg).mT
+                fitted = ridge.solve_penalised(gram, right, reg)[..., 0]
+                yield stack, fitted, ridge.solve_penalised(gram, stack.design.mT, reg).mT
 
 
 def n_moments(rank: int) -> int:

@@ -50,7 +50,8 @@ def cluster(
 
 
 def _first_centres(usable: DataFrame, key: str, n_vectors: int, n_clusters: int, rank: int) -> np.ndarray:
-    sample = arrow.matrix(bounded_sample(usable, key, n_vectors, n_clusters * SAMPLE_PER_CLUSTER).toArrow(), "features", rank)
+    drawn = bounded_sample(usable, key, n_vectors, n_clusters * SAMPLE_PER_CLUSTER)
+    sample = arrow.matrix(drawn.toArrow(), "features", rank)
     if len({vector.tobytes() for vector in sample}) < n_clusters:
         rare = usable.select("features").distinct().orderBy("features").limit(n_clusters)
         sample = np.vstack([sample, arrow.matrix(rare.toArrow(), "features", rank)])
@@ -75,7 +76,8 @@ def _lloyd_pass(usable: DataFrame, centres: np.ndarray, earlier: np.ndarray) ->
         )
 
     partial = apply_to_batches(usable, partial_sums, "cluster bigint, size bigint, moved bigint, total array<double>")
-    used = partial.where("size > 0").groupBy("cluster").agg(F.sum("size"), F.sum("moved"), vector_sum("total", rank)).collect()
+    clusters = partial.where("size > 0").groupBy("cluster")
+    used = clusters.agg(F.sum("size"), F.sum("moved"), vector_sum("total", rank)).collect()
     means = centres.copy()
     for number, size, _, total in used:
         means[number] = np.divide(total, size)

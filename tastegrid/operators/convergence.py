@@ -32,7 +32,8 @@ def with_deltas(costs: DataFrame) -> DataFrame:
     A delta is the absolute difference from the iteration numbered one less, or from 0 at iteration 1.
     A figure that needs a missing cost is null. Works in batches and on a stream.
     """
-    steps = look_back(costs.where(is_finite("cost")), "run_id", "iteration", "cost", ["cost", "previous_cost", "earlier_cost"])
+    finite = costs.where(is_finite("cost"))
+    steps = look_back(finite, "run_id", "iteration", "cost", ["cost", "previous_cost", "earlier_cost"])
     iteration = F.col("iteration")
     delta = F.abs(F.col("cost") - F.when(iteration == 1, 0.0).otherwise(F.col("previous_cost")))
     previous_delta = F.abs(F.col("previous_cost") - F.when(iteration == 2, 0.0).otherwise(F.col("earlier_cost")))
@@ -49,7 +50,8 @@ def is_steady(tolerance: Column | float = TOLERANCE) -> Column:
 
 def stopping_points(runs: DataFrame, costs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per run, the first iteration that is steady or reaches its ``num_iter``, the cost there, and why."""
-    steps = lookup(with_deltas(costs).withColumn("steady", is_steady(tolerance)), runs.select("run_id", "num_iter"), "run_id")
+    limits = runs.select("run_id", "num_iter")
+    steps = lookup(with_deltas(costs).withColumn("steady", is_steady(tolerance)), limits, "run_id")
     stops = steps.where(F.col("steady") | (F.col("iteration") >= F.col("num_iter"))).groupBy("run_id").agg(
         F.min("iteration").alias("stop_iteration"),
         F.min_by("cost", "iteration").alias("stop_cost"),
@@ -68,7 +70,7 @@ def compare_tolerances(costs: DataFrame, tolerances: Sequence[float]) -> DataFra
         F.max_by("cost", "iteration").alias("last_cost"),
     )
     ratio = F.when(F.col("last_cost") > 0, F.coalesce("steady_cost", "last_cost") / F.col("last_cost"))
-    every_tolerance = small_table(costs.sparkSession, [(tolerance,) for tolerance in tolerances], "stop_tolerance double")
+    every_tolerance = small_table(costs.sparkSession, zip(tolerances), "stop_tolerance double")
     return union_all([per_run, every_tolerance]).groupBy("stop_tolerance").agg(
         F.count("run_id").alias("n_runs"),
         F.count("saved").alias("n_steady"),
@@ -93,7 +95,8 @@ def cost_histories(costs: DataFrame) -> DataFrame:
     """Per run, its ``costs`` as one list in iteration order, with the last, the lowest and the rises."""
     steps = F.sort_array(F.collect_set(F.struct("iteration", "cost"))).alias("steps")
     histories = costs.where(is_finite("cost")).groupBy("run_id").agg(steps)
-    lists = with_computed(histories.selectExpr("run_id", "steps.cost AS costs", "element_at(steps, -1) AS last"), "costs")
+    lists = histories.selectExpr("run_id", "steps.cost AS costs", "element_at(steps, -1) AS last")
+    lists = with_computed(lists, "costs")
     rises = F.filter("costs", lambda cost, place: cost > F.get("costs", place - 1))
     return lists.select(
         "run_id",
@@ -108,9 +111,10 @@ def cost_histories(costs: DataFrame) -> DataFrame:
 
 def cost_ratios_by_reg(runs: DataFrame, costs: DataFrame) -> DataFrame:
     """Per lambda and iteration, the smallest, exact median and largest cost relative to the run's first."""
-    first_costs = finite_costs(costs.where("iteration = 1 AND cost > 0")).select("run_id", F.col("cost").alias("first_cost"))
+    first_costs = finite_costs(costs.where("iteration = 1 AND cost > 0")).selectExpr("run_id", "cost AS first_cost")
     starts = runs.where(is_finite("reg")).select("run_id", "reg").join(first_costs, "run_id")
-    ratios = checkpoint(lookup(finite_costs(costs), starts, "run_id").selectExpr("reg", "iteration", "cost / first_cost AS ratio"))
+    compared = lookup(finite_costs(costs), starts, "run_id")
+    ratios = checkpoint(compared.selectExpr("reg", "iteration", "cost / first_cost AS ratio"))
 
     # The built-in median gathers a whole group in memory; ranking the ratios does not.
     ranked = number_within(ratios, ["reg", "iteration"], ["ratio"], "place")

@@ -32,7 +32,8 @@ def health(ratings: DataFrame, model: FactorModel) -> DataFrame:
         .otherwise("ok")
     )
     stored = both_sides(model.table).select("side", "id", status.alias("status"))
-    ids = stored.join(rating_counts(complete(ratings)), ["side", "id"], "full").fillna({"status": "missing", "n_ratings": 0})
+    rated = rating_counts(complete(ratings))
+    ids = stored.join(rated, ["side", "id"], "full").fillna({"status": "missing", "n_ratings": 0})
     return ids.groupBy("side", "status").agg(
         F.count("*").alias("n_ids"),
         F.count_if(F.col("n_ratings") == 0).alias("n_unrated"),
@@ -42,14 +43,16 @@ def health(ratings: DataFrame, model: FactorModel) -> DataFrame:
 
 def item_gradients(ratings: DataFrame, model: FactorModel, reg: float) -> DataFrame:
     """Per usable item vector, its scored ratings and the length of the cost's gradient with respect to it."""
-    scored = with_vectors(complete(ratings), model, "inner").withColumn("residual", F.col("rating") - F.col("prediction"))
+    scored = with_vectors(complete(ratings), model, "inner").withColumn("residual", F.expr("rating - prediction"))
     pulls = scored.groupBy("item_id").agg(
         F.count("*").alias("n_ratings"), vector_sum("user_vector", model.rank, weight="residual").alias("pull")
     )
     pull = F.coalesce("pull", F.array_repeat(F.lit(0.0), model.rank))
     gradient = F.zip_with("features", pull, lambda own, pulled: 2 * (reg * own - pulled))
     return model.usable(ITEMS).join(pulls, "item_id", "left").select(
-        "item_id", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), F.sqrt(squared_length(gradient)).alias("gradient_norm")
+        "item_id",
+        F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
+        F.sqrt(squared_length(gradient)).alias("gradient_norm"),
     )
 
 
@@ -70,8 +73,10 @@ def error_by_history(events: DataFrame, history: DataFrame, model: FactorModel)
 def residual_quantiles(ratings: DataFrame, model: FactorModel, percents: Sequence[int]) -> DataFrame:
     """Approximate percentiles of the residual for each rating value, from sketches merged across tasks."""
     quantiles = F.percentile_approx("residual", [pct / 100 for pct in percents], QUANTILE_ACCURACY)
-    per_rating = residuals(ratings, model).groupBy("rating").agg(F.count("*").alias("n_scored"), quantiles.alias("residual"))
-    paired = per_rating.withColumn("pct", F.lit(list(percents))).select("rating", "n_scored", F.inline(F.arrays_zip("pct", "residual")))
+    scored = residuals(ratings, model)
+    per_rating = scored.groupBy("rating").agg(F.count("*").alias("n_scored"), quantiles.alias("residual"))
+    labelled = per_rating.withColumn("pct", F.lit(list(percents)))
+    paired = labelled.select("rating", "n_scored", F.inline(F.arrays_zip("pct", "residual")))
     return paired.select("rating", "pct", "n_scored", "residual")
 
 
@@ -107,7 +112,8 @@ def _gram_root(vectors: DataFrame, rank: int) -> np.ndarray:
             gram += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
 
-    cells = vectors.select("features").mapInArrow(partial_gram, "cell bigint, value double").groupBy("cell").sum("value")
+    partial_sums = vectors.select("features").mapInArrow(partial_gram, "cell bigint, value double")
+    cells = partial_sums.groupBy("cell").sum("value")
     gram = np.zeros(rank * rank)
     for cell, value in cells.collect():
         gram[cell] = value

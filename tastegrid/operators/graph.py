@@ -44,7 +44,7 @@ def _groups(links: DataFrame, depth: int = 0) -> DataFrame:
     if links.count() <= FINISH_LINKS.of(links):
         return links.coalesce(1).mapInArrow(_finish, "member bigint, label bigint")
     ends = links.selectExpr("stack(2, low, high, high, low) AS (member, neighbour)")
-    own, other = (F.struct(F.xxhash64(F.lit(depth), end).alias("draw"), F.col(end).alias("node")) for end in ends.columns)
+    own, other = (F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("node")) for end in ends.columns)
     merges = checkpoint(ends.groupBy("member").agg(F.min(F.least(own, other))["node"].alias("label")))
     contracted = _distinct_links(_relabel(_relabel(links, "low", merges), "high", merges), "low", "high")
     return checkpoint(_relabel(merges, "label", _groups(contracted, depth + 1)))

@@ -54,7 +54,8 @@ def encode(rows: DataFrame, dictionaries: DataFrame, *, strict: bool = False) ->
     encoded = rows.withColumn("status", status.otherwise("ok"))
     if strict:
         complaint = F.format_string("%s in the pair (%s, %s)", "status", USERS.key, ITEMS.key)
-        return with_computed(encoded.where(F.assert_true(F.col("status") == "ok", complaint).isNull()), *encoded.columns)
+        checked = encoded.where(F.assert_true(F.col("status") == "ok", complaint).isNull())
+        return with_computed(checked, *checked.columns)
     return encoded
 
 

@@ -35,10 +35,14 @@ def leave_one_out(ratings: DataFrame, item_vectors: DataFrame, reg: float, rank:
         wholes = wholes.select("id", each_below(F.col("parts")).alias("part"), "moments")
         parts = groups.per_part(union_all([groups.parts(), wholes]), task, schema)
         sums = sums.union(parts.groupBy("user_id").sum("n", "fit", "left_out"))
-    return sums.selectExpr("user_id", "bigint(n) AS n_ratings", "sqrt(fit / n) AS fit_rmse", "sqrt(left_out / n) AS loo_rmse")
+    return sums.selectExpr(
+        "user_id", "bigint(n) AS n_ratings", "sqrt(fit / n) AS fit_rmse", "sqrt(left_out / n) AS loo_rmse"
+    )
 
 
-def explain(requests: DataFrame, ratings: DataFrame, item_vectors: DataFrame, reg: float, top: int, rank: int = RANK) -> DataFrame:
+def explain(
+    requests: DataFrame, ratings: DataFrame, item_vectors: DataFrame, reg: float, top: int, rank: int = RANK
+) -> DataFrame:
     """Each request once for each of the ``top`` rated items that add most to its prediction.
 
     Adds ``position`` (from 1), ``rated_item_id``, its ``contribution``, and the ``prediction``, which is the
@@ -52,7 +56,8 @@ def explain(requests: DataFrame, ratings: DataFrame, item_vectors: DataFrame, re
     schema = influence.CONTRIBUTION_SCHEMA
     asked = requests.select(*PAIR).dropna().distinct()
     history = lookup(complete(ratings), requests.select("user_id").distinct(), "user_id", "left_semi")
-    groups = Neighbourhoods.of(checkpoint(union_all([history.select(*RATING_COLUMNS), asked])), USERS, item_vectors, rank)
+    rows = checkpoint(union_all([history.select(*RATING_COLUMNS), asked]))
+    groups = Neighbourhoods.of(rows, USERS, item_vectors, rank)
     explained = groups.per_block(task, schema)
     if groups.sizes.heavy:
         per_tile = groups.per_part(_heavy_tiles(groups), task, schema, ["id", "part", "slice"])
@@ -69,7 +74,8 @@ def _heavy_tiles(groups: Neighbourhoods) -> DataFrame:
     """
     heavy = checkpoint(union_all([groups.heavy_ratings(), groups.heavy_rows().where("rating IS NULL").distinct()]))
     axes = {"part": F.isnotnull("rating"), "slice": F.isnull("rating") & F.isnotnull("other")}
-    counts = [F.ceil(F.count_if(own) / HEAVY_RATINGS.of(heavy)).cast("int").alias(f"{axis}s") for axis, own in axes.items()]
+    edge = HEAVY_RATINGS.of(heavy)
+    counts = [F.ceil(F.count_if(own) / edge).cast("int").alias(f"{axis}s") for axis, own in axes.items()]
     grids = heavy.groupBy("id").agg(*counts).where("parts > 0 AND slices > 0")
     rows = union_all([heavy, checkpoint(heavy_moments(groups))])
     rows = lookup(rows, broadcast_if_small(grids, len(groups.sizes.heavy)), "id")

@@ -39,7 +39,9 @@ def cap_users(ratings: DataFrame, max_user_id: int | None) -> DataFrame:
 
 def combine(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The complete ratings of several tables in one schema, each with the name of its ``source``."""
-    return union_all(complete(rows).select(F.lit(name).alias("source"), *RATING_COLUMNS) for name, rows in sources.items())
+    return union_all(
+        complete(rows).select(F.lit(name).alias("source"), *RATING_COLUMNS) for name, rows in sources.items()
+    )
 
 
 def ids_by_side(ratings: DataFrame) -> DataFrame:

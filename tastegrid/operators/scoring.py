@@ -47,7 +47,9 @@ def predict_with_fallback(requests: DataFrame, model: FactorModel, ratings: Data
     known = complete(ratings)
     item_means = known.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
     answers = lookup(predict(requests, model), item_means, "item_id", "left")
-    source = F.when(F.isnotnull("prediction"), "model").when(F.isnotnull("item_mean"), "item_mean").otherwise("global_mean")
+    source = (
+        F.when(F.isnotnull("prediction"), "model").when(F.isnotnull("item_mean"), "item_mean").otherwise("global_mean")
+    )
     prediction = F.coalesce("prediction", "item_mean", known.agg(F.avg("rating")).scalar())
     return answers.select(*requests.columns, prediction.alias("prediction"), source.alias("source"))
 

@@ -29,7 +29,9 @@ from tastegrid.session import small_table
 
 log = logging.getLogger(__name__)
 
-HISTORY_SCHEMA = "iteration int, cost double, squared_error double, delta double, delta_change double, stop_reason string"
+HISTORY_SCHEMA = (
+    "iteration int, cost double, squared_error double, delta double, delta_change double, stop_reason string"
+)
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,9 @@ def iterate(
     from the previous item vectors if someone reads them.
     """
     ends = list(accumulate(settings.width for settings in candidates))
-    models = [ModelSlice(slice(end - each.width, end), each.reg, each.offset_reg) for each, end in zip(candidates, ends)]
+    models = [
+        ModelSlice(slice(end - each.width, end), each.reg, each.offset_reg) for each, end in zip(candidates, ends)
+    ]
     blocks = RatingBlocks.build(_checked(ratings), width=ends[-1])
     shape = blocks.shape()
 
@@ -103,7 +107,9 @@ def iterate(
         items = checkpoint(blocks.solve(ITEMS, to_items, models))
 
         def learned(columns: slice, side: Side) -> DataFrame:
-            return blocks.vectors(side, items if side == ITEMS else users or blocks.solve(USERS, to_users, models), columns)
+            if side == ITEMS:
+                return blocks.vectors(ITEMS, items, columns)
+            return blocks.vectors(USERS, users if store_users else blocks.solve(USERS, to_users, models), columns)
 
         return items, [
             Snapshot(settings, squared_error + penalty, squared_error, shape, partial(learned, model.columns))
@@ -117,7 +123,9 @@ def iterate(
         yield snapshots
 
 
-def fit_together(ratings: DataFrame, candidates: Sequence[Settings], iterations: int, start: DataFrame | None = None) -> list[Snapshot]:
+def fit_together(
+    ratings: DataFrame, candidates: Sequence[Settings], iterations: int, start: DataFrame | None = None
+) -> list[Snapshot]:
     """Train every candidate for a fixed number of iterations, sharing each pass over the ratings."""
     _check_limit(iterations)
     steps = iterate(ratings, candidates, start=start, keep_users=lambda iteration: iteration == iterations)
@@ -141,7 +149,9 @@ def fit(
     """
     remaining = max_iterations - len(history)
     _check_limit(remaining)
-    steps = iterate(ratings, [settings], start=start, keep_users=lambda step: bool(after_iteration) or step == remaining)
+    steps = iterate(
+        ratings, [settings], start=start, keep_users=lambda step: bool(after_iteration) or step == remaining
+    )
     for (snapshot,) in steps:
         if not math.isfinite(snapshot.cost):
             raise ArithmeticError(f"the cost of iteration {len(history) + 1} is {snapshot.cost}")

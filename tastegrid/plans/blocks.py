@@ -48,7 +48,8 @@ def fixed_partitioning(spark: SparkSession) -> AbstractContextManager:
     again. Shuffle files are released when their job ends, so a long run does not fill the disks.
     """
     return scoped_settings(
-        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+        spark,
+        {"spark.sql.adaptive.enabled": "false", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"},
     )
 
 
@@ -88,7 +89,8 @@ class RatingBlocks:
         def adopt(block: pa.Table, given: pa.Table) -> pa.Table:
             return _solution(block, arrow.matrix(given.sort_by(side.key), "features", width), [], [])
 
-        placed = vectors.withColumn("block", hash_bucket(side.key, self.n_blocks)).repartitionById(self.n_blocks, "block")
+        placed = vectors.withColumn("block", hash_bucket(side.key, self.n_blocks))
+        placed = placed.repartitionById(self.n_blocks, "block")
         return apply_to_groups(self._of(side).select("block", "routes"), placed, ["block"], adopt, _SOLUTION_SCHEMA)
 
     def vectors(self, side: Side, solution: DataFrame, columns: slice) -> DataFrame:
@@ -119,7 +121,9 @@ class RatingBlocks:
         if self.n_blocks > self.digests_per_task:
             return self.send(checkpoint(self.solve(side, messages, models)))
         solve, width = _solver(side, models), self.width
-        return self._receive(side, messages, lambda block, received: _messages(solve(block, received), width), MESSAGE_SCHEMA)
+        return self._receive(
+            side, messages, lambda block, received: _messages(solve(block, received), width), MESSAGE_SCHEMA
+        )
 
     def _merge_in_tree(self, digests: DataFrame) -> DataFrame:
         """Condense each heavy id's digests in stages, until they are few enough for one task."""
@@ -166,7 +170,8 @@ def _index_blocks(ratings: DataFrame, sizes: dict[Side, GroupSizes], n_blocks: i
     ordinary = ratings.select(links, "rating").where("NOT heavy").drop("heavy", "other_heavy")
     with_heavy_end = ratings.where(sizes[USERS].is_heavy(USERS.key) | sizes[ITEMS].is_heavy(ITEMS.key))
     heavy = with_heavy_end.select(links, "rating").where("heavy")
-    heavy = merged_ratings(heavy.selectExpr("group", "id", "if(other_heavy, other, NULL) AS other", "other_block", "rating"))
+    kept_apart = ["group", "id", "if(other_heavy, other, NULL) AS other", "other_block"]
+    heavy = merged_ratings(heavy.selectExpr(*kept_apart, "rating"))
     heavy_others = [np.array(list(sizes[other].heavy), np.int64) for _, other in views]
 
     def index(ordinary_links: pa.Table, heavy_links: pa.Table) -> pa.Table:
@@ -182,7 +187,8 @@ def _index_blocks(ratings: DataFrame, sizes: dict[Side, GroupSizes], n_blocks: i
 
 def _solver(side: Side, models: Sequence[ModelSlice]) -> Task:
     def solve(block: pa.Table, received: pa.Table) -> pa.Table:
-        ids, own = half_step.unpack(Routes, block["routes"][0]).ids, half_step.unpack(OwnRatings, block["own_ratings"][0])
+        ids = half_step.unpack(Routes, block["routes"][0]).ids
+        own = half_step.unpack(OwnRatings, block["own_ratings"][0])
         vectors, squared_errors, penalties = half_step.solve_block(ids, own, received, models)
         if side == ITEMS:
             # The users' penalties travel as rows, because an accumulator would count a repeated task twice.

@@ -59,7 +59,8 @@ class Neighbourhoods:
         n_blocks = task_count(self.rows, (n_rows + extra_vectors) / BLOCK_RATINGS.of(self.rows))
         rows = self.rows.where(~self.sizes.is_heavy("id")).withColumn("block", hash_bucket("id", n_blocks))
         vectors = rows.select("block", "other").distinct().join(self.vectors, "other")
-        return apply_to_groups(*(each.repartitionById(n_blocks, "block") for each in (rows, vectors)), ["block"], task, schema)
+        rows, vectors = (each.repartitionById(n_blocks, "block") for each in (rows, vectors))
+        return apply_to_groups(rows, vectors, ["block"], task, schema)
 
     def heavy_rows(self) -> DataFrame:
         """The rows of the heavy ids."""
@@ -73,12 +74,16 @@ class Neighbourhoods:
         """Add to rows of heavy ids the number of ``parts`` into which their id is cut."""
         part_rows = HEAVY_RATINGS.of(rows)
         counts = [(key, math.ceil(size / part_rows)) for key, size in self.sizes.heavy.items()]
-        return lookup(rows, broadcast_if_small(small_table(rows.sparkSession, counts, "id bigint, parts int"), len(counts)), "id")
+        table = small_table(rows.sparkSession, counts, "id bigint, parts int")
+        return lookup(rows, broadcast_if_small(table, len(counts)), "id")
 
     def parts(self) -> DataFrame:
         """The merged ratings of the heavy ids with their ``part``."""
-        return self.with_part_count(self.heavy_ratings()).withColumn("part", hash_bucket("other", F.col("parts"))).drop("parts")
+        ratings = self.with_part_count(self.heavy_ratings())
+        return ratings.withColumn("part", hash_bucket("other", F.col("parts"))).drop("parts")
 
-    def per_part(self, rows: DataFrame, task: Task, schema: pa.Schema | str, keys: Sequence[str] = ("id", "part")) -> DataFrame:
+    def per_part(
+        self, rows: DataFrame, task: Task, schema: pa.Schema | str, keys: Sequence[str] = ("id", "part")
+    ) -> DataFrame:
         """Run a task on every part of a heavy id."""
         return apply_to_groups(rows, rows.select(*keys, "other").join(self.vectors, "other"), keys, task, schema)

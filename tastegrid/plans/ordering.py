@@ -77,7 +77,8 @@ def look_back(rows: DataFrame, key: str, step: str, value: Column | str, names:
     handed = rows.select(key, F.col(step).cast("bigint"), F.coalesce(value).alias("value")).select("*", distance)
     values = [F.min(F.when(F.col("distance") == n, F.col("value"))).alias(name) for n, name in enumerate(names)]
     gathered = handed.groupBy(key, (F.col(step) + F.col("distance")).alias(step)).agg(*values)
-    return gathered.where(F.col(names[0]).isNotNull()).withColumn(step, F.col(step).try_cast(rows.schema[step].dataType))
+    present = gathered.where(F.isnotnull(names[0]))
+    return present.withColumn(step, F.col(step).try_cast(rows.schema[step].dataType))
 
 
 def fill_down(lines: DataFrame, column: str) -> DataFrame:

@@ -25,7 +25,9 @@ def apply_to_batches(
     return rows.mapInArrow(run, _spark_schema(schema))
 
 
-def apply_to_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], task: Task, schema: pa.Schema | str) -> DataFrame:
+def apply_to_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], task: Task, schema: pa.Schema | str
+) -> DataFrame:
     """Call ``task`` once per key with the rows of both tables. The caller must keep every group bounded."""
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:

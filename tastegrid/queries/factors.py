@@ -20,7 +20,8 @@ def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_gram_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left side of each item's normal equations: the summed outer products of its raters' vectors."""
-    return solving.gram_matrices(read_table(spark, data_dir, "ratings"), ITEMS, read_table(spark, data_dir, USERS.table))
+    ratings, users = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, USERS.table)
+    return solving.gram_matrices(ratings, ITEMS, users)
 
 
 def user_weighted_sums(spark: SparkSession, data_dir: str) -> DataFrame:

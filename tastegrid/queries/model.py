@@ -29,7 +29,8 @@ def sampled_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the stored model's errors for each number of stars."""
-    return diagnostics.residual_quantiles(read_table(spark, data_dir, "ratings"), read_model(spark, data_dir), (1, 10, 50, 90, 99))
+    ratings = read_table(spark, data_dir, "ratings")
+    return diagnostics.residual_quantiles(ratings, read_model(spark, data_dir), percents=(1, 10, 50, 90, 99))
 
 
 def model_health(spark: SparkSession, data_dir: str) -> DataFrame:

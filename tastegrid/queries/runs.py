@@ -24,7 +24,8 @@ def iteration_report(spark: SparkSession, data_dir: str, output: str | None = No
     """The recorded costs as the trainer's report lines, also published as text that is sorted by run and iteration."""
     with output_store(spark, output).publish() as version:
         lines = version.replace("lines", convergence.report_lines(read_table(spark, data_dir, "run_costs")))
-        version.replace_text("text", lines.orderBy("run_id", "iteration").select(F.format_string("Run(%s) %s", "run_id", "line")))
+        text = lines.orderBy("run_id", "iteration").select(F.format_string("Run(%s) %s", "run_id", "line"))
+        version.replace_text("text", text)
     return lines
 
 

@@ -1,5 +1,7 @@
 """Streams that load arriving ratings and keep figures about them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 def ingest_flat_lines(lines: DataFrame, sink: Sink) -> StreamingQuery:
     """Append the valid lines of arriving flat files to ``ratings`` and the others to ``rejects``."""
-    return sink.each_batch(parse_flat_lines(lines), lambda version, batch: write_parsed_lines(version, batch, append=True))
+    return sink.each_batch(parse_flat_lines(lines), partial(write_parsed_lines, append=True))
 
 
 def keep_latest_ratings(feed: DataFrame, sink: Sink) -> StreamingQuery:

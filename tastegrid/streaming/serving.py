@@ -36,15 +36,20 @@ def keep_daily_error(feed: DataFrame, model: FactorModel, sink: Sink) -> Streami
 
     The table also holds the sums behind each day's mean and RMSE, to which every batch adds its own.
     """
-    terms = {"n_events": "1L", "n_scored": "bigint(residual IS NOT NULL)", "total": "residual", "squares": "pow(residual, 2)"}
+    terms = {
+        "n_events": "1L", "n_scored": "bigint(residual IS NOT NULL)", "total": "residual", "squares": "pow(residual, 2)"
+    }
 
     def update(version: Draft, batch: DataFrame) -> None:
         scored = residuals(batch, model, "left")
-        rows = scored.selectExpr("date(received_at) AS received_on", *(f"{term} AS {name}" for name, term in terms.items()))
+        rows = scored.selectExpr(
+            "date(received_at) AS received_on", *(f"{term} AS {name}" for name, term in terms.items())
+        )
         if DAILY_ERROR in version.tables:
             rows = rows.unionByName(version.read(DAILY_ERROR).select(*rows.columns))
         days = rows.groupBy("received_on").agg(*(F.sum(name).alias(name) for name in terms))
-        version.replace(DAILY_ERROR, days.selectExpr("*", "try_divide(total, n_scored) AS mean_residual", "sqrt(try_divide(squares, n_scored)) AS rmse"))
+        means = ["try_divide(total, n_scored) AS mean_residual", "sqrt(try_divide(squares, n_scored)) AS rmse"]
+        version.replace(DAILY_ERROR, days.selectExpr("*", *means))
 
     return sink.each_batch(first_deliveries(feed), update)
 
@@ -57,7 +62,7 @@ def match_outcomes(requests: DataFrame, feed: DataFrame, model: FactorModel, sin
     """
     asked_on = F.col("requested_at").cast("date")
     waiting = requests.dropna(subset=PAIR).withColumn("day", F.explode(F.array(asked_on, F.date_add(asked_on, 1))))
-    events = first_deliveries(feed).select("event_id", *PAIR, "rating", "received_at", F.col("received_at").cast("date").alias("day"))
+    events = first_deliveries(feed).drop("rated_at").withColumn("day", F.col("received_at").cast("date"))
     in_time = F.col("received_at").between(F.col("requested_at"), F.col("requested_at") + F.expr("INTERVAL 24 HOURS"))
 
     def score(matches: DataFrame) -> DataFrame:

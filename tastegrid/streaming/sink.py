@@ -11,7 +11,9 @@ from tastegrid.sources.store import Draft, Store
 
 # State is never dropped, so unless the session says otherwise it is kept on disk and saved as changes.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -27,7 +29,9 @@ class Sink:
     store: Store
     every: str | None = None
 
-    def each_batch(self, stream: DataFrame, write: Callable[[Draft, DataFrame], object], mode: str = "append") -> StreamingQuery:
+    def each_batch(
+        self, stream: DataFrame, write: Callable[[Draft, DataFrame], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Start a query that lets ``write`` turn every micro-batch into the next version of the folder.
 
         A version records the number of its batch. If Spark replays that batch after a stop, the replay
@@ -47,7 +51,8 @@ class Sink:
         spark = stream.sparkSession
         writer = stream.writeStream.foreachBatch(publish_once).outputMode(mode)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with scoped_settings(spark, {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}):
+        settings = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+        with scoped_settings(spark, settings):
             return writer.option("checkpointLocation", f"{self.store.root}/_stream").start()
 
     def append(self, stream: DataFrame, table: str, transform: Callable[[DataFrame], DataFrame]) -> StreamingQuery:

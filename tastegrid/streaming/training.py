@@ -24,7 +24,9 @@ from tastegrid.streaming.sink import Sink
 EVENTS = "events"
 
 
-def keep_user_vectors(feed: DataFrame, item_vectors: DataFrame, sink: Sink, reg: float, rank: int = RANK) -> StreamingQuery:
+def keep_user_vectors(
+    feed: DataFrame, item_vectors: DataFrame, sink: Sink, reg: float, rank: int = RANK
+) -> StreamingQuery:
     """Keep ``user_factors`` fitted to each user's streamed ratings so far, with the item vectors held fixed."""
 
     def update(version: Draft, batch: DataFrame) -> None:
@@ -72,4 +74,5 @@ def _with_new_items(model: FactorModel, arrived: DataFrame) -> DataFrame:
     """The usable item vectors, and a seeded one for each arrived item that has none."""
     known = model.usable(ITEMS)
     new = arrived.select(ITEMS.key).distinct().join(known, ITEMS.key, "left_anti")
-    return known.unionByName(new.withColumn("features", seeded_vector(ITEM_SEED, F.col(ITEMS.key), model.rank, START_RANGE)))
+    seeded = seeded_vector(ITEM_SEED, F.col(ITEMS.key), model.rank, START_RANGE)
+    return known.unionByName(new.withColumn("features", seeded))

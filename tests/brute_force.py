@@ -26,7 +26,9 @@ def ratings(data_dir: str, where: str = "true") -> list[Rating]:
 
 
 def earlier_and_later(data_dir: str) -> tuple[list[Rating], list[Rating]]:
-    return ratings(data_dir, "rated_on IS NULL OR rated_on < '2024-12-01'"), ratings(data_dir, "rated_on >= '2024-12-01'")
+    return ratings(
+        data_dir, "rated_on IS NULL OR rated_on < '2024-12-01'"
+    ), ratings(data_dir, "rated_on >= '2024-12-01'")
 
 
 def events(data_dir: str) -> list[Rating]:
@@ -66,7 +68,9 @@ def half_step(rows: Iterable[Rating], fixed: Vectors, reg: float = 1.0) -> Vecto
 
 
 def errors(rows: Iterable[Rating], users: Vectors, items: Vectors) -> np.ndarray:
-    return np.array([rating - users[user] @ items[item] for user, item, rating in rows if user in users and item in items])
+    return np.array(
+        [rating - users[user] @ items[item] for user, item, rating in rows if user in users and item in items]
+    )
 
 
 def rmse(values: np.ndarray) -> float | None:
@@ -80,13 +84,17 @@ class State(NamedTuple):
     cost: float
 
 
-def alternate(rows: list[Rating], rank: int = 50, reg: float = 1.0, seed: int = 124, start: Vectors | None = None) -> Iterator[State]:
+def alternate(
+    rows: list[Rating], rank: int = 50, reg: float = 1.0, seed: int = 124, start: Vectors | None = None
+) -> Iterator[State]:
     items = {item: seeded(item, rank, seed) for item in {item for _, item, _ in rows}} | (start or {})
     while True:
         users = half_step(rows, items, reg)
         items = half_step(transposed(rows), users, reg)
         squared_error = float(np.sum(errors(rows, users, items) ** 2))
-        yield State(users, items, squared_error, squared_error + reg * sum(v @ v for v in [*users.values(), *items.values()]))
+        yield State(
+            users, items, squared_error, squared_error + reg * sum(v @ v for v in [*users.values(), *items.values()])
+        )
 
 
 def train(rows: list[Rating], iterations: int, **settings) -> list[State]:

@@ -31,7 +31,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | pd.DataF
     assert actual.num_rows == expected.num_rows
 
     sortable = [field for field in actual.schema if not pa.types.is_list(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    order = [
+        (field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         found, wanted = actual[field.name], expected[field.name]

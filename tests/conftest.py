@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tastegrid.plans import sizing
 from tastegrid.session import scoped_settings
+from tastegrid.sources.store import Store
 from tests import made_up_tables
 
 # Task sizes so small that a few thousand rows take every path meant for heavy ids and large tables.
@@ -37,6 +39,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> Store:
+    return Store(spark, str(tmp_path / "output"))
+
+
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     with scoped_settings(spark, TINY_TASKS):

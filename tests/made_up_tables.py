@@ -27,7 +27,12 @@ ITEM_IDS = [HOT_ITEM, 2**63 - 1, 0, -5, 9, 10, *range(100, 2500, 20)]
 
 def as_arrow(name: str, rows: list[tuple]) -> pa.Table:
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
-    return pa.table({column: pa.array([row[place] for row in rows], ARROW_TYPES[kind]) for place, (column, kind) in enumerate(columns)})
+    return pa.table(
+        {
+            column: pa.array([row[place] for row in rows], ARROW_TYPES[kind])
+            for place, (column, kind) in enumerate(columns)
+        }
+    )
 
 
 def write(folder: Path, **tables: list[tuple]) -> str:
@@ -77,7 +82,9 @@ def _moment(draw: random.Random) -> datetime.datetime:
 
 
 def _ratings(draw: random.Random) -> list[tuple]:
-    days = [None, *(datetime.date(2024, 12, 31) - datetime.timedelta(days) for days in (0, 30, 31, 32, 90, 91, 400, 1000))]
+    days = [
+        None, *(datetime.date(2024, 12, 31) - datetime.timedelta(days) for days in (0, 30, 31, 32, 90, 91, 400, 1000))
+    ]
     rows = [(*_pair(draw), _stars(draw), draw.choice([*days, NEW_YEAR.date()])) for _ in range(3400)]
     rows += [(21, item, 3, days[4]) for item in ITEM_IDS[:70]]
     # A long chain of users and items that is linked to nothing else, and a lone pair.
@@ -125,8 +132,9 @@ def _blocked_lines(draw: random.Random) -> list[tuple]:
         return [f"{draw.choice(USER_IDS)},{draw.randint(1, 5)},2024-01-01" for _ in range(count)]
 
     odd = [
-        *("1,2", "", "9:", " 5 ,\t4 ", "", "  ", "6", "6,", "x,1", "6,1.5", "+06,-1,z", "9223372036854775808,1", "10: "),
-        *("6,2", "-3:", "6,3", "x,x", ":", "6,4", "item 4:", "6,5", " +010 :", "6,1,2024:", "7,1", "0:", "7,2", "9:", "9:"),
+        *("1,2", "", "9:", " 5 ,\t4 ", "", "  ", "6", "6,", "x,1", "6,1.5", "+06,-1,z", "9223372036854775808,1"),
+        *("10: ", "6,2", "-3:", "6,3", "x,x", ":", "6,4", "item 4:", "6,5"),
+        *(" +010 :", "6,1,2024:", "7,1", "0:", "7,2", "9:", "9:"),
     ]
     return _numbered(
         {
@@ -143,7 +151,8 @@ def _runs(draw: random.Random) -> list[tuple]:
     paths, caps, limits = ["/a", "/a", "/a", "/A", "/a "], [5, 5, 5, None], [None, 0, 3, 10, 100]
     regs = [0.1, 0.1, 0.1, 0.1, 0.0, None, math.nan, math.inf]
     return [
-        (run, *map(draw.choice, (paths, caps, limits, regs)), NEW_YEAR + datetime.timedelta(run % 3)) for run in range(1, 45)
+        (run, *map(draw.choice, (paths, caps, limits, regs)), NEW_YEAR + datetime.timedelta(run % 3))
+        for run in range(1, 45)
     ]
 
 
@@ -182,8 +191,10 @@ def _logs() -> list[tuple]:
         "Iteration(7) Cost: 1.0 Delta: 1.0 Iteration(8) Cost: 2.0 Delta: 1E999",
         "Iteration(0) Cost: 1.0 Delta: 1.0",
         "Iteration(999999999) Cost: 1.0 Delta: 1.0",
-        *("Iteration(1234567890) Cost: 1.0 Delta: 1.0", "Iteration(9) Cost: 1.0 Delta: 1.0 ", "Iteration(9) Cost: 1.0 D"),
-        *("Iteration(9) Cost: 1.0 Delta: 1.0\r", "iteration(9) Cost: 1.0 Delta: 1.0", "Iteration(9) Cost: 1e3 Delta: 1.0"),
-        *("Iteration(9) Cost: 1.0 Delta: 1.0 DeltaDelta:", "WARN slow task in Iteration(9)", "", "List(1.0, 2.0)"),
+        "Iteration(1234567890) Cost: 1.0 Delta: 1.0",
+        "iteration(9) Cost: 1.0 Delta: 1.0",
+        "Iteration(9) Cost: 1e3 Delta: 1.0",
+        *(f"Iteration(9) Cost: 1.0 D{ending}" for ending in ("", "elta: 1.0 ", "elta: 1.0\r", "elta: 1.0 DeltaDelta:")),
+        *("WARN slow task in Iteration(9)", "", "List(1.0, 2.0)"),
     ]
     return _numbered({"sound.log": sound, "odd.log": odd, "silent.log": ["started", ""]})

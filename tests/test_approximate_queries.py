@@ -17,7 +17,8 @@ from tests.compare import rows_of
 
 def test_growth_estimates(spark, data_dir):
     dated = plain.sql_rows(
-        data_dir, f"WITH {RATED} SELECT date_trunc('month', rated_on)::DATE, user_id, item_id FROM rated WHERE rated_on IS NOT NULL"
+        data_dir,
+        f"WITH {RATED} SELECT date_trunc('month', rated_on)::DATE, user_id, item_id FROM rated WHERE rated_on IS NOT NULL",
     )
     found = rows_of(ratings.approx_matrix_growth(spark, data_dir))
     assert [row[0] for row in found] == sorted({month for month, _, _ in dated})
@@ -93,7 +94,11 @@ def item_scores(data_dir: str) -> dict[int, dict[int, float]]:
 
 
 def user_cosines(data_dir: str) -> dict[int, dict[int, float]]:
-    users = {user: vector / np.linalg.norm(vector) for user, vector in plain.vectors(data_dir, "user").items() if vector.any()}
+    users = {
+        user: vector / np.linalg.norm(vector)
+        for user, vector in plain.vectors(data_dir, "user").items()
+        if vector.any()
+    }
     everyone = np.reshape(list(users.values()), (-1, 50))
     cosines = {user: dict(zip(users, (everyone @ vector).tolist())) for user, vector in users.items()}
     for user in users:
@@ -111,4 +116,6 @@ def test_approximate_similar_users(spark, data_dir):
 
 def test_indexed_search_skips_cells_and_still_reaches_its_recall(spark, larger_sample_dir):
     with scoped_settings(spark, {sizing.TILE_VECTORS.setting: "2000", sizing.CELL_VECTORS.setting: "150"}):
-        assert 0.8 <= recall_of(serving.approx_similar_users(spark, larger_sample_dir), user_cosines(larger_sample_dir)) < 1
+        assert 0.8 <= recall_of(
+            serving.approx_similar_users(spark, larger_sample_dir), user_cosines(larger_sample_dir)
+        ) < 1

@@ -26,7 +26,9 @@ def test_item_half_step(spark, data_dir):
 
 def test_fold_in_solves_only_users_without_a_usable_vector(spark, data_dir):
     known = plain.vectors(data_dir, "user")
-    expected = plain.half_step([row for row in plain.events(data_dir) if row[0] not in known], plain.vectors(data_dir, "item"))
+    expected = plain.half_step(
+        [row for row in plain.events(data_dir) if row[0] not in known], plain.vectors(data_dir, "item")
+    )
     assert_same_rows(factors.fold_in_new_users(spark, data_dir), frame(plain.cells(expected), "user_id factor value"))
 
 
@@ -55,7 +57,9 @@ def test_leave_one_out_equals_refitting_without_each_row(spark, data_dir):
             targets[row] - design[row] @ plain.ridge(np.delete(design, row, 0), np.delete(targets, row))
             for row in range(len(history))
         ]
-        expected.append((user, len(history), plain.rmse(targets - design @ plain.ridge(design, targets)), plain.rmse(left_out)))
+        expected.append(
+            (user, len(history), plain.rmse(targets - design @ plain.ridge(design, targets)), plain.rmse(left_out))
+        )
     assert_same_rows(model.leave_one_out_error(spark, data_dir), frame(expected, "user_id n_ratings fit_rmse loo_rmse"))
 
 
@@ -70,7 +74,9 @@ def test_explanations(spark, data_dir):
             for item, rating in histories[user]:
                 shares[item] += rating * direction @ items[item]
             best = sorted(shares, key=lambda item: (-round(shares[item], 6), item))[:3]
-            expected += [(request, place, item, shares[item], shares.total()) for place, item in enumerate(best, start=1)]
+            expected += [
+                (request, place, item, shares[item], shares.total()) for place, item in enumerate(best, start=1)
+            ]
     columns = "request_id position rated_item_id contribution prediction"
     assert_same_rows(serving.explain_predictions(spark, data_dir), frame(expected, columns))
 
@@ -96,7 +102,9 @@ def test_components_equal_those_of_a_graph_search(spark, data_dir):
             frontier = set().union(*map(neighbours.pop, frontier)) - members
         items = [key for side, key in members if side == "item"]
         expected += [(*member, min(items), len(members) - len(items), len(items)) for member in members]
-    assert_same_rows(ratings.rating_graph_components(spark, data_dir), frame(expected, "side id component n_users n_items"))
+    assert_same_rows(
+        ratings.rating_graph_components(spark, data_dir), frame(expected, "side id component n_users n_items")
+    )
 
 
 def test_report_lines_read_back_as_the_same_figures(spark, data_dir):
