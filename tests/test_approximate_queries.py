@@ -16,10 +16,8 @@ from tests.compare import rows_of
 
 
 def test_growth_estimates(spark, data_dir):
-    dated = plain.sql_rows(
-        data_dir,
-        f"WITH {RATED} SELECT date_trunc('month', rated_on)::DATE, user_id, item_id FROM rated WHERE rated_on IS NOT NULL",
-    )
+    columns = "date_trunc('month', rated_on)::DATE, user_id, item_id"
+    dated = plain.sql_rows(data_dir, f"WITH {RATED} SELECT {columns} FROM rated WHERE rated_on IS NOT NULL")
     found = rows_of(ratings.approx_matrix_growth(spark, data_dir))
     assert [row[0] for row in found] == sorted({month for month, _, _ in dated})
     for month, n_ratings, *estimates in found:
