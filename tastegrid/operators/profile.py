@@ -29,14 +29,17 @@ def quality_report(ratings: DataFrame, scale: tuple[int, int] = RATING_SCALE) ->
     def total(count: str, where: Column = F.lit(True)) -> Column:
         return F.coalesce(F.sum(F.when(where, F.col(count))), F.lit(0))
 
+    def distinct(key: str) -> Column:
+        return complete(ratings).select(key).distinct().groupBy().count().scalar()
+
     report = pairs.agg(
         total("rows").alias("n_rows"),
         total("rows", F.isnull("user_id")).alias("null_users"),
         total("rows", F.isnull("item_id")).alias("null_items"),
         (total("rows") - total("rated")).alias("null_ratings"),
         total("rated", filled).alias("n_complete"),
-        F.count_distinct(F.when(filled, F.col("user_id"))).alias("n_users"),
-        F.count_distinct(F.when(filled, F.col("item_id"))).alias("n_items"),
+        distinct("user_id").alias("n_users"),
+        distinct("item_id").alias("n_items"),
         F.count_if(filled).alias("n_pairs"),
         total("off", filled).alias("off_scale"),
         F.count_if(filled & (F.col("rated") > 1)).alias("repeated_pairs"),

@@ -39,13 +39,17 @@ class Sink:
         """
 
         def publish_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= self.store.current().notes.get("batch_id", -1):
+            notes = self.store.current().notes
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if notes.get("stream_id", stream_id) != stream_id:
+                raise RuntimeError(f"{self.store.root} has lost the checkpoint of the stream that wrote it")
+            if batch_id <= notes.get("batch_id", -1):
                 # Stateful operators save their state only when all of the batch has been computed.
                 batch.write.format("noop").mode("append").save()
                 return
             # A stream turns adaptive execution off. Within a batch it is wanted, to split the hot keys of joins.
             with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                with self.store.publish(batch_id=batch_id) as version:
+                with self.store.publish(stream_id=stream_id, batch_id=batch_id) as version:
                     write(version, batch)
 
         spark = stream.sparkSession

@@ -34,7 +34,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # The tests run many short jobs, for which the JVM's optimising compiler costs more time than it saves.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

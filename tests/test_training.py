@@ -6,8 +6,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tastegrid.jobs.training import load_tuned_model, train_resumably, tune_and_publish
+from tastegrid.kernels import half_step
 from tastegrid.model import RATING_SCALE, Settings, Shape
 from tastegrid.operators import convergence
 from tastegrid.operators.progress import Progress
@@ -73,6 +75,19 @@ def test_an_early_stop_logs_each_iteration_and_returns_the_last_model(small, cap
     assert regularised_cost(small, result.model, reg=1.0).first().cost == pytest.approx(40.889589)
 
 
+def test_tasks_that_fail_once_leave_the_costs_unchanged(small, monkeypatch):
+    solve_block = half_step.solve_block
+
+    def fail_at_first(*arguments):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made up for the test")
+        return solve_block(*arguments)
+
+    monkeypatch.setattr(half_step, "solve_block", fail_at_first)
+    result = fit(small, Settings(rank=2), max_iterations=2)
+    assert [step.cost for step in result.history] == pytest.approx(RANK_TWO_COSTS[:2])
+
+
 def test_a_planted_low_rank_matrix_is_recovered(spark):
     random = np.random.default_rng(3)
     truth = random.uniform(0.5, 1.5, (200, 3)) @ random.uniform(0.5, 1.5, (3, 100))
