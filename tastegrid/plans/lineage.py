@@ -16,7 +16,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder or _folder_for_local_session(context.master))
+        folder = folder or _folder_for_local_session(context.master)
+        context.setCheckpointDir(folder)
     return folder or context.getCheckpointDir()
 
 

@@ -41,9 +41,9 @@ _SMALLEST_LOAD = 1 / 32
 
 
 def task_count(rows: DataFrame, load: float) -> int:
-    """Tasks for work worth ``load`` full tasks: never fewer, and more where cores would stand idle."""
+    """Tasks for work worth ``load`` full tasks: never fewer or just one, and more where cores would idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(math.ceil(load / cores) * cores, math.ceil(load / _SMALLEST_LOAD)))
+    return max(2, min(math.ceil(load / cores) * cores, math.ceil(load / _SMALLEST_LOAD)))
 
 
 def bounded_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
