@@ -30,14 +30,25 @@ from tastegrid.plans.tasks import Task, apply_to_batches, apply_to_groups
 from tastegrid.session import map_concurrently, scoped_settings
 
 _BLOCK_SCHEMA = pa.schema(
-    {"side": pa.string(), "block": pa.int32(), "ids": pa.list_(pa.int64()), "n_links": pa.int64()}
-    | {"own_ratings": pa.binary(), "routes": pa.binary()}
+    {
+        "side": pa.string(),
+        "block": pa.int32(),
+        "ids": pa.list_(pa.int64()),
+        "n_links": pa.int64(),
+        "own_ratings": pa.binary(),
+        "routes": pa.binary(),
+    }
 )
 # A solution of one side has one row per block. Squared errors and penalties are given per model, and the
 # penalties of the item side, which ends an iteration, include those of the users.
 _SOLUTION_SCHEMA = pa.schema(
-    {"block": pa.int32(), "routes": pa.binary(), "vectors": pa.binary()}
-    | {"squared_errors": pa.list_(pa.float64()), "penalties": pa.list_(pa.float64())}
+    {
+        "block": pa.int32(),
+        "routes": pa.binary(),
+        "vectors": pa.binary(),
+        "squared_errors": pa.list_(pa.float64()),
+        "penalties": pa.list_(pa.float64()),
+    }
 )
 
 
@@ -47,10 +58,11 @@ def fixed_partitioning(spark: SparkSession) -> AbstractContextManager:
     Without adaptive execution a checkpoint remembers its partitioning, so the blocks are never shuffled
     again. Shuffle files are released when their job ends, so a long run does not fill the disks.
     """
-    return scoped_settings(
-        spark,
-        {"spark.sql.adaptive.enabled": "false", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"},
-    )
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return scoped_settings(spark, settings)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may have a hot key to a table with one row per key.
+    """Join rows that may have a hot key to a table with one or a few rows per key.
 
     Adaptive execution broadcasts the table if it proves small, and otherwise splits the hot partitions
     of ``rows``. It can split only a join that shares its partitioning with no aggregation before or

@@ -1,12 +1,14 @@
 """Properties of the arithmetic inside tasks, on generated input."""
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastegrid.kernels import geometry, ridge
+from tastegrid.kernels import geometry, influence, ridge
 from tastegrid.kernels.best_matches import Shard
 from tastegrid.kernels.graph import smallest_connected
+from tastegrid.kernels.neighbourhood import Neighbourhood
 from tests import brute_force as plain
 
 generators = st.integers(0, 2**32).map(np.random.default_rng)
@@ -64,6 +66,14 @@ def test_each_node_is_labelled_with_the_smallest_it_can_reach(links):
     assert dict(zip(*smallest_connected(*np.transpose(links)))) == {node: min(nodes) for node, nodes in reach.items()}
 
 
+def test_a_block_whose_neighbours_all_lack_a_vector_gives_no_rows():
+    rows = pa.table({"id": [1, 1], "other": [2, 3], "rating": [4.0, None]})
+    vectors = pa.Table.from_batches([], pa.schema({"other": pa.int64(), "features": pa.list_(pa.float64())}))
+    assert Neighbourhood(rows, vectors, rank=2).solve(1.0).shape == (0, 2)
+    assert len(influence.squared_errors(rows, vectors, 2, 1.0)) == 0
+    assert len(influence.top_contributions(rows, vectors, 2, 1.0, top=3)) == 0
+
+
 def test_directions_of_extreme_vectors():
     vectors = np.array([[3e200, 4e200], [3e-200, 4e-200], [0, 0]])
     np.testing.assert_allclose(geometry.directions(vectors), [[0.6, 0.8], [0.6, 0.8], [0, 0]])
