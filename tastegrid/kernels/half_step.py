@@ -20,10 +20,13 @@ import pyarrow as pa
 
 from tastegrid.kernels import arrow, ridge
 
+# Spark moves many moderate values faster than a few huge ones, so vectors are sent in numbered pieces.
+VECTORS_PER_MESSAGE = 256
 MESSAGE_SCHEMA = pa.schema(
     {
         "block": pa.int32(),
         "sender": pa.int32(),
+        "piece": pa.int32(),
         "vectors": pa.binary(),
         "heavy_id": pa.int64(),
         "digest": pa.binary(),
@@ -52,7 +55,7 @@ class Routes(NamedTuple):
     """A block's ids in ascending order, and who needs their vectors. An owner is a place in ``ids``."""
 
     ids: np.ndarray
-    # The blocks with ordinary neighbours, and block by block the owners that they need.
+    # For each message its target, a block with ordinary neighbours, and the owners whose vectors it carries.
     targets: np.ndarray
     target_starts: np.ndarray
     target_owners: np.ndarray
@@ -99,13 +102,14 @@ def index_block(ordinary: pa.Table, heavy: pa.Table, heavy_others: np.ndarray) -
     counts = np.bincount(owners[own], minlength=len(ids))
 
     needs = np.unique_counts(other_blocks[~to_heavy] << 32 | owners[~to_heavy]).values
-    targets, target_starts = np.unique(needs >> 32, return_index=True)
+    target_starts = np.flatnonzero(np.diff(needs >> 32, prepend=-1))
+    target_starts = np.union1d(target_starts, np.arange(0, len(needs), VECTORS_PER_MESSAGE))
 
     links = np.flatnonzero(to_heavy)[np.lexsort((owners[to_heavy], others[to_heavy]))]
     heavy_ids, link_starts = np.unique(others[links], return_index=True)
     return OwnRatings(counts, slots[by_owner].astype(np.int32), ratings[by_owner]), Routes(
         ids=ids,
-        targets=targets.astype(np.int32),
+        targets=(needs[target_starts] >> 32).astype(np.int32),
         target_starts=target_starts,
         target_owners=(needs & 0xFFFFFFFF).astype(np.int32),
         heavy_ids=heavy_ids,
@@ -150,7 +154,7 @@ def solve_block(
 def _equations(ids: np.ndarray, own: OwnRatings, received: pa.Table, width: int) -> Iterator[tuple]:
     """Yield stacks of owners with their neighbours' vectors, the constant column and the ratings.
 
-    ``received`` is ordered by sender, which puts the neighbours' vectors in the order of their slots.
+    ``received`` is ordered by sender and piece, which puts the neighbours' vectors in the order of their slots.
     """
     neighbours = arrow.packed_matrix(received, "vectors", width)
     for owners, rows in ridge.stacks(own.counts):
@@ -187,5 +191,5 @@ def digest_messages(sender: int, routes: Routes, vectors: np.ndarray) -> pa.Tabl
 
 def _messages(sender: int, targets: Sequence[int], **contents: Sequence) -> pa.Table:
     empty = {field.name: pa.nulls(len(targets), field.type) for field in MESSAGE_SCHEMA}
-    addresses = {"block": targets, "sender": np.full(len(targets), sender)}
+    addresses = {"block": targets, "sender": np.full(len(targets), sender), "piece": np.arange(len(targets))}
     return pa.table(empty | contents | addresses, schema=MESSAGE_SCHEMA)

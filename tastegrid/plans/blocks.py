@@ -57,10 +57,12 @@ def fixed_partitioning(spark: SparkSession) -> AbstractContextManager:
 
     Without adaptive execution a checkpoint remembers its partitioning, so the blocks are never shuffled
     again. Shuffle files are released when their job ends, so a long run does not fill the disks.
+    Small Arrow batches let the JVM reuse its buffers.
     """
     settings = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     }
     return scoped_settings(spark, settings)
 
@@ -153,7 +155,7 @@ class RatingBlocks:
         return digests
 
     def _receive(self, side: Side, messages: DataFrame, task: Task, schema: pa.Schema) -> DataFrame:
-        delivered = messages.repartitionById(self.n_blocks, "block").sortWithinPartitions("block", "sender")
+        delivered = messages.repartitionById(self.n_blocks, "block").sortWithinPartitions("block", "sender", "piece")
         return apply_to_groups(self._of(side).drop("side", "ids", "n_links"), delivered, ["block"], task, schema)
 
     def _of(self, side: Side) -> DataFrame:

@@ -28,17 +28,29 @@ def apply_to_batches(
 def apply_to_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], task: Task, schema: pa.Schema | str
 ) -> DataFrame:
-    """Call ``task`` once per key with the rows of both tables. The caller must keep every group bounded."""
+    """Call ``task`` once per key with the rows of both tables. The caller must keep every group bounded.
+
+    A null array arrives as an empty one.
+    """
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         _settle_worker()
         return task(left_rows, right_rows)
 
-    # Two tables that stem from one source need columns of their own, or Spark confuses the sides.
-    left, right = (rows.toDF(*rows.columns).groupBy(*keys) for rows in (left, right))
+    left, right = (_as_group_input(rows).groupBy(*keys) for rows in (left, right))
     return left.cogroup(right).applyInArrow(run, _spark_schema(schema))
 
 
+def _as_group_input(rows: DataFrame) -> DataFrame:
+    """Name every column anew and replace null arrays.
+
+    Spark confuses two tables whose columns stem from one source, and takes quadratic time to convert a long
+    run of null arrays to Arrow.
+    """
+    values = {name: "coalesce(`{}`, array())" if kind.startswith("array") else "`{}`" for name, kind in rows.dtypes}
+    return rows.selectExpr(*(f"{value.format(name)} AS `{name}`" for name, value in values.items()))
+
+
 def _settle_worker() -> None:
     """Exempt the loaded libraries from the garbage collection that follows every task, and dwarfs a short one."""
     if not gc.get_freeze_count():
