@@ -86,4 +86,7 @@ class Neighbourhoods:
         self, rows: DataFrame, task: Task, schema: pa.Schema | str, keys: Sequence[str] = ("id", "part")
     ) -> DataFrame:
         """Run a task on every part of a heavy id."""
-        return apply_to_groups(rows, rows.select(*keys, "other").join(self.vectors, "other"), keys, task, schema)
+        n_tasks = task_count(rows, max(1, sum(self.sizes.heavy.values()) / BLOCK_RATINGS.of(rows)))
+        vectors = rows.select(*keys, "other").join(self.vectors, "other")
+        rows, vectors = (each.repartition(n_tasks, *keys) for each in (rows, vectors))
+        return apply_to_groups(rows, vectors, keys, task, schema)

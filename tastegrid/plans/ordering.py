@@ -10,6 +10,7 @@ from tastegrid.plans.sizing import WINDOW_ROWS
 from tastegrid.plans.skew import broadcast_if_small, group_sizes
 
 Order = Sequence[Column | str]
+CHUNK = ["file_name", "chunk"]
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, per: Sequence[str] = (), n_groups: int = 1) -> DataFrame:
@@ -87,12 +88,18 @@ def fill_down(lines: DataFrame, column: str) -> DataFrame:
     ``lines`` has ``file_name``, and ``chunk`` and ``position`` in line order. Every chunk is filled on
     its own; only one summary row per chunk carries values over from earlier chunks.
     """
-    chunk = ["file_name", "chunk"]
-    marked_position = F.when(F.col(column).isNotNull(), F.col("position"))
-    endings = lines.groupBy(*chunk).agg(F.max_by(column, marked_position).alias("ending"))
+    marked_position = F.when(F.isnotnull(column), F.col("position"))
+    endings = lines.groupBy(*CHUNK).agg(F.max_by(column, marked_position).alias("ending"))
     earlier_chunks = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = endings.select(*chunk, F.last("ending", ignorenulls=True).over(earlier_chunks).alias("_carried"))
+    carried = endings.select(*CHUNK, F.last("ending", ignorenulls=True).over(earlier_chunks).alias("_carried"))
 
-    above = Window.partitionBy(*chunk).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    filled = lines.withColumn(column, F.last(column, ignorenulls=True).over(above))
-    return filled.join(carried, chunk).withColumn(column, F.coalesce(column, "_carried")).drop("_carried")
+    above = Window.partitionBy(*CHUNK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    filled = join_chunks(lines.withColumn(column, F.last(column, ignorenulls=True).over(above)), carried)
+    return filled.withColumn(column, F.coalesce(column, "_carried")).drop("_carried")
+
+
+def join_chunks(lines: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Give every line the summary of its chunk. If the two scans cut the files differently, the job fails."""
+    joined = lines.join(summaries.withColumn("_summarised", F.lit(True)), CHUNK, "left")
+    check = F.assert_true(F.isnotnull("_summarised"), "the splits of the input files changed while they were read")
+    return joined.where(check.isNull()).drop("_summarised")

@@ -47,8 +47,11 @@ def _as_group_input(rows: DataFrame) -> DataFrame:
     Spark confuses two tables whose columns stem from one source, and takes quadratic time to convert a long
     run of null arrays to Arrow.
     """
-    values = {name: "coalesce(`{}`, array())" if kind.startswith("array") else "`{}`" for name, kind in rows.dtypes}
-    return rows.selectExpr(*(f"{value.format(name)} AS `{name}`" for name, value in values.items()))
+    columns = [
+        f"coalesce(`{name}`, array()) AS `{name}`" if kind.startswith("array") else f"`{name}` AS `{name}`"
+        for name, kind in rows.dtypes
+    ]
+    return rows.selectExpr(*columns)
 
 
 def _settle_worker() -> None:

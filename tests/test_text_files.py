@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tastegrid.jobs import conversion
+from tastegrid.plans.ordering import join_chunks
 from tastegrid.session import scoped_settings, small_table
 from tastegrid.sources.blocked import read_blocked_files
 from tastegrid.sources.filesystem import Folder
@@ -73,6 +74,12 @@ def test_headers_and_line_numbers_carry_across_many_splits(spark, tmp_path):
     assert numbered == [(name, number, line) for name, text in lines.items() for number, line in enumerate(text, 1)]
 
 
+def test_a_line_without_a_chunk_summary_fails_the_job_instead_of_vanishing(spark):
+    lines = small_table(spark, [("a.txt", 0), ("a.txt", 1)], "file_name string, chunk bigint")
+    with pytest.raises(Exception, match="splits of the input files changed"):
+        join_chunks(lines, lines.where("chunk = 0")).count()
+
+
 def test_a_header_does_not_reach_a_file_of_the_same_name_elsewhere(spark, tmp_path):
     folders = [deliver(tmp_path / "one", {"a.txt": "7:\n1,2\n"}), deliver(tmp_path / "two", {"a.txt": "3,4\n"})]
     with pytest.raises(Exception, match="no_header in .*two/a.txt"):
