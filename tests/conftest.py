@@ -33,9 +33,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Far from UTC and with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    # The tests run many short jobs, for which the JVM's optimising compiler costs more time than it saves.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
