@@ -1,18 +1,13 @@
 """Connected components of the graph in which every rating links a user and an item."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels import arrow
-from tastegrid.kernels.graph import smallest_connected
 from tastegrid.model import ITEMS, USERS
 from tastegrid.operators.ratings import PAIR, both_sides, complete
+from tastegrid.plans.components import connected_groups
 from tastegrid.plans.lineage import checkpoint
-from tastegrid.plans.sizing import FINISH_LINKS
-from tastegrid.plans.skew import lookup
+from tastegrid.plans.salting import salted_join
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
@@ -20,50 +15,16 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     pairs = complete(ratings).select(*PAIR)
     # Every user is merged into one of its items, which leaves a graph of items only.
     anchors = checkpoint(pairs.groupBy("user_id").agg(F.min("item_id").alias("node")))
-    groups = _groups(_distinct_links(lookup(pairs, anchors, "user_id"), "item_id", "node"))
+    groups = connected_groups(salted_join(pairs.distinct(), anchors, ["user_id"], "item_id"), "item_id", "node")
 
     items = pairs.select("item_id").distinct().withColumn("node", F.col("item_id"))
-    members = checkpoint(_relabel(both_sides({USERS: anchors, ITEMS: items}.get), "node", groups))
+    nodes = both_sides({USERS: anchors, ITEMS: items}.get)
+    labelled = salted_join(nodes, groups.toDF("node", "label"), ["node"], "id", "left")
+    members = checkpoint(labelled.select("side", "id", F.coalesce("label", "node").alias("node")))
     is_item = F.col("side") == ITEMS.name
     components = members.groupBy("node").agg(
         F.min(F.when(is_item, F.col("id"))).alias("component"),
         F.count_if(~is_item).alias("n_users"),
         F.count_if(is_item).alias("n_items"),
     )
-    return lookup(members, components, "node").drop("node")
-
-
-def _groups(links: DataFrame, depth: int = 0) -> DataFrame:
-    """A ``label`` for each linked ``member``, equal exactly for connected ones.
-
-    Every node merges into whichever of itself and its neighbours has the smallest hash. That removes at
-    least a quarter of the nodes on average, whatever the shape of the graph, so even a long chain needs
-    only logarithmically many steps (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). One task finishes the graph once its counted links are few.
-    """
-    if links.count() <= FINISH_LINKS.of(links):
-        return links.coalesce(1).mapInArrow(_finish, "member bigint, label bigint")
-    ends = links.selectExpr("stack(2, low, high, high, low) AS (member, neighbour)")
-    own, other = (F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("node")) for end in ends.columns)
-    merges = checkpoint(ends.groupBy("member").agg(F.min(F.least(own, other))["node"].alias("label")))
-    contracted = _distinct_links(_relabel(_relabel(links, "low", merges), "high", merges), "low", "high")
-    return checkpoint(_relabel(merges, "label", _groups(contracted, depth + 1)))
-
-
-def _distinct_links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    links = rows.select(F.least(one_end, other_end).alias("low"), F.greatest(one_end, other_end).alias("high"))
-    return checkpoint(links.where("low < high").distinct())
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels; a node without one stays."""
-    labelled = lookup(rows, labels.toDF(column, "_label"), column, "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if batches:
-        links = pa.Table.from_batches(batches)
-        members, labels = smallest_connected(arrow.values(links, "low"), arrow.values(links, "high"))
-        yield pa.record_batch({"member": members, "label": labels})
+    return salted_join(members, components, ["node"], "id").drop("node")

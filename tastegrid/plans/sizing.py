@@ -40,6 +40,11 @@ BROADCAST_ROWS = Size("spark.tastegrid.broadcastRows", 1_000_000)
 _SMALLEST_LOAD = 1 / 32
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle has in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(rows: DataFrame, load: float) -> int:
     """Tasks for work worth ``load`` full tasks: never fewer or just one, and more where cores would idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

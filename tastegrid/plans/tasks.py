@@ -17,7 +17,7 @@ def apply_to_batches(
     """Call ``task`` on non-empty batches of at most ``batch_rows`` rows, without a shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _settle_worker()
+        settle_worker()
         for batch in batches:
             for first in range(0, batch.num_rows, batch_rows):
                 yield from task(batch.slice(first, batch_rows)).to_batches()
@@ -34,7 +34,7 @@ def apply_to_groups(
     """
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        _settle_worker()
+        settle_worker()
         return task(left_rows, right_rows)
 
     left, right = (_as_group_input(rows).groupBy(*keys) for rows in (left, right))
@@ -54,7 +54,7 @@ def _as_group_input(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def _settle_worker() -> None:
+def settle_worker() -> None:
     """Exempt the loaded libraries from the garbage collection that follows every task, and dwarfs a short one."""
     if not gc.get_freeze_count():
         gc.freeze()

@@ -75,6 +75,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), fields)
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column. No column of ``rows`` begins with it, so it can also serve as a prefix."""
+    while any(column.lower().startswith(stem) for column in rows.columns):
+        stem += "_"
+    return stem
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Concatenate tables by column name, keeping repeats. A column that a table lacks is null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
