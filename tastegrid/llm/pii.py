@@ -74,8 +74,9 @@ def fit_span_model(labelled: DataFrame, training: Training = Training()) -> Span
     codes = np.array([padded_codes(example["text"], _EXAMPLE_CHARS) for example in examples]).T
     tags = np.array([_tags(example["spans"], kinds) for example in examples]).T
     weights = tagger.train(codes, tags, len(kinds), training.hidden, training.steps, training.seed)
-    shortest = (min(span.end - span.start for span in spans if span.kind == kind) for kind in kinds)
-    return SpanModel(kinds, tuple(2 * length // 3 for length in shortest), weights)
+    # On text unlike any that it has seen, the network may tag a scrap or a whole page.
+    seen = ([span.end - span.start for span in spans if span.kind == kind] for kind in kinds)
+    return SpanModel(kinds, tuple(range(2 * min(own) // 3, 3 * max(own)) for own in seen), weights)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:

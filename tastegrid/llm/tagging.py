@@ -26,10 +26,10 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SpanModel:
-    """A trained tagger, the ``kinds`` of span that it knows, and the least length of a plausible span of each."""
+    """A trained tagger, the ``kinds`` of span that it knows, and the plausible ``lengths`` of each."""
 
     kinds: tuple[str, ...] = ()
-    min_chars: tuple[int, ...] = ()
+    lengths: tuple[range, ...] = ()
     weights: tagger.Weights | None = None
 
     def find(self, texts: Iterable[str]) -> Iterator[tuple[str, list[Span]]]:
@@ -55,7 +55,7 @@ class SpanModel:
 
     def _spans(self, window_tags: np.ndarray, length: int) -> list[Span]:
         found = read_spans(reconcile(window_tags)[:length]) if window_tags.any() else ()
-        return [Span(self.kinds[kind], start, end) for kind, start, end in found if end - start >= self.min_chars[kind]]
+        return [Span(self.kinds[kind], start, end) for kind, start, end in found if end - start in self.lengths[kind]]
 
 
 def padded_codes(text: str, length: int) -> np.ndarray:
