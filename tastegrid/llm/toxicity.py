@@ -29,8 +29,9 @@ STARTER_LEXICON = Lexicon(dict.fromkeys(_STRONG.split(), 1.0) | dict.fromkeys(_M
 MAX_EXAMPLES = 200_000
 MAX_TERMS = 50_000
 # The share of the examples with a term that must be toxic for it to be learned.
-_MIN_PRECISION = 0.8
-_STEM_LETTERS = 4
+_MIN_PRECISION = 0.5
+# How many neutral words may be expected to be learned by chance. A stray hit stays below the threshold.
+_CHANCE_TERMS = 10
 _FAMILY_HASHES = 4
 _LEVELS_PER_OCTAVE = 8
 
@@ -58,7 +59,7 @@ def fit_lexicon(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """Extend a lexicon by at most ``max_terms`` words and stems that mark toxic texts, and set its threshold.
+    """Extend a lexicon by at most ``max_terms`` words that mark toxic texts, and set its threshold.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_examples`` of them are used, chosen by a hash
     of the id. Labels with a null are skipped, and an id with conflicting labels is toxic. Without examples of
@@ -117,17 +118,16 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     share = F.col("n_toxic") / F.col("n")
     clean_part = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0)
     surprise = F.col("n") * (share * F.log(share / usual) + clean_part)
-    telling = counts.where((share >= max(_MIN_PRECISION, usual)) & (surprise >= math.log(n_terms)))
+    telling = counts.where((share >= _MIN_PRECISION) & (share > usual) & (surprise >= math.log(n_terms / _CHANCE_TERMS)))
     strongest = telling.orderBy(surprise.desc(), "term").limit(max_terms)
     return dict(strongest.select("term", F.col("n_toxic") / (F.col("n") + 1)).collect())
 
 
 def _count_terms(batch: pa.RecordBatch) -> pa.Table:
-    """In how many texts of a batch each word and stem occurs, and in how many toxic ones."""
+    """In how many texts of a batch each word occurs, and in how many toxic ones."""
     folder, overall, toxic = Folder(), Counter(), Counter()
     for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
         terms = set(folder.words(text.as_py().decode(errors="replace")))
-        terms.update({f"{word[:_STEM_LETTERS]}*" for word in terms if len(word) >= _STEM_LETTERS})
         overall.update(terms)
         toxic.update(terms if is_toxic else ())
     columns = {"term": list(overall), "n": list(overall.values()), "n_toxic": [toxic.get(term, 0) for term in overall]}
