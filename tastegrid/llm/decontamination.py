@@ -27,7 +27,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """A row per document: ``doc_id``, ``n_words``, ``hit_words`` and the ``item_ids`` that have a window in it.
 
     ``hit_words`` are the ascending numbers, from 0, of the words inside any occurrence of a window. Texts are
-    scanned whole; a null or empty one has no words. Repeated rows are reported once, and no rows give no rows.
+    scanned whole; a null or empty one has no words. Repeated rows are reported once, other columns are ignored,
+    and no rows give no rows. Items that share a window are all listed, and a null ``doc_id`` is reported as it is.
     """
     return _contamination(docs, benchmark, window_words).select("document.doc_id", "n_words", "hit_words", "item_ids")
 

@@ -42,7 +42,7 @@ def scan_licenses(
     distinct labels of both in order; ``score`` is the best containment, 1 for a quote and 0 without a finding.
 
     Texts are scanned whole; a null or empty one has no words. All tied matches are listed. Repeated rows are
-    reported once, and no rows give no rows.
+    reported once, also without a ``doc_id``. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -125,4 +125,5 @@ def _containment_join(blocks: DataFrame, ranks: list[int], templates: list, thre
     verified = feasible.withColumn("common", F.array_intersect("tokens", "template")).where(
         "get(common, 0) = token AND size(common) >= needed"
     )
-    return verified.selectExpr("document", "struct(start, label, size(common) / size(template) AS containment) AS match")
+    match = "struct(start, label, size(common) / size(template) AS containment) AS match"
+    return verified.selectExpr("document", match)

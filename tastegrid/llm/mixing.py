@@ -58,7 +58,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """For each row its ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     A null or empty text has size 0 and no copies. A text is never cut, so a source may miss its target by half
-    a document. Repeated rows draw the same key and are taken together, like all ties. No rows give no rows.
+    a document. Repeated rows draw the same key and are taken together, like all ties. A null ``doc_id`` draws like
+    any other, further columns are ignored, and no rows give no rows.
     """
     draws = checkpoint(_with_draw(docs, mixture, "draw").select("doc_id", "draw.*"))
     planned = _with_quota(draws, "origin", _quotas(draws, mixture), "quota")

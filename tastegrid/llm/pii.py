@@ -84,7 +84,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     A span of the model that its pattern's check refutes is left out. Both lists are ordered by start; patterns
     that tie keep the order email, ip, card, phone. Every character of a text is tagged, in bounded batches of
-    windows. A null or empty text has no spans. Repeated rows get the same result, and no rows give no rows.
+    windows. A null or empty text has no spans. Repeated rows get the same result, other columns pass through
+    unless a result has their name, and no rows give no rows.
     """
 
     def find(texts: Iterator[bytes]) -> Iterator[tuple]:

@@ -111,7 +111,8 @@ def judge_quality(
     The rules are ordered by their cost and selectivity on at most ``sample_rows`` documents, and then judge the
     whole text of every row. ``kept`` does not depend on the order. For a text that breaks several rules,
     ``rejected_by`` does, and may differ between runs. A null or empty text has all measures 0 and is too short.
-    Repeated rows get the same result, and no rows give no rows.
+    Repeated rows get the same result, other columns pass through unless a result has their name, and no rows
+    give no rows.
     """
     plan = plan_cascade(docs.select("text"), rules, report, sample_rows)
     return run_cascade(docs, [estimate.rule for estimate in plan], report)

@@ -73,7 +73,8 @@ def packed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", stored_bytes().alias("size"), F.crc32(whole_text()).alias("text_crc32"), "text"
     )
     sharded = assign_shards(docs, n_shards=N_SHARDS)
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    places = "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *places)
 
 
 def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

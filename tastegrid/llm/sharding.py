@@ -39,7 +39,8 @@ def assign_shards(
     to itself. ``size`` defaults to :func:`stored_bytes`; one that is null or below 1 counts as 1.
 
     Hashes break the ties between groups of equal size and set the order of the slots, so reruns agree. Every
-    row gets a slot of its own, also a repeated one or one without ``doc_id``. No rows give no rows.
+    row gets a slot of its own, also a repeated one or one without ``doc_id``. Other columns pass through, but
+    for two with the names of the results. No rows give no rows.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")

@@ -53,7 +53,8 @@ def near_duplicate_groups(
     """For each row its ``doc_id``, its ``fingerprint`` and as ``component_id`` the smallest id of its group.
 
     Texts are read whole. Null and empty ones have the fingerprint 0 and are linked like any other. A row without
-    an id takes part, but names no group. Repeated rows are all returned, and no rows give no rows.
+    an id takes part, but names no group. A tied bit is 0. Repeated rows are all returned, other columns are
+    ignored, and no rows give no rows.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.select("document.doc_id", "fingerprint", F.col("lowest.doc_id").alias("component_id"))

@@ -40,11 +40,12 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataF
     """Add the matched ``terms``, a ``score`` from 0 to 1, and ``toxic``, which is true from a score of 0.5.
 
     Only the text counts, and it is read whole. A null or empty one scores 0. Repeated rows get the same result,
-    and no rows give no rows.
+    other columns pass through unless a result has their name, and no rows give no rows.
     """
     finding = _finding(lexicon)
     score = _score(finding, lexicon)
-    return with_fields(docs, F.struct(finding.terms.alias("terms"), score.alias("score"), (score >= 0.5).alias("toxic")))
+    result = F.struct(finding.terms.alias("terms"), score.alias("score"), (score >= 0.5).alias("toxic"))
+    return with_fields(docs, result)
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFrame:
@@ -118,7 +119,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     share = F.col("n_toxic") / F.col("n")
     clean_part = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0)
     surprise = F.col("n") * (share * F.log(share / usual) + clean_part)
-    telling = counts.where((share >= _MIN_PRECISION) & (share > usual) & (surprise >= math.log(n_terms / _CHANCE_TERMS)))
+    is_surprising = (share > usual) & (surprise >= math.log(n_terms / _CHANCE_TERMS))
+    telling = counts.where((share >= _MIN_PRECISION) & is_surprising)
     strongest = telling.orderBy(surprise.desc(), "term").limit(max_terms)
     return dict(strongest.select("term", F.col("n_toxic") / (F.col("n") + 1)).collect())
 
