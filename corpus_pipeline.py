@@ -5,15 +5,18 @@ return the columns that they were given, whatever these are called. A null text
 source is a value like any other, texts are read whole, and an empty table gives an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.llm.decontamination import drop_contaminated
 from tastegrid.llm.mixing import mix_sources
 from tastegrid.llm.queries import N_SHARDS, read_table, standard_lexicon, standard_mixture
-from tastegrid.llm.sharding import assign_shards
+from tastegrid.llm.sharding import assign_shards, write_shards
 from tastegrid.llm.simhash import drop_near_duplicates
 from tastegrid.llm.toxicity import drop_toxic
 from tastegrid.plans.lineage import new_folder
+from tastegrid.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Turn the documents of a data folder into one Parquet file per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    arguments = parser.parse_args(argv)
+    write_shards(run(build_session("corpus pipeline"), arguments.data_dir), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
