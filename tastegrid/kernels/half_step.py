@@ -81,16 +81,16 @@ def unpack(kind: type[OwnRatings] | type[Routes], packed: pa.BinaryScalar) -> Ow
     return kind(*(np.load(stream) for _ in kind._fields))
 
 
-def index_block(ordinary: pa.Table, heavy: pa.Table, heavy_others: np.ndarray) -> tuple[OwnRatings, Routes]:
+def index_block(ordinary: pa.Table, heavy: pa.Table) -> tuple[OwnRatings, Routes]:
     """Index a block's links once, so that no iteration has to sort them.
 
-    Links have ``id``, ``other``, ``other_block`` and ``rating``; those of heavy ids are merged ratings
-    and name their ``other`` only if it is heavy too.
+    Links have ``id``, ``other``, ``other_block`` and ``rating``. Ordinary ones tell whether the ``other_is_heavy``;
+    those of heavy ids are merged ratings and name their ``other`` only if it is heavy too.
     """
     link_ids, others, other_blocks, ratings = (
         np.append(ordinary[name], heavy[name].fill_null(0)) for name in ("id", "other", "other_block", "rating")
     )
-    to_heavy = np.append(np.isin(ordinary["other"], heavy_others), heavy["other"].is_valid())
+    to_heavy = np.append(ordinary["other_is_heavy"], heavy["other"].is_valid())
     weights = np.append(np.ones(len(ordinary)), arrow.values(heavy, "weight"))
     scatter = np.append(np.zeros(len(ordinary)), arrow.values(heavy, "scatter"))
     ids, owners = np.unique(link_ids, return_inverse=True)

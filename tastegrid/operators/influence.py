@@ -30,7 +30,7 @@ def leave_one_out(ratings: DataFrame, item_vectors: DataFrame, reg: float, rank:
     schema = "user_id bigint, n double, fit double, left_out double"
     groups = Neighbourhoods.of(complete(ratings), USERS, item_vectors, rank)
     sums = groups.per_block(task, schema)
-    if groups.sizes.heavy:
+    if groups.sizes.n_heavy:
         wholes = groups.with_part_count(checkpoint(heavy_moments(groups)))
         wholes = wholes.select("id", each_below(F.col("parts")).alias("part"), "moments")
         parts = groups.per_part(union_all([groups.parts(), wholes]), task, schema)
@@ -59,7 +59,7 @@ def explain(
     rows = checkpoint(union_all([history.select(*RATING_COLUMNS), asked]))
     groups = Neighbourhoods.of(rows, USERS, item_vectors, rank)
     explained = groups.per_block(task, schema)
-    if groups.sizes.heavy:
+    if groups.sizes.n_heavy:
         per_tile = groups.per_part(_heavy_tiles(groups), task, schema, ["id", "part", "slice"])
         largest_first = F.rint(F.col("contribution") * influence.CONTRIBUTION_RESOLUTION).desc()
         position = F.row_number().over(Window.partitionBy(*PAIR).orderBy(largest_first, "rated_item_id"))
@@ -78,7 +78,7 @@ def _heavy_tiles(groups: Neighbourhoods) -> DataFrame:
     counts = [F.ceil(F.count_if(own) / edge).cast("int").alias(f"{axis}s") for axis, own in axes.items()]
     grids = heavy.groupBy("id").agg(*counts).where("parts > 0 AND slices > 0")
     rows = union_all([heavy, checkpoint(heavy_moments(groups))])
-    rows = lookup(rows, broadcast_if_small(grids, len(groups.sizes.heavy)), "id")
+    rows = lookup(rows, broadcast_if_small(grids, groups.sizes.n_heavy), "id")
     for axis, own in axes.items():
         count = F.col(f"{axis}s")
         places = F.when(own, F.array(hash_bucket("other", count))).otherwise(F.sequence(F.lit(0), count - 1))

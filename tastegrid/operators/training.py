@@ -14,16 +14,15 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, count, islice
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import is_finite
-from tastegrid.functions.vectors import is_usable, seeded_vector
+from tastegrid.functions.vectors import is_usable, seeded_vector, vector_sum
 from tastegrid.kernels.half_step import ModelSlice
 from tastegrid.model import ITEMS, USERS, FactorModel, Settings, Shape, Side
 from tastegrid.operators.progress import Progress
-from tastegrid.plans.blocks import RatingBlocks, fixed_partitioning
+from tastegrid.plans.blocks import RatingBlocks
 from tastegrid.plans.lineage import checkpoint
 from tastegrid.session import small_table
 
@@ -101,9 +100,9 @@ def iterate(
     shape = blocks.shape()
 
     def run_iteration(previous_items: DataFrame, store_users: bool) -> tuple[DataFrame, list[Snapshot]]:
-        to_users = blocks.send(previous_items)
+        to_users = blocks.send(ITEMS, previous_items)
         users = checkpoint(blocks.solve(USERS, to_users, models)) if store_users else None
-        to_items = blocks.send(users) if store_users else blocks.solve_and_send(USERS, to_users, models)
+        to_items = blocks.send(USERS, users) if store_users else blocks.solve_and_send(USERS, to_users, models)
         items = checkpoint(blocks.solve(ITEMS, to_items, models))
 
         def learned(columns: slice, side: Side) -> DataFrame:
@@ -118,8 +117,7 @@ def iterate(
 
     items = blocks.adopt(ITEMS, _starting_items(blocks, candidates, start))
     for iteration in count(1):
-        with fixed_partitioning(ratings.sparkSession):
-            items, snapshots = run_iteration(items, keep_users(iteration))
+        items, snapshots = run_iteration(items, keep_users(iteration))
         yield snapshots
 
 
@@ -199,5 +197,6 @@ def _starting_items(blocks: RatingBlocks, candidates: Sequence[Settings], given:
 
 
 def _cost_terms(items: DataFrame, n_models: int) -> list[list[float]]:
-    """The models' squared errors and their penalties, from the one row that each block has."""
-    return np.reshape(items.select("squared_errors", "penalties").collect(), (-1, 2, n_models)).sum(axis=0).tolist()
+    """The models' squared errors and their penalties, summed over the blocks."""
+    sums = items.agg(vector_sum("squared_errors", n_models), vector_sum("penalties", n_models)).first()
+    return [[total or 0.0 for total in term] for term in sums]

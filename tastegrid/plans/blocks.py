@@ -1,7 +1,7 @@
 """The rating matrix cut into blocks of users and blocks of items, for repeated half-steps.
 
 Ids are hashed to blocks of bounded size. The ratings are shuffled and indexed once; after that a
-half-step is one shuffle that moves only vectors, each at most once to a block that needs it.
+half-step moves only vectors, each at most once to a block that needs it.
 
 A heavy id, one with more ratings than a task should take, never has them brought together. They stay
 with the blocks of its many neighbours, each of which sends it a digest of at most ``width + 2``
@@ -9,8 +9,7 @@ equations. Its vector is as exact as any other.
 """
 
 import math
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,17 +20,16 @@ from pyspark.sql import functions as F
 from tastegrid.functions.numbers import hash_bucket
 from tastegrid.kernels import arrow, half_step, ridge
 from tastegrid.kernels.half_step import MESSAGE_SCHEMA, ModelSlice, OwnRatings, Routes
-from tastegrid.model import ITEMS, RANK, SIDES, USERS, Shape, Side
-from tastegrid.plans.lineage import checkpoint
+from tastegrid.model import ITEMS, RANK, SIDES, Shape, Side
+from tastegrid.plans.lineage import RELEASE_SHUFFLES, checkpoint
 from tastegrid.plans.neighbourhoods import merged_ratings
-from tastegrid.plans.sizing import BLOCK_RATINGS, HEAVY_RATINGS, task_count
-from tastegrid.plans.skew import GroupSizes, group_sizes
-from tastegrid.plans.tasks import Task, apply_to_batches, apply_to_groups
-from tastegrid.session import map_concurrently, scoped_settings
+from tastegrid.plans.sizing import BLOCK_RATINGS, HEAVY_RATINGS, shuffle_partitions, task_count
+from tastegrid.plans.skew import group_sizes
+from tastegrid.plans.tasks import Task, apply_to_groups
+from tastegrid.session import in_session, map_concurrently, sibling_session, union_all
 
 _BLOCK_SCHEMA = pa.schema(
     {
-        "side": pa.string(),
         "block": pa.int32(),
         "ids": pa.list_(pa.int64()),
         "n_links": pa.int64(),
@@ -44,35 +42,34 @@ _BLOCK_SCHEMA = pa.schema(
 _SOLUTION_SCHEMA = pa.schema(
     {
         "block": pa.int32(),
-        "routes": pa.binary(),
         "vectors": pa.binary(),
         "squared_errors": pa.list_(pa.float64()),
         "penalties": pa.list_(pa.float64()),
     }
 )
 
+# Blocks are worked on in a session of their own. Without adaptive execution a checkpoint remembers its partitioning,
+# so the blocks are never shuffled again. Small Arrow batches let the JVM reuse its buffers.
+_BLOCK_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxBytesPerBatch": "1m", **RELEASE_SHUFFLES
+}
+_TASKS_PER_CORE = 4
 
-def fixed_partitioning(spark: SparkSession) -> AbstractContextManager:
-    """Settings for jobs over blocks, whose partitioning is chosen beforehand.
-
-    Without adaptive execution a checkpoint remembers its partitioning, so the blocks are never shuffled
-    again. Shuffle files are released when their job ends, so a long run does not fill the disks.
-    Small Arrow batches let the JVM reuse its buffers.
-    """
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
-    }
-    return scoped_settings(spark, settings)
+# Turns a block's number, routes, vectors and penalties into rows.
+_Reader = Callable[[int, Routes, np.ndarray, list[float]], pa.Table]
 
 
 @dataclass(frozen=True)
 class RatingBlocks:
-    """The indexed blocks of both sides. Solutions are sent as messages, and messages are solved."""
+    """The indexed blocks of each side. Solutions are sent as messages, and messages are solved.
 
-    blocks: DataFrame
+    A task takes its blocks one after the other. Ids and vectors are handed out in the session of the ``caller``.
+    """
+
+    blocks: dict[Side, DataFrame]
+    caller: SparkSession
     n_blocks: int
+    n_tasks: int
     width: int
     digests_per_task: int
 
@@ -80,21 +77,25 @@ class RatingBlocks:
     def build(cls, ratings: DataFrame, width: int) -> "RatingBlocks":
         """Cut complete ratings into blocks, which are the smaller the more numbers an id's vector has."""
         spark, heavy_ratings = ratings.sparkSession, HEAVY_RATINGS.of(ratings)
+        rows = in_session(ratings, sibling_session(spark, _BLOCK_SETTINGS))
         sizes = map_concurrently(spark, lambda side: group_sizes(ratings, side.key, heavy_ratings), SIDES)
+        for side, of_side in zip(SIDES, sizes):
+            rows = of_side.with_size(rows, side.key, f"{side.key}_size")
         n_blocks = task_count(ratings, sizes[0].n_rows * max(1, width / RANK) / BLOCK_RATINGS.of(ratings))
-        with fixed_partitioning(spark):
-            indexed = _index_blocks(ratings, dict(zip(SIDES, sizes)), n_blocks)
-            blocks = checkpoint(indexed.repartitionById(n_blocks, "block").sortWithinPartitions("block"))
-        return cls(blocks, n_blocks, width, max(2, heavy_ratings // (width + 2)))
+        most_tasks = max(shuffle_partitions(ratings), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        n_tasks = min(n_blocks, most_tasks)
+        blocks = map_concurrently(spark, lambda side: _index_blocks(rows, side, n_blocks, n_tasks), SIDES)
+        return cls(dict(zip(SIDES, blocks)), spark, n_blocks, n_tasks, width, max(2, heavy_ratings // (width + 2)))
 
     def shape(self) -> Shape:
         """The exact numbers of users, items and ratings."""
-        ids = [f"sum(if(side = '{side.name}', size(ids), 0))" for side in SIDES]
-        return Shape(*(count or 0 for count in self.blocks.selectExpr(*ids, "sum(n_links) div 2").first()))
+        sizes = union_all(self.blocks[side].selectExpr(f"size(ids) AS n_{side.name}s", "n_links") for side in SIDES)
+        totals = sizes.selectExpr("sum(n_users)", "sum(n_items)", "sum(n_links) div 2").first()
+        return Shape(*(total or 0 for total in totals))
 
     def ids(self, side: Side) -> DataFrame:
         """The distinct ids of one side, under the side's key."""
-        return self._of(side).selectExpr(f"explode(ids) AS {side.key}")
+        return in_session(self.blocks[side].selectExpr(f"explode(ids) AS {side.key}"), self.caller)
 
     def adopt(self, side: Side, vectors: DataFrame) -> DataFrame:
         """The solution that consists of the given ``features`` for every id of one side."""
@@ -103,41 +104,39 @@ class RatingBlocks:
         def adopt(block: pa.Table, given: pa.Table) -> pa.Table:
             return _solution(block, arrow.matrix(given.sort_by(side.key), "features", width), [], [])
 
-        placed = vectors.withColumn("block", hash_bucket(side.key, self.n_blocks))
-        placed = placed.repartitionById(self.n_blocks, "block")
-        return apply_to_groups(self._of(side).select("block", "routes"), placed, ["block"], adopt, _SOLUTION_SCHEMA)
+        placed = _by_block(vectors.withColumn("block", hash_bucket(side.key, self.n_blocks)), self.n_tasks)
+        adopted = apply_to_groups(self.blocks[side].select("block"), placed, ["block"], adopt, _SOLUTION_SCHEMA)
+        return _by_block(adopted, self.n_tasks)
 
     def vectors(self, side: Side, solution: DataFrame, columns: slice) -> DataFrame:
         """A solution as one row per id, with some columns of its vector as ``features``."""
-        width = self.width
 
-        def rows(block: pa.RecordBatch) -> pa.Table:
-            _, routes, vectors = _contents(block, width)
+        def rows(_block: int, routes: Routes, vectors: np.ndarray, _penalties: list[float]) -> pa.Table:
             return pa.table({side.key: routes.ids, "features": arrow.vector_column(vectors[:, columns])})
 
-        return apply_to_batches(solution, rows, f"{side.key} bigint, features array<double>", batch_rows=1)
+        return in_session(self._read(side, solution, rows, f"{side.key} bigint, features array<double>"), self.caller)
 
     def solve(self, side: Side, messages: DataFrame, models: Sequence[ModelSlice]) -> DataFrame:
-        """The solution of one side, given the messages of the other."""
-        return self._receive(side, messages, _solver(side, models), _SOLUTION_SCHEMA)
+        """The solution of one side, given the messages of the other. It is partitioned like the blocks."""
+        return _by_block(self._receive(side, messages, _solver(side, models), _SOLUTION_SCHEMA), self.n_tasks)
 
-    def send(self, solution: DataFrame) -> DataFrame:
-        """The messages of a solution for the other side."""
-        width = self.width
+    def send(self, side: Side, solution: DataFrame) -> DataFrame:
+        """The messages of one side's solution for the other side."""
         if self.n_blocks <= self.digests_per_task:
-            return apply_to_batches(solution, lambda block: _messages(block, width), MESSAGE_SCHEMA, batch_rows=1)
-        vectors = apply_to_batches(solution, lambda block: _vector_messages(block, width), MESSAGE_SCHEMA, batch_rows=1)
-        digests = apply_to_batches(solution, lambda block: _digest_messages(block, width), MESSAGE_SCHEMA, batch_rows=1)
-        return vectors.unionByName(self._merge_in_tree(digests))
+            return self._read(side, solution, _messages, MESSAGE_SCHEMA)
+        vectors = self._read(side, solution, half_step.vector_messages, MESSAGE_SCHEMA)
+        return vectors.unionByName(self._merge_in_tree(self._read(side, solution, _digest_messages, MESSAGE_SCHEMA)))
 
     def solve_and_send(self, side: Side, messages: DataFrame, models: Sequence[ModelSlice]) -> DataFrame:
         """The messages of a solution that nobody else needs, made in the same task where possible."""
         if self.n_blocks > self.digests_per_task:
-            return self.send(checkpoint(self.solve(side, messages, models)))
+            return self.send(side, checkpoint(self.solve(side, messages, models)))
         solve, width = _solver(side, models), self.width
-        return self._receive(
-            side, messages, lambda block, received: _messages(solve(block, received), width), MESSAGE_SCHEMA
-        )
+
+        def task(block: pa.Table, received: pa.Table) -> pa.Table:
+            return _messages(*_contents(block, solve(block, received), width))
+
+        return self._receive(side, messages, task, MESSAGE_SCHEMA)
 
     def _merge_in_tree(self, digests: DataFrame) -> DataFrame:
         """Condense each heavy id's digests in stages, until they are few enough for one task."""
@@ -155,48 +154,50 @@ class RatingBlocks:
         return digests
 
     def _receive(self, side: Side, messages: DataFrame, task: Task, schema: pa.Schema) -> DataFrame:
-        delivered = messages.repartitionById(self.n_blocks, "block").sortWithinPartitions("block", "sender", "piece")
-        return apply_to_groups(self._of(side).drop("side", "ids", "n_links"), delivered, ["block"], task, schema)
+        delivered = _by_block(messages, self.n_tasks, "sender", "piece")
+        return apply_to_groups(self.blocks[side].drop("ids", "n_links"), delivered, ["block"], task, schema)
+
+    def _read(self, side: Side, solution: DataFrame, reader: _Reader, schema: pa.Schema | str) -> DataFrame:
+        """Bring each block's solution together with its routes, which are stored with the block alone."""
+        width = self.width
+
+        def task(block: pa.Table, solved: pa.Table) -> pa.Table:
+            return reader(*_contents(block, solved, width))
 
-    def _of(self, side: Side) -> DataFrame:
-        return self.blocks.where(f"side = '{side.name}'")
+        return apply_to_groups(self.blocks[side].select("block", "routes"), solution, ["block"], task, schema)
 
 
-def _index_blocks(ratings: DataFrame, sizes: dict[Side, GroupSizes], n_blocks: int) -> DataFrame:
-    """Bring every rating to the block of its user and to that of its item, and index each block.
+def _by_block(rows: DataFrame, n_tasks: int, *order: str) -> DataFrame:
+    return rows.repartitionById(n_tasks, "block").sortWithinPartitions("block", *order)
 
-    A heavy id gets only one merged link per heavy neighbour and one per block of ordinary neighbours.
-    Groups are numbered through: first the user blocks, then the item blocks.
+
+def _index_blocks(ratings: DataFrame, side: Side, n_blocks: int, n_tasks: int) -> DataFrame:
+    """Bring every rating to the block of its id on one side, index each block, and store them.
+
+    A heavy id, one with a size in ``<key>_size``, gets only one merged link per heavy neighbour and one per
+    block of ordinary neighbours.
     """
-    views = [(USERS, ITEMS), (ITEMS, USERS)]
-    ends = [
-        F.struct(
-            (hash_bucket(side.key, n_blocks) + number * n_blocks).alias("group"),
-            F.col(side.key).alias("id"),
-            F.col(other.key).alias("other"),
-            hash_bucket(other.key, n_blocks).alias("other_block"),
-            sizes[side].is_heavy(side.key).alias("heavy"),
-            sizes[other].is_heavy(other.key).alias("other_heavy"),
-        )
-        for number, (side, other) in enumerate(views)
-    ]
-    links = F.inline(F.array(*ends))
-    ordinary = ratings.select(links, "rating").where("NOT heavy").drop("heavy", "other_heavy")
-    with_heavy_end = ratings.where(sizes[USERS].is_heavy(USERS.key) | sizes[ITEMS].is_heavy(ITEMS.key))
-    heavy = with_heavy_end.select(links, "rating").where("heavy")
-    kept_apart = ["group", "id", "if(other_heavy, other, NULL) AS other", "other_block"]
-    heavy = merged_ratings(heavy.selectExpr(*kept_apart, "rating"))
-    heavy_others = [np.array(list(sizes[other].heavy), np.int64) for _, other in views]
+    links = ratings.select(
+        hash_bucket(side.key, n_blocks).alias("block"),
+        F.col(side.key).alias("id"),
+        F.col(side.other_key).alias("other"),
+        hash_bucket(side.other_key, n_blocks).alias("other_block"),
+        F.isnotnull(f"{side.key}_size").alias("is_heavy"),
+        F.isnotnull(f"{side.other_key}_size").alias("other_is_heavy"),
+        "rating",
+    )
+    kept_apart = ["block", "id", "if(other_is_heavy, other, NULL) AS other", "other_block"]
+    heavy = merged_ratings(links.where("is_heavy").selectExpr(*kept_apart, "rating"))
 
     def index(ordinary_links: pa.Table, heavy_links: pa.Table) -> pa.Table:
-        number, block = divmod((ordinary_links or heavy_links)["group"][0].as_py(), n_blocks)
-        own_ratings, routes = half_step.index_block(ordinary_links, heavy_links, heavy_others[number])
+        block = (ordinary_links or heavy_links)["block"][0].as_py()
+        own_ratings, routes = half_step.index_block(ordinary_links, heavy_links)
         n_links = len(ordinary_links) + int(arrow.values(heavy_links, "weight").sum())
-        row = [SIDES[number].name, block, routes.ids, n_links, half_step.pack(own_ratings), half_step.pack(routes)]
+        row = [block, routes.ids, n_links, half_step.pack(own_ratings), half_step.pack(routes)]
         return pa.table([[value] for value in row], schema=_BLOCK_SCHEMA)
 
-    groups = (rows.repartitionById(n_blocks, "group") for rows in (ordinary, heavy))
-    return apply_to_groups(*groups, ["group"], index, _BLOCK_SCHEMA)
+    groups = (rows.repartitionById(n_tasks, "block") for rows in (links.where("NOT is_heavy").drop("is_heavy"), heavy))
+    return checkpoint(_by_block(apply_to_groups(*groups, ["block"], index, _BLOCK_SCHEMA), n_tasks))
 
 
 def _solver(side: Side, models: Sequence[ModelSlice]) -> Task:
@@ -213,22 +214,19 @@ def _solver(side: Side, models: Sequence[ModelSlice]) -> Task:
 
 
 def _solution(block: pa.Table, vectors: np.ndarray, squared_errors: Sequence, penalties: Sequence) -> pa.Table:
-    columns = [block["block"], block["routes"], arrow.packed_column(vectors, [0]), [squared_errors], [penalties]]
+    columns = [block["block"], arrow.packed_column(vectors, [0]), [squared_errors], [penalties]]
     return pa.table(columns, schema=_SOLUTION_SCHEMA)
 
 
-def _contents(solved: arrow.Batch, width: int) -> tuple[int, Routes, np.ndarray]:
+def _contents(block: pa.Table, solved: pa.Table, width: int) -> tuple[int, Routes, np.ndarray, list[float]]:
+    routes = half_step.unpack(Routes, block["routes"][0])
     vectors = np.frombuffer(solved["vectors"][0].as_buffer()).reshape(-1, width)
-    return solved["block"][0].as_py(), half_step.unpack(Routes, solved["routes"][0]), vectors
-
-
-def _vector_messages(solved: arrow.Batch, width: int) -> pa.Table:
-    return half_step.vector_messages(*_contents(solved, width), solved["penalties"][0].as_py())
+    return block["block"][0].as_py(), routes, vectors, solved["penalties"][0].as_py()
 
 
-def _digest_messages(solved: arrow.Batch, width: int) -> pa.Table:
-    return half_step.digest_messages(*_contents(solved, width))
+def _digest_messages(block: int, routes: Routes, vectors: np.ndarray, _penalties: list[float]) -> pa.Table:
+    return half_step.digest_messages(block, routes, vectors)
 
 
-def _messages(solved: arrow.Batch, width: int) -> pa.Table:
-    return pa.concat_tables([_vector_messages(solved, width), _digest_messages(solved, width)])
+def _messages(*contents) -> pa.Table:
+    return pa.concat_tables([half_step.vector_messages(*contents), _digest_messages(*contents)])

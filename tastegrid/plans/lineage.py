@@ -4,11 +4,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.session import scoped_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +44,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Inside this block a query frees its shuffle files when it ends, so a chain of checkpoints fills no disk."""
+    return scoped_settings(spark, RELEASE_SHUFFLES)
+
+
 def with_computed(rows: DataFrame, *columns: str) -> DataFrame:
     """Pin columns at this point of the plan: later filters read them instead of repeating their expressions."""
     # A filter is pushed through a projection by inlining it, but never through a generator.

@@ -5,7 +5,6 @@ part is a group of its own. Either way a vector is sent once per group that need
 rated by everyone causes no skew.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,9 +16,8 @@ from tastegrid.functions.numbers import hash_bucket
 from tastegrid.functions.vectors import is_usable
 from tastegrid.model import Side
 from tastegrid.plans.sizing import BLOCK_RATINGS, HEAVY_RATINGS, task_count
-from tastegrid.plans.skew import GroupSizes, broadcast_if_small, group_sizes, lookup
+from tastegrid.plans.skew import GroupSizes, group_sizes
 from tastegrid.plans.tasks import Task, apply_to_groups
-from tastegrid.session import small_table
 
 
 def merged_ratings(rows: DataFrame) -> DataFrame:
@@ -55,16 +53,16 @@ class Neighbourhoods:
 
     def per_block(self, task: Task, schema: pa.Schema | str, extra_vectors: int = 0) -> DataFrame:
         """Run a task on every block of ordinary ids. Together they leave room for so many more vectors."""
-        n_rows = self.sizes.n_rows - sum(self.sizes.heavy.values())
+        n_rows = self.sizes.n_rows - self.sizes.n_heavy_rows
         n_blocks = task_count(self.rows, (n_rows + extra_vectors) / BLOCK_RATINGS.of(self.rows))
-        rows = self.rows.where(~self.sizes.is_heavy("id")).withColumn("block", hash_bucket("id", n_blocks))
+        rows = self.sizes.split(self.rows, "id")[0].withColumn("block", hash_bucket("id", n_blocks))
         vectors = rows.select("block", "other").distinct().join(self.vectors, "other")
         rows, vectors = (each.repartitionById(n_blocks, "block") for each in (rows, vectors))
         return apply_to_groups(rows, vectors, ["block"], task, schema)
 
     def heavy_rows(self) -> DataFrame:
         """The rows of the heavy ids."""
-        return self.rows.where(self.sizes.is_heavy("id"))
+        return self.sizes.split(self.rows, "id")[1]
 
     def heavy_ratings(self) -> DataFrame:
         """The merged ratings of the heavy ids."""
@@ -72,10 +70,8 @@ class Neighbourhoods:
 
     def with_part_count(self, rows: DataFrame) -> DataFrame:
         """Add to rows of heavy ids the number of ``parts`` into which their id is cut."""
-        part_rows = HEAVY_RATINGS.of(rows)
-        counts = [(key, math.ceil(size / part_rows)) for key, size in self.sizes.heavy.items()]
-        table = small_table(rows.sparkSession, counts, "id bigint, parts int")
-        return lookup(rows, broadcast_if_small(table, len(counts)), "id")
+        parts = F.ceil(F.col("parts") / HEAVY_RATINGS.of(rows)).cast("int")
+        return self.sizes.with_size(rows, "id", "parts").withColumn("parts", parts)
 
     def parts(self) -> DataFrame:
         """The merged ratings of the heavy ids with their ``part``."""
@@ -86,7 +82,7 @@ class Neighbourhoods:
         self, rows: DataFrame, task: Task, schema: pa.Schema | str, keys: Sequence[str] = ("id", "part")
     ) -> DataFrame:
         """Run a task on every part of a heavy id."""
-        n_tasks = task_count(rows, max(1, sum(self.sizes.heavy.values()) / BLOCK_RATINGS.of(rows)))
+        n_tasks = task_count(rows, max(1, self.sizes.n_heavy_rows / BLOCK_RATINGS.of(rows)))
         vectors = rows.select(*keys, "other").join(self.vectors, "other")
         rows, vectors = (each.repartition(n_tasks, *keys) for each in (rows, vectors))
         return apply_to_groups(rows, vectors, keys, task, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.plans.lineage import checkpoint
-from tastegrid.plans.sizing import WINDOW_ROWS
+from tastegrid.plans.sizing import WINDOW_ROWS, shuffle_partitions
 from tastegrid.plans.skew import broadcast_if_small, group_sizes
 
 Order = Sequence[Column | str]
@@ -28,14 +28,14 @@ def number_within(
     """
     group_hash = f"xxhash64({', '.join(keys)})"
     sizes = group_sizes(rows if counted is None else counted, group_hash, WINDOW_ROWS.of(rows))
-    is_heavy = sizes.is_heavy(group_hash)
+    ordinary, heavy = sizes.split(rows, group_hash)
     group = Window.partitionBy(*keys).orderBy(*order)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = rows.where(~is_heavy).withColumns(
+    numbered = ordinary.withColumns(
         {"group_rows": F.count("*").over(whole_group), name: (F.row_number().over(group) - 1).cast("bigint")}
     )
-    if sizes.heavy:
-        return numbered.unionByName(_number_across_tasks(rows.where(is_heavy), keys, order, name, len(sizes.heavy)))
+    if sizes.n_heavy:
+        return numbered.unionByName(_number_across_tasks(heavy, keys, order, name, sizes.n_heavy))
     return numbered
 
 
@@ -62,8 +62,7 @@ def _number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Order, nam
         "sum(length) OVER (PARTITION BY _group ORDER BY _run) - length - first AS _shift",
         "sum(length) OVER (PARTITION BY _group) AS group_rows",
     )
-    n_runs = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shifted = runs.join(broadcast_if_small(shifts, n_groups + n_runs), ["_group", "_run"])
+    shifted = runs.join(broadcast_if_small(shifts, n_groups + shuffle_partitions(rows)), ["_group", "_run"])
     return shifted.select(*rows.columns, "group_rows", (F.col("_place") + F.col("_shift")).alias(name))
 
 
@@ -88,14 +87,22 @@ def fill_down(lines: DataFrame, column: str) -> DataFrame:
     ``lines`` has ``file_name``, and ``chunk`` and ``position`` in line order. Every chunk is filled on
     its own; only one summary row per chunk carries values over from earlier chunks.
     """
-    marked_position = F.when(F.isnotnull(column), F.col("position"))
-    endings = lines.groupBy(*CHUNK).agg(F.max_by(column, marked_position).alias("ending"))
-    earlier_chunks = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = endings.select(*CHUNK, F.last("ending", ignorenulls=True).over(earlier_chunks).alias("_carried"))
-
+    carried = summarise_chunks(lines, F.col(column)).select(*CHUNK, "carried")
     above = Window.partitionBy(*CHUNK).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     filled = join_chunks(lines.withColumn(column, F.last(column, ignorenulls=True).over(above)), carried)
-    return filled.withColumn(column, F.coalesce(column, "_carried")).drop("_carried")
+    return filled.withColumn(column, F.coalesce(column, "carried")).drop("carried")
+
+
+def summarise_chunks(lines: DataFrame, value: Column) -> DataFrame:
+    """Per chunk its ``first_position``, the file's ``lines_before`` it, and their last non-null value, ``carried``."""
+    chunks = lines.withColumn("value", value).groupBy(*CHUNK).agg(
+        F.min("position").alias("first_position"),
+        F.count("*").alias("n_lines"),
+        F.max_by("value", F.when(F.isnotnull("value"), F.col("position"))).alias("ending"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    lines_before = F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before")
+    return chunks.select(*CHUNK, "first_position", lines_before, F.last("ending", True).over(earlier).alias("carried"))
 
 
 def join_chunks(lines: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.plans.lineage import checkpoint
+from tastegrid.plans.salting import salted_join
 from tastegrid.plans.sizing import BROADCAST_ROWS
 
-# The heavy keys are listed in the plan, so only this many of the largest get special treatment.
-MAX_HEAVY_KEYS = 200_000
 # A group that is just heavy shows up this often in the sample, which gives its size to about 10%.
 _SAMPLED_PER_HEAVY_KEY = 100
 
@@ -38,24 +38,36 @@ def having_key_in(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """Estimated numbers of rows: in all, and for each ``heavy`` value of a key."""
+    """Estimated numbers of rows: in all, in the ``n_heavy`` heavy groups, and per ``key`` of the table ``heavy``."""
 
     n_rows: int
-    heavy: dict[int, int]
+    n_heavy_rows: int
+    n_heavy: int
+    heavy: DataFrame
 
-    def is_heavy(self, key: str) -> Column:
-        """Whether the bigint SQL expression ``key`` has one of the heavy values."""
-        return F.expr(f"{key} IN ({', '.join(f'{value}L' for value in self.heavy)})" if self.heavy else "false")
+    def with_size(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the size of the group that the bigint SQL expression ``key`` names; it is null unless that is heavy."""
+        if not self.n_heavy:
+            return rows.withColumn(name, F.lit(None).cast("bigint"))
+        keyed, sizes = rows.withColumn("_key", F.expr(key)), self.heavy.toDF("_key", name)
+        if self.n_heavy <= BROADCAST_ROWS.of(rows):
+            return keyed.join(F.broadcast(sizes), "_key", "left").drop("_key")
+        return salted_join(keyed, sizes, ["_key"], F.struct(*rows.columns), "left").drop("_key")
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary groups, and those of the heavy ones."""
+        sized = self.with_size(rows, key, "_size")
+        return sized.where("_size IS NULL").drop("_size"), sized.where("_size IS NOT NULL").drop("_size")
 
 
 def group_sizes(rows: DataFrame, key: str, heavy_above: int) -> GroupSizes:
-    """Find from a sample the values of the bigint SQL expression ``key`` that have many rows.
+    """Find from a sample all values of the bigint SQL expression ``key`` that have many rows.
 
     The result decides only how work is spread over tasks. Every row is processed whatever it says.
     """
     rate = min(1.0, _SAMPLED_PER_HEAVY_KEY / heavy_above)
     keys = rows.selectExpr(f"{key} AS key").where("key IS NOT NULL").sample(rate, seed=0)
     counts = keys.rollup("key").count().where(f"key IS NULL OR count > {heavy_above * rate}")
-    largest = counts.orderBy(F.desc("count"), "key").limit(1 + MAX_HEAVY_KEYS).collect()
-    sizes = {value: round(count / rate) for value, count in largest}
-    return GroupSizes(sizes.pop(None, 0), sizes)
+    sizes = checkpoint(counts.select("key", F.round(F.col("count") / rate).cast("bigint").alias("size")))
+    totals = sizes.selectExpr("max(size)", "sum(size) - max(size)", "count(key)").first()
+    return GroupSizes(*(total or 0 for total in totals), sizes.where("key IS NOT NULL"))

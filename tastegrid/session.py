@@ -1,16 +1,17 @@
-"""Helpers around the Spark session: creation, scoped settings, small tables and concurrent jobs."""
+"""Helpers around the Spark session: creation, scoped settings, siblings, small tables and concurrent jobs."""
 
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import cache, reduce
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Argument = TypeVar("Argument")
@@ -67,6 +68,26 @@ def _restore(spark: SparkSession, name: str, value: str | None) -> None:
         spark.conf.set(name, value)
 
 
+@cache
+def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    return spark.newSession()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the present SQL settings of ``spark`` and these on top."""
+    sibling = _sibling(spark, frozenset(settings.items()))
+    wanted, present = spark.conf.getAll | dict(settings), sibling.conf.getAll
+    for name in wanted.keys() | present.keys():
+        if wanted.get(name) != present.get(name) and (spark.conf.isModifiable(name) or not name.startswith("spark.")):
+            _restore(sibling, name, wanted.get(name))
+    return sibling
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of a sibling session. The optimiser removes the empty table that anchors them."""
+    return spark.range(0).limit(0).select(*(F.lit(None).alias(name) for name in rows.columns)).union(rows)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few computed rows, such as one per iteration, into a DataFrame without running a job."""
     fields = StructType.fromDDL(schema)
