@@ -25,7 +25,7 @@ def power_of_ten_floor(count: Column) -> Column:
 
 def pick(integers: Iterable[int], place: Column | str) -> Column:
     """The entry at ``place``, counted from 0, of a constant list."""
-    return F.get(F.expr(f"array({', '.join(map(str, integers))})"), place)
+    return F.get(F.split(F.lit(" ".join(map(str, integers))), " ").cast("array<int>"), place)
 
 
 def hash_bucket(value: Column | str, buckets: Column | int) -> Column:

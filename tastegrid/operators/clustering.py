@@ -5,9 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import is_usable, vector_sum
+from tastegrid.functions.vectors import is_usable
 from tastegrid.kernels import arrow, geometry
 from tastegrid.model import RANK, Side
+from tastegrid.plans.centres import lloyd_pass
 from tastegrid.plans.sizing import bounded_sample
 from tastegrid.plans.tasks import apply_to_batches
 from tastegrid.session import small_table
@@ -24,8 +25,9 @@ def cluster(
     """Each id with a usable vector, its ``cluster`` and its ``distance`` from the mean of that cluster.
 
     Lloyd's passes over the whole table go on until at most the share ``unsettled`` of the ids is nearer to
-    another cluster's mean. The start depends on ids and vectors alone, not on their order or partitioning,
-    so the same input gives the same clusters.
+    another cluster's mean; if ``max_passes`` do not get there, it is an error. A cluster that empties starts again
+    at the vector farthest from all centres. The start depends on ids and vectors alone, not on their order or
+    partitioning, so the same input gives the same clusters.
     """
     schema = f"{side.key} bigint, cluster int, distance double"
     usable = vectors.where(is_usable("features", rank)).select(side.key, "features")
@@ -33,13 +35,8 @@ def cluster(
     if not n_vectors:
         return small_table(vectors.sparkSession, [], schema)
 
-    centres = _first_centres(usable, side.key, n_vectors, n_clusters, rank)
-    means, n_used, _ = _lloyd_pass(usable, centres, centres)
-    for _ in range(max_passes):
-        next_means, next_used, n_moved = _lloyd_pass(usable, means, centres)
-        if n_moved <= unsettled * n_vectors or next_used < n_used:
-            break
-        centres, means = means, next_means
+    first = _first_centres(usable, side.key, n_vectors, n_clusters, rank)
+    centres, means = settle(usable, first, unsettled * n_vectors, max_passes)
 
     def label(batch: pa.RecordBatch) -> pa.Table:
         rows = arrow.matrix(batch, "features", rank)
@@ -49,6 +46,20 @@ def cluster(
     return apply_to_batches(usable, label, schema)
 
 
+def settle(usable: DataFrame, centres: np.ndarray, max_moves: float, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres that all have members, and their members' means, to which at most ``max_moves`` vectors would move."""
+    earlier = None
+    for _ in range(max_passes):
+        means, sizes, n_moved = lloyd_pass(usable, centres, earlier)
+        if earlier is not None and n_moved <= max_moves:
+            return earlier, centres
+        earlier = centres if sizes.all() else None
+        for empty in np.flatnonzero(sizes == 0):
+            means[empty] = _farthest(usable, means)
+        centres = means
+    raise ArithmeticError(f"the clusters did not settle in {max_passes} passes")
+
+
 def _first_centres(usable: DataFrame, key: str, n_vectors: int, n_clusters: int, rank: int) -> np.ndarray:
     drawn = bounded_sample(usable, key, n_vectors, n_clusters * SAMPLE_PER_CLUSTER)
     sample = arrow.matrix(drawn.toArrow(), "features", rank)
@@ -59,26 +70,11 @@ def _first_centres(usable: DataFrame, key: str, n_vectors: int, n_clusters: int,
     return min(tries, key=lambda centres_and_error: centres_and_error[1])[0]
 
 
-def _lloyd_pass(usable: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, int, int]:
-    """Assign all vectors to ``centres``: the new means, the clusters used, and the moves since ``earlier``."""
-    n_clusters, rank = centres.shape
+def _farthest(usable: DataFrame, centres: np.ndarray) -> list[float]:
+    def of_batch(batch: pa.RecordBatch) -> pa.Table:
+        rows = arrow.matrix(batch, "features", centres.shape[1])
+        gaps = geometry.lengths(rows - centres[geometry.nearest(rows, centres)])
+        return pa.table({"gap": [gaps.max()], "features": [rows[gaps.argmax()]]})
 
-    def partial_sums(batch: pa.RecordBatch) -> pa.Table:
-        rows = arrow.matrix(batch, "features", rank)
-        clusters = geometry.nearest(rows, centres)
-        return pa.table(
-            {
-                "cluster": np.arange(n_clusters),
-                "size": np.bincount(clusters, minlength=n_clusters),
-                "moved": np.bincount(clusters[clusters != geometry.nearest(rows, earlier)], minlength=n_clusters),
-                "total": arrow.vector_column(geometry.sums_by(clusters, rows, n_clusters)),
-            }
-        )
-
-    partial = apply_to_batches(usable, partial_sums, "cluster bigint, size bigint, moved bigint, total array<double>")
-    clusters = partial.where("size > 0").groupBy("cluster")
-    used = clusters.agg(F.sum("size"), F.sum("moved"), vector_sum("total", rank)).collect()
-    means = centres.copy()
-    for number, size, _, total in used:
-        means[number] = np.divide(total, size)
-    return means, len(used), sum(moved for _, _, moved, _ in used)
+    candidates = apply_to_batches(usable, of_batch, "gap double, features array<double>")
+    return candidates.agg(F.max(F.struct("gap", "features"))["features"]).first()[0]

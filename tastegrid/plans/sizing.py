@@ -3,7 +3,7 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,8 +29,6 @@ HEAVY_RATINGS = Size("spark.tastegrid.heavyRatings", 25_000)
 WINDOW_ROWS = Size("spark.tastegrid.windowRows", 100_000)
 # Vectors on either edge of one tile of a best-match search.
 TILE_VECTORS = Size("spark.tastegrid.tileVectors", 100_000)
-# Average number of vectors in one cell of an approximate search.
-CELL_VECTORS = Size("spark.tastegrid.cellVectors", 4_000)
 # Links that may be left of a contracted graph for one task to finish it.
 FINISH_LINKS = Size("spark.tastegrid.finishLinks", 200_000)
 # Rows of a table of a few narrow columns that may be broadcast.
@@ -51,7 +49,15 @@ def task_count(rows: DataFrame, load: float) -> int:
     return max(2, min(math.ceil(load / cores) * cores, math.ceil(load / _SMALLEST_LOAD)))
 
 
+def sample_by_hash(rows: DataFrame, key: str, share: float) -> DataFrame:
+    """About the given share of the rows, chosen by a hash of their unique key."""
+    return rows.where(_draw(key) <= share)
+
+
 def bounded_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
     """About ``size`` of the ``n_rows`` rows and never more, chosen by a hash of their unique key."""
-    draw = F.xxhash64(F.lit("sample"), key) / 2.0**64 + 0.5
-    return rows.where(draw <= size / max(n_rows, 1)).orderBy(draw, key).limit(size)
+    return sample_by_hash(rows, key, size / max(n_rows, 1)).orderBy(_draw(key), key).limit(size)
+
+
+def _draw(key: str) -> Column:
+    return F.xxhash64(F.lit("sample"), key) / 2.0**64 + 0.5

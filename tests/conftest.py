@@ -18,7 +18,6 @@ TINY_TASKS = {
     sizing.HEAVY_RATINGS.setting: "100",
     sizing.WINDOW_ROWS.setting: "7",
     sizing.TILE_VECTORS.setting: "50",
-    sizing.CELL_VECTORS.setting: "20",
     sizing.FINISH_LINKS.setting: "15",
 }
 
@@ -53,14 +52,25 @@ def tiny_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_sample_dir() -> str:
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

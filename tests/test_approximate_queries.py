@@ -2,11 +2,13 @@
 
 import math
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tastegrid.plans import sizing
+from tastegrid.plans.cells import CellIndex
 from tastegrid.queries import model, ratings, serving
 from tastegrid.queries.model_sql import SCORED
 from tastegrid.queries.shared_sql import RATED
@@ -113,7 +115,28 @@ def test_approximate_similar_users(spark, data_dir):
 
 
 def test_indexed_search_skips_cells_and_still_reaches_its_recall(spark, larger_sample_dir):
-    with scoped_settings(spark, {sizing.TILE_VECTORS.setting: "2000", sizing.CELL_VECTORS.setting: "150"}):
+    with scoped_settings(spark, {sizing.TILE_VECTORS.setting: "500"}):
         assert 0.8 <= recall_of(
             serving.approx_similar_users(spark, larger_sample_dir), user_cosines(larger_sample_dir)
         ) < 1
+
+
+@pytest.mark.parametrize(
+    ("query", "side", "least"), [(serving.approx_top_items, "item", 0.9), (serving.approx_similar_users, "user", 0.8)]
+)
+def test_default_settings_skip_most_subcells_and_reach_the_recall(spark, largest_sample_dir, query, side, least):
+    with patch.object(CellIndex, "visit", autospec=True, side_effect=CellIndex.visit) as visit:
+        lists = query(spark, largest_sample_dir).toDF("user", "position", "match", "score").toPandas()
+    assert visit.call_args_list[1].args[-1] < 0.5
+
+    users, candidates = plain.vectors(largest_sample_dir, "user"), plain.vectors(largest_sample_dir, side)
+    if side == "user":
+        users = candidates = {user: vector / np.linalg.norm(vector) for user, vector in users.items() if vector.any()}
+    pairs = plain.ratings(largest_sample_dir) if side == "item" else [(user, user, 0) for user in users]
+    banned, places = plain.histories(pairs, candidates), {key: place for place, key in enumerate(candidates)}
+    matrix, tenth_best = np.array(list(candidates.values())), {}
+    for user in sorted(users)[::20]:
+        scores = np.delete(matrix @ users[user], [places[other] for other, _ in banned[user]])
+        tenth_best[user] = np.partition(scores, -10)[-10]
+    checked = lists[lists.user.isin(tenth_best)]
+    assert len(lists) == 10 * len(users) and least <= (checked.score >= checked.user.map(tenth_best) - 1e-9).mean() < 1

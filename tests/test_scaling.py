@@ -3,22 +3,29 @@
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.half_step import ModelSlice
-from tastegrid.model import ITEMS, USERS
-from tastegrid.operators.clustering import cluster
+from tastegrid.model import ITEMS, USERS, Settings
+from tastegrid.operators.clustering import cluster, settle
+from tastegrid.operators.recommending import best_matches
+from tastegrid.operators.training import fit
 from tastegrid.plans import sizing
-from tastegrid.plans.blocks import RatingBlocks, fixed_partitioning
+from tastegrid.plans.blocks import RatingBlocks
 from tastegrid.plans.lineage import new_folder, shared_folder
 from tastegrid.plans.neighbourhoods import Neighbourhoods
 from tastegrid.plans.ordering import number_within
+from tastegrid.plans.salting import salted_join, with_group_range
 from tastegrid.plans.skew import group_sizes, lookup
+from tastegrid.plans.tiles import Search
 from tastegrid.queries import factors, files, matrix, model, ratings, runs, serving
-from tastegrid.session import scoped_settings
+from tastegrid.session import scoped_settings, small_table, union_all
+from tests.compare import rows_of
+from tests.traffic import measured
 
 N_ROWS = 90_000
 HOT = {
@@ -47,29 +54,53 @@ def executed_plan(table: DataFrame) -> str:
 def test_heavy_keys_are_found_from_a_sample(spark):
     sizes = group_sizes(spark.range(N_ROWS), HOT["item"][1], heavy_above=2000)
     assert sizes.n_rows == pytest.approx(N_ROWS, rel=0.1)
-    assert sizes.heavy == {-7: pytest.approx(N_ROWS / 3, rel=0.1)}
+    assert dict(sizes.heavy.collect()) == {-7: pytest.approx(N_ROWS / 3, rel=0.1)}
 
 
 def test_no_training_block_holds_or_receives_a_hot_share(spark, skewed):
     blocks = RatingBlocks.build(skewed, width=2)
-    held = blocks.blocks.selectExpr(
+    held = union_all(blocks.blocks.values()).selectExpr(
         "max(length(own_ratings) + length(routes)) / sum(length(own_ratings) + length(routes))"
     )
     assert held.first()[0] < 0.1
     for side in (USERS, ITEMS):
-        messages = blocks.send(blocks.adopt(side, blocks.ids(side).withColumn("features", F.lit([1.0, 2.0]))))
+        messages = blocks.send(side, blocks.adopt(side, blocks.ids(side).withColumn("features", F.lit([1.0, 2.0]))))
         received = messages.groupBy("block").agg(F.sum(F.length(F.coalesce("vectors", "digest"))).alias("size"))
         assert received.agg(F.max("size")).first()[0] < 0.1 * N_ROWS * 2 * 8
 
 
-def test_a_half_step_is_one_shuffle_that_leaves_the_ratings_in_place(spark):
+def test_a_half_step_shuffles_only_vectors_and_leaves_the_ratings_in_place(spark):
     blocks = RatingBlocks.build(
         spark.range(N_ROWS).selectExpr("id AS user_id", "id % 50 AS item_id", "3d AS rating"), 1
     )
-    with fixed_partitioning(spark):
-        items = blocks.adopt(ITEMS, blocks.ids(ITEMS).withColumn("features", F.lit([1.0]))).checkpoint()
-        plan = executed_plan(blocks.solve(USERS, blocks.send(items), [ModelSlice(slice(0, 1), 1.0, None)]))
-    assert blocks.n_blocks > 1 and plan.count("Exchange") == 1
+    items = blocks.adopt(ITEMS, blocks.ids(ITEMS).withColumn("features", F.lit([1.0]))).checkpoint()
+    plan = executed_plan(blocks.solve_and_send(USERS, blocks.send(ITEMS, items), [ModelSlice(slice(0, 1), 1.0, None)]))
+    assert blocks.n_blocks > 1 and plan.count("Exchange") == 1 and "routes" not in items.columns
+
+
+def test_a_task_takes_several_blocks_and_the_callers_settings_never_change(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("id % 701 AS user_id", "id % 97 AS item_id", "double(id % 5) AS rating")
+    expected = fit(rows, Settings(rank=2), max_iterations=2).history[-1].cost
+    with scoped_settings(spark, {sizing.BLOCK_RATINGS.setting: str(1000 // spark.sparkContext.defaultParallelism)}):
+        with monkeypatch.context() as patch:
+            patch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"changed {setting}"))
+            blocks = RatingBlocks.build(rows, width=2)
+            cost = fit(rows, Settings(rank=2), max_iterations=2).history[-1].cost
+    assert blocks.n_tasks < blocks.n_blocks and cost == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 10_000])
+def test_thousands_of_heavy_ids_all_get_bounded_groups(spark, broadcast_rows):
+    def size(rows: pa.Table, _: pa.Table) -> pa.Table:
+        return pa.table({"size": [rows.num_rows]})
+
+    rows = spark.range(0, 80_000, 1, 8).selectExpr("id AS user_id", "id % 2000 AS item_id", "3d AS rating")
+    settings = {sizing.HEAVY_RATINGS.setting: "20", sizing.BROADCAST_ROWS.setting: str(broadcast_rows)}
+    with scoped_settings(spark, settings):
+        groups = Neighbourhoods.of(rows, ITEMS, rows.select("user_id", F.lit([1.0]).alias("features")), rank=1)
+        sizes = groups.per_block(size, "size bigint").union(groups.per_part(groups.parts(), size, "size bigint"))
+        largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    assert groups.sizes.n_heavy == 2000 and largest < 36 and total == 80_000
 
 
 def test_no_group_of_a_single_half_step_holds_a_hot_share(spark, skewed):
@@ -91,6 +122,32 @@ def test_a_hot_group_is_numbered_across_tasks(skewed):
     assert rows.task.value_counts().max() < 0.2 * N_ROWS
 
 
+def largest_task(rows: DataFrame) -> int:
+    return rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
+def test_a_salted_join_and_a_group_range_spread_a_hot_key_without_adaptive_execution(spark):
+    rows = spark.range(0, N_ROWS, 1, 8).selectExpr("id", "if(id % 3 = 0, -7, id % 3000) AS key")
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ranges = rows.groupBy("key").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
+        expected = rows.join(ranges, "key")
+        for result in (salted_join(rows, ranges, ["key"], "id"), with_group_range(rows, "key", "id")):
+            assert result.count() == N_ROWS and expected.exceptAll(result.select(*expected.columns)).isEmpty()
+            assert largest_task(result.where("lowest >= 0")) < 0.25 * N_ROWS
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+def test_an_exact_search_sends_a_query_to_few_of_many_tiles(spark, cosine):
+    rng = np.random.default_rng(0)
+    queries, candidates = (rng.normal(size=(n, 3)) * rng.lognormal(size=(n, 1)) for n in (4000, 2000))
+    tables = [small_table(spark, enumerate(rows), "id long, features array<double>") for rows in (queries, candidates)]
+    with scoped_settings(spark, {sizing.TILE_VECTORS.setting: "100"}), measured(spark) as traffic:
+        found = rows_of(best_matches(Search(1, 3, cosine), *tables, small_table(spark, [], "a bigint, b bigint")))
+    scores = queries @ candidates.T / (np.linalg.norm(candidates, axis=1) if cosine else 1)
+    assert [row[2] for row in found] == scores.argmax(axis=1).tolist()
+    assert traffic.shuffled_rows < 0.25 * 2 * len(queries) * len(candidates) / 100
+
+
 def test_a_lookup_between_two_aggregations_still_splits_its_hot_key(spark):
     rows = spark.range(0, N_ROWS, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     settings = {
@@ -129,6 +186,14 @@ def test_rare_vectors_get_their_own_clusters_among_many_copies(spark):
     assert sorted(row["count"] for row in sizes.collect()) == [1, 1, 1, 39_997]
 
 
+def test_an_empty_cluster_starts_again_and_unsettled_clusters_are_an_error(spark):
+    vectors = spark.range(30).selectExpr("array(double(id div 10 * 100 + id % 10)) AS features")
+    start = np.array([[0.0], [150.0], [9000.0]])
+    assert sorted(settle(vectors, start, max_moves=0, max_passes=10)[1].ravel()) == [4.5, 104.5, 204.5]
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        settle(vectors, start, max_moves=0, max_passes=2)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
