@@ -1,18 +1,21 @@
-"""Jobs that bring stored tables up to date with a feed. Each writes only what changes, and can be rerun."""
+"""Jobs that bring stored tables up to date. Each changes only what it has to, and can be rerun."""
+
+import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.model import ITEMS, USERS
+from tastegrid.model import ITEMS, SIDES, USERS
 from tastegrid.operators import latest
 from tastegrid.operators.indexing import new_entries, rating_dictionaries
-from tastegrid.operators.ratings import PAIR, combine, distinct_events
+from tastegrid.operators.ratings import PAIR, combine, complete, distinct_events
 from tastegrid.operators.solving import refit, solve_side
 from tastegrid.plans.lineage import checkpoint
 from tastegrid.plans.skew import lookup
 from tastegrid.sources.models import load_model
-from tastegrid.sources.store import Store
+from tastegrid.sources.store import Store, Version
 
+RATINGS = "ratings"
 CURRENT_RATINGS = "current_ratings"
 DICTIONARIES = "dictionaries"
 
@@ -57,3 +60,24 @@ def refresh_items(ratings: DataFrame, feed: DataFrame, store: Store, reg: float)
         events = checkpoint(lookup(distinct_events(feed), model.usable(USERS), USERS.key, "left_semi"))
         history = combine({"table": ratings, "feed": events})
         return version.upsert(ITEMS.table, refit(history, events, ITEMS, model.users, reg, model.rank), [ITEMS.key])
+
+
+def expire_ratings(store: Store, keep_from: datetime.date, reg: float) -> Version:
+    """Delete the stored ``ratings`` given before a day, and take their influence out of the stored model.
+
+    The users with such a rating are fitted again to their remaining ones, and then the items. One that is left
+    with nothing to fit loses its vector, and none gains one. Ratings and model change in the same version; if
+    nothing expires there is no new one. Undated ratings stay.
+    """
+    stored, is_expired = store.current(), F.coalesce(F.col("rated_on") < keep_from, F.lit(False))
+    expired, model = stored.read(RATINGS).where(is_expired), load_model(stored)
+    if expired.isEmpty():
+        return stored
+    with store.publish(keep_from=keep_from.isoformat()) as version:
+        remaining, fixed = version.replace(RATINGS, stored.read(RATINGS).where(~is_expired)), model.items
+        for side in SIDES:
+            rated = complete(expired).select(side.key).distinct()
+            touched = checkpoint(rated.join(model.usable(side), side.key, "left_semi"))
+            refitted = refit(remaining, touched, side, fixed, reg, model.rank)
+            fixed = version.replace(side.table, model.table(side).join(touched, side.key, "left_anti").union(refitted))
+    return version

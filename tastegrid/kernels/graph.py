@@ -1,4 +1,4 @@
-"""Connected components of a graph that fits into one task."""
+"""Connected components and the core of a graph that fits into one task."""
 
 import numpy as np
 
@@ -14,3 +14,12 @@ def smallest_connected(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarra
         ends = parents[ends]
         ends = ends[:, ends[0] != ends[1]]
     return nodes, nodes[parents]
+
+
+def core_links(left: np.ndarray, right: np.ndarray, left_degree: int, right_degree: int) -> np.ndarray:
+    """The numbers of the links that remain once every node of either side has at least its side's degree."""
+    left, right = (np.unique(ends, return_inverse=True)[1] for ends in (left, right))
+    links = np.arange(len(left))
+    while not (stays := (np.bincount(left)[left] >= left_degree) & (np.bincount(right)[right] >= right_degree)).all():
+        links, left, right = links[stays], left[stays], right[stays]
+    return links

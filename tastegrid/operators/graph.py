@@ -1,13 +1,18 @@
-"""Connected components of the graph in which every rating links a user and an item."""
+"""The graph in which every rating links a user and an item: its connected components and its dense core."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.kernels import arrow
+from tastegrid.kernels.graph import core_links
 from tastegrid.model import ITEMS, USERS
-from tastegrid.operators.ratings import PAIR, both_sides, complete
+from tastegrid.operators.ratings import PAIR, both_sides, complete, rated_pairs
 from tastegrid.plans.components import connected_groups
 from tastegrid.plans.lineage import checkpoint
 from tastegrid.plans.salting import salted_join
+from tastegrid.plans.sizing import BROADCAST_ROWS, FINISH_LINKS
+from tastegrid.plans.skew import lookup
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
@@ -28,3 +33,33 @@ def rating_components(ratings: DataFrame) -> DataFrame:
         F.count_if(is_item).alias("n_items"),
     )
     return salted_join(members, components, ["node"], "id").drop("node")
+
+
+def rating_core(ratings: DataFrame, min_items: int, min_users: int) -> DataFrame:
+    """The largest set of complete ratings in which every user has so many distinct items, and every item users.
+
+    Ids below their minimum are peeled off until none is left. After the first pass they are few, so they are
+    broadcast and the pairs stay in place. One task follows the last chains once the counted pairs are few.
+    """
+    pairs = checkpoint(rated_pairs(ratings))
+    n_pairs, n_before = pairs.count(), None
+    while n_pairs != n_before:
+        peeled = pairs
+        for side, least in ((USERS, min_items), (ITEMS, min_users)):
+            sparse = checkpoint(pairs.groupBy(side.key).count().where(F.col("count") < least).drop("count"))
+            if sparse.count() <= BROADCAST_ROWS.of(pairs):
+                peeled = peeled.join(F.broadcast(sparse), side.key, "left_anti")
+            else:
+                peeled = salted_join(peeled, sparse, [side.key], side.other_key, "left_anti")
+        pairs = checkpoint(peeled.select(*PAIR))
+        n_before, n_pairs = n_pairs, pairs.count()
+        if n_before > n_pairs and n_pairs <= FINISH_LINKS.of(pairs):
+            pairs, n_before = _finish_core(pairs, min_items, min_users), n_pairs
+    return lookup(complete(ratings), pairs, PAIR, "left_semi")
+
+
+def _finish_core(pairs: DataFrame, min_items: int, min_users: int) -> DataFrame:
+    def peel(links: pa.Table) -> pa.Table:
+        return links.take(core_links(*(arrow.values(links, key) for key in PAIR), min_items, min_users))
+
+    return checkpoint(pairs.groupBy().applyInArrow(peel, pairs.schema))

@@ -1,17 +1,22 @@
 """Queries that compute vectors: starting values, normal equations, half-steps and partial refits."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.jobs import maintenance
-from tastegrid.model import ITEMS, SIDES, USERS
+from tastegrid.model import ITEMS, SIDES, USERS, FactorModel
 from tastegrid.operators import solving
 from tastegrid.operators.indexing import index_by_side
-from tastegrid.operators.ratings import both_sides
+from tastegrid.operators.ratings import both_sides, complete, rating_counts
 from tastegrid.queries import REG, output_store
-from tastegrid.sources.models import save_model
+from tastegrid.sources.models import load_model, save_model
 from tastegrid.sources.tables import read_model, read_table
 
+# Ratings given before this day expire, unless another one is named.
+RETENTION_START = datetime.date(2022, 1, 1)
+
 
 def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable, seeded starting vector of every rated user and item."""
@@ -68,3 +73,17 @@ def refresh_touched_items(spark: SparkSession, data_dir: str, output: str | None
     refitted = maintenance.refresh_items(ratings, feed, store, REG)
     compared = solving.components(refitted.join(model.usable(ITEMS).toDF("item_id", "old"), "item_id", "left"))
     return compared.select("item_id", "factor", "value", F.get("old", "factor").alias("old_value"))
+
+
+def expire_old_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None, keep_from: datetime.date = RETENTION_START
+) -> DataFrame:
+    """Enforce a retention date on stored copies of ratings and model; return the components and rating counts."""
+    store = output_store(spark, output)
+    if maintenance.RATINGS not in store.current().tables:
+        save_model(FactorModel(*map(read_model(spark, data_dir).usable, SIDES)), store)
+        store.replace(maintenance.RATINGS, read_table(spark, data_dir, "ratings"))
+    version = maintenance.expire_ratings(store, keep_from, REG)
+    counts = rating_counts(complete(version.read(maintenance.RATINGS)))
+    vectors = both_sides(load_model(version).table).join(counts, ["side", "id"], "left").fillna({"n_ratings": 0})
+    return solving.components(vectors).select("side", "id", "factor", "value", "n_ratings")

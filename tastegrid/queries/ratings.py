@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.jobs import maintenance
-from tastegrid.model import RATING_COLUMNS
+from tastegrid.model import RANK, RATING_COLUMNS
 from tastegrid.operators import profile, ratings
-from tastegrid.operators.graph import rating_components
+from tastegrid.operators.graph import rating_components, rating_core
 from tastegrid.queries import USER_CAP, output_store
 from tastegrid.sources.tables import read_table
 
@@ -42,6 +42,14 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_components(read_table(spark, data_dir, "ratings"))
 
 
+def prune_sparse_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_items: int = 5, min_users: int = RANK
+) -> DataFrame:
+    """Publish as training input the core of the matrix, in which every user and item has enough ratings to fit."""
+    core = rating_core(read_table(spark, data_dir, "ratings").select(*RATING_COLUMNS), min_items, min_users)
+    return output_store(spark, output).replace("ratings", core)
+
+
 def upsert_latest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each pair's latest rating, merge the feed into that table, and return the merged table."""
     store = output_store(spark, output)

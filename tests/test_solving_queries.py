@@ -4,14 +4,19 @@ import math
 import re
 import sys
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
+from tastegrid.operators.graph import rating_core
 from tastegrid.queries import factors, model, ratings, runs, serving, streams
 from tastegrid.queries.shared_sql import FINITE_COSTS
+from tastegrid.session import small_table
 from tests import brute_force as plain
 from tests.brute_force import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 
 def test_user_half_step(spark, data_dir):
@@ -124,3 +129,52 @@ def test_report_lines_read_back_as_the_same_figures(spark, data_dir):
         printed = re.fullmatch(r"Iteration\((\d+)\) Cost: (\S+) Delta: (\S+) DeltaDelta: (\S+)", line).groups()
         np.testing.assert_array_equal([float(figure) for figure in printed], expected[run, step])
         assert [cost, delta] == expected[run, step][1:3]
+
+
+def test_each_matrix_is_written_in_index_order(spark, awkward_dir, store, tiny_tasks):
+    factors.assemble_factor_matrices(spark, awkward_dir, store.root)
+    for side in ("user", "item"):
+        files = sorted(Path(*store.current().paths(side)).glob("*.parquet"))
+        written = [(row["idx"], row["id"]) for file in files for row in pq.read_table(file).to_pylist()]
+        assert written == list(enumerate(sorted(plain.vectors(awkward_dir, side))))
+
+
+def test_expired_ratings_leave_table_and_model_together_and_only_once(spark, data_dir, store):
+    expired = plain.ratings(data_dir, "rated_on < '2022-01-01'")
+    remaining = plain.ratings(data_dir, "rated_on IS NULL OR rated_on >= '2022-01-01'")
+    expected, fixed = [], plain.vectors(data_dir, "item")
+    for side, view in (("user", list), ("item", plain.transposed)):
+        touched, solved = {row[0] for row in view(expired)}, plain.half_step(view(remaining), fixed)
+        stored, counts = plain.vectors(data_dir, side), Counter(row[0] for row in view(remaining))
+        lost = touched - solved.keys()
+        fixed = {key: solved[key] if key in touched else stored[key] for key in stored.keys() - lost}
+        expected += [(side, *cell, counts[cell[0]]) for cell in plain.cells(fixed)]
+
+    found = factors.expire_old_ratings(spark, data_dir, store.root)
+    assert_same_rows(found, frame(expected, "side id factor value n_ratings"))
+    assert rows_of(store.read("ratings").drop("rated_on").dropna()) == sorted(remaining)
+    published = store.current().number
+    factors.expire_old_ratings(spark, data_dir, store.root)
+    assert store.current().number == published
+
+
+def plain_core(rows: list[plain.Rating], min_items: int, min_users: int) -> list[plain.Rating]:
+    while True:
+        users, items = (Counter(pair[end] for pair in {row[:2] for row in rows}) for end in range(2))
+        kept = [row for row in rows if users[row[0]] >= min_items and items[row[1]] >= min_users]
+        if kept == rows:
+            return rows
+        rows = kept
+
+
+@pytest.mark.parametrize("minimums", [(5, 50), (6, 7)])
+def test_core_of_the_matrix(spark, data_dir, minimums):
+    expected = frame(plain_core(plain.ratings(data_dir), *minimums), "user_id item_id rating")
+    assert_same_rows(ratings.prune_sparse_ratings(spark, data_dir, None, *minimums), expected)
+
+
+def test_a_long_chain_is_peeled_back_to_the_core(spark):
+    core = [(0, 0, 1), (0, 0, 2), (0, 1, 3), (1, 0, 4), (1, 1, 5)]
+    chain = [(user, user - back, 3) for user in range(2, 2000) for back in range(2)]
+    table = small_table(spark, core + chain, "user_id long, item_id long, rating int")
+    assert rows_of(rating_core(table, 2, 2)) == core
