@@ -1,17 +1,53 @@
 """The few file operations that jobs need, on any file system that Spark is set up to reach."""
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file, or a hidden folder."""
+
+    uri: str
+    name: str
+    size: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over it."""
+        name = self.name
+        return name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)
+
+
+def walk(spark: SparkSession, pattern: str) -> Iterator[Entry]:
+    """The entries at or below a path or pattern, which must exist. Hidden folders are not entered."""
+    path, files = _locate(spark, pattern)
+    waiting = list(files.globStatus(path) or ())
+    if not waiting:
+        raise FileNotFoundError(f"{pattern} does not exist")
+    while waiting:
+        status = waiting.pop()
+        found = status.getPath()
+        entry = Entry(found.toUri().toString(), found.getName(), status.getLen())
+        if entry.is_hidden or not status.isDirectory():
+            yield entry
+        else:
+            waiting += files.listStatus(found)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located, located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._to_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path, self._files = _locate(spark, path)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._path, name))

@@ -23,6 +23,7 @@ from tastegrid.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
+MANIFESTS = "_versions"
 # Once a Parquet table has more sub-folders than this, its newest ones are merged.
 MAX_PARTS = 16
 
@@ -33,6 +34,7 @@ class StoredTable(NamedTuple):
     schema: str
     parts: list[str]
     key: list[str]
+    sorted_by: str | None = None
 
 
 @dataclass
@@ -77,9 +79,9 @@ class Draft(Version):
         self.tables.pop(name, None)
         return self._add(name, rows, [])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table."""
-        return self._add(name, rows, [])
+    def append(self, name: str, rows: DataFrame, sorted_by: str | None = None) -> DataFrame:
+        """Add rows to a table. If its parts are sorted by a column, a filter on that one skips most of their files."""
+        return self._add(name, rows, [], sorted_by)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Update or insert rows by their unique, non-null key, writing only those rows."""
@@ -114,12 +116,12 @@ class Draft(Version):
         self.tables.pop(name, None)
         self._register(name, part, lines, [])
 
-    def _add(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    def _add(self, name: str, rows: DataFrame, key: list[str], sorted_by: str | None = None) -> DataFrame:
         if name in self.tables:
             rows = rows.to(StructType.fromDDL(self.tables[name].schema))
         part = self._new_part(name)
-        rows.write.parquet(f"{self.root}/{part}")
-        self._register(name, part, rows, key)
+        (rows.orderBy(sorted_by, *rows.columns) if sorted_by else rows).write.parquet(f"{self.root}/{part}")
+        self._register(name, part, rows, key, sorted_by)
         if len(self.tables[name].parts) > MAX_PARTS:
             self._merge_newest(name)
         return self._read_parts(name, [f"{self.root}/{part}"])
@@ -133,15 +135,15 @@ class Draft(Version):
             first -= 1
         merged = self._read_parts(name, self.paths(name)[first:])
         self.tables[name] = table._replace(parts=table.parts[:first])
-        self._add(name, merged, table.key)
+        self._add(name, merged, table.key, table.sorted_by)
 
     def _new_part(self, label: str) -> str:
         return f"{label}/v{self.number}-{uuid.uuid4().hex[:12]}"
 
-    def _register(self, name: str, part: str, rows: DataFrame, key: list[str]) -> None:
+    def _register(self, name: str, part: str, rows: DataFrame, key: list[str], sorted_by: str | None = None) -> None:
         earlier = self.tables[name].parts if name in self.tables else []
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self.tables[name] = StoredTable(schema, [*earlier, part], key)
+        self.tables[name] = StoredTable(schema, [*earlier, part], key, sorted_by)
 
 
 class Store:
@@ -150,7 +152,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._manifests = Folder(spark, f"{self.root}/_versions")
+        self._manifests = Folder(spark, f"{self.root}/{MANIFESTS}")
 
     def current(self) -> Version:
         """The newest finished version."""

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 
 from tastegrid.jobs import conversion
+from tastegrid.jobs.training import account_for_files, train_from_files
+from tastegrid.model import Settings
 from tastegrid.plans.ordering import join_chunks
 from tastegrid.session import scoped_settings, small_table
 from tastegrid.sources.blocked import read_blocked_files
@@ -14,7 +16,9 @@ from tastegrid.sources.filesystem import Folder
 from tastegrid.sources.flat import read_flat_files
 from tastegrid.sources.store import Store
 from tastegrid.sources.text_files import Naming, read_lines, with_line_numbers
+from tests import brute_force as plain
 from tests.compare import rows_of
+from tests.traffic import measured
 
 TWO_FILES = {
     "a.txt": "7:\n11,4,2020-01-05\n12,1\n8:\n10:\n12,5,2020-02-11\n", "b.txt": "9:\r\n11,2\r\n7:\r\n13,3\r\n5:"
@@ -30,7 +34,7 @@ def deliver(folder: Path, files: dict[str, str]) -> str:
 
 
 def current_ratings(store: Store) -> list[tuple]:
-    return rows_of(read_flat_files(store.spark, conversion.flat_files_at(store.spark, store.root)))
+    return rows_of(read_flat_files(store.spark, store.root))
 
 
 def current_rejects(store: Store) -> list[dict]:
@@ -55,7 +59,7 @@ def test_loading_sets_invalid_lines_aside(store, tmp_path):
     version = conversion.load_flat_files(files, store, naming=Naming.NAME)
     assert rows_of(version.read("ratings")) == [("a.csv", 1, 2, 3)]
     assert rows_of(version.read("rejects")) == [
-        ("a.csv", "bad_user", "user,item,rating"), ("a.csv", "too_few_fields", "1,2\r")
+        ("a.csv", 1, "bad_user", "user,item,rating"), ("a.csv", 3, "too_few_fields", "1,2\r")
     ]
 
 
@@ -97,7 +101,7 @@ def test_conversion_replaces_earlier_output_unless_it_fails(store, tmp_path):
 
     conversion.convert_blocked_files(damaged, store, naming=Naming.NAME)
     assert current_ratings(store) == [(1, 3, 5)]
-    assert current_rejects(store) == [{"file_name": "c.txt", "reason": "bad_user", "line": "n/a,2"}]
+    assert current_rejects(store) == [{"file_name": "c.txt", "line_no": 3, "reason": "bad_user", "line": "n/a,2"}]
 
 
 def test_incremental_conversion_never_doubles_a_rating(store, tmp_path, monkeypatch):
@@ -127,3 +131,74 @@ def test_export_reads_back_exactly_and_sets_incomplete_rows_aside(spark, store):
     )
     assert current_ratings(store) == rows
     assert current_rejects(store) == [{"user_id": 4, "item_id": None, "rating": 5}]
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_every_reader_of_an_output_folder_sees_only_its_latest_ratings(spark, store, tmp_path, strict):
+    if strict:
+        for text in ("7:\n1,1\nbad\n", "7:\n1,2\n2,3\nbad\n"):
+            conversion.convert_blocked_files(deliver(tmp_path / "in", {"a.txt": text}), store)
+    else:
+        for rows in ([(1, 7, 1), (1, None, 1)], [(1, 7, 2), (2, 7, 3), (None, 7, 1)]):
+            conversion.export_ratings(small_table(spark, rows, "user_id long, item_id long, rating int"), store)
+    loaded = conversion.load_flat_files(store.root, Store(spark, f"{tmp_path}/loaded"), strict=strict)
+    trained = train_from_files(
+        spark, store.root, f"{tmp_path}/run", Settings(rank=1), max_user_id=None, max_iterations=1, strict=strict
+    )
+    assert rows_of(read_flat_files(spark, store.root, strict=strict)) == [(1, 7, 2), (2, 7, 3)]
+    assert (loaded.read("ratings").count(), loaded.notes["n_rejected"], trained.shape.n_ratings) == (2, 0, 2)
+
+
+def test_a_missing_path_and_a_folder_around_an_output_folder_are_refused(spark, store, tmp_path):
+    files = deliver(tmp_path / "in", TWO_FILES)
+    conversion.convert_blocked_files(files, store)
+    with pytest.raises(FileNotFoundError, match="absent"):
+        conversion.load_flat_files([files, f"{tmp_path}/absent"], store)
+    with pytest.raises(ValueError, match="name the output folder"):
+        conversion.load_flat_files(str(tmp_path), store)
+
+
+def test_bad_headers_are_set_aside_and_fail_a_strict_job(store, tmp_path, caplog):
+    files = deliver(tmp_path / "in", {"a.txt": "3:\n1,5\nitem 4:\n6,1,2024:\n"})
+    with pytest.raises(Exception, match="bad_header in a.txt, line 3"):
+        conversion.convert_blocked_files(files, store, strict=True, naming=Naming.NAME)
+    conversion.convert_blocked_files(files, store)
+    assert [(row["line_no"], row["reason"]) for row in current_rejects(store)] == [(3, "bad_header"), (4, "bad_header")]
+    assert current_ratings(store) == [(1, 3, 5)] and "Rejected 2 lines" in caplog.text
+
+
+def test_empty_files_are_finished_and_hidden_ones_reported(store, tmp_path, caplog):
+    files = {"a.txt": "x:\n3:\n1,5\n", "empty.txt": "", "_b.txt": "4:\n1,5\n", "_SUCCESS": ""}
+    landing = deliver(tmp_path / "in", files)
+    assert [conversion.convert_new_files(landing, store) for _ in range(2)] == [2, 0]
+    summary = rows_of(conversion.summarise_converted_files(store.current()))
+    assert summary == [("a.txt", 3, 1, 5, 0), ("empty.txt", 0, 0, 0, 0)]
+    assert sorted(store.current().notes["skipped_files"]) == [["_b.txt", "hidden"], ["empty.txt", "empty"]]
+    assert "_b.txt is hidden" in caplog.text
+
+
+def test_conversion_shuffles_only_a_summary_per_split(spark, store, tmp_path):
+    files = deliver(tmp_path / "in", {"a.txt": "7:\n" + "".join(f"{user},3\n" for user in range(30_000))})
+    small = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    with scoped_settings(spark, small), measured(spark) as traffic:
+        conversion.convert_blocked_files(files, store)
+    assert traffic.shuffled_rows < 100 and current_ratings(store) == [(user, 7, 3) for user in range(30_000)]
+
+
+def test_training_from_several_paths_sets_bad_lines_aside_and_accounts_for_every_file(spark, tmp_path):
+    one = deliver(tmp_path / "one", {"a.csv": "user,item,rating\n1,7,4\n\n2,7,1\n", "empty.csv": ""})
+    two = deliver(tmp_path / "two", {"b.csv": "1,8,5\r\n", "unnamed.csv": "9,9,9\n"})
+    arguments = spark, [one, f"{two}/b.csv"], f"{tmp_path}/run", Settings(rank=2)
+    with pytest.raises(Exception, match="bad_user in a.csv, line 1"):
+        train_from_files(*arguments, max_user_id=None, max_iterations=2, strict=True, naming=Naming.NAME)
+    result = train_from_files(*arguments, max_user_id=None, max_iterations=2, naming=Naming.NAME)
+
+    rows = [(1, 7, 4), (2, 7, 1), (1, 8, 5)]
+    expected = plain.train(rows, 2, rank=2)
+    squares = plain.errors(rows, expected[-1].users, expected[-1].items) ** 2
+    assert [step.cost for step in result.history] == pytest.approx([state.cost for state in expected])
+    assert rows_of(account_for_files(Store(spark, f"{tmp_path}/run/input").current(), result.model)) == [
+        ("a.csv", 2, pytest.approx(squares[:2].sum()), 2, 3),
+        ("b.csv", 1, pytest.approx(squares[2]), 0, None),
+        ("empty.csv", 0, 0, 0, None),
+    ]
