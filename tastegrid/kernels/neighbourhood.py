@@ -81,6 +81,18 @@ class Neighbourhood:
                 yield stack, fitted, ridge.solve_penalised(gram, stack.design.mT, reg).mT
 
 
+def moment_changes(terms: pa.RecordBatch, rank: int) -> pa.Table:
+    """What each ``id``'s moments gain when vectors change from ``before`` to ``after``. Rows are ordered by id."""
+    ids, firsts = np.unique(arrow.values(terms, "id"), return_index=True)
+    ratings, weights, upper = arrow.values(terms, "rating"), arrow.values(terms, "weight"), np.triu_indices(rank)
+    changes = np.zeros((len(ids), n_moments(rank)))
+    for sign, vectors in ((-1, arrow.matrix(terms, "before", rank)), (1, arrow.matrix(terms, "after", rank))):
+        for change, rows in zip(changes, map(slice, firsts, [*firsts[1:], None])):
+            weighted = sign * weights[rows] * vectors[rows].T
+            change += np.append((weighted @ vectors[rows])[upper], weighted @ ratings[rows])
+    return pa.table({"id": ids, "moments": arrow.vector_column(changes)})
+
+
 def n_moments(rank: int) -> int:
     """The length of one id's moments."""
     return rank * (rank + 1) // 2 + rank

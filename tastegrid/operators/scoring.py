@@ -7,10 +7,15 @@ from tastegrid.functions.vectors import dot, squared_length
 from tastegrid.model import SIDES, FactorModel
 from tastegrid.operators.ratings import PAIR, complete
 from tastegrid.plans.ordering import number_within
-from tastegrid.plans.skew import lookup
+from tastegrid.plans.skew import having_key_in, lookup
 from tastegrid.session import union_all
 
 
+def narrowed_to(pairs: DataFrame, model: FactorModel) -> FactorModel:
+    """The part of a model that pairs name. For few pairs, which must be cheap to count, the rest is not shuffled."""
+    return FactorModel(*(having_key_in(model.table(side), pairs, side.key) for side in SIDES), model.rank)
+
+
 def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "left") -> DataFrame:
     """Add each row's usable ``user_vector`` and ``item_vector`` and their dot product, ``prediction``.
 

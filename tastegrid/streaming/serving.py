@@ -1,14 +1,18 @@
-"""Streams that apply a fixed model to arriving requests and ratings."""
+"""Streams that apply a fixed model to arriving requests and ratings. A batch moves only the vectors it names."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegrid.model import FactorModel
+from tastegrid.model import RATING_COLUMNS, FactorModel
 from tastegrid.operators.ratings import PAIR
-from tastegrid.operators.scoring import residuals, with_vectors
+from tastegrid.operators.scoring import narrowed_to, residuals, with_vectors
+from tastegrid.plans.lineage import checkpoint
+from tastegrid.plans.salting import salted_join
+from tastegrid.session import union_all
 from tastegrid.sources.store import Draft
 from tastegrid.streaming.feed import first_deliveries
+from tastegrid.streaming.ledger import Ledger
 from tastegrid.streaming.sink import Sink
 
 ANSWERS = "answers"
@@ -26,7 +30,8 @@ def answer_requests(requests: DataFrame, model: FactorModel, sink: Sink) -> Stre
     )
 
     def answer(batch: DataFrame) -> DataFrame:
-        return with_vectors(batch, model).select("request_id", status.alias("status"), "prediction")
+        batch = checkpoint(batch)
+        return with_vectors(batch, narrowed_to(batch, model)).select("request_id", status.alias("status"), "prediction")
 
     return sink.append(requests, ANSWERS, answer)
 
@@ -41,7 +46,8 @@ def keep_daily_error(feed: DataFrame, model: FactorModel, sink: Sink) -> Streami
     }
 
     def update(version: Draft, batch: DataFrame) -> None:
-        scored = residuals(batch, model, "left")
+        batch = checkpoint(batch)
+        scored = residuals(batch, narrowed_to(batch, model), "left")
         rows = scored.selectExpr(
             "date(received_at) AS received_on", *(f"{term} AS {name}" for name, term in terms.items())
         )
@@ -57,15 +63,28 @@ def keep_daily_error(feed: DataFrame, model: FactorModel, sink: Sink) -> Streami
 def match_outcomes(requests: DataFrame, feed: DataFrame, model: FactorModel, sink: Sink) -> StreamingQuery:
     """Append to ``outcomes`` each request with every rating of its pair that arrives within 24 hours of it.
 
-    The day of arrival is part of the join key, so a pair that is asked for again and again is spread over
-    its days instead of being compared with its whole past.
+    Both inputs are kept by day, and a batch reads only the days that it touches. Its requests meet all events, and
+    its events the earlier requests. A pair with very many stored rows is split over tasks.
     """
     asked_on = F.col("requested_at").cast("date")
     waiting = requests.dropna(subset=PAIR).withColumn("day", F.explode(F.array(asked_on, F.date_add(asked_on, 1))))
-    events = first_deliveries(feed).drop("rated_at").withColumn("day", F.col("received_at").cast("date"))
+    events = first_deliveries(feed).selectExpr("event_id", *RATING_COLUMNS, "received_at", "date(received_at) AS day")
     in_time = F.col("received_at").between(F.col("requested_at"), F.col("requested_at") + F.expr("INTERVAL 24 HOURS"))
 
-    def score(matches: DataFrame) -> DataFrame:
-        return residuals(matches, model, "left").select("request_id", "event_id", "rating", "prediction", "residual")
-
-    return sink.append(waiting.join(events, [*PAIR, "day"]).where(in_time), OUTCOMES, score)
+    def update(version: Draft, batch: DataFrame) -> None:
+        batch = checkpoint(batch)
+        asked = batch.where(F.isnull("event_id")).select(*waiting.columns, F.lit(version.number).alias("added_in"))
+        rated = batch.where(F.isnotnull("event_id")).select(*events.columns)
+        all_asked, all_rated = Ledger(version, "requests", "day"), Ledger(version, "events", "day")
+        all_asked.add(asked)
+        all_rated.add(rated)
+        asked_earlier = all_asked.rows_for(rated).where(F.col("added_in") < version.number)
+        pairings = [
+            salted_join(all_rated.rows_for(asked), asked, [*PAIR, "day"], "event_id"),
+            salted_join(asked_earlier, rated, [*PAIR, "day"], "request_id"),
+        ]
+        matches = checkpoint(union_all(pairings).where(in_time))
+        scored = residuals(matches, narrowed_to(matches, model), "left")
+        version.append(OUTCOMES, scored.select("request_id", "event_id", "rating", "prediction", "residual"))
+
+    return sink.each_batch(union_all([waiting, events]), update)

@@ -1,28 +1,33 @@
-"""Streams that keep vectors fitted to the ratings as they arrive.
+"""Streams that keep vectors exactly fitted to the ratings as they arrive.
 
-Both keep every event in the table ``events``. The ids that a micro-batch touches are solved again over
-all their ratings, which takes a few bytes per rating instead of a Gram matrix of state per id.
+Every id that a micro-batch touches is solved again. An id with few ratings is solved from its own part of the
+history, at a few bytes per rating. One with many is solved from running sums, its normal equations, so its long
+history is read only once.
 """
 
-import math
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegrid.functions.vectors import seeded_vector
-from tastegrid.model import ITEM_SEED, ITEMS, RANK, RATING_COLUMNS, SIDES, START_RANGE, USERS, FactorModel, Side
-from tastegrid.operators.ratings import combine
-from tastegrid.operators.solving import refit
+from tastegrid.functions.vectors import is_usable, seeded_vector
+from tastegrid.kernels.neighbourhood import moment_changes
+from tastegrid.model import ITEM_SEED, ITEMS, RANK, SIDES, START_RANGE, USERS, Side
+from tastegrid.operators.ratings import complete
+from tastegrid.operators.solving import add_equations, solve_equations, solve_side
 from tastegrid.plans.lineage import checkpoint
-from tastegrid.plans.skew import having_key_in
-from tastegrid.sources.models import load_model
+from tastegrid.plans.neighbourhoods import merged_ratings
+from tastegrid.plans.sizing import HEAVY_RATINGS
+from tastegrid.plans.skew import having_key_in, lookup
+from tastegrid.plans.tasks import apply_to_batches
+from tastegrid.session import map_concurrently, union_all
 from tastegrid.sources.store import Draft
 from tastegrid.streaming.feed import first_deliveries
+from tastegrid.streaming.ledger import Ledger
 from tastegrid.streaming.sink import Sink
 
-EVENTS = "events"
-
 
 def keep_user_vectors(
     feed: DataFrame, item_vectors: DataFrame, sink: Sink, reg: float, rank: int = RANK
@@ -30,49 +35,121 @@ def keep_user_vectors(
     """Keep ``user_factors`` fitted to each user's streamed ratings so far, with the item vectors held fixed."""
 
     def update(version: Draft, batch: DataFrame) -> None:
-        arrived = version.append(EVENTS, batch)
-        version.upsert(USERS.table, refit(version.read(EVENTS), arrived, USERS, item_vectors, reg, rank), [USERS.key])
+        arrived, users = checkpoint(batch), RunningFit(version, USERS, reg, rank, neighbours_move=False)
+        users.history.add(arrived)
+        version.upsert(USERS.table, users.refit(arrived, item_vectors), [USERS.key])
 
-    return sink.each_batch(_events(feed), update)
+    return sink.each_batch(_ratings(first_deliveries(feed)), update)
 
 
-def train_online(feed: DataFrame, ratings: DataFrame, sink: Sink, reg: float, growth: float = 0.01) -> StreamingQuery:
+def train_online(feed: DataFrame, ratings: DataFrame, sink: Sink, reg: float) -> StreamingQuery:
     """Go on training the model that is stored in the sink's folder, publishing a version per micro-batch.
 
-    Each batch is one iteration of alternating least squares for the users and then the items that it touches,
-    over ``ratings`` and all events so far. An id is solved again each time its number of ratings has grown
-    by the share ``growth``: with few ratings after every new one, but as a hit not for each of its millions.
-    Both vector tables and the events change in the same version.
+    Each batch is one iteration of alternating least squares for all users and then all items that it touches,
+    over ``ratings`` and the events so far. Only the first batch reads ``ratings``. An item without a usable
+    vector starts from a seeded one. Both vector tables and the history change in the same version.
     """
 
     def update(version: Draft, batch: DataFrame) -> None:
-        arrived = version.append(EVENTS, batch)
-        history = combine({"table": ratings, "feed": version.read(EVENTS)})
-        for side in SIDES:
-            model = load_model(version)
-            fixed = _with_new_items(model, arrived) if side == USERS else model.users
-            due = _due_for_refit(history, arrived, model, side, growth)
-            version.upsert(side.table, refit(history, due, side, fixed, reg, model.rank), [side.key])
+        arrived, rank = checkpoint(batch), version.notes["rank"]
+        users, items = fits = [RunningFit(version, side, reg, rank, neighbours_move=True) for side in SIDES]
+        unrecorded = arrived if users.history.exists() else arrived.union(_ratings(ratings))
+        map_concurrently(arrived.sparkSession, lambda fit: fit.history.add(unrecorded), fits)
 
-    return sink.each_batch(_events(feed), update)
+        def move(side: Side, vectors: DataFrame, dependent: RunningFit) -> None:
+            before = version.read(side.table)
+            dependent.follow(before, version.upsert(side.table, vectors, [side.key]))
 
+        known = having_key_in(version.read(ITEMS.table).where(is_usable("features", rank)), arrived, ITEMS.key)
+        new = checkpoint(arrived.select(ITEMS.key).distinct().join(known, ITEMS.key, "left_anti"))
+        if not new.isEmpty():
+            seeded = seeded_vector(ITEM_SEED, F.col(ITEMS.key), rank, START_RANGE)
+            move(ITEMS, new.withColumn("features", seeded), users)
+        move(USERS, users.refit(arrived, version.read(ITEMS.table)), items)
+        move(ITEMS, items.refit(arrived, version.read(USERS.table)), users)
 
-def _due_for_refit(history: DataFrame, arrived: DataFrame, model: FactorModel, side: Side, growth: float) -> DataFrame:
-    """The arrived ids that lack a usable vector, or whose number of ratings has passed a power of ``1 + growth``."""
-    totals = having_key_in(history, arrived, side.key).groupBy(side.key).agg(F.count("*").alias("total"))
-    ids = arrived.groupBy(side.key).agg(F.count("*").alias("new")).join(totals, side.key)
-    ids = ids.join(model.usable(side).select(side.key, F.lit(True).alias("fitted")), side.key, "left")
-    now, before = (F.floor(F.log1p(count) / math.log1p(growth)) for count in (F.col("total"), F.expr("total - new")))
-    return checkpoint(ids.where(F.isnull("fitted") | (now > before)).select(side.key))
+    return sink.each_batch(_ratings(first_deliveries(feed)), update)
 
 
-def _events(feed: DataFrame) -> DataFrame:
-    return first_deliveries(feed).select("event_id", *RATING_COLUMNS)
+@dataclass(frozen=True)
+class RunningFit:
+    """The tables from which a stream solves the ids of one side.
 
+    ``<side>_history`` has all ratings by id, and ``<side>_sums`` the normal equations of the ids that have many.
+    If the ``neighbours_move``, ``<side>_terms`` has the merged ratings behind those sums by neighbour, so that
+    a neighbour's new vector can be put in the place of its old one.
+    """
 
-def _with_new_items(model: FactorModel, arrived: DataFrame) -> DataFrame:
-    """The usable item vectors, and a seeded one for each arrived item that has none."""
-    known = model.usable(ITEMS)
-    new = arrived.select(ITEMS.key).distinct().join(known, ITEMS.key, "left_anti")
-    seeded = seeded_vector(ITEM_SEED, F.col(ITEMS.key), model.rank, START_RANGE)
-    return known.unionByName(new.withColumn("features", seeded))
+    version: Draft
+    side: Side
+    reg: float
+    rank: int
+    neighbours_move: bool
+
+    @property
+    def history(self) -> Ledger:
+        return Ledger(self.version, f"{self.side.name}_history", self.side.key)
+
+    @property
+    def _terms(self) -> Ledger:
+        return Ledger(self.version, f"{self.side.name}_terms", self.side.other_key)
+
+    @property
+    def _sums(self) -> str:
+        return f"{self.side.name}_sums"
+
+    def refit(self, arrived: DataFrame, fixed: DataFrame) -> DataFrame:
+        """The vectors of the ids of the arrived ratings, which the history already holds."""
+        key, ids, to_sum = self.side.key, arrived.select(self.side.key).distinct(), []
+        if self._sums in self.version.tables:
+            summed = checkpoint(having_key_in(self.version.read(self._sums).select("id").toDF(key), arrived, key))
+            ids, to_sum = ids.join(summed, key, "left_anti"), [having_key_in(arrived, summed, key)]
+        rows = checkpoint(self.history.rows_for(checkpoint(ids)))
+        grown = checkpoint(rows.groupBy(key).count().where(F.col("count") > HEAVY_RATINGS.of(rows)).select(key))
+        if not grown.isEmpty():
+            rows, to_sum = checkpoint(lookup(rows, grown, key, "left_anti")), [*to_sum, having_key_in(rows, grown, key)]
+
+        solved = solve_side(rows, self.side, having_key_in(fixed, rows, self.side.other_key), self.reg, self.rank)
+        if not to_sum:
+            return solved
+        terms = checkpoint(merged_ratings(union_all(to_sum)).drop("scatter"))
+        if self.neighbours_move:
+            self._terms.add(terms)
+        sums = self._add(self._changes(terms, fixed.limit(0), fixed))
+        return solved.union(solve_equations(sums, self.reg, self.rank))
+
+    def follow(self, before: DataFrame, moved: DataFrame) -> None:
+        """Correct the sums for neighbours that have ``moved`` away from their vectors in the table ``before``."""
+        if self._terms.exists():
+            terms = checkpoint(self._terms.rows_for(moved))
+            if not terms.isEmpty():
+                self._add(self._changes(terms, before, moved))
+
+    def _changes(self, terms: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Partial sums of what merged ratings gain when their neighbours move. A missing vector counts as zero."""
+        other, rank = self.side.other_key, self.rank
+        tables = {"before": before, "after": after}
+        usable = union_all(
+            table.where(is_usable("features", rank)).select(other, F.col("features").alias(name))
+            for name, table in tables.items()
+        )
+        both = having_key_in(usable, terms, other).groupBy(other).agg(*(F.max(name).alias(name) for name in tables))
+        rows = lookup(terms, both, other).select(
+            F.col(self.side.key).alias("id"),
+            "rating",
+            "weight",
+            *(F.coalesce(name, F.array_repeat(F.lit(0.0), rank)).alias(name) for name in tables),
+        )
+        task = partial(moment_changes, rank=rank)
+        return apply_to_batches(rows.sortWithinPartitions("id"), task, "id bigint, moments array<double>")
+
+    def _add(self, changes: DataFrame) -> DataFrame:
+        """Add to the stored sums, and return those that changed."""
+        changes = checkpoint(changes)
+        if self._sums in self.version.tables:
+            changes = changes.unionByName(having_key_in(self.version.read(self._sums), changes, "id"))
+        return self.version.upsert(self._sums, add_equations(changes), ["id"])
+
+
+def _ratings(rows: DataFrame) -> DataFrame:
+    return complete(rows).selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
