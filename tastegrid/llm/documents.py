@@ -40,12 +40,15 @@ def spaced_words() -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(SPACED_WORD), 0)
 
 
-def plain_words() -> Column:
-    """The runs of digits, ASCII letters and non-ASCII characters, with A to Z and nothing else in lower case."""
-    text = whole_text()
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z, and nothing else, in lower case."""
     is_ascii = F.length(text) == F.octet_length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
-    return F.regexp_extract_all(lowered, F.lit(f"[^{SEPARATORS}]+"), 0)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
+
+
+def plain_words() -> Column:
+    """The runs of digits, ASCII letters and non-ASCII characters, with A to Z in lower case."""
+    return F.regexp_extract_all(lower_ascii(whole_text()), F.lit(f"[^{SEPARATORS}]+"), 0)
 
 
 def word_places(docs: DataFrame) -> DataFrame:
@@ -90,3 +93,16 @@ def map_texts(function: Callable[[Iterator[bytes]], Iterable], texts: Column | s
         return pa.array(list(function(text.as_py() or b"" for text in batch)), arrow_type)
 
     return on_texts(F.coalesce(texts).cast("string").cast("binary"))
+
+
+def map_rows(function: Callable[..., object], result_type: str, *columns: Column | str) -> Column:
+    """Apply a function to the values of a few narrow columns, which travel in Arrow batches."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    @F.arrow_udf(spark_type)
+    def on_rows(rows: pa.Array) -> pa.Array:
+        settle_worker()
+        return pa.array(list(map(function, *(column.to_pylist() for column in rows.flatten()))), arrow_type)
+
+    return on_rows(F.struct(*columns))

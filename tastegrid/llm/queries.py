@@ -15,11 +15,12 @@ from tastegrid.llm.licenses import scan_licenses
 from tastegrid.llm.mixing import Mixture, plan_mix, repeating_weights
 from tastegrid.llm.pii import describe_spans, find_personal_data, fit_span_model, label_by_patterns
 from tastegrid.llm.pii_patterns import FORMS
-from tastegrid.llm.segmentation import fit_segmenter
+from tastegrid.llm.segmentation import count_words
 from tastegrid.llm.sharding import assign_shards, stored_bytes
 from tastegrid.llm.simhash import near_duplicate_groups
 from tastegrid.llm.substring_dedup import remove_repeats
 from tastegrid.llm.toxicity import fit_lexicon, score_toxicity
+from tastegrid.plans.lineage import checkpoint
 
 N_SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -106,9 +107,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page. Words are learned from the pages' text, and labels from abuse words."""
     pages = read_table(spark, data_dir, "pages")
-    segmenter = fit_segmenter(pages.select(urls.visible_text("html").alias("text")), named=urls.ABUSE_WORDS)
-    model = urls.fit_url_model(urls.label_by_host_words(pages, segmenter), segmenter)
-    judged = urls.judge_urls(pages.select("page_id", "url"), model, URL_RULES)
+    word_counts = count_words(pages.select(urls.visible_text("html").alias("text")), named=urls.ABUSE_WORDS)
+    parsed = checkpoint(urls.parse_urls(pages.select("page_id", "url"), word_counts, spread_by="page_id"))
+    judged = urls.judge_urls(parsed, urls.fit_url_model(urls.label_by_host_words(parsed)), URL_RULES)
     host_words = F.array_join("host_words", " ").alias("host_words")
     return judged.select("page_id", "host", "path", "rule", "verdict", "score", host_words)
 

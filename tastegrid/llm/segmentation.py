@@ -1,22 +1,32 @@
-"""Splitting run-together names such as "cheappills" into words, by Viterbi search under a unigram model."""
+"""Splitting run-together names such as "cheappills" into words, by Viterbi search under a unigram model.
+
+The model is a table of word counts of any size. Each name is joined to the words that occur inside it, so no
+task needs the whole vocabulary.
+"""
 
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY_SIZE = 200_000
+from tastegrid.llm.documents import map_rows
+from tastegrid.plans.lineage import checkpoint
+from tastegrid.plans.salting import salted_join
+from tastegrid.session import small_table
+
 MAX_WORD_LETTERS = 24
+_LETTERS = re.compile(r"[^\W\d_]+")
 # The share of all words that is assumed at least for a word which the caller names.
 _NAMED_WORD_SHARE = 1e-5
 
 
-class Segmenter:
-    """A unigram model of words. An unknown word is as likely as one seen once, and ten times less per letter."""
+class Unigrams:
+    """Word probabilities. An unknown word is as likely as one seen once, and ten times less for each letter."""
 
     def __init__(self, counts: Mapping[str, float], total: float) -> None:
-        self._log_total = math.log(max(total, sum(counts.values()), 2))
+        self._log_total = math.log(max(total, 2))
         self._costs = {word: self._log_total - math.log(count) for word, count in counts.items()}
 
     def cost(self, word: str) -> float:
@@ -24,30 +34,49 @@ class Segmenter:
         known = self._costs.get(word)
         return self._log_total + len(word) * math.log(10) if known is None else known
 
-    def split(self, name: str) -> list[str]:
-        """The likeliest words that spell the name. A longer last word wins a tie."""
+    def split(self, letters: str) -> list[str]:
+        """The likeliest words that spell the letters. A longer last word wins a tie."""
         best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
+        for end in range(1, len(letters) + 1):
             starts = range(max(end - MAX_WORD_LETTERS, 0), end)
-            best.append(min((best[start][0] + self.cost(name[start:end]), start) for start in starts))
-        words, end = [], len(name)
+            best.append(min((best[start][0] + self.cost(letters[start:end]), start) for start in starts))
+        words, end = [], len(letters)
         while end:
-            words.append(name[best[end][1] : end])
+            words.append(letters[best[end][1] : end])
             end = best[end][1]
         return words[::-1]
 
 
-def fit_segmenter(texts: DataFrame, named: Iterable[str] = (), vocabulary_size: int = VOCABULARY_SIZE) -> Segmenter:
-    """Count the ASCII words in all of the column ``text``; the model knows the commonest and the ``named`` ones.
+def count_words(texts: DataFrame, named: Collection[str] = ()) -> DataFrame:
+    """Each lower-case ASCII ``word`` of the column ``text`` with its ``count``. Null and empty texts add nothing.
 
-    Null and empty texts add nothing, and words that are equally common are taken in alphabetical order.
+    The ``named`` words count as fairly common even if the texts lack them.
     """
     pattern = F.lit(rf"(?<!\p{{L}})[A-Za-z]{{1,{MAX_WORD_LETTERS}}}+(?!\p{{L}})")
     words = texts.select(F.explode(F.regexp_extract_all("text", pattern, 0)).alias("word"))
-    counted = words.select(F.lower("word").alias("word")).rollup("word").count()
-    commonest = counted.orderBy(F.desc("count"), "word").limit(vocabulary_size + 1).toArrow().to_pydict()
-    counts = dict(zip(commonest["word"], commonest["count"], strict=True))
-    total = counts.pop(None, 0)
-    for word in named:
-        counts[word] = max(counts.get(word, 1), total * _NAMED_WORD_SHARE)
-    return Segmenter(counts, total)
+    seen = checkpoint(words.groupBy(F.lower("word").alias("word")).count())
+    assumed = math.ceil((seen.agg(F.sum("count")).first()[0] or 1) * _NAMED_WORD_SHARE)
+    given = small_table(texts.sparkSession, [(word, assumed) for word in set(named)], "word string, count bigint")
+    is_named = F.col("word").isin(sorted(named))
+    return seen.where(~is_named).union(seen.where(is_named).union(given).groupBy("word").max("count"))
+
+
+def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """Each distinct non-null ``name`` with its ``words``. Anything but a letter parts words and is dropped."""
+    total = word_counts.agg(F.sum("count")).first()[0] or 0
+
+    def segment(name: str, known: list[dict]) -> list[str]:
+        model = Unigrams({entry["word"]: entry["count"] for entry in known}, total)
+        return [word for letters in _LETTERS.findall(name) for word in model.split(letters)]
+
+    names = checkpoint(names.select("name").distinct()).withColumn("key", F.xxhash64("name"))
+    pieces = checkpoint(names.select("key", F.explode(map_rows(_substrings, "array<string>", "name")).alias("word")))
+    by_name = salted_join(pieces, word_counts, ["word"], "key").groupBy("key")
+    known = by_name.agg(F.collect_list(F.struct("word", "count")).alias("known"))
+    words = map_rows(segment, "array<string>", "name", F.coalesce("known", F.array())).alias("words")
+    return names.join(known, "key", "left").select("name", words)
+
+
+def _substrings(name: str) -> list[str]:
+    openings = {run[start : start + MAX_WORD_LETTERS] for run in _LETTERS.findall(name) for start in range(len(run))}
+    return sorted({opening[: length + 1] for opening in openings for length in range(len(opening))})

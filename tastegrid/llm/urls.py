@@ -1,25 +1,22 @@
 """Judging web pages by their address: explicit rules first, then naive Bayes on the words of host and path.
 
-The host stands after the first "://" up to "/", "?" or "#", with A to Z in lower case, and the path follows up to
-"?" or "#". Both are empty for a null address and for one without "://". The models have a fixed greatest size
-and travel with the tasks, so pages are judged where they lie.
+:func:`parse_urls` segments every distinct host once. The other functions take its result.
 """
 
 import math
-import re
-import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.documents import map_texts, with_fields
-from tastegrid.llm.segmentation import Segmenter
+from tastegrid.llm.documents import lower_ascii, map_rows, with_fields
+from tastegrid.llm.segmentation import segment_names
+from tastegrid.plans.salting import salted_join
+from tastegrid.session import spare_name
 
 ALLOW, BLOCK = "allow", "block"
 # Words that mark the hosts of gambling, adult, pharmacy, piracy, advertising and spam sites.
@@ -28,13 +25,11 @@ ABUSE_WORDS = frozenset(
     "roulette slots spam viagra warez xxx".split()
 )
 
-_ADDRESS = re.compile(rb"://([^/?#]*)([^?#]*)")
-_LETTERS = re.compile(r"[^\W\d_]+")
+_ADDRESS = "://([^/?#]*)([^?#]*)"
 # Tokens are hashed into this many features, which bounds the model without leaving any token out.
 _FEATURES = 1 << 18
 # The weight of the pooled token distribution in that of each class.
 _SMOOTHING = 0.05
-_CACHED_NAMES = 100_000
 
 
 class Rule(NamedTuple):
@@ -67,27 +62,15 @@ class RuleBook:
         return max(fitting, key=lambda rule: (len(str(rule)), len(rule.host), rule.verdict == BLOCK), default=None)
 
 
-class Address(NamedTuple):
-    host: str
-    path: str
-    host_words: list[str]
-
-    def features(self) -> list[int]:
-        """A feature number for each word of the host and each run of letters in the path."""
-        tokens = [*self.host_words, *(f"/{word}" for word in _LETTERS.findall(self.path.lower()))]
-        return [zlib.crc32(token.encode()) % _FEATURES for token in tokens]
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """Multinomial naive Bayes: the log odds of a block are ``prior`` plus the ``weights`` of the features."""
 
-    segmenter: Segmenter
     prior: float
     weights: np.ndarray
 
-    def block_chance(self, address: Address) -> float:
-        return 0.5 + 0.5 * math.tanh((self.prior + self.weights[address.features()].sum()) / 2)
+    def block_chance(self, features: list[int]) -> float:
+        return 0.5 + 0.5 * math.tanh((self.prior + self.weights[features].sum()) / 2)
 
 
 def visible_text(html: Column | str) -> Column:
@@ -95,65 +78,67 @@ def visible_text(html: Column | str) -> Column:
     return F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>", " ")
 
 
-def label_by_host_words(pages: DataFrame, segmenter: Segmenter, words: Iterable[str] = ABUSE_WORDS) -> DataFrame:
-    """Labels for want of reviewed ones: each ``url``, ``blocked`` if its segmented host has one of the words."""
-    words = frozenset(words)
+def parse_urls(pages: DataFrame, word_counts: DataFrame, spread_by: str = "url") -> DataFrame:
+    """Add the ``host`` and ``path`` of each ``url``, and the likeliest ``host_words`` under the given counts.
+
+    The host stands after the first "://" up to "/", "?" or "#", with A to Z in lower case, and the path follows up
+    to "?" or "#". Both are empty for a null address and for one without "://"; a long one is read whole. Repeated
+    rows get the same result, other columns pass through unless a result has their name, and no rows give no rows.
+    The pages of a hot host are divided among tasks by the column ``spread_by``.
+    """
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _ADDRESS, part) for part in (1, 2))
+    parsed, words = pages.withColumns({"host": lower_ascii(host), "path": path}), spare_name(pages, "words")
+    segmented = segment_names(parsed.select(F.col("host").alias("name")), word_counts).toDF("host", words)
+    joined = salted_join(parsed, segmented, ["host"], spread_by)
+    return joined.withColumn("host_words", F.col(words)).drop(words)
 
-    def label(urls: Iterator[bytes]) -> Iterator[bool]:
-        return (not words.isdisjoint(address.host_words) for address in _parse(urls, segmenter))
 
-    return with_fields(pages.select("url"), F.struct(map_texts(label, "url", "boolean").alias("blocked")))
+def label_by_host_words(parsed: DataFrame, words: Iterable[str] = ABUSE_WORDS) -> DataFrame:
+    """Labels for want of reviewed ones: add ``blocked``, which is true if the host has one of the words."""
+    return parsed.withColumn("blocked", F.arrays_overlap("host_words", F.lit(sorted(words))))
 
 
-def fit_url_model(labelled: DataFrame, segmenter: Segmenter) -> UrlModel:
-    """Count the tokens of all rows of ``url`` and ``blocked``. Repeats count, and a null label does not.
+def fit_url_model(labelled: DataFrame) -> UrlModel:
+    """Count the tokens of all parsed addresses by their label ``blocked``. Repeats count, and a null label does not.
 
     A token that was never seen is no evidence. Without examples of both classes the model blocks nothing.
     """
-
-    def features(urls: Iterator[bytes]) -> Iterator[list[int]]:
-        # The extra feature counts the addresses themselves.
-        return ([*address.features(), _FEATURES] for address in _parse(urls, segmenter))
-
-    examples = labelled.where("blocked IS NOT NULL")
-    tokens = examples.select(F.col("blocked").cast("int"), F.explode(map_texts(features, "url", "array<int>")))
-    classes, numbers, totals = (column.to_numpy() for column in tokens.groupBy(*tokens.columns).count().toArrow())
+    # The extra feature counts the addresses themselves.
+    features = F.explode(F.array_append(_features(), _FEATURES)).alias("feature")
+    tokens = labelled.where("blocked IS NOT NULL").select(F.col("blocked").cast("int"), features)
+    classes, numbers, totals = (column.to_numpy() for column in tokens.groupBy("blocked", "feature").count().toArrow())
     counts = np.zeros((2, _FEATURES + 1))
     counts[classes, numbers] = totals
     counts, n_examples, weights = counts[:, :-1], counts[:, -1], np.zeros(_FEATURES, np.float32)
     if not counts.any(axis=1).all():
-        return UrlModel(segmenter, -math.inf, weights)
+        return UrlModel(-math.inf, weights)
 
     # Adding a constant to the counts would make every rare token evidence for the smaller class.
     seen = counts.any(axis=0)
     own, pooled = counts[:, seen] / counts.sum(axis=1, keepdims=True), counts[:, seen].sum(axis=0) / counts.sum()
     allowed, blocked = np.log((1 - _SMOOTHING) * own + _SMOOTHING * pooled)
     weights[seen] = blocked - allowed
-    return UrlModel(segmenter, math.log(n_examples[1] / n_examples[0]), weights)
+    return UrlModel(math.log(n_examples[1] / n_examples[0]), weights)
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
-    """Add ``host``, ``path``, ``host_words``, the model's ``score``, the fitting ``rule`` and the ``verdict``.
+def judge_urls(parsed: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
+    """Add the model's ``score``, the fitting ``rule`` and the ``verdict`` to parsed addresses.
 
     The verdict is that of the rule, and without one a block if the score is above ``threshold``. A null or
-    malformed ``url`` has no tokens and scores the prior; a long one is read whole. Repeated rows get the same
-    result, columns with these names are replaced, and no rows give no rows.
+    malformed address has no tokens and scores the prior. Rows and columns are treated as by :func:`parse_urls`.
     """
     book = RuleBook(rules)
 
-    def judge(urls: Iterator[bytes]) -> Iterator[tuple]:
-        for address in _parse(urls, model.segmenter):
-            rule, score = book.match(address.host, address.path), model.block_chance(address)
-            verdict = rule.verdict if rule else BLOCK if score > threshold else ALLOW
-            yield *address, score, rule and str(rule), verdict
+    def judge(host: str, path: str, features: list[int]) -> tuple:
+        rule, score = book.match(host, path), model.block_chance(features)
+        return score, rule and str(rule), rule.verdict if rule else BLOCK if score > threshold else ALLOW
 
-    fields = "host: string, path: string, host_words: array<string>, score: double, rule: string, verdict: string"
-    return with_fields(pages, map_texts(judge, "url", f"struct<{fields}>"))
+    result_type = "struct<score: double, rule: string, verdict: string>"
+    return with_fields(parsed, map_rows(judge, result_type, "host", "path", _features()))
 
 
-def _parse(urls: Iterator[bytes], segmenter: Segmenter) -> Iterator[Address]:
-    split = lru_cache(_CACHED_NAMES)(segmenter.split)
-    for url in urls:
-        parts = _ADDRESS.search(url)
-        host, path = (part.decode(errors="replace") for part in ((parts[1].lower(), parts[2]) if parts else (b"", b"")))
-        yield Address(host, path, [word for name in _LETTERS.findall(host) for word in split(name)])
+def _features() -> Column:
+    """A feature number for each word of the host and each run of letters in the path."""
+    path_words = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), 0)
+    tokens = F.concat("host_words", F.transform(path_words, lambda word: F.concat(F.lit("/"), word)))
+    return F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), _FEATURES).cast("int"))

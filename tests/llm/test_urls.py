@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tastegrid.llm.segmentation import Segmenter, fit_segmenter
+from tastegrid.llm.segmentation import Unigrams, count_words, segment_names
 from tastegrid.llm.urls import (
     ALLOW,
     BLOCK,
@@ -16,19 +16,24 @@ from tastegrid.llm.urls import (
     fit_url_model,
     judge_urls,
     label_by_host_words,
+    parse_urls,
     visible_text,
 )
 from tastegrid.session import small_table
+from tests.compare import rows_of
 from tests.llm.corpus import assert_extras_survive, documents, odd_documents
 
 # All host names here are made up for the tests.
 SHADY, PLAIN = "casino pills bets bonus cheap jackpot".split(), "garden school library river news recipes".split()
 NEUTRAL = "best online my daily example com".split()
-SEGMENTER = Segmenter(dict.fromkeys(SHADY + PLAIN + NEUTRAL, 10), 1000)
 
 
-def labelled(spark, rows):
-    return small_table(spark, rows, "url string, blocked boolean")
+def vocabulary(spark):
+    return small_table(spark, [(word, 10) for word in SHADY + PLAIN + NEUTRAL], "word string, count bigint")
+
+
+def parsed(spark, rows):
+    return parse_urls(small_table(spark, rows, "url string, blocked boolean"), vocabulary(spark)).checkpoint()
 
 
 def all_splits(name):
@@ -37,7 +42,7 @@ def all_splits(name):
 
 @given(st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(1, 50)), st.text("abc", max_size=8))
 def test_viterbi_finds_the_likeliest_split(counts, name):
-    model = Segmenter(counts, 200)
+    model = Unigrams(counts, 200)
     words = model.split(name)
     assert "".join(words) == name
     assert sum(map(model.cost, words)) == pytest.approx(min(sum(map(model.cost, split)) for split in all_splits(name)))
@@ -45,9 +50,12 @@ def test_viterbi_finds_the_likeliest_split(counts, name):
 
 def test_words_are_learned_from_visible_text(spark):
     html = ["<p class='x'>Cross ROADS</p><script>crossr('</p>')</script>", None, "cheap <b>roads</b> éclair <"]
-    model = fit_segmenter(documents(spark, html).select(visible_text("text").alias("text")), named=["ads", "pills"])
-    assert [model.split(name) for name in ("crossroads", "cheappills")] == [["cross", "roads"], ["cheap", "pills"]]
-    assert model.cost("clair") == model.cost("class") > model.cost("cross")
+    counts = count_words(documents(spark, html).select(visible_text("text").alias("text")), ["ads", "pills", "roads"])
+    assert rows_of(counts) == [("ads", 1), ("cheap", 1), ("cross", 1), ("pills", 1), ("roads", 2)]
+    names = small_table(spark, [("crossroads",), ("cheappills4zq.ads",), ("",)] * 2, "name string")
+    assert [words for _, words in rows_of(segment_names(names, counts))] == [
+        [], ["cheap", "pills", "zq", "ads"], ["cross", "roads"],
+    ]
 
 
 @pytest.mark.parametrize(
@@ -71,10 +79,9 @@ def test_a_block_wins_a_tie():
 
 
 def test_score_follows_bayes_rule(spark):
-    rows = [("x://casino/", True), ("x://garden/", False), ("x://garden.casino/", False), ("x://garden/", None)]
-    model = fit_url_model(labelled(spark, rows), SEGMENTER)
-    odds = 1 / 2 * (0.95 * 1 + 0.05 * 2 / 4) / (0.95 * 1 / 3 + 0.05 * 2 / 4)
-    judged = judge_urls(labelled(spark, [("x://casino/new", None)]), model)
+    rows = [("x://casino/", True), ("x://garden/", False), ("x://garden.casino/", False), ("x://casino/new", None)]
+    pages, odds = parsed(spark, rows), 1 / 2 * (0.95 * 1 + 0.05 * 2 / 4) / (0.95 * 1 / 3 + 0.05 * 2 / 4)
+    judged = judge_urls(pages.where("blocked IS NULL"), fit_url_model(pages))
     assert judged.first().score == pytest.approx(odds / (1 + odds))
 
 
@@ -83,15 +90,15 @@ def test_unseen_run_together_hosts_are_judged_by_their_words(spark):
     topics = [SHADY, PLAIN, PLAIN, PLAIN, PLAIN] * 80
     names = {"".join([rng.choice(NEUTRAL[:4]), *rng.sample(topic, 2)]): topic is SHADY for topic in topics}
     rows = [(f"https://{name}.example.com/{rng.choice(NEUTRAL)}", blocked) for name, blocked in names.items()]
-    judged = judge_urls(labelled(spark, rows[::2]), fit_url_model(labelled(spark, rows[1::2]), SEGMENTER)).collect()
+    judged = judge_urls(parsed(spark, rows[::2]), fit_url_model(parsed(spark, rows[1::2]))).collect()
     assert all((row.verdict == BLOCK) == row.blocked for row in judged)
 
 
 def test_weak_labels_spread_to_the_words_around_an_abuse_word(spark):
     urls = ["x://casinobonus.com/"] * 5 + [f"x://my{word}.com/" for word in PLAIN] * 3
-    labels = label_by_host_words(labelled(spark, [(url, None) for url in urls]), SEGMENTER)
+    labels = label_by_host_words(parsed(spark, [(url, None) for url in urls]))
     assert labels.where("blocked").count() == 5
-    judged = judge_urls(labelled(spark, [("x://bestbonus.com", None)]), fit_url_model(labels, SEGMENTER))
+    judged = judge_urls(parsed(spark, [("x://bestbonus.com", None)]), fit_url_model(labels))
     assert judged.first().verdict == BLOCK
 
 
@@ -103,15 +110,17 @@ def test_addresses_are_cut_at_the_right_places(spark):
         "example.com/path": ("", ""),
         None: ("", ""),
     }
-    untrained = fit_url_model(labelled(spark, []), SEGMENTER)
-    rows = judge_urls(labelled(spark, [(url, None) for url in expected]), untrained).collect()
+    pages = parsed(spark, [(url, None) for url in expected])
+    untrained = fit_url_model(pages)
+    rows = judge_urls(pages, untrained).collect()
     assert {row.url: (row.host, row.path) for row in rows} == expected
     assert untrained.prior == -math.inf and {(row.score, row.rule, row.verdict) for row in rows} == {(0, None, ALLOW)}
 
 
 def test_odd_rows_and_empty_table(spark):
     pages = odd_documents(spark).selectExpr("*", "'x://' || left(text, 20000) || '.com/' AS url")
-    model = fit_url_model(label_by_host_words(pages, SEGMENTER), fit_segmenter(pages.limit(0)))
-    rows = assert_extras_survive(judge_urls(pages, model, [Rule(BLOCK, "com")]), replaced=["score"])
+    odd = parse_urls(pages, vocabulary(spark)).checkpoint()
+    model = fit_url_model(label_by_host_words(odd))
+    rows = assert_extras_survive(judge_urls(odd, model, [Rule(BLOCK, "com")]), replaced=["score"])
     assert sorted(row.verdict for row in rows) == [ALLOW] * 2 + [BLOCK] * 9
-    assert not judge_urls(pages.limit(0), model).collect()
+    assert not judge_urls(parse_urls(pages.limit(0), count_words(pages.limit(0))), model).collect()
