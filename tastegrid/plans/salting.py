@@ -60,15 +60,14 @@ def salted_join(
 def with_group_range(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add the ``lowest`` and ``highest`` value among the rows of the same non-null key, in one shuffle.
 
-    Ordinary keys are read from a window. Hot keys are aggregated first, so their rows need not meet.
+    Ordinary keys are read from a window. Hot keys are aggregated and broadcast, so their rows are not shuffled.
     """
+    ends = {"lowest": F.min(value), "highest": F.max(value)}
+    in_window = {name: end.over(Window.partitionBy(key)) for name, end in ends.items()}
     hot = HotKeys(rows, [key])
-    hot_rows = hot.with_pieces(rows, "_pieces").where("_pieces > 1")
-    hot_ranges = hot_rows.groupBy(key).agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
-    piece = Window.partitionBy(key, "_salt")
-    ranged = hot.spread(rows, value, "_salt").withColumns(
-        {"_lowest": F.min(value).over(piece), "_highest": F.max(value).over(piece)}
-    )
-    return ranged.join(F.broadcast(hot_ranges), key, "left").select(
-        *rows.columns, *(F.coalesce(end, f"_{end}").alias(end) for end in ("lowest", "highest"))
-    )
+    if not hot:
+        return rows.withColumns(in_window)
+    marked = hot.with_pieces(rows, "_pieces")
+    ordinary_rows, hot_rows = (marked.where(f"_pieces {test} 1").drop("_pieces") for test in "=>")
+    hot_ranges = hot_rows.groupBy(key).agg(*(end.alias(name) for name, end in ends.items()))
+    return ordinary_rows.withColumns(in_window).unionByName(hot_rows.join(F.broadcast(hot_ranges), key))
