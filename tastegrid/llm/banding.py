@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tastegrid.kernels.graph import smallest_connected
 from tastegrid.plans.lineage import checkpoint
 from tastegrid.plans.salting import salted_join, with_group_range
-from tastegrid.plans.sizing import Size
+from tastegrid.plans.sizing import Size, shuffle_partitions
 from tastegrid.plans.tasks import apply_to_groups
 
 # Sets on either edge of one tile.
@@ -70,7 +70,7 @@ def similar_links(nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], thr
 
 
 def _stray_links(judged: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    edge = TILE_SETS.of(judged)
+    edge, tile = TILE_SETS.of(judged), ["bucket", "row", "column"]
     counts = judged.groupBy("bucket").agg(F.count_if(~F.col("similar")).alias("strays"), F.count("*").alias("members"))
     grids = counts.where("strays > 0 AND members > 1").selectExpr(
         "bucket", f"ceil(strays / {edge}) AS height", f"ceil(members / {edge}) AS width"
@@ -79,12 +79,13 @@ def _stray_links(judged: DataFrame, sets: DataFrame, threshold: float) -> DataFr
 
     def dealt(rows: DataFrame, own: str, n_own: str, across: str, n_across: str) -> DataFrame:
         places = f"pmod(xxhash64(node), {n_own}) AS {own}", f"explode(sequence(0L, {n_across} - 1)) AS {across}"
-        return rows.selectExpr("bucket", "node", "shingles", *places)
+        # Comparing outweighs the bytes of a tile, so the partitions are not left to be merged by size.
+        return rows.selectExpr("bucket", "node", "shingles", *places).repartition(shuffle_partitions(rows), *tile)
 
     strays = dealt(open_members.where("NOT similar"), "row", "height", "column", "width")
     members = dealt(open_members, "column", "width", "row", "height")
     compare = partial(_compare_tile, threshold=threshold)
-    return apply_to_groups(strays, members, ["bucket", "row", "column"], compare, "one bigint, other bigint")
+    return apply_to_groups(strays, members, tile, compare, "one bigint, other bigint")
 
 
 def _compare_tile(strays: pa.Table, members: pa.Table, threshold: float) -> pa.Table:
