@@ -22,7 +22,7 @@ from tastegrid.llm import shingles
 from tastegrid.llm.banding import similar_links, tune_bands
 from tastegrid.llm.documents import filter_documents, identity, map_texts, with_fields, with_findings
 from tastegrid.plans.components import connected_groups
-from tastegrid.plans.lineage import checkpoint
+from tastegrid.plans.lineage import checkpoint, releasing_shuffles
 from tastegrid.plans.salting import salted_join, with_group_range
 from tastegrid.plans.tasks import apply_to_batches, settle_worker
 from tastegrid.session import spare_name
@@ -64,9 +64,11 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
     ``kind`` is "paragraph" or "passage". Offsets count UTF-8 bytes, and spans may overlap. The occurrence with
     the smallest id and offset stays, in the document ``kept_in``; documents without an id come last. Repeats
-    within a text count too. Repeated rows are one document, and null, empty and short texts have no repeats.
+    within a text count too, however long it is. Repeated rows are one document, and null, empty and short texts
+    have no repeats.
     """
-    occurrences = _occurrences(docs, repeats).distinct()
+    with releasing_shuffles(docs.sparkSession):
+        occurrences = _occurrences(docs, repeats).distinct()
     return occurrences.select("document.doc_id", "kind", "start", "end", "kept_in", "removed")
 
 
@@ -75,12 +77,13 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
     Adds ``has_repeats``, also true where the first occurrence stays, ``removed_bytes``, and the ids of the
     documents that the removed text is ``kept_in``. A text may become empty, and a null one stays null. Repeated
-    rows get the same result, and no rows give no rows.
+    rows get the same result, other columns pass through unless a result has their name, and no rows give no rows.
     """
-    cuts = _occurrences(docs, repeats).groupBy("document").agg(
-        F.sort_array(F.collect_set(F.when(F.col("removed"), F.struct("start", "end")))).alias("spans"),
-        F.sort_array(F.collect_set(F.when(F.col("removed"), F.col("kept_in")))).alias("kept_in"),
-    )
+    lists = {"spans": F.struct("start", "end"), "kept_in": F.col("kept_in")}
+    removed = [F.sort_array(F.collect_set(F.when(F.col("removed"), each))).alias(name) for name, each in lists.items()]
+    with releasing_shuffles(docs.sparkSession):
+        cuts = checkpoint(_occurrences(docs, repeats).groupBy("document").agg(*removed))
+
     name = spare_name(docs, "found")
     found, text = F.col(name), F.col("text").cast("string")
     cut = F.arrow_udf(_cut_spans, "binary")(F.when(F.size(found.spans) > 0, text.cast("binary")), found.spans)
@@ -90,7 +93,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         F.coalesce(F.octet_length(text) - F.octet_length(cut), F.lit(0)).cast("bigint").alias("removed_bytes"),
         F.coalesce(found.kept_in, F.array()).alias("kept_in"),
     )
-    return with_fields(with_findings(docs, checkpoint(cuts), name), result).drop(name)
+    return with_fields(with_findings(docs, cuts, name), result).drop(name)
 
 
 def _occurrences(docs: DataFrame, repeats: Repeats) -> DataFrame:
