@@ -80,7 +80,8 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     sibling = _sibling(spark, frozenset(settings.items()))
     wanted, present = spark.conf.getAll | dict(settings), sibling.conf.getAll
     for name in wanted.keys() | present.keys():
-        if wanted.get(name) != present.get(name) and (spark.conf.isModifiable(name) or not name.startswith("spark.")):
+        is_sparks = name.startswith("spark.") and not name.startswith("spark.tastegrid.")
+        if wanted.get(name) != present.get(name) and (not is_sparks or spark.conf.isModifiable(name)):
             _restore(sibling, name, wanted.get(name))
     return sibling
 
