@@ -127,8 +127,9 @@ def _first_places(docs: DataFrame, paragraphs: DataFrame, repeats: Repeats) -> D
         by_document = nodes.join(wanted, "node", "semi").select("node", "lowest.*").groupBy("document")
         spans = checkpoint(by_document.agg(F.collect_list(F.struct("node", "start", "end")).alias("spans")))
         texts = filter_documents(docs, spans, keep=True).select(identity(), F.col("text").cast("string").cast("binary"))
+        located = texts.dropDuplicates(["document"]).join(spans, "document")
         task = partial(_shingle_sets, width=repeats.shingle_words)
-        return apply_to_batches(texts.join(spans, "document"), task, "node bigint, shingles array<bigint>", 100)
+        return apply_to_batches(located, task, "node bigint, shingles array<bigint>", batch_rows=100)
 
     labels = connected_groups(similar_links(nodes, fetch, repeats.threshold), "one", "other").toDF("node", "label")
     labelled = nodes.join(labels, "node", "left").where("label IS NOT NULL OR lowest != highest")

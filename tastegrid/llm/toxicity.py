@@ -63,8 +63,8 @@ def fit_lexicon(
     """Extend a lexicon by at most ``max_terms`` words that mark toxic texts, and set its threshold.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_examples`` of them are used, chosen by a hash
-    of the id. Labels with a null are skipped, and an id with conflicting labels is toxic. Without examples of
-    both classes the result is ``start``.
+    of the id. Labels with a null are skipped, and an id with conflicting labels is toxic. Of texts that are near
+    copies only the smallest id counts, with each of its rows. Without examples of both classes the result is ``start``.
     """
     examples = _examples(docs, labels, max_examples)
     lexicon = replace(start, weights={**start.weights, **_telling_terms(examples, max_terms)})
