@@ -35,7 +35,7 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The byte offsets at which the words start and end."""
     codes = np.frombuffer(b" " + text + b" ", np.uint8)
     is_space = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]).astype(np.int32)
     return edges[::2], edges[1::2]
 
 

@@ -25,10 +25,14 @@ from tastegrid.plans.components import connected_groups
 from tastegrid.plans.lineage import checkpoint, releasing_shuffles
 from tastegrid.plans.salting import salted_join, with_group_range
 from tastegrid.plans.tasks import apply_to_batches, settle_worker
-from tastegrid.session import spare_name
+from tastegrid.session import spare_name, union_all
 
-_SPANS = "node: array<bigint>, start: array<int>, end: array<int>"
-_SKETCH = f"struct<paragraphs: struct<{_SPANS}, buckets: array<array<bigint>>>, passages: struct<{_SPANS}>>"
+_SPANS = "start: array<int>, end: array<int>"
+_SKETCH = f"""struct<
+    paragraphs: struct<{_SPANS}, node: array<bigint>, buckets: array<array<bigint>>>,
+    passages: struct<{_SPANS}, node: array<bigint>>,
+    echoes: struct<{_SPANS}>
+>"""
 
 
 @dataclass(frozen=True)
@@ -62,10 +66,10 @@ class Repeats:
 def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """A row per occurrence of repeated text: ``doc_id``, ``kind``, ``start``, ``end``, ``kept_in`` and ``removed``.
 
-    ``kind`` is "paragraph" or "passage". Offsets count UTF-8 bytes, and spans may overlap. The occurrence with
-    the smallest id and offset stays, in the document ``kept_in``; documents without an id come last. Repeats
-    within a text count too, however long it is. Repeated rows are one document, and null, empty and short texts
-    have no repeats.
+    ``kind`` is "paragraph", "passage", or "echo" for a passage that stands earlier in the same text. Offsets count
+    UTF-8 bytes, and spans may overlap. The occurrence with the smallest id and offset stays, in the document
+    ``kept_in``; documents without an id come last, and an echo names its own. Texts are read whole. Repeated rows
+    are one document, and null, empty and short texts have no repeats.
     """
     with releasing_shuffles(docs.sparkSession):
         occurrences = _occurrences(docs, repeats).distinct()
@@ -104,11 +108,12 @@ def _occurrences(docs: DataFrame, repeats: Repeats) -> DataFrame:
     paragraphs = _spans(sketches, "paragraphs")
     paragraphs = salted_join(paragraphs.drop("buckets"), _first_places(docs, paragraphs, repeats), ["node"], "place")
 
-    def described(rows: DataFrame, kind: str) -> DataFrame:
-        outcome = "lowest.document.doc_id AS kept_in", "place != lowest AS removed"
+    def described(rows: DataFrame, kind: str, kept_in: str = "lowest", removed: str = "place != lowest") -> DataFrame:
+        outcome = f"{kept_in}.document.doc_id AS kept_in", f"{removed} AS removed"
         return rows.selectExpr("place.*", f"'{kind}' AS kind", *outcome)
 
-    return described(paragraphs, "paragraph").union(described(passages, "passage"))
+    echoes = described(_spans(sketches, "echoes"), "echo", kept_in="place", removed="true")
+    return union_all([described(paragraphs, "paragraph"), described(passages, "passage"), echoes])
 
 
 def _spans(sketches: DataFrame, kind: str) -> DataFrame:
@@ -137,7 +142,7 @@ def _first_places(docs: DataFrame, paragraphs: DataFrame, repeats: Repeats) -> D
     return with_group_range(repeated, "label", "place").select("node", "lowest")
 
 
-def _sketch_texts(texts: Iterator[bytes], repeats: Repeats) -> Iterator[dict | None]:
+def _sketch_texts(texts: Iterator[bytes], repeats: Repeats) -> Iterator[tuple | None]:
     bands = tune_bands(repeats.threshold, repeats.recall, repeats.max_hashes)
     multipliers = shingles.permutations(bands.count * bands.rows)
     width, spacing = repeats.shingle_words, repeats.spacing
@@ -158,14 +163,19 @@ def _sketch_texts(texts: Iterator[bytes], repeats: Repeats) -> Iterator[dict | N
 
         picks = shingles.anchors(hashes, 3 * spacing, spacing)
         stretches = shingles.chain_hashes(hashes, 2 * spacing // width + 1, width)[picks]
-        yield {
-            "paragraphs": _span_lists(nodes, starts[firsts], ends[afters - 1], buckets=list(buckets.view(np.int64))),
-            "passages": _span_lists(stretches, starts[picks], ends[picks + 2 * spacing + width - 1]),
-        }
-
-
-def _span_lists(nodes: np.ndarray, starts: np.ndarray, ends: np.ndarray, **more: list) -> dict:
-    return {"node": nodes.view(np.int64), "start": starts.astype(np.int32), "end": ends.astype(np.int32), **more}
+        passages, echoes = _without_echoes(starts[picks], ends[picks + 2 * spacing + width - 1], stretches)
+        yield (starts[firsts], ends[afters - 1], nodes.view(np.int64), list(buckets.view(np.int64))), passages, echoes
+
+
+def _without_echoes(starts: np.ndarray, ends: np.ndarray, stretches: np.ndarray) -> tuple[tuple, tuple]:
+    """A text's first occurrence of each stretch, and its later ones merged into spans that need no search."""
+    nodes, firsts = np.unique(stretches.view(np.int64), return_index=True)
+    if len(firsts) == len(stretches):
+        return (starts[firsts], ends[firsts], nodes), ([], [])
+    later_starts, later_ends = np.delete(starts, firsts), np.delete(ends, firsts)
+    is_apart = later_starts[1:] > later_ends[:-1]
+    echoes = later_starts[np.append(True, is_apart)], later_ends[np.append(is_apart, True)]
+    return (starts[firsts], ends[firsts], nodes), echoes
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> pa.Table:

@@ -94,6 +94,14 @@ def test_pasted_passages_are_found_at_every_offset_and_short_ones_never(spark):
         assert set(passage.split()[15:-15]) <= lost <= set(passage.split())
 
 
+def test_a_passage_that_echoes_within_its_text_is_one_span(spark):
+    opening, passage, ending = prose(0, 60), prose(1, 50), prose(2, 60)
+    docs = documents(spark, [f"{opening} {f'{passage} ' * 200}{ending}"])
+    assert [(row.kind, row.kept_in, row.removed) for row in find_repeats(docs).collect()] == [("echo", 0, True)]
+    text = remove_repeats(docs).first().text
+    assert text.startswith(f"{opening} {passage}") and text.endswith(ending) and text.count(passage) == 1
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = assert_extras_survive(remove_repeats(odd_documents(spark)))
     assert len(rows) == 11 and [(row.doc_id, row.text) for row in rows if row.removed_bytes] == [(6, "")]
