@@ -2,6 +2,7 @@
 
 import glob
 import os
+from collections.abc import Iterable
 
 import duckdb
 import numpy as np
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame
 from tastegrid.sources.tables import SCHEMAS
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = f"{data_dir}/{name}.parquet"
             connection.read_parquet(glob.glob(f"{path}/*.parquet") if os.path.isdir(path) else path).create_view(name)
         return connection.sql(statement).to_arrow_table()
