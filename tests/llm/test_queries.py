@@ -4,14 +4,13 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from tastegrid.llm import queries, queries_sql
 from tastegrid.llm.pii_patterns import pattern_spans
 from tastegrid.llm.simhash import fingerprint
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import plain_words, spaced_words
 
 
@@ -39,10 +38,8 @@ def run(spark, larger_sample_dir, texts):
     ids=["contamination", "quality"],
 )
 def test_against_sql(spark, larger_sample_dir, query, statement):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{larger_sample_dir}/{name}.parquet").create_view(name)
-        assert_same_rows(query(spark, larger_sample_dir), connection.sql(statement).to_arrow_table())
+    expected = run_sql(larger_sample_dir, statement, ["documents", "benchmark"])
+    assert_same_rows(query(spark, larger_sample_dir), expected)
 
 
 def test_shards_are_nearly_equal(run, texts):
