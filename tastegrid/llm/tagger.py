@@ -64,7 +64,31 @@ def train(codes: np.ndarray, tags: np.ndarray, n_kinds: int, hidden: int, steps:
 
 def decode(weights: Weights, codes: np.ndarray) -> np.ndarray:
     """The likeliest tags of each window."""
-    return best_paths(tag_scores(weights, codes), transition_scores(weights))
+    scores, transitions = tag_scores(weights, codes), constrained(weights.transitions)
+    tags, undecided = np.zeros(codes.shape, np.uint8), np.flatnonzero(may_have_span(scores, transitions))
+    if len(undecided):
+        tags[:, undecided] = best_paths(scores.take(undecided, axis=2), transitions)
+    return tags
+
+
+def may_have_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False for the windows whose best path is surely all outside, which spares most of them the search.
+
+    A path gains over that one no more than its spans do singly, if each is credited with its best way out. So it
+    is enough to find, per kind, the stretch that would gain the most as a span. Transitions must be constrained.
+    """
+    moves, begin, inside = (transitions - transitions[0, 0])[..., None], slice(1, None, 2), slice(2, None, 2)
+    going_on = moves[inside, inside].diagonal().T
+    ways_out = np.maximum(moves[:, 0], (moves[:, begin] - moves[0, begin]).max(axis=1))
+    opening = scores[:, begin] - scores[:, :1] + (moves[begin, inside].diagonal().T - going_on).clip(min=0)
+    gains = scores[:, inside] - scores[:, :1]
+    np.maximum(gains[0], opening[0], out=gains[0])
+    opening += moves[0, begin]
+    gains[1:] += going_on
+    for time in range(1, len(gains)):
+        np.maximum(gains[time] + gains[time - 1], opening[time], out=gains[time])
+    best = np.maximum(gains.max(axis=0) + np.maximum(ways_out[begin], ways_out[inside]), gains[-1])
+    return (best > 0).any(axis=0)
 
 
 def tag_scores(weights: Weights, codes: np.ndarray) -> np.ndarray:
@@ -72,11 +96,11 @@ def tag_scores(weights: Weights, codes: np.ndarray) -> np.ndarray:
     return weights.output @ _read(weights, codes)
 
 
-def transition_scores(weights: Weights) -> np.ndarray:
-    """The learned transitions, without those that would go on with a span that has not begun."""
-    before, after = np.indices(weights.transitions.shape)
+def constrained(transitions: np.ndarray) -> np.ndarray:
+    """The transitions, without those that would go on with a span that has not begun."""
+    before, after = np.indices(transitions.shape)
     goes_on = (after > 0) & (after % 2 == 0)
-    return np.where(goes_on & (before != after) & (before != after - 1), _FORBIDDEN, weights.transitions)
+    return np.where(goes_on & (before != after) & (before != after - 1), _FORBIDDEN, transitions)
 
 
 def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -95,7 +119,7 @@ def loss_and_gradient(weights: Weights, codes: np.ndarray, tags: np.ndarray) ->
     """The negative log-likelihood of the tags per window, and its derivative by every weight."""
     tape: list[tuple] = []
     states = _read(weights, codes, tape)
-    loss, by_score, by_transition = _crf(weights.output @ states, transition_scores(weights), tags)
+    loss, by_score, by_transition = _crf(weights.output @ states, constrained(weights.transitions), tags)
     by_embedding, by_cell = _read_backwards(weights, codes, tape, weights.output.T @ by_score)
     by_output = np.tensordot(by_score, states, axes=([0, 2], [0, 2]))
     n_windows = codes.shape[1]

@@ -103,6 +103,15 @@ def test_viterbi_equals_trying_every_path():
         assert tuple(found) == max(totals, key=totals.get)
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_windows_are_spared_the_search_only_if_it_would_find_nothing(seed):
+    rng = np.random.default_rng(seed)
+    scores, moves = rng.normal(size=(5, 5, 5000)), tagger.constrained(rng.normal(size=(5, 5)))
+    scores[:, 0] += rng.uniform(0, 10, 5000)
+    spared = ~tagger.may_have_span(scores, moves)
+    assert spared.any() and not tagger.best_paths(scores, moves)[:, spared].any()
+
+
 def test_windows_change_over_where_they_agree():
     windows = np.array([[0, 0, 0, 1, 2, 2, 2, 0], [0, 0, 0, 0, 0, 3, 4, 3]], np.uint8)
     assert read_spans(reconcile(windows, overlap=4)) == [(0, 3, 7), (1, 9, 11), (1, 11, 12)]
