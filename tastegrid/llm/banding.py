@@ -2,7 +2,8 @@
 
 No bucket is expanded into all its pairs. Its members are first compared with one *leader*, which settles a
 bucket of near copies in linear time. Only the *strays* that differ from the leader are then compared with the
-other members, in tiles of bounded size. No link that would join two components is lost.
+other members, in tiles of bounded size. A bucket with more strays than a tile holds, as around a passage that
+many texts share, is first broken up by its members' rare shingles. No link that would join two components is lost.
 """
 
 import math
@@ -21,7 +22,7 @@ from tastegrid.plans.salting import salted_join, with_group_range
 from tastegrid.plans.sizing import Size, shuffle_partitions
 from tastegrid.plans.tasks import apply_to_groups
 
-# Sets on either edge of one tile.
+# Sets on either edge of one tile. A shingle that no more sets of a crowd have is rare.
 TILE_SETS = Size("spark.tastegrid.tileSets", 256)
 
 
@@ -57,25 +58,64 @@ def similar_links(nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], thr
     members = checkpoint(ranged.where("lowest != highest").selectExpr("bucket", "rank.node", "lowest.node AS leader"))
     sets = checkpoint(fetch(members.select("node").distinct()))
 
+    links, unsettled = _follow_leaders(members, sets, threshold)
+    crowd = unsettled.where("height > 1")
+    if not crowd.isEmpty():
+        more_links, rest = _follow_leaders(_break_up(crowd, sets, threshold), sets, threshold)
+        links, unsettled = links.union(more_links), unsettled.where("height = 1").unionByName(rest)
+    return links.union(_stray_links(unsettled, sets, threshold))
+
+
+def _follow_leaders(members: DataFrame, sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The links to similar leaders, and the followers in buckets with strays, with the size of their grid of tiles."""
     followers = members.where("node != leader")
     pairs = checkpoint(followers.select("node", "leader").distinct())
     both = salted_join(pairs, sets.toDF("leader", "leading"), ["leader"], "node").join(sets, "node")
     common = F.size(F.array_intersect("shingles", "leading"))
     is_similar = common / (F.size("shingles") + F.size("leading") - common) >= threshold
     verdicts = checkpoint(both.select("node", "leader", is_similar.alias("similar")))
+    links = verdicts.where("similar").selectExpr("node AS one", "leader AS other")
 
-    to_leaders = verdicts.where("similar").selectExpr("node AS one", "leader AS other")
+    edge = TILE_SETS.of(members)
     judged = checkpoint(followers.join(verdicts, ["node", "leader"]).select("bucket", "node", "similar"))
-    return to_leaders.union(_stray_links(judged, sets, threshold))
-
-
-def _stray_links(judged: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    edge, tile = TILE_SETS.of(judged), ["bucket", "row", "column"]
     counts = judged.groupBy("bucket").agg(F.count_if(~F.col("similar")).alias("strays"), F.count("*").alias("members"))
     grids = counts.where("strays > 0 AND members > 1").selectExpr(
         "bucket", f"ceil(strays / {edge}) AS height", f"ceil(members / {edge}) AS width"
     )
-    open_members = salted_join(judged, grids, ["bucket"], "node").join(sets, "node")
+    return links, checkpoint(salted_join(judged, grids, ["bucket"], "node"))
+
+
+def _break_up(crowd: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """New buckets and leaders for the members of crowded buckets, such that every similar pair still meets.
+
+    The rarest common shingle of two similar sets is among the first of both. If it is rare, they meet in a
+    *circle*: the few sets that have it so early. If not, all rare shingles of both count against them. So only the
+    sets with few of these stay in the old bucket, and the one with the fewest leads it. These are the prefix and
+    positional filters of Xiao, Wang, Lin and Yu ("Efficient similarity joins for near duplicate detection", 2008).
+    """
+    own_sets = checkpoint(sets.join(crowd, "node", "semi"))
+    uses = own_sets.select("node", F.explode("shingles").alias("shingle"))
+    rare = uses.groupBy("shingle").count().where(F.col("count") <= TILE_SETS.of(crowd))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rare")
+    listed = salted_join(uses, rare, ["shingle"], "node").groupBy("node").agg(by_rarity)
+
+    size, n_rare = F.col("size"), F.coalesce(F.array_size("rare"), F.lit(0)).alias("n_rare")
+    prefix = F.filter("rare", lambda each, place: (each["count"] > 1) & ((size - place) / size >= threshold))
+    sized = own_sets.select("node", F.size("shingles").alias("size")).join(listed, "node", "left")
+    outlines = checkpoint(sized.select("node", "size", n_rare, prefix["shingle"].alias("prefix")))
+
+    by_shingle = outlines.select("node", F.explode("prefix").alias("shingle")).groupBy("shingle")
+    circles = by_shingle.agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
+    in_circles = circles.selectExpr("xxhash64(nodes) AS bucket", "explode(nodes) AS node", "nodes[0] AS leader")
+
+    ranked = checkpoint(crowd.join(outlines, "node").select("bucket", "size", F.struct("n_rare", "node").alias("rank")))
+    may_be_similar = F.expr("(size - rank.n_rare) / (size + lowest.n_rare)") >= threshold
+    staying = with_group_range(ranked, "bucket", "rank").where(may_be_similar)
+    return checkpoint(in_circles.union(staying.select("bucket", "rank.node", "lowest.node")))
+
+
+def _stray_links(unsettled: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    open_members, tile = unsettled.join(sets, "node"), ["bucket", "row", "column"]
 
     def dealt(rows: DataFrame, own: str, n_own: str, across: str, n_across: str) -> DataFrame:
         places = f"pmod(xxhash64(node), {n_own}) AS {own}", f"explode(sequence(0L, {n_across} - 1)) AS {across}"

@@ -13,6 +13,7 @@ from tastegrid.llm.banding import TILE_SETS, similar_links, tune_bands
 from tastegrid.llm.substring_dedup import Repeats, find_repeats, remove_repeats
 from tastegrid.session import scoped_settings, small_table
 from tests.llm.corpus import assert_extras_survive, documents, edited, odd_documents, prose, smallest_reachable
+from tests.traffic import measured
 
 
 def similarity(one, other):
@@ -24,6 +25,26 @@ def shingle_set(text):
     return {tuple(words[first : first + 5]) for first in range(len(words) - 4)}
 
 
+def links_in_one_bucket(spark, sets):
+    """The links found among sets that all collide, in tiles of 16. Set 500 has the most copies."""
+    in_one_bucket = [(node, 9 if node == 500 else 1, [7]) for node in sets]
+    nodes = small_table(spark, in_one_bucket, "node long, copies long, buckets array<long>")
+    stored = small_table(spark, [(node, sorted(own)) for node, own in sets.items()], "node long, shingles array<long>")
+    with scoped_settings(spark, {TILE_SETS.setting: "16"}):
+        return similar_links(nodes, lambda wanted: stored.join(wanted, "node"), 0.8).collect()
+
+
+def assert_connects_all_similar(sets, links):
+    expected = [pair for pair in combinations(sets, 2) if similarity(*map(sets.get, pair)) >= 0.8]
+    assert smallest_reachable(sets, links) == smallest_reachable(sets, expected)
+
+
+def around_one_passage(n_sets):
+    """Sets of 40 common shingles and 1 to 15 others. Every tenth has a twin that shares these too."""
+    sets = {node: {*range(-40, 0), *range(100 * node, 100 * node + 1 + node % 15)} for node in range(n_sets)}
+    return sets | {-node: sets[node] | {100 * node + 99} for node in range(9, n_sets, 10)}
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
 def test_bands_reach_the_recall_within_the_budget(threshold):
     bands = tune_bands(threshold, 0.99, 64)
@@ -51,13 +72,26 @@ def test_no_link_is_lost_in_a_crowded_bucket_whose_leader_is_an_outlier(spark):
     rng = random.Random(0)
     sets = {node: set(range(first, first + 20)) for node, first in enumerate(rng.sample(range(250), 120))}
     sets[500] = {-1}
-    in_one_bucket = [(node, 9 if node == 500 else 1, [7]) for node in sets]
-    nodes = small_table(spark, in_one_bucket, "node long, copies long, buckets array<long>")
-    stored = small_table(spark, [(node, sorted(own)) for node, own in sets.items()], "node long, shingles array<long>")
-    with scoped_settings(spark, {TILE_SETS.setting: "16"}):
-        links = similar_links(nodes, lambda wanted: stored.join(wanted, "node"), 0.8).collect()
-    expected = [pair for pair in combinations(sets, 2) if similarity(*map(sets.get, pair)) >= 0.8]
-    assert smallest_reachable(sets, links) == smallest_reachable(sets, expected)
+    assert_connects_all_similar(sets, links_in_one_bucket(spark, sets))
+
+
+@pytest.mark.parametrize("n_slot_values", [30, 300])
+def test_no_link_is_lost_among_sets_near_the_threshold(spark, n_slot_values):
+    rng = random.Random(n_slot_values)
+    sets = {
+        node: {*rng.sample(range(-24, 0), rng.randint(19, 24)), *rng.sample(range(n_slot_values), rng.randint(2, 5))}
+        for node in range(200)
+    }
+    assert_connects_all_similar(sets, links_in_one_bucket(spark, sets))
+
+
+def test_work_around_a_shared_passage_grows_with_the_sets_and_not_with_their_pairs(spark):
+    few, many = around_one_passage(450), around_one_passage(4500)
+    with measured(spark) as small:
+        assert_connects_all_similar(few, links_in_one_bucket(spark, few))
+    with measured(spark) as large:
+        links_in_one_bucket(spark, many)
+    assert large.shuffled_rows < 11 * small.shuffled_rows
 
 
 def test_paragraph_clusters_equal_brute_force(spark):
