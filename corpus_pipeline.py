@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Turn the documents of a data folder into one Parquet file per shard."""
+    """Turn the documents of a data folder into a folder of Parquet files per shard."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")

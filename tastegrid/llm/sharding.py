@@ -12,9 +12,13 @@ from tastegrid.llm.bin_packing import Run, best_fit_decreasing, capacity_for
 from tastegrid.llm.documents import whole_text
 from tastegrid.llm.running import hash_stretch, with_total_before
 from tastegrid.plans.lineage import checkpoint
+from tastegrid.plans.ordering import number_rows
 from tastegrid.plans.salting import salted_join
+from tastegrid.plans.sizing import WINDOW_ROWS
+from tastegrid.plans.skew import broadcast_if_small
 from tastegrid.session import small_table, spare_name
 
+FILE_ROWS = 1_000_000
 # Groups of one size are joined to the plan in blocks of this many, so that a common size is no hot key.
 _BLOCK_GROUPS = 256
 
@@ -56,12 +60,19 @@ def assign_shards(
     placed = checkpoint(salted_join(members.drop("size"), shards, ["group"], "member"))
     stretch = hash_stretch(docs, "member")
     seats = with_total_before(placed, "shard", ["member", "group"], stretch, F.col("n_rows"), "first_slot")
-    return _seat_rows(docs, keys, seats)
+    return _seat_rows(docs, keys, checkpoint(seats))
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder: a Parquet file per shard, in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, file_rows: int = FILE_ROWS) -> None:
+    """Write the result of :func:`assign_shards` to a new folder, as Parquet files in a sub-folder per shard.
+
+    A shard begins a new file after every ``file_rows`` slots, so that many tasks can write a large one. Taken in
+    the order of their numbers, its files hold the rows in slot order.
+    """
+    if file_rows < 1:
+        raise ValueError(f"a file must hold at least one row, not {file_rows}")
+    by_file = sharded.repartitionByRange("shard", F.expr(f"slot div {file_rows}")).sortWithinPartitions("shard", "slot")
+    by_file.write.option("maxRecordsPerFile", file_rows).partitionBy("shard").parquet(folder)
 
 
 def _follow_plan(groups: DataFrame, plan: list[Run]) -> DataFrame:
@@ -74,11 +85,25 @@ def _follow_plan(groups: DataFrame, plan: list[Run]) -> DataFrame:
 
 
 def _seat_rows(docs: DataFrame, keys: dict[str, Column], seats: DataFrame) -> DataFrame:
-    """Join the rows to their seats. The repeats of a row are numbered in the partitions of that join."""
+    """Join the rows to their seats. The repeats of a row are numbered in the partitions of that join.
+
+    A row with more repeats than a window may hold stays out of the join, and is numbered across tasks.
+    """
     prefix = spare_name(docs, "seat_")
-    keys = {prefix + name: key for name, key in keys.items()}
+    on, repeat = [prefix + name for name in keys], f"{prefix}repeat"
+    rows = docs.withColumns(dict(zip(on, keys.values(), strict=True)))
     seats = seats.toDF(*(prefix + name for name in seats.columns))
-    repeat = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) - 1
-    seated = docs.withColumns(keys).join(seats, list(keys))
-    results = {"shard": F.col(f"{prefix}shard"), "slot": F.col(f"{prefix}first_slot") + repeat}
-    return seated.withColumns(results).drop(*seats.columns)
+
+    def in_windows(ordinary: DataFrame) -> DataFrame:
+        return ordinary.join(seats, on).withColumn(repeat, F.row_number().over(Window.partitionBy(on).orderBy(on)) - 1)
+
+    heavy = seats.where(F.col(f"{prefix}n_rows") > WINDOW_ROWS.of(docs))
+    if n_heavy := heavy.count():
+        heavy = broadcast_if_small(heavy, n_heavy)
+        packed = rows.join(heavy, on).select(*on, F.struct("*").alias("row"))
+        numbered = number_rows(packed, [], repeat, per=on, n_groups=n_heavy).select("row.*", repeat)
+        seated = in_windows(rows.join(heavy, on, "anti")).union(numbered)
+    else:
+        seated = in_windows(rows)
+    results = {"shard": F.col(f"{prefix}shard"), "slot": F.col(f"{prefix}first_slot") + F.col(repeat)}
+    return seated.withColumns(results).drop(*seats.columns, repeat)
