@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tastegrid.llm import tagger
 from tastegrid.llm.documents import map_texts, whole_text, with_fields
 from tastegrid.llm.pii_patterns import is_refuted, pattern_spans
+from tastegrid.llm.pii_variants import with_variants
 from tastegrid.llm.tagging import Span, SpanModel, padded_codes
 from tastegrid.plans.lineage import checkpoint
 from tastegrid.plans.tasks import apply_to_batches
@@ -52,6 +53,19 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
     return docs.select("text", map_texts(label, "text", SPANS).alias("spans"))
 
 
+def label_with_variants(docs: DataFrame) -> DataFrame:
+    """Like :func:`label_by_patterns`, but about half of the spans are respelled in ways that the patterns miss.
+
+    A tagger trained on these also finds "ann [at] mail [dot] example", "10[.]0[.]0[.]1" and phone numbers without
+    a country code. A null text becomes empty, repeated rows get the same result, and no rows give no rows.
+    """
+
+    def label(texts: Iterator[bytes]) -> Iterator[tuple[str, list[Span]]]:
+        return map(with_variants, _decoded(texts))
+
+    return with_fields(docs.select("text"), map_texts(label, "text", f"struct<text: string, spans: {SPANS}>"))
+
+
 def fit_span_model(labelled: DataFrame, training: Training = Training()) -> SpanModel:
     """Train the tagger on ``text`` and ``spans``, an array of ``kind``, ``start`` and ``end`` in code points.
 

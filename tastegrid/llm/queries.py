@@ -13,7 +13,7 @@ from tastegrid.llm.documents import whole_text
 from tastegrid.llm.lexicon import Lexicon
 from tastegrid.llm.licenses import scan_licenses
 from tastegrid.llm.mixing import Mixture, plan_mix, repeating_weights
-from tastegrid.llm.pii import describe_spans, find_personal_data, fit_span_model, label_by_patterns
+from tastegrid.llm.pii import describe_spans, find_personal_data, fit_span_model, label_with_variants
 from tastegrid.llm.pii_patterns import FORMS
 from tastegrid.llm.segmentation import count_words
 from tastegrid.llm.sharding import assign_shards, stored_bytes
@@ -138,7 +138,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of the personal data that patterns find (the base), and all spans with the tagger's."""
     docs = read_table(spark, data_dir, "documents")
-    found = find_personal_data(docs, fit_span_model(label_by_patterns(docs)))
+    found = find_personal_data(docs, fit_span_model(label_with_variants(docs)))
     counts = [F.expr(f"bigint(size(filter(pattern_spans, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in FORMS]
     digest = F.sha2(describe_spans("pattern_spans"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, describe_spans("spans").alias("spans"))

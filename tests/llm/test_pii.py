@@ -19,9 +19,11 @@ from tastegrid.llm.pii import (
     find_personal_data,
     fit_span_model,
     label_by_patterns,
+    label_with_variants,
     redact_personal_data,
 )
 from tastegrid.llm.pii_patterns import pattern_spans
+from tastegrid.llm.pii_variants import with_variants
 from tastegrid.llm.tagging import Span, SpanModel, read_spans, reconcile
 from tastegrid.session import small_table
 from tests.compare import rows_of
@@ -140,6 +142,31 @@ def test_model_adds_what_the_patterns_miss(spark, model):
     assert rows_of(redact_personal_data(docs, model)) == [(0, redacted), (1, None)]
 
 
+@given(st.lists(st.sampled_from(["é ", "x", " ", "b@c.d", "10.0.0.1", "+1 (555) 555-0100", "4111 1111 1111 1111"])))
+def test_respelling_changes_nothing_outside_the_spans(pieces):
+    def outside(text, spans):
+        edges = [0, *(edge for span in spans for edge in span[1:]), len(text)]
+        return [text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)]
+
+    text, apart = "".join(pieces), []
+    for span in pattern_spans(text):
+        if not apart or span.start >= apart[-1].end:
+            apart.append(span)
+    respelled, spans = with_variants(text)
+    assert outside(respelled, spans) == outside(text, apart)
+    assert [span.kind for span in spans] == [span.kind for span in apart]
+
+
+def test_variants_teach_spellings_that_no_pattern_accepts(spark):
+    plain = documents(spark, [None, *(labelled_text(seed)[0] for seed in range(400))])
+    model = fit_span_model(label_with_variants(plain))
+    unseen = ["bcd [at] fghk [dot] example", "mnpr(at)stuv.example", "(415) 555-0134", "212-555-0188", "1984"]
+    assert not pattern_spans(" or ".join(unseen))
+    docs = documents(spark, [f"{prose(1, 9)} {each} {prose(2, 9)}" for each in unseen])
+    expected = [f"{prose(1, 9)} {each} {prose(2, 9)}" for each in ("[EMAIL]", "[EMAIL]", "[PHONE]", "[PHONE]", "1984")]
+    assert rows_of(redact_personal_data(docs, model)) == list(enumerate(expected))
+
+
 def test_offsets_count_code_points_and_overlaps_are_redacted_once(spark):
     docs = documents(spark, ["😀é 10.0.0.1@b.example!"])
     assert list(map(tuple, find_personal_data(docs, SpanModel()).first().spans)) == [("email", 3, 21), ("ip", 3, 11)]
@@ -149,6 +176,7 @@ def test_offsets_count_code_points_and_overlaps_are_redacted_once(spark):
 def test_odd_rows_and_empty_table(spark, model):
     docs = odd_documents(spark)
     assert fit_span_model(label_by_patterns(docs)) == fit_span_model(label_by_patterns(docs.limit(0))) == SpanModel()
+    assert label_with_variants(docs).count() == 11 and not label_with_variants(docs.limit(0)).collect()
     rows = assert_extras_survive(find_personal_data(docs, model), replaced=["spans"])
     assert len(rows) == 11 and not any(row.spans for row in rows)
     assert not find_personal_data(documents(spark, []), model).collect()
