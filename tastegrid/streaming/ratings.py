@@ -1,7 +1,5 @@
 """Streams that load arriving ratings and keep figures about them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tastegrid.jobs.conversion import write_parsed_lines
 from tastegrid.operators.ratings import PAIR, event_time
 from tastegrid.sources.flat import parse_flat_lines
+from tastegrid.sources.store import Draft
+from tastegrid.sources.text_files import with_line_numbers, with_positions
 from tastegrid.streaming.feed import first_deliveries
 from tastegrid.streaming.sink import Sink
 
@@ -19,8 +19,16 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def ingest_flat_lines(lines: DataFrame, sink: Sink) -> StreamingQuery:
-    """Append the valid lines of arriving flat files to ``ratings`` and the others to ``rejects``."""
-    return sink.each_batch(parse_flat_lines(lines), partial(write_parsed_lines, append=True))
+    """Append the valid lines of arriving flat files to ``ratings`` and the others to ``rejects``.
+
+    If the lines have a ``chunk``, as those of files that land whole do, the rejects get their ``line_no``.
+    """
+
+    def write(version: Draft, batch: DataFrame) -> None:
+        placed = with_line_numbers(with_positions(batch)) if "chunk" in batch.columns else batch
+        write_parsed_lines(version, parse_flat_lines(placed), append=True)
+
+    return sink.each_batch(lines, write)
 
 
 def keep_latest_ratings(feed: DataFrame, sink: Sink) -> StreamingQuery:
