@@ -96,7 +96,7 @@ def map_texts(function: Callable[[Iterator[bytes]], Iterable], texts: Column | s
 
 
 def map_rows(function: Callable[..., object], result_type: str, *columns: Column | str) -> Column:
-    """Apply a function to the values of a few narrow columns, which travel in Arrow batches."""
+    """Apply a function to the values of a few columns, which travel in Arrow batches."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -1,6 +1,7 @@
 """Hashes of the word shingles of one text, and the samples that are drawn from them."""
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import xxhash
@@ -13,13 +14,21 @@ _SHINGLES_AT_ONCE = 4096
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     """A 64-bit hash for each run of ``width`` words. Words lie between ASCII white space; A to Z count as a to z."""
     words = text.lower().split()
-    return chain_hashes(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), width)
+    hashes, length = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), len(words) - width + 1
+    return combine([hashes[skip : skip + max(length, 0)] for skip in range(width)])
 
 
-def chain_hashes(hashes: np.ndarray, count: int, step: int = 1) -> np.ndarray:
-    """Combine each hash with the next ``count - 1`` that follow it at distances of ``step``."""
-    length = max(len(hashes) - (count - 1) * step, 0)
-    return combine([hashes[link * step : link * step + length] for link in range(count)])
+def run_hashes(shingles: np.ndarray, width: int, firsts: np.ndarray, n_words: int) -> np.ndarray:
+    """A hash of the ``n_words`` words from each of the ``firsts``, made of the shingles that tile them."""
+    offsets, multipliers = _tiling(width, n_words)
+    return shingles[firsts[:, None] + offsets] @ multipliers
+
+
+@cache
+def _tiling(width: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    # Powers of the shingles' own multiplier would weigh some words alike, and these could then trade places unseen.
+    offsets = np.append(np.arange(0, n_words - width, width), n_words - width)
+    return offsets, permutations(len(offsets)).ravel()
 
 
 def combine(parts: Sequence[np.ndarray]) -> np.ndarray:
@@ -39,6 +48,7 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+@cache
 def permutations(count: int) -> np.ndarray:
     """A column of odd multipliers, each of which reorders the 64-bit hashes."""
     return np.array([[xxhash.xxh3_64_intdigest(b"%d" % number) | 1] for number in range(count)], np.uint64)

@@ -3,9 +3,11 @@
 A *paragraph* is a line. Paragraphs are sketched with MinHash and joined by band; those that collide are verified
 by the exact Jaccard similarity of their word shingles, and each connected component keeps one paragraph.
 
-Banding whole paragraphs cannot see a *passage* that was pasted into a longer paragraph or spans several. So
-the smallest shingle of a sliding window also picks overlapping stretches of text wherever they stand, and equal
-stretches are treated like equal paragraphs. Equality is decided by 64-bit hashes of the words.
+Banding whole paragraphs cannot see a *passage* that was pasted into a longer paragraph or spans several. So every
+run of ``min_words`` words also picks a shorter stretch inside it by its smallest shingle. Equal runs pick alike, and
+the neighbouring runs that pick one stretch make up its *context*. Among equal stretches, equal contexts are repeats
+as a whole. Only where contexts differ, at the ends of a passage, is the text read again and compared run by run.
+Equality is decided by 64-bit hashes of the words.
 """
 
 from collections.abc import Iterator
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm import shingles
 from tastegrid.llm.banding import similar_links, tune_bands
-from tastegrid.llm.documents import filter_documents, identity, map_texts, with_fields, with_findings
+from tastegrid.llm.documents import filter_documents, identity, map_rows, map_texts, with_fields, with_findings
 from tastegrid.plans.components import connected_groups
 from tastegrid.plans.lineage import checkpoint, releasing_shuffles
 from tastegrid.plans.salting import salted_join, with_group_range
@@ -28,9 +30,10 @@ from tastegrid.plans.tasks import apply_to_batches, settle_worker
 from tastegrid.session import spare_name, union_all
 
 _SPANS = "start: array<int>, end: array<int>"
+_RUNS = f"struct<{_SPANS}, node: array<bigint>>"
 _SKETCH = f"""struct<
     paragraphs: struct<{_SPANS}, node: array<bigint>, buckets: array<array<bigint>>>,
-    passages: struct<{_SPANS}, node: array<bigint>>,
+    stretches: struct<{_SPANS}, node: array<bigint>, context: array<bigint>>,
     echoes: struct<{_SPANS}>
 >"""
 
@@ -43,8 +46,8 @@ class Repeats:
     similarity of at least ``threshold``. A pair just at the threshold is found with the chance ``recall``, using
     at most ``max_hashes`` MinHash values.
 
-    A passage of at least ``min_words`` words that repeats word for word is always found, except for fewer than
-    ``spacing`` words at either end. One of fewer than ``2 * spacing + shingle_words`` words never is.
+    A passage repeats if it has at least ``min_words`` words and stands elsewhere word for word. It is always found,
+    from its first word to its last, and a shorter one never is.
     """
 
     min_words: int = 50
@@ -104,7 +107,7 @@ def _occurrences(docs: DataFrame, repeats: Repeats) -> DataFrame:
     sketch = map_texts(partial(_sketch_texts, repeats=repeats), "text", _SKETCH)
     sketches = checkpoint(docs.select(identity(), sketch.alias("sketch")))
 
-    passages = with_group_range(_spans(sketches, "passages"), "node", "place").where("lowest != highest")
+    passages = _passages(docs, _spans(sketches, "stretches"), repeats)
     paragraphs = _spans(sketches, "paragraphs")
     paragraphs = salted_join(paragraphs.drop("buckets"), _first_places(docs, paragraphs, repeats), ["node"], "place")
 
@@ -123,16 +126,37 @@ def _spans(sketches: DataFrame, kind: str) -> DataFrame:
     return spans.withColumn("place", F.struct("document", "start", "end")).drop("document", "start", "end")
 
 
+def _shared(spans: DataFrame, key: str) -> DataFrame:
+    """The spans whose key occurs in several documents, with the ``lowest`` place that has it."""
+    return with_group_range(spans, key, "place").where("lowest.document != highest.document").drop("highest")
+
+
+def _with_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """A row for each ``document`` that has any of the spans, with its encoded ``text`` and its list of ``spans``."""
+    own = F.collect_list(F.struct("node", "place.start", "place.end")).alias("spans")
+    listed = checkpoint(spans.groupBy("place.document").agg(own))
+    texts = filter_documents(docs, listed, keep=True).select(identity(), F.col("text").cast("string").cast("binary"))
+    return texts.dropDuplicates(["document"]).join(listed, "document")
+
+
+def _passages(docs: DataFrame, stretches: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each ``place`` of a context or run that several documents have, and the ``lowest`` place with the same words."""
+    colliding = checkpoint(_shared(stretches, "node").drop("lowest"))
+    earliest = checkpoint(colliding.groupBy("context", "node").agg(F.min("place").alias("place")))
+
+    hashed = map_rows(partial(_distinct_runs, repeats=repeats), _RUNS, "text", "spans")
+    sketch = F.struct(hashed.alias("runs")).alias("sketch")
+    runs = _spans(checkpoint(_with_texts(docs, _shared(earliest, "node")).select("document", sketch)), "runs")
+    return union_all([_shared(colliding, "context"), _shared(runs, "node")]).select("place", "lowest")
+
+
 def _first_places(docs: DataFrame, paragraphs: DataFrame, repeats: Repeats) -> DataFrame:
     """For each paragraph ``node`` that has exact or near copies, the ``lowest`` place in its component."""
     figures = "min(place) AS lowest", "max(place) AS highest", "count(*) AS copies", "first(buckets) AS buckets"
     nodes = checkpoint(paragraphs.groupBy("node").agg(*map(F.expr, figures)))
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        by_document = nodes.join(wanted, "node", "semi").select("node", "lowest.*").groupBy("document")
-        spans = checkpoint(by_document.agg(F.collect_list(F.struct("node", "start", "end")).alias("spans")))
-        texts = filter_documents(docs, spans, keep=True).select(identity(), F.col("text").cast("string").cast("binary"))
-        located = texts.dropDuplicates(["document"]).join(spans, "document")
+        located = _with_texts(docs, nodes.join(wanted, "node", "semi").selectExpr("node", "lowest AS place"))
         task = partial(_shingle_sets, width=repeats.shingle_words)
         return apply_to_batches(located, task, "node bigint, shingles array<bigint>", batch_rows=100)
 
@@ -145,7 +169,7 @@ def _first_places(docs: DataFrame, paragraphs: DataFrame, repeats: Repeats) -> D
 def _sketch_texts(texts: Iterator[bytes], repeats: Repeats) -> Iterator[tuple | None]:
     bands = tune_bands(repeats.threshold, repeats.recall, repeats.max_hashes)
     multipliers = shingles.permutations(bands.count * bands.rows)
-    width, spacing = repeats.shingle_words, repeats.spacing
+    width = repeats.shingle_words
     for text in texts:
         starts, ends = shingles.word_bounds(text)
         if len(starts) < repeats.min_words:
@@ -160,22 +184,39 @@ def _sketch_texts(texts: Iterator[bytes], repeats: Repeats) -> Iterator[tuple |
         signatures = np.array([shingles.min_hashes(part, multipliers) for part in parts], np.uint64)
         buckets = shingles.combine(signatures.reshape(-1, bands.rows, bands.count).swapaxes(0, 1))
         nodes = np.array([xxhash.xxh3_64_intdigest(part.tobytes()) for part in parts], np.uint64)
-
-        picks = shingles.anchors(hashes, 3 * spacing, spacing)
-        stretches = shingles.chain_hashes(hashes, 2 * spacing // width + 1, width)[picks]
-        passages, echoes = _without_echoes(starts[picks], ends[picks + 2 * spacing + width - 1], stretches)
-        yield (starts[firsts], ends[afters - 1], nodes.view(np.int64), list(buckets.view(np.int64))), passages, echoes
-
-
-def _without_echoes(starts: np.ndarray, ends: np.ndarray, stretches: np.ndarray) -> tuple[tuple, tuple]:
-    """A text's first occurrence of each stretch, and its later ones merged into spans that need no search."""
-    nodes, firsts = np.unique(stretches.view(np.int64), return_index=True)
-    if len(firsts) == len(stretches):
-        return (starts[firsts], ends[firsts], nodes), ([], [])
-    later_starts, later_ends = np.delete(starts, firsts), np.delete(ends, firsts)
-    is_apart = later_starts[1:] > later_ends[:-1]
-    echoes = later_starts[np.append(True, is_apart)], later_ends[np.append(is_apart, True)]
-    return (starts[firsts], ends[firsts], nodes), echoes
+        paragraphs = starts[firsts], ends[afters - 1], nodes.view(np.int64), list(buckets.view(np.int64))
+        yield paragraphs, *_stretches_and_echoes(hashes, starts, ends[repeats.min_words - 1 :], repeats)
+
+
+def _stretches_and_echoes(hashes: np.ndarray, starts: np.ndarray, run_ends: np.ndarray, repeats: Repeats) -> tuple:
+    """A text's first occurrence of each stretch in each context, and the spans that repeat earlier runs of the text."""
+    width, spacing, n_runs = repeats.shingle_words, repeats.spacing, len(run_ends)
+    hashed = partial(shingles.run_hashes, hashes, width, n_words=repeats.min_words)
+    picks = shingles.anchors(hashes[: n_runs - 1 + 3 * spacing], 3 * spacing, spacing)
+    nodes = hashed(picks, n_words=2 * spacing + width)
+    firsts, lasts = np.maximum(picks - spacing + 1, 0), np.minimum(picks, n_runs - 1)
+    outline = np.array([nodes, hashed(firsts), hashed(lasts), (lasts - firsts).view(np.uint64)])
+    contexts, kept = np.unique((shingles.permutations(4).ravel() @ outline).view(np.int64), return_index=True)
+    stretches = starts[firsts[kept]], run_ends[lasts[kept]], nodes[kept].view(np.int64), contexts
+    if len(set(nodes.tolist())) == len(nodes):
+        return stretches, ([], [])
+
+    later = np.delete(np.arange(n_runs), np.unique(hashed(np.arange(n_runs)), return_index=True)[1])
+    is_apart = np.diff(later, prepend=-np.inf, append=np.inf) > repeats.min_words
+    return stretches, (starts[later[is_apart[:-1]]], run_ends[later[is_apart[1:]]])
+
+
+def _distinct_runs(text: bytes, spans: list[dict], repeats: Repeats) -> tuple[np.ndarray, ...]:
+    """The first occurrence of every run of ``min_words`` words that lies in one of the spans."""
+    width, n_words, found = repeats.shingle_words, repeats.min_words, []
+    for start, end in sorted({(span["start"], span["end"]) for span in spans}):
+        starts, ends = shingles.word_bounds(text[start:end])
+        firsts = np.arange(len(starts) - n_words + 1)
+        nodes = shingles.run_hashes(shingles.shingle_hashes(text[start:end], width), width, firsts, n_words)
+        found.append((start + starts[firsts], start + ends[n_words - 1 :], nodes.view(np.int64)))
+    starts, ends, nodes = map(np.concatenate, zip(*found, strict=True))
+    nodes, kept = np.unique(nodes, return_index=True)
+    return starts[kept], ends[kept], nodes
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> pa.Table:

@@ -118,14 +118,51 @@ def test_near_copy_of_a_paragraph_is_cut_whole(spark):
 
 
 def test_pasted_passages_are_found_at_every_offset_and_short_ones_never(spark):
-    passage, short = prose(0, 50), prose(1, 34)
+    passage, short = prose(0, 50), prose(1, 49)
     texts = [f"{prose(100 + n, 60 + n)} {passage.replace(' ', chr(10), n % 3)} {prose(200 + n, 70)}" for n in range(40)]
     texts += [f"{prose(300 + n, 60 + n)} {short} {prose(400 + n, 70)}" for n in range(40)]
     rows = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
     assert [row.removed_bytes > 0 for row in rows] == [False] + [True] * 39 + [False] * 40
-    for row, text in zip(rows[1:40], texts[1:], strict=False):
-        lost = set(text.split()) - set(row.text.split())
-        assert set(passage.split()[15:-15]) <= lost <= set(passage.split())
+    expected = [f"{prose(100 + n, 60 + n)} {prose(200 + n, 70)}".split() for n in range(1, 40)]
+    assert [row.text.split() for row in rows[1:40]] == expected
+
+
+def words_in_later_runs(texts, n_words):
+    """For each text the numbers of its words that lie in a run which an earlier place of the corpus has."""
+    seen, found = set(), []
+    for words in map(str.split, texts):
+        found.append(set())
+        for first in range(len(words) - n_words + 1):
+            if (run := tuple(words[first : first + n_words])) in seen:
+                found[-1].update(range(first, first + n_words))
+            seen.add(run)
+    return found
+
+
+@pytest.mark.parametrize("repeats", [Repeats(), Repeats(min_words=23, shingle_words=3)])
+def test_passages_equal_brute_force_word_for_word(spark, repeats):
+    rng, source = random.Random(2), prose(0, 500).split()
+
+    def piece():
+        first, length = rng.randrange(450), rng.choice([1, 5, 22, 23, 35, 49, 50, 51, 64, 65, 130])
+        choices = source[first : first + length], prose(rng.random(), length).split(), source[: 1 + first % 4] * length
+        return rng.choices(choices, [5, 3, 1])[0]
+
+    texts = [" ".join(word for _ in range(rng.randint(1, 6)) for word in piece()) for _ in range(300)]
+    texts += rng.sample(texts, 30)
+    removed = [set() for _ in texts]
+    for row in find_repeats(documents(spark, texts), repeats).where("removed AND kind != 'paragraph'").collect():
+        text = texts[row.doc_id]
+        removed[row.doc_id].update(range(text.count(" ", 0, row.start), text.count(" ", 0, row.end) + 1))
+    assert removed == words_in_later_runs(texts, repeats.min_words)
+
+
+def test_no_two_words_of_a_run_can_trade_places_unseen():
+    words, hashes = [f"word{n}" for n in range(50)], set()
+    for one, other in combinations(range(50), 2):
+        text = " ".join(words[{one: other, other: one}.get(place, place)] for place in range(50))
+        hashes.update(shingles.run_hashes(shingles.shingle_hashes(text.encode(), 5), 5, np.array([0]), 50))
+    assert len(hashes) == 50 * 49 // 2
 
 
 def test_a_passage_that_echoes_within_its_text_is_one_span(spark):
