@@ -10,7 +10,7 @@ from tastegrid.model import ITEMS, SIDES, USERS, FactorModel, Side
 from tastegrid.operators.ratings import both_sides, complete, ids_by_side
 from tastegrid.plans.lineage import with_computed
 from tastegrid.plans.ordering import number_rows
-from tastegrid.plans.skew import lookup
+from tastegrid.plans.skew import spread_lookups
 
 
 def dense_index(ratings: DataFrame, side: Side) -> DataFrame:
@@ -47,8 +47,8 @@ def encode(rows: DataFrame, dictionaries: DataFrame, *, strict: bool = False) ->
     An id that its dictionary lacks gets a null index, and the row the status ``unknown_user``,
     ``unknown_item`` or ``unknown_both`` instead of ``ok``. If ``strict``, it fails the job.
     """
-    for side in SIDES:
-        rows = lookup(rows, _dictionary(dictionaries, side), side.key, "left")
+    tables = {side.key: _dictionary(dictionaries, side) for side in SIDES}
+    rows = spread_lookups(rows, tables, list(tables), "left")
     no_user, no_item = F.isnull(USERS.index), F.isnull(ITEMS.index)
     status = F.when(no_user & no_item, "unknown_both").when(no_user, "unknown_user").when(no_item, "unknown_item")
     encoded = rows.withColumn("status", status.otherwise("ok"))
@@ -61,9 +61,8 @@ def encode(rows: DataFrame, dictionaries: DataFrame, *, strict: bool = False) ->
 
 def decode(encoded: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Add ``user_id`` and ``item_id`` to rows that have both indexes."""
-    for side in SIDES:
-        encoded = lookup(encoded, _dictionary(dictionaries, side), side.index, "left")
-    return encoded
+    tables = {side.index: _dictionary(dictionaries, side) for side in SIDES}
+    return spread_lookups(encoded, tables, list(tables), "left")
 
 
 def _dictionary(dictionaries: DataFrame, side: Side) -> DataFrame:

@@ -44,6 +44,10 @@ class HotKeys:
         """Add the piece of its key that each row falls into. ``by`` must vary among the rows of a hot key."""
         return self.with_pieces(rows, name).withColumn(name, F.pmod(F.xxhash64(by), name))
 
+    def copy(self, table: DataFrame, name: str) -> DataFrame:
+        """Repeat each row for every piece of its key, and add the number of that piece."""
+        return self.with_pieces(table, name).withColumn(name, F.explode(F.sequence(F.lit(0), F.col(name) - 1)))
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
@@ -53,8 +57,7 @@ def salted_join(
     if not hot:
         return rows.join(table, list(keys), how)
     salt = spare_name(rows, spare_name(table, "salt"))
-    copies = hot.with_pieces(table, salt).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1)))
-    return hot.spread(rows, spread_by, salt).join(copies, [*keys, salt], how).drop(salt)
+    return hot.spread(rows, spread_by, salt).join(hot.copy(table, salt), [*keys, salt], how).drop(salt)
 
 
 def with_group_range(rows: DataFrame, key: str, value: str) -> DataFrame:

@@ -33,6 +33,8 @@ TILE_VECTORS = Size("spark.tastegrid.tileVectors", 100_000)
 FINISH_LINKS = Size("spark.tastegrid.finishLinks", 200_000)
 # Rows of a table of a few narrow columns that may be broadcast.
 BROADCAST_ROWS = Size("spark.tastegrid.broadcastRows", 1_000_000)
+# Stored bytes of a table so small that one task can join it, and no search for its hot keys pays.
+UNSPLIT_BYTES = Size("spark.tastegrid.unsplitBytes", 8 << 20)
 
 # Starting a task for less than this share of a full load costs more than it saves.
 _SMALLEST_LOAD = 1 / 32
@@ -43,6 +45,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a table's size, which takes no job. It is huge where the size is unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def task_count(rows: DataFrame, load: float) -> int:
     """Tasks for work worth ``load`` full tasks: never fewer or just one, and more where cores would idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,14 +1,15 @@
 """Finding heavy groups, and joining to them without sending a whole group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.plans.lineage import checkpoint
-from tastegrid.plans.salting import salted_join
-from tastegrid.plans.sizing import BROADCAST_ROWS
+from tastegrid.plans.salting import HotKeys, salted_join
+from tastegrid.plans.sizing import BROADCAST_ROWS, UNSPLIT_BYTES, estimated_bytes
+from tastegrid.session import spare_name
 
 # A group that is just heavy shows up this often in the sample, which gives its size to about 10%.
 _SAMPLED_PER_HEAVY_KEY = 100
@@ -31,6 +32,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns(detached), keys, how).withColumns(detached)
 
 
+def spread_lookups(
+    rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that are cheap to scan to the table of each key in turn, dividing hot keys whatever the settings are.
+
+    The rows of a hot key are dealt to tasks by the columns ``spread_by``, and its table row goes once to each task.
+    Only rows that agree in all these columns are left to adaptive execution, as in :func:`lookup`.
+    """
+    is_large = not rows.isStreaming and estimated_bytes(rows) > UNSPLIT_BYTES.of(rows)
+    joined = rows
+    for key, table in tables.items():
+        if is_large and (hot := HotKeys(rows, [key])):
+            salt = spare_name(joined, spare_name(table, "salt"))
+            spread = hot.spread(joined, F.struct(*spread_by), salt)
+            joined = lookup(spread, hot.copy(table, salt), [key, salt], how).drop(salt)
+        else:
+            joined = lookup(joined, table, key, how)
+    return joined
+
+
 def having_key_in(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in a table that is cheap to count. If that is small, the rows are not shuffled."""
     return lookup(rows, broadcast_if_small(chosen.select(key).distinct(), chosen.count()), key, "left_semi")

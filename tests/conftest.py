@@ -19,6 +19,7 @@ TINY_TASKS = {
     sizing.WINDOW_ROWS.setting: "7",
     sizing.TILE_VECTORS.setting: "50",
     sizing.FINISH_LINKS.setting: "15",
+    sizing.UNSPLIT_BYTES.setting: "1",
 }
 
 

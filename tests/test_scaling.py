@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.half_step import ModelSlice
-from tastegrid.model import ITEMS, USERS, Settings
+from tastegrid.model import ITEMS, SIDES, USERS, FactorModel, Settings
 from tastegrid.operators.clustering import cluster, settle
+from tastegrid.operators.indexing import encode
 from tastegrid.operators.recommending import best_matches
+from tastegrid.operators.scoring import predict
 from tastegrid.operators.training import fit
 from tastegrid.plans import sizing
 from tastegrid.plans.blocks import RatingBlocks
@@ -57,6 +59,27 @@ def test_heavy_keys_are_found_from_a_sample(spark):
     assert dict(sizes.heavy.collect()) == {-7: pytest.approx(N_ROWS / 3, rel=0.1)}
 
 
+@pytest.mark.parametrize("hot", ["item", "user"])
+def test_scoring_and_encoding_divide_a_hot_id_without_adaptive_execution(spark, hot):
+    pairs = spark.range(0, N_ROWS, 1, 8).selectExpr(*HOT[hot]).toDF("user_id", "item_id")
+    ids = spark.range(-7, N_ROWS - 500)
+    vectors = ids.selectExpr("id", "array(double(id), 1d) AS features")
+    stored = FactorModel(*(vectors.toDF(side.key, "features") for side in SIDES), 2)
+    dictionaries = union_all(ids.selectExpr(f"'{side.name}' AS side", "id", "id + 7 AS idx") for side in SIDES)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, settings | {sizing.UNSPLIT_BYTES.setting: "1"}), measured(spark) as traffic:
+        scored = predict(pairs, stored).toPandas()
+        encoded = encode(pairs, dictionaries).toPandas()
+
+    # A task also reads an eighth of the table, so one with all rows of the hot id would read over half of N_ROWS.
+    assert len(scored) == len(encoded) == N_ROWS and traffic.largest_task_rows < 0.4 * N_ROWS
+    is_known = scored[["user_id", "item_id"]].max(axis=1) < N_ROWS - 500
+    np.testing.assert_array_equal(scored.prediction, (scored.user_id * scored.item_id + 1).where(is_known))
+    for side in SIDES:
+        own = encoded[side.key]
+        np.testing.assert_array_equal(encoded[side.index], (own + 7).where(own < N_ROWS - 500))
+
+
 def test_no_training_block_holds_or_receives_a_hot_share(spark, skewed):
     blocks = RatingBlocks.build(skewed, width=2)
     held = union_all(blocks.blocks.values()).selectExpr(
