@@ -42,9 +42,10 @@ _SKETCH = f"""struct<
 class Repeats:
     """What counts as repeated.
 
-    Paragraphs of at least ``min_words`` words repeat if their sets of ``shingle_words``-word shingles have a
-    similarity of at least ``threshold``. A pair just at the threshold is found with the chance ``recall``, using
-    at most ``max_hashes`` MinHash values.
+    Paragraphs of at least ``min_paragraph_words`` words repeat if their sets of ``shingle_words``-word shingles have
+    a similarity of at least ``threshold``. A pair just at the threshold is found with the chance ``recall``, using
+    at most ``max_hashes`` MinHash values. Shorter lines, such as headings and stock phrases, recur in unrelated
+    texts, so they repeat only as part of a passage.
 
     A passage repeats if it has at least ``min_words`` words and stands elsewhere word for word. It is always found,
     from its first word to its last, and a shorter one never is.
@@ -55,10 +56,13 @@ class Repeats:
     threshold: float = 0.8
     recall: float = 0.99
     max_hashes: int = 64
+    min_paragraph_words: int = 20
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0 and self.spacing > 0):
             raise ValueError("threshold and recall must lie between 0 and 1, and min_words must hold four shingles")
+        if self.min_paragraph_words < self.shingle_words:
+            raise ValueError("min_paragraph_words must hold a shingle")
 
     @property
     def spacing(self) -> int:
@@ -172,13 +176,13 @@ def _sketch_texts(texts: Iterator[bytes], repeats: Repeats) -> Iterator[tuple |
     width = repeats.shingle_words
     for text in texts:
         starts, ends = shingles.word_bounds(text)
-        if len(starts) < repeats.min_words:
+        if len(starts) < min(repeats.min_paragraph_words, repeats.min_words):
             yield None
             continue
         hashes = shingles.shingle_hashes(text, width)
 
         breaks = np.searchsorted(starts, np.flatnonzero(np.frombuffer(b"\n" + text + b"\n", np.uint8) == 10))
-        is_long = np.diff(breaks) >= repeats.min_words
+        is_long = np.diff(breaks) >= repeats.min_paragraph_words
         firsts, afters = breaks[:-1][is_long], breaks[1:][is_long]
         parts = [hashes[first : after - width + 1] for first, after in zip(firsts, afters, strict=True)]
         signatures = np.array([shingles.min_hashes(part, multipliers) for part in parts], np.uint64)

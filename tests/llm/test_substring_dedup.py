@@ -117,6 +117,35 @@ def test_near_copy_of_a_paragraph_is_cut_whole(spark):
     assert [row.removed_bytes for row in rows] == [0, len(texts[1].encode()) - len("héad\ntail".encode()), 0]
 
 
+def test_near_copy_made_of_short_paragraphs_is_cut_whole(spark):
+    # The edits are made up for the test. They leave the copy no run of 50 words in common with the original.
+    paragraphs = [prose(n_words, n_words) for n_words in (20, 27, 35, 49)]
+    texts = ["\n".join(paragraphs), "\n".join(edited(paragraph, -1) for paragraph in paragraphs)]
+    rows = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.text, row.has_repeats, row.kept_in) for row in rows] == [(texts[0], True, []), ("", True, [0])]
+
+
+def test_texts_shorter_than_a_passage_lose_repeated_paragraphs_and_keep_stock_lines(spark):
+    paragraph, other, stock = prose(0, 20), prose(1, 24), prose(2, 19)
+    texts = [paragraph, paragraph, f"{stock}\n{paragraph}", f"{paragraph} more\n{stock}", f"{other}\n{other}"]
+    rows = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [paragraph, "", stock, stock, other]
+    assert [row.kept_in for row in rows] == [[], [0], [0], [0], [4]]
+
+
+def test_paragraphs_and_passages_have_their_own_least_lengths(spark):
+    docs = documents(spark, [prose(0, 5), prose(1, 50)] * 2)
+
+    def removed(n_words):
+        found = find_repeats(docs, Repeats(min_paragraph_words=n_words)).where("removed").collect()
+        return {(row.doc_id, row.kind) for row in found}
+
+    assert removed(5) == {(2, "paragraph"), (3, "paragraph"), (3, "passage")}
+    assert removed(80) == {(3, "passage")}
+    with pytest.raises(ValueError, match="min_paragraph_words"):
+        Repeats(min_paragraph_words=4)
+
+
 def test_pasted_passages_are_found_at_every_offset_and_short_ones_never(spark):
     passage, short = prose(0, 50), prose(1, 49)
     texts = [f"{prose(100 + n, 60 + n)} {passage.replace(' ', chr(10), n % 3)} {prose(200 + n, 70)}" for n in range(40)]
