@@ -94,3 +94,10 @@ def test_released_user_vectors_are_solved_again_for_a_later_reader(ratings):
     stored = rows_of(snapshot.model.users)
     snapshot.release_users()
     assert rows_of(snapshot.model.users) == stored
+
+
+def test_a_sweep_stores_one_wide_candidate_at_a_time(spark, ratings):
+    with disk_peaks(spark) as peaks:
+        rows = rows_of(evaluation.sweep(ratings, ratings, [Settings(reg=reg) for reg in (10.0, 0.1, 1.0)], 1))
+    assert [(reg, is_best) for _, reg, _, _, is_best in rows] == [(0.1, True), (1.0, False), (10.0, False)]
+    assert 0 < peaks.checkpoints < 2.5 * USER_BYTES
