@@ -101,3 +101,10 @@ def test_a_sweep_stores_one_wide_candidate_at_a_time(spark, ratings):
         rows = rows_of(evaluation.sweep(ratings, ratings, [Settings(reg=reg) for reg in (10.0, 0.1, 1.0)], 1))
     assert [(reg, is_best) for _, reg, _, _, is_best in rows] == [(0.1, True), (1.0, False), (10.0, False)]
     assert 0 < peaks.checkpoints < 2.5 * USER_BYTES
+
+
+def test_compared_starts_are_stored_one_at_a_time(spark, ratings):
+    with disk_peaks(spark) as peaks:
+        rows = evaluation.compare_starts(ratings, ratings, [Settings(seed=seed) for seed in (1, 2, 1)], 1).collect()
+    assert [row.prediction_gap > 1e-9 for row in rows] == [False, True, False]
+    assert 0 < peaks.checkpoints < 2.5 * USER_BYTES
