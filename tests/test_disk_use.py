@@ -11,11 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
+from tastegrid.jobs.training import train_resumably
 from tastegrid.model import SIDES, Settings
 from tastegrid.operators import evaluation
 from tastegrid.operators.training import fit, fit_together
 from tastegrid.plans import sizing
 from tastegrid.session import scoped_settings
+from tastegrid.sources.models import load_model
 from tests.compare import rows_of
 
 N_USERS = 20_000
@@ -108,3 +110,10 @@ def test_compared_starts_are_stored_one_at_a_time(spark, ratings):
         rows = evaluation.compare_starts(ratings, ratings, [Settings(seed=seed) for seed in (1, 2, 1)], 1).collect()
     assert [row.prediction_gap > 1e-9 for row in rows] == [False, True, False]
     assert 0 < peaks.checkpoints < 2.5 * USER_BYTES
+
+
+def test_a_resumable_run_keeps_no_second_copy_of_its_published_iterations(spark, ratings, store):
+    with disk_peaks(spark) as peaks:
+        train_resumably(ratings, store, Settings(), max_iterations=3)
+    assert [load_model(store.version(number)).users.count() for number in (1, 2, 3)] == [N_USERS] * 3
+    assert 0 < peaks.checkpoints < 2 * USER_BYTES
