@@ -57,6 +57,13 @@ class Neighbourhood:
             fitted[stack.owners] = ridge.fit(stack.design, stack.targets, reg)
         return fitted
 
+    def weighted_sums(self) -> np.ndarray:
+        """Each id's sum of its neighbours' vectors, weighted by rating."""
+        sums, totals = np.zeros((len(self.ids), self.rank)), self.ratings * self.weights
+        for owners, rows in ridge.stacks(self.counts):
+            sums[owners] += np.vecmat(totals[rows], self.vectors.take(self.slots[rows], axis=0))
+        return sums
+
     def moments(self) -> np.ndarray:
         """Each id's normal equations: the upper triangle of its Gram matrix, row by row, then the right side."""
         upper = np.triu_indices(self.rank)

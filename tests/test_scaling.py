@@ -15,6 +15,7 @@ from tastegrid.operators.clustering import cluster, settle
 from tastegrid.operators.indexing import encode
 from tastegrid.operators.recommending import best_matches
 from tastegrid.operators.scoring import predict
+from tastegrid.operators.solving import weighted_sums
 from tastegrid.operators.training import fit
 from tastegrid.plans import sizing
 from tastegrid.plans.blocks import RatingBlocks
@@ -136,6 +137,17 @@ def test_no_group_of_a_single_half_step_holds_a_hot_share(spark, skewed):
     assert sizes.agg(F.max("size")).first()[0] < 0.1 * N_ROWS
 
 
+def test_weighted_sums_are_made_in_bounded_blocks_without_a_vector_per_rating(spark):
+    rows = spark.range(0, N_ROWS, 1, 8).selectExpr("id div 3 AS user_id", "id % 100 AS item_id", "2d AS rating")
+    vectors = spark.range(100).selectExpr("id AS item_id", "transform(sequence(1, 50), f -> sin(id * f)) AS features")
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, settings | {sizing.BLOCK_RATINGS.setting: "12000"}), measured(spark) as traffic:
+        sums = weighted_sums(rows, USERS, vectors).toPandas().sort_values("user_id")
+    expected = 2 * np.sin(np.outer(np.arange(N_ROWS) % 100, np.arange(1, 51))).reshape(-1, 3, 50).sum(axis=1)
+    np.testing.assert_allclose(np.stack(sums.features), expected, atol=1e-12)
+    assert traffic.largest_task_rows < 0.2 * N_ROWS and traffic.shuffled_bytes < 0.25 * expected.nbytes
+
+
 def test_a_hot_group_is_numbered_across_tasks(skewed):
     numbered = number_within(skewed, ["item_id"], ["user_id"], "place")
     rows = numbered.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().sort_values(["item_id", "place"])

@@ -17,6 +17,7 @@ class Traffic:
     read_rows: int = 0
     shuffled_rows: int = 0
     largest_task_rows: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -40,5 +41,6 @@ def measured(spark: SparkSession) -> Iterator[Traffic]:
             if metrics := json.loads(line).get("Task Metrics"):
                 traffic.read_rows += metrics["Input Metrics"]["Records Read"]
                 traffic.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                traffic.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 received = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 traffic.largest_task_rows = max(traffic.largest_task_rows, received)
