@@ -117,3 +117,10 @@ def test_a_resumable_run_keeps_no_second_copy_of_its_published_iterations(spark,
         train_resumably(ratings, store, Settings(), max_iterations=3)
     assert [load_model(store.version(number)).users.count() for number in (1, 2, 3)] == [N_USERS] * 3
     assert 0 < peaks.checkpoints < 2 * USER_BYTES
+
+
+def test_an_error_curve_stores_the_users_of_one_iteration_at_a_time(spark, ratings):
+    with disk_peaks(spark) as peaks:
+        curve = evaluation.error_curve(ratings, ratings, Settings(), iterations=3).collect()
+    assert len(curve) == 3 and [row.test_rmse for row in curve] == pytest.approx([row.train_rmse for row in curve])
+    assert 0 < peaks.checkpoints < 2 * USER_BYTES
