@@ -20,7 +20,7 @@ from tastegrid.operators.solving import add_equations, solve_equations, solve_si
 from tastegrid.plans.lineage import checkpoint
 from tastegrid.plans.neighbourhoods import merged_ratings
 from tastegrid.plans.sizing import HEAVY_RATINGS
-from tastegrid.plans.skew import having_key_in, lookup
+from tastegrid.plans.skew import having_key_in, lookup, thinned_to
 from tastegrid.plans.tasks import apply_to_batches
 from tastegrid.session import map_concurrently, union_all
 from tastegrid.sources.store import Draft
@@ -109,7 +109,7 @@ class RunningFit:
         if not grown.isEmpty():
             rows, to_sum = checkpoint(lookup(rows, grown, key, "left_anti")), [*to_sum, having_key_in(rows, grown, key)]
 
-        solved = solve_side(rows, self.side, having_key_in(fixed, rows, self.side.other_key), self.reg, self.rank)
+        solved = solve_side(rows, self.side, thinned_to(fixed, rows, self.side.other_key), self.reg, self.rank)
         if not to_sum:
             return solved
         terms = checkpoint(merged_ratings(union_all(to_sum)).drop("scatter"))
