@@ -46,7 +46,8 @@ def merged_ratings(rows: DataFrame) -> DataFrame:
 class Neighbourhoods:
     """One side's rows as ``(id, other, rating)`` and the other side's usable ``(other, features)``.
 
-    A task gets one group's rows and the vectors that they name. The rows of heavy ids come merged.
+    A task gets the rows of a part, or of a piece of a block, and the vectors that they name. The rows of heavy ids
+    come merged.
     """
 
     rows: DataFrame
@@ -77,13 +78,12 @@ class Neighbourhoods:
         return replace(groups, sizes=sizes, n_homes=n_homes) if pays else groups
 
     def per_block(self, task: Task, schema: pa.Schema | str, extra_vectors: int = 0) -> DataFrame:
-        """Run a task on every block of ordinary ids. Together they leave room for so many more vectors."""
+        """Run a task on the ordinary ids, some whole ones at a time. The blocks leave room for so many more vectors."""
         n_rows = self.sizes.n_rows - self.sizes.n_heavy_rows
         n_blocks = task_count(self.rows, (n_rows + extra_vectors) / BLOCK_RATINGS.of(self.rows))
         rows = self.sizes.split(self.rows, "id")[0].withColumn("block", hash_bucket("id", n_blocks))
         vectors = rows.select("block", "other").distinct().join(self.vectors, "other")
-        rows, vectors = (each.repartitionById(n_blocks, "block") for each in (rows, vectors))
-        return apply_to_groups(rows, vectors, ["block"], task, schema)
+        return self._per_piece(rows, vectors, n_blocks, task, schema, whole_ids=True)
 
     def heavy_rows(self) -> DataFrame:
         """The rows of the heavy ids."""
