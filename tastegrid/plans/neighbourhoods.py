@@ -2,7 +2,8 @@
 
 Ordinary ids are hashed to blocks of bounded size. A heavy id is cut into parts by neighbour, and every
 part is a group of its own. Either way a vector is sent once per group that needs it, so a neighbour
-rated by everyone causes no skew.
+rated by everyone causes no skew. Fewer blocks mean fewer copies, so a block takes as many ratings as the vectors
+that they share allow.
 
 Where only sums are needed, the ratings of popular ids go to the vectors instead. Each vector is sent to one block,
 its home, and a home returns about one sum per popular id.
@@ -20,7 +21,7 @@ from tastegrid.functions.numbers import hash_bucket
 from tastegrid.functions.vectors import is_usable
 from tastegrid.kernels import arrow
 from tastegrid.model import RANK, Side
-from tastegrid.plans.sizing import BLOCK_RATINGS, HEAVY_RATINGS, task_count
+from tastegrid.plans.sizing import BLOCK_RATINGS, HEAVY_RATINGS, fewest_blocks, task_count
 from tastegrid.plans.skew import GroupSizes, group_sizes
 from tastegrid.plans.tasks import Task, apply_in_pieces, apply_to_groups
 
@@ -79,9 +80,12 @@ class Neighbourhoods:
 
     def per_block(self, task: Task, schema: pa.Schema | str, extra_vectors: int = 0) -> DataFrame:
         """Run a task on the ordinary ids, some whole ones at a time. The blocks leave room for so many more vectors."""
-        n_rows = self.sizes.n_rows - self.sizes.n_heavy_rows
-        n_blocks = task_count(self.rows, (n_rows + extra_vectors) / BLOCK_RATINGS.of(self.rows))
-        rows = self.sizes.split(self.rows, "id")[0].withColumn("block", hash_bucket("id", n_blocks))
+        rows, n_rows = self.sizes.split(self.rows, "id")[0], self.sizes.n_rows - self.sizes.n_heavy_rows
+        if extra_vectors:
+            n_blocks = task_count(rows, (n_rows + extra_vectors) / BLOCK_RATINGS.of(rows))
+        else:
+            n_blocks = fewest_blocks(rows, "other", n_rows)
+        rows = rows.withColumn("block", hash_bucket("id", n_blocks))
         vectors = rows.select("block", "other").distinct().join(self.vectors, "other")
         return self._per_piece(rows, vectors, n_blocks, task, schema, whole_ids=True)
 

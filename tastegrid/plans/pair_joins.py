@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import hash_bucket
 from tastegrid.plans.salting import HotKeys
-from tastegrid.plans.sizing import BLOCK_RATINGS, UNSPLIT_BYTES, block_counts, estimated_bytes, vectors_per_block
+from tastegrid.plans.sizing import BLOCK_RATINGS, UNSPLIT_BYTES, estimated_bytes, fewest_blocks
 from tastegrid.plans.skew import spread_lookups
 from tastegrid.session import spare_name
 
@@ -25,7 +25,7 @@ def join_pairs(pairs: DataFrame, tables: Mapping[str, DataFrame], how: str = "in
     if n_pairs <= BLOCK_RATINGS.of(pairs):
         return spread_lookups(pairs, tables, [first, second], how)
 
-    n_blocks, hot = _block_count(pairs, second, n_pairs), HotKeys(pairs, [first])
+    n_blocks, hot = fewest_blocks(pairs, second, n_pairs), HotKeys(pairs, [first])
     block = spare_name(pairs, spare_name(tables[first], spare_name(tables[second], "block")))
     block_of_piece = F.pmod(hash_bucket(first, n_blocks) + F.col(block), F.lit(n_blocks)).cast("int")
     # The copies of a hot pair are parted by the partition they come from, so any piece may need its second key.
@@ -44,11 +44,3 @@ def join_pairs(pairs: DataFrame, tables: Mapping[str, DataFrame], how: str = "in
     placed, firsts, seconds = (rows.repartitionById(n_blocks, block) for rows in (placed, firsts, seconds))
     joined = placed.join(firsts.hint("merge"), [block, first], how)
     return joined.join(seconds.hint("shuffle_hash"), [block, second], how).drop(block)
-
-
-def _block_count(pairs: DataFrame, key: str, n_pairs: int) -> int:
-    *fewer, most = block_counts(pairs, n_pairs)
-    if not fewer:
-        return most
-    vectors = vectors_per_block(pairs, key, n_pairs)
-    return next((count for count in fewer if vectors(count) <= BLOCK_RATINGS.of(pairs)), most)

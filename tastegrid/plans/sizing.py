@@ -69,6 +69,15 @@ def block_counts(rows: DataFrame, n_ratings: float) -> range:
     return range(most, min(most, task_count(rows, load / _MOST_SHARING)) - 1, -cores)[::-1]
 
 
+def fewest_blocks(rows: DataFrame, key: str, n_rows: int) -> int:
+    """The least number of blocks at which none is expected to name more vectors by ``key`` than a task can hold."""
+    *fewer, most = block_counts(rows, n_rows)
+    if not fewer:
+        return most
+    vectors = vectors_per_block(rows, key, n_rows)
+    return next((count for count in fewer if vectors(count) <= BLOCK_RATINGS.of(rows)), most)
+
+
 def vectors_per_block(rows: DataFrame, key: str, n_rows: int) -> Callable[[int], float]:
     """For a number of blocks that the rows are hashed to, how many distinct keys one block is expected to name.
 
