@@ -22,7 +22,7 @@ CONTRIBUTION_SCHEMA = pa.schema(
         "prediction": pa.float64(),
     }
 )
-_CONTRIBUTIONS_AT_ONCE = 1 << 17
+_NUMBERS_AT_ONCE = 1 << 17
 
 
 def squared_errors(rows: pa.Table, vectors: pa.Table, rank: int, reg: float) -> pa.Table:
@@ -54,7 +54,8 @@ def top_contributions(rows: pa.Table, vectors: pa.Table, rank: int, reg: float,
         counts = n_requests[stack.owners]
         all_members = np.repeat(np.arange(len(counts)), counts)
         all_requests = np.arange(len(all_members)) + (request_ends[stack.owners] - np.cumsum(counts))[all_members]
-        step = max(1, _CONTRIBUTIONS_AT_ONCE // shares.shape[1])
+        # In a stack of several users each request gets its own copy of its user's shares.
+        step = max(1, _NUMBERS_AT_ONCE // (shares.shape[1] if len(shares) == 1 else shares[0].size))
         for first in range(0, len(all_requests), step):
             members, requests = all_members[first : first + step], all_requests[first : first + step]
             wanted = group.vectors[targets[requests]]

@@ -1,8 +1,12 @@
 """Solving holds a block's vectors once, and works on only a part of its ratings at a time."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tastegrid.kernels import arrow, influence
 from tastegrid.model import USERS
 from tastegrid.plans.neighbourhoods import Neighbourhoods
 
@@ -21,3 +25,24 @@ def test_a_block_is_worked_on_in_pieces_of_whole_ids_with_just_their_vectors(spa
     pieces = Neighbourhoods.of(rows, USERS, fixed, rank=1).per_block(size, "size bigint, ids bigint, fits boolean")
     largest, *totals = pieces.agg(F.max("size"), F.sum("size"), F.sum("ids"), F.every("fits")).first()
     assert largest < BLOCK_ROWS * 0.55 and totals == [n_rows, n_rows // 7, True]
+
+
+def test_many_requests_are_explained_without_many_copies_of_their_users_histories():
+    n_users, n_items = 20, 100
+    matrix = np.random.default_rng(0).normal(size=(n_items, 50))
+    vectors = pa.table({"other": np.arange(n_items), "features": arrow.vector_column(matrix)})
+    users, items = np.divmod(np.arange(n_users * n_items), n_items)
+    stars = (users + items) % 5 + 1.0
+    rows = pa.table({"id": np.tile(users, 2), "other": np.tile(items, 2), "rating": [*stars, *[None] * len(stars)]})
+    tracemalloc.start()
+    try:
+        found = influence.top_contributions(rows, vectors, 50, 1.0, top=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+    weights = matrix @ np.linalg.solve(matrix.T @ matrix + np.eye(50), matrix.T)
+    expected = weights[items] * stars.reshape(n_users, n_items)[users]
+    np.testing.assert_allclose(found["contribution"], expected.max(axis=1), atol=1e-9)
+    np.testing.assert_allclose(found["prediction"], expected.sum(axis=1), atol=1e-9)
+    assert peak < 12e6
