@@ -23,7 +23,7 @@ from tastegrid.kernels import arrow
 from tastegrid.model import RANK, Side
 from tastegrid.plans.sizing import BLOCK_RATINGS, HEAVY_RATINGS, fewest_blocks, task_count
 from tastegrid.plans.skew import GroupSizes, group_sizes
-from tastegrid.plans.tasks import Task, apply_in_pieces, apply_to_groups
+from tastegrid.plans.tasks import PIECE_ROWS, Task, apply_in_pieces, apply_to_groups
 
 # Ratings are narrow and only stream through a home, so it takes this many for each vector that it could hold.
 _RATINGS_PER_VECTOR = 16
@@ -137,4 +137,7 @@ class Neighbourhoods:
                 found = pa.table({"other": others[slots], "features": arrow.vector_column(matrix.take(slots, axis=0))})
                 yield task(piece.select(columns), found)
 
-        return apply_in_pieces(rows, vectors, keys, run, schema, rank=self.rank, n_tasks=n_blocks, whole_ids=whole_ids)
+        size = min(PIECE_ROWS, BLOCK_RATINGS.of(rows))
+        return apply_in_pieces(
+            rows, vectors, keys, run, schema, rank=self.rank, n_tasks=n_blocks, piece_rows=size, whole_ids=whole_ids
+        )

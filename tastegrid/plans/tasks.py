@@ -1,6 +1,7 @@
 """Running Arrow functions on the batches of a table, or on the matching groups of two, whole or in pieces."""
 
 import gc
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -110,10 +111,10 @@ def _gathered(batches: Iterable[pa.RecordBatch], key: str, rank: int) -> tuple[n
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], size: float, key: str | None) -> Iterator[pa.Table]:
-    """Join batches until they have ``size`` rows. Neighbouring rows with the same ``key`` are not parted."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
+    """Recut batches into tables of about ``size`` rows. Neighbouring rows with the same ``key`` are not parted."""
+    waiting, step = [], math.ceil(min(size, PIECE_ROWS) / 5)
+    for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+        waiting.append(part)
         if sum(map(len, waiting)) >= size:
             rows = pa.Table.from_batches(waiting)
             end = int(np.argmax(arrow.values(rows, key) == rows[key][-1].as_py())) if key else len(rows)
