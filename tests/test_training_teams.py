@@ -6,7 +6,7 @@ import pytest
 
 from tastegrid.kernels import half_step
 from tastegrid.model import SIDES, Settings
-from tastegrid.operators.training import fit, iterate
+from tastegrid.operators.training import fit, fit_together, iterate
 from tastegrid.plans import sizing
 from tastegrid.session import scoped_settings
 from tests import brute_force as plain
@@ -63,6 +63,22 @@ def test_a_team_is_solved_although_its_first_or_last_block_has_no_ids(numbers):
     assert_exact(result.model, result.history[-1].cost, rows_of(ratings.union(rare)), iterations=2)
 
 
+def test_models_trained_together_send_no_products_between_each_other(spark):
+    ratings = spark.range(0, 30_000, 1, 2).selectExpr(
+        "id div 30 AS user_id", "id % 30 AS item_id", "pmod(xxhash64(id), 5) - 2d AS rating"
+    )
+    candidates = [Settings(rank=4, reg=reg, start_range=(-0.5, 0.5), offset_reg=3.0) for reg in range(1, 11)]
+    with scoped_settings(spark, {sizing.HEAVY_RATINGS.setting: "500"}):
+        steps = iterate(ratings, candidates)
+        next(steps)
+        with measured(spark) as traffic:
+            together = next(steps)
+    (alone,) = fit_together(ratings, candidates[6:7], iterations=2)
+    assert together[6].cost == pytest.approx(alone.cost, rel=1e-9)
+    # Each of 30 items gets sums from two blocks. With all products they would be as long as 27 vectors.
+    assert traffic.shuffled_bytes < 30 * 2 * 12 * VECTOR_BYTES
+
+
 def routes_of(ids, others, other_blocks, other_is_heavy, quota=0):
     links = {"id": ids, "other": others, "other_block": other_blocks, "rating": np.arange(len(ids)) % 5 + 1.0}
     ordinary = pa.table(links | {"other_is_heavy": [other_is_heavy] * len(ids)})
@@ -79,11 +95,11 @@ def test_a_team_shares_no_more_than_its_quota_and_takes_the_most_needed_vectors(
 def test_heavy_ids_without_room_for_their_sums_get_a_digest_from_each_block():
     routes = routes_of(np.arange(50), np.arange(50) % 5, [0] * 50, other_is_heavy=True)
     vectors = np.random.default_rng(0).normal(size=(3, 50, 2))
-    digester = half_step.Digester(2, range(1), room=25)
+    digester = half_step.Digester((2,), range(1), room=25)
     sent = [digester.add(block, routes, vectors[block]) for block in range(3)] + [digester.flush()]
     assert [len(messages) for messages in sent] == [3, 3, 3, 2]
     for item in range(5):
         digests = pa.concat_tables(sent).filter(pa.compute.field("heavy_id") == item)
         rows = np.column_stack([vectors[:, item::5].reshape(-1, 2), np.ones(30), np.full(30, item + 1)])
-        condensed = half_step.digested_rows(digests, 4)
+        (condensed,) = half_step.digested_rows(digests, (2,))
         np.testing.assert_allclose(condensed.T @ condensed, rows.T @ rows, atol=1e-10)
