@@ -2,13 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark import SparkContext
 
+from tastegrid.jobs.training import train_and_publish
 from tastegrid.kernels import half_step
 from tastegrid.model import SIDES, Settings
 from tastegrid.operators.training import fit, fit_together, iterate
 from tastegrid.plans import sizing
 from tastegrid.session import scoped_settings
+from tastegrid.sources.models import load_fit
 from tests import brute_force as plain
 from tests.compare import rows_of
 from tests.traffic import measured
@@ -63,6 +67,17 @@ def test_a_team_is_solved_although_its_first_or_last_block_has_no_ids(numbers):
     assert_exact(result.model, result.history[-1].cost, rows_of(ratings.union(rare)), iterations=2)
 
 
+def test_a_saved_model_is_exact_on_one_core_with_many_shuffle_partitions(spark, store, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    ratings = spark.range(6000).selectExpr("id div 20 AS user_id", "id % 301 AS item_id", "id % 5 + 1d AS rating")
+    settings = {"spark.sql.shuffle.partitions": "31", "spark.sql.maxSinglePartitionBytes": "1"}
+    with scoped_settings(spark, settings | {sizing.BLOCK_RATINGS.setting: str(BLOCK_RATINGS)}):
+        saved = load_fit(train_and_publish(ratings, store, Settings(rank=3), max_iterations=2))
+        (snapshot,) = next(iterate(ratings, [Settings(rank=3)]))
+        assert_exact(snapshot.model, snapshot.cost, rows_of(ratings), iterations=1)
+    assert_exact(saved.model, saved.history[-1].cost, rows_of(ratings), iterations=2)
+
+
 def test_models_trained_together_send_no_products_between_each_other(spark):
     ratings = spark.range(0, 30_000, 1, 2).selectExpr(
         "id div 30 AS user_id", "id % 30 AS item_id", "pmod(xxhash64(id), 5) - 2d AS rating"
@@ -99,7 +114,7 @@ def test_heavy_ids_without_room_for_their_sums_get_a_digest_from_each_block():
     sent = [digester.add(block, routes, vectors[block]) for block in range(3)] + [digester.flush()]
     assert [len(messages) for messages in sent] == [3, 3, 3, 2]
     for item in range(5):
-        digests = pa.concat_tables(sent).filter(pa.compute.field("heavy_id") == item)
+        digests = pa.concat_tables(sent).filter(pc.field("heavy_id") == item)
         rows = np.column_stack([vectors[:, item::5].reshape(-1, 2), np.ones(30), np.full(30, item + 1)])
         (condensed,) = half_step.digested_rows(digests, (2,))
         np.testing.assert_allclose(condensed.T @ condensed, rows.T @ rows, atol=1e-10)
